@@ -1,0 +1,119 @@
+"""Reports on accounts. An account is the row that was delivered last for its id."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, TRANSACTIONS
+from bankstrata.functions.dates import clock_literal, month_start, parse_day
+from bankstrata.functions.money import MONEY, is_bookable, to_cents, total
+from bankstrata.functions.text import names_where, normal_label
+from bankstrata.operators.frames import tally
+from bankstrata.sources.archive import (
+    MIDYEAR,
+    current_rows,
+    read_archive,
+    read_business_rows,
+    read_current,
+    split_by_landing,
+)
+
+YEAR_END = datetime(2025, 1, 1)
+
+
+def account_change_feed(spark: SparkSession, archive_dir: str, since: datetime = MIDYEAR) -> DataFrame:
+    """List the accounts that are new or changed ``since`` an earlier snapshot, for systems that hold it."""
+    details = ACCOUNTS.columns[1:]
+    earlier, later = split_by_landing(read_archive(spark, archive_dir, ACCOUNTS), [since])
+    old = current_rows(earlier, ACCOUNTS).select("account_id", F.struct(*details).alias("old"))
+    new = current_rows(later, ACCOUNTS).select("account_id", F.struct(*details).alias("new"))
+
+    is_known = F.col("old").isNotNull()
+    differences = {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in details}
+    return (
+        new.join(old, "account_id", "left")
+        .where("old IS DISTINCT FROM new")
+        .select(
+            "account_id",
+            F.when(is_known, "update").otherwise("insert").alias("change_type"),
+            F.when(is_known, names_where(differences)).alias("changed_columns"),
+            F.col("old.balance").alias("old_balance"),
+            F.col("new.balance").alias("new_balance"),
+        )
+    )
+
+
+def account_daily_statement(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Give each account's credits, debits and running net movement per day, exact to the cent.
+
+    A row that was delivered several times counts once. The running sum is taken over day totals, so
+    the busiest account has no more rows in it than there are days.
+    """
+    kind = normal_label("transaction_type")
+    bookings = (
+        read_business_rows(spark, archive_dir, TRANSACTIONS)
+        .where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .where(is_bookable("amount") & kind.isin("CREDIT", "DEBIT"))
+        .distinct()
+    )
+    days = bookings.groupBy("account_id", F.to_date("transaction_date").alias("transaction_day")).agg(
+        total(F.when(kind == "CREDIT", to_cents("amount"))).alias("credits"),
+        total(F.when(kind == "DEBIT", to_cents("amount"))).alias("debits"),
+    )
+    so_far = Window.partitionBy("account_id").orderBy("transaction_day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select(
+        "account_id",
+        "transaction_day",
+        F.col("credits").cast(MONEY).alias("credit_total"),
+        F.col("debits").cast(MONEY).alias("debit_total"),
+        F.sum(F.col("credits") - F.col("debits")).over(so_far).cast(MONEY).alias("running_net"),
+    )
+
+
+def dormant_accounts(
+    spark: SparkSession, archive_dir: str, idle_since: datetime = MIDYEAR, as_of: datetime = YEAR_END
+) -> DataFrame:
+    """List the accounts without a transaction from ``idle_since`` until ``as_of``, with their last activity."""
+    activity = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .where(F.col("transaction_date") < clock_literal(as_of))
+        .groupBy("account_id")
+        .agg(F.max("transaction_date").alias("last_transaction"))
+    )
+    last = F.col("last_transaction")
+    return (
+        read_current(spark, archive_dir, ACCOUNTS, "customer_id", "branch_id", "balance")
+        .join(activity, "account_id", "left")
+        .where(last.isNull() | (last < clock_literal(idle_since)))
+        .withColumn("idle_days", F.datediff(F.to_date(clock_literal(as_of)), F.to_date(last)))
+    )
+
+
+def account_opening_cohorts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Follow what share of the accounts opened in a month has transactions in each month from then on."""
+    members = (
+        read_current(spark, archive_dir, ACCOUNTS, "account_created")
+        .select("account_id", month_start(parse_day("account_created")).alias("cohort_month"))
+        .where(F.col("cohort_month").isNotNull())
+    )
+    active_months = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .select("account_id", month_start("transaction_date").alias("month"))
+        .distinct()
+    )
+    active = tally(members.join(active_months, "account_id"), "cohort_month", "month", name="active_accounts")
+    age = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (
+        active.where(F.col("month") >= F.col("cohort_month"))
+        .join(tally(members, "cohort_month", name="cohort_size"), "cohort_month")
+        .select(
+            "cohort_month",
+            age.alias("months_since_opening"),
+            "cohort_size",
+            "active_accounts",
+            (F.col("active_accounts") / F.col("cohort_size")).alias("active_share"),
+        )
+    )

@@ -1,0 +1,127 @@
+"""How unusual each transaction is for its account.
+
+A transaction is judged on its amount, its operation and its time of day, each against the account's
+*other* transactions, so that an outlier cannot vouch for itself. The habits of all accounts of the same
+type count as a few further transactions. They decide for a new account and fade as its history grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, TRANSACTIONS
+from bankstrata.functions.money import finite, total
+from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.runtime import in_parallel, materialize
+from bankstrata.sources.archive import read_archive, read_business_rows, read_current
+
+# The number of transactions that the habits of an account's peers count for.
+PEER_WEIGHT = 8
+# Labels beyond the most frequent ones are modelled as one, which bounds the size of a profile.
+DISTINCT_LABELS = 24
+HOURS_PER_PERIOD = 3
+# Even a standing order may vary by about a tenth without being suspect.
+LEAST_LOG_SPREAD = 0.1
+# Amounts have heavier tails than a normal distribution; these are the Student's t degrees of freedom.
+TAIL_DEGREES = 12
+
+
+def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold: float = 11.0) -> DataFrame:
+    """Score how unusual every transaction is, and flag those that someone should look at.
+
+    ``anomaly_score`` adds ``amount_score``, ``operation_score`` and ``hour_score``. Each is a negative
+    log-likelihood: one point more means e times rarer. A part is 0 if the row lacks its value.
+    ``main_reason`` names the largest part, and ``usual_amount`` is what the account was expected to move.
+    """
+    transactions = read_business_rows(spark, archive_dir, TRANSACTIONS)
+    accounts = read_current(spark, archive_dir, ACCOUNTS, "account_type")
+    labelled = {"transaction_operation": transactions, "account_type": read_archive(spark, archive_dir, ACCOUNTS)}
+    operation, account_type = in_parallel(spark, lambda column: _label_number(labelled[column], column), labelled)
+
+    described = transactions.withColumns(
+        {
+            "operation": operation,
+            "period": F.coalesce(F.floor(F.hour("transaction_date") / HOURS_PER_PERIOD).cast("int"), F.lit(-1)),
+            "size": F.log1p(F.abs(finite("amount"))),
+        }
+    )
+    cells = described.groupBy("account_id", "operation", "period").agg(
+        F.count("*").alias("rows"),
+        F.count("size").alias("sizes"),
+        total("size").alias("size_sum"),
+        total(F.col("size") ** 2).alias("size_squares"),
+    )
+    peer_groups = accounts.select("account_id", account_type.alias("peer_group"))
+    cells = cells.join(peer_groups, "account_id", "left").fillna({"peer_group": 0})
+    profiles = materialize(_with_habits(cells, "account_id", "own"), "account-profiles")
+
+    figures = ["rows", "sizes", "size_sum", "size_squares"]
+    peer_cells = profiles.groupBy("peer_group", "operation", "period").agg(*[F.sum(name).alias(name) for name in figures])
+    # Labels and periods are bounded, and so is this table.
+    peers = F.broadcast(_with_habits(peer_cells, "peer_group", "peer").drop(*figures))
+    hot = hot_keys(transactions, "account_id")
+    judged = (
+        skew_join(described, profiles.drop(*figures), ["account_id", "operation", "period"], "left", hot)
+        .fillna({"peer_group": 0})
+        .join(peers, ["peer_group", "operation", "period"], "left")
+    )
+    return _with_scores(judged).withColumn("is_flagged", F.col("anomaly_score") >= threshold)
+
+
+def _label_number(rows: DataFrame, column: str) -> Column:
+    """A label's place, from 1, among the most frequent ones in any case and padding; 0 for all others."""
+
+    def plain(label: Column) -> Column:
+        return F.upper(F.btrim(label, F.lit(" \t ")))
+
+    spellings = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    labels = spellings.groupBy(plain(F.col(column)).alias("label")).agg(F.sum("count").alias("count"))
+    frequent = [row.label for row in labels.orderBy(F.desc("count"), "label").take(DISTINCT_LABELS)]
+    place = F.array_position(F.lit(frequent).cast("array<string>"), plain(F.col(column)))
+    return F.coalesce(place.cast("int"), F.lit(0))
+
+
+def _with_habits(cells: DataFrame, owner: str, prefix: str) -> DataFrame:
+    """Add to each cell its owner's totals overall, for the cell's operation and for its period."""
+    overall = Window.partitionBy(owner)
+    same_operation, same_period = (overall.orderBy(name).rangeBetween(0, 0) for name in ("operation", "period"))
+    habits = {
+        "rows": F.sum("rows").over(overall),
+        "operation_rows": F.sum("rows").over(same_operation),
+        "period_rows": F.sum("rows").over(same_period),
+        **{name: F.sum(name).over(same_operation) for name in ("sizes", "size_sum", "size_squares")},
+    }
+    return cells.withColumns({f"{prefix}_{name}": habit for name, habit in habits.items()})
+
+
+def _with_scores(judged: DataFrame) -> DataFrame:
+    size = F.col("size")
+
+    def expected(figure: str, count: str, own_part: Column | int, own_count: Column | int = 1) -> Column:
+        """The mean of a figure over the account's other transactions and its stand-in peers."""
+        others_total = F.coalesce(F.col(f"own_{figure}") - own_part, F.lit(0))
+        others_count = F.coalesce(F.col(f"own_{count}") - own_count, F.lit(0))
+        peer_mean = F.try_divide(f"peer_{figure}", f"peer_{count}")
+        return (others_total + PEER_WEIGHT * peer_mean) / (others_count + PEER_WEIGHT)
+
+    own_size, has_size = F.coalesce(size, F.lit(0)), size.isNotNull().cast("int")
+    moments = {
+        "mean": expected("size_sum", "sizes", own_size, has_size),
+        "mean_square": expected("size_squares", "sizes", own_size**2, has_size),
+    }
+    variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(LEAST_LOG_SPREAD**2))
+    tail = (TAIL_DEGREES + 1) / 2 * F.log1p((size - F.col("mean")) ** 2 / variance / TAIL_DEGREES)
+    parts = {
+        "amount": (size, tail),
+        "operation": (F.col("transaction_operation"), -F.log(expected("operation_rows", "rows", 1))),
+        "hour": (F.col("transaction_date"), -F.log(expected("period_rows", "rows", 1))),
+    }
+    scores = [F.when(value.isNull(), 0.0).otherwise(score).alias(f"{name}_score") for name, (value, score) in parts.items()]
+    reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts]
+    return (
+        judged.withColumns(moments)
+        .select(*TRANSACTIONS.columns, F.round(F.expm1("mean"), 2).alias("usual_amount"), *scores)
+        .withColumn("anomaly_score", F.expr("amount_score + operation_score + hour_score"))
+        .withColumn("main_reason", F.greatest(*reasons)["name"])
+    )

@@ -1,0 +1,212 @@
+"""Audits of the bronze archive: what is missing, repeated, unmatched, malformed or late before cleaning."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS, Feed
+from bankstrata.functions.dates import month_start, parse_day
+from bankstrata.functions.money import finite, total
+from bankstrata.functions.text import email_address, normal_label, valid_email, valid_phone
+from bankstrata.operators.frames import tally, union_all
+from bankstrata.operators.missing import known_number, missing_counts, modes
+from bankstrata.operators.ranking import first_rows, stratified_sample, top_per_key
+from bankstrata.operators.skew import skew_join
+from bankstrata.plans.cleaning import SCREENED_FEEDS, UNKNOWN_LABEL, screen
+from bankstrata.sources.archive import for_each_table, read_archive, read_business_rows
+
+# Each child table carries the key of its parent table under the same column name.
+CHILDREN_AND_PARENTS = (
+    (ACCOUNTS, CUSTOMERS),
+    (ACCOUNTS, BRANCHES),
+    (TRANSACTIONS, ACCOUNTS),
+    (LOANS, CUSTOMERS),
+    (CREDITS, CUSTOMERS),
+)
+
+LABEL_COLUMNS = {
+    ACCOUNTS: ["account_type"],
+    TRANSACTIONS: ["transaction_operation", "transaction_type"],
+    LOANS: ["term", "years_in_current_job", "home_ownership", "purpose"],
+}
+
+# Per column with a fixed format, the function that gives null for a value that breaks it.
+FORMAT_CHECKS: dict[Feed, dict[str, Callable[[str], Column]]] = {
+    CUSTOMERS: {"dob": parse_day, "customer_phone": valid_phone, "customer_email": valid_email},
+    ACCOUNTS: {"last_kyc_updated": parse_day, "account_created": parse_day},
+    LOANS: {"loan_sanctioned_date": parse_day},
+}
+
+
+def null_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Count the nulls and NaNs in every business column, with one pass over each table."""
+    return for_each_table(spark, archive_dir, lambda rows, feed: missing_counts(rows.select(*feed.columns)))
+
+
+def duplicate_key_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the keys that were delivered more than once, since each copy inflates the KPIs.
+
+    A ``version_count`` of 1 means plain repeats; more means that the deliveries disagree.
+    """
+
+    def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
+        versions = (
+            rows.where(F.col(feed.key).isNotNull())
+            .groupBy(*feed.columns)
+            .agg(F.count("*").alias("copies"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+        )
+        per_key = versions.groupBy(F.col(feed.key).alias("key_value")).agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.min("first").alias("first_landed"),
+            F.max("last").alias("last_landed"),
+        )
+        return per_key.where("row_count > 1")
+
+    return for_each_table(spark, archive_dir, repeated_keys)
+
+
+def orphan_reference_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Count the rows whose foreign key is null, unknown, or landed before the row that it points to.
+
+    The KPIs leave the first two kinds out without a trace.
+    """
+
+    def audit(child: Feed, parent: Feed) -> DataFrame:
+        key = parent.key
+        uses = tally(read_archive(spark, archive_dir, child), key, "landed_at", name="rows")
+        known = read_archive(spark, archive_dir, parent).groupBy(key).agg(F.min("landed_at").alias("known_since"))
+        rows = F.col("rows")
+        is_orphan = F.col(key).isNotNull() & F.isnull("known_since")
+        return skew_join(uses, known, [key], "left").agg(
+            F.lit(child.archive_name).alias("child_table"),
+            F.lit(parent.archive_name).alias("parent_table"),
+            total(rows).alias("row_count"),
+            total(F.when(F.isnull(key), rows)).alias("null_count"),
+            total(F.when(is_orphan, rows)).alias("orphan_count"),
+            F.count_distinct(F.when(is_orphan, F.col(key))).alias("orphan_ids"),
+            total(F.when(F.col("landed_at") < F.col("known_since"), rows)).alias("early_count"),
+        )
+
+    return union_all(audit(child, parent) for child, parent in CHILDREN_AND_PARENTS)
+
+
+def format_validation_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Count the null, valid and invalid dates, phones and emails of each file, to find who sends bad ones."""
+
+    def outcomes(column: str, check: Callable[[str], Column]) -> Column:
+        filled, valid = F.count(column), F.count(check(column))
+        return F.struct(F.lit(column), F.count("*") - filled, valid, filled - valid)
+
+    return union_all(
+        read_archive(spark, archive_dir, feed)
+        .groupBy("source_file")
+        .agg(F.array(*[outcomes(column, check) for column, check in checks.items()]).alias("outcomes"))
+        .select("source_file", F.inline("outcomes").alias("column_name", "null_count", "valid_count", "invalid_count"))
+        for feed, checks in FORMAT_CHECKS.items()
+    ).select("column_name", "source_file", "null_count", "valid_count", "invalid_count")
+
+
+def email_address_extract(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Show for each customer row the address in its email field, and the field as validation leaves it."""
+    return read_archive(spark, archive_dir, CUSTOMERS).select(
+        "customer_id",
+        email_address("customer_email").alias("email_match"),
+        valid_email("customer_email").alias("valid_email"),
+    )
+
+
+def label_top_values(spark: SparkSession, archive_dir: str, count: int = 5) -> DataFrame:
+    """Rank the most frequent values of each label column, which shows the spellings that compete."""
+    labels = union_all(
+        read_archive(spark, archive_dir, feed).unpivot([], columns, "column_name", "label")
+        for feed, columns in LABEL_COLUMNS.items()
+    )
+    counts = tally(labels.where(F.col("label").isNotNull()), "column_name", "label", name="row_count")
+    one_row_per_column = counts.groupBy("column_name").agg(F.sum("row_count").alias("filled"))
+    return (
+        top_per_key(counts, ["column_name"], [F.desc("row_count"), "label"], count)
+        .join(F.broadcast(one_row_per_column), "column_name")
+        .select("column_name", "rank_no", "label", "row_count", F.expr("row_count / filled AS row_share"))
+    )
+
+
+def load_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Account for every row of each monthly load: dropped as a repeat, dropped for a null key, or kept."""
+
+    def reconcile(rows: DataFrame, feed: Feed) -> DataFrame:
+        loaded = _by_landing_month(rows, feed)
+        if feed not in SCREENED_FEEDS:
+            return tally(loaded, "month_start", name="rows_read").selectExpr(
+                "*", "0L AS repeats_removed", "0L AS null_keys_removed", "rows_read AS rows_kept"
+            )
+        return (
+            tally(loaded, *loaded.columns, name="copies")
+            .groupBy("month_start")
+            .agg(
+                F.sum("copies").alias("rows_read"),
+                F.sum(F.col("copies") - 1).alias("repeats_removed"),
+                F.count_if(F.isnull(feed.key)).alias("null_keys_removed"),
+                F.count(feed.key).alias("rows_kept"),
+            )
+        )
+
+    return for_each_table(spark, archive_dir, reconcile)
+
+
+def batch_fill_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Show what monthly loan loads would fill in, and how often, since fills depend on the batching."""
+    loans = screen(_by_landing_month(read_archive(spark, archive_dir, LOANS), LOANS), LOANS)
+    income = known_number("annual_income")
+    gaps = {"terms_missing": "term", "home_ownerships_missing": "home_ownership", "incomes_missing": income}
+    batches = loans.groupBy("month_start").agg(
+        F.count("*").alias("row_count"),
+        F.avg(income).alias("income_mean"),
+        *[F.count_if(F.isnull(value)).alias(name) for name, value in gaps.items()],
+    )
+    return (
+        batches.join(modes(loans, "term", ["month_start"]), "month_start")
+        .join(modes(loans, "home_ownership", ["month_start"]), "month_start")
+        .select("month_start", "row_count", "term_mode", "home_ownership_mode", "income_mean", *gaps)
+    )
+
+
+def late_arrival_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Show per business day how many transactions landed after the next day, and how late the last was."""
+    delay = F.datediff(F.to_date("landed_at"), F.to_date("transaction_date"))
+    return (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .where(F.col("transaction_date").isNotNull())
+        .groupBy(F.to_date("transaction_date").alias("transaction_day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(delay > 1).alias("late_count"),
+            F.count_if(delay < 0).alias("early_count"),
+            total(F.when(delay > 1, finite("amount"))).alias("late_amount"),
+            F.max(delay).alias("max_delay_days"),
+            F.max("landed_at").alias("last_landed"),
+        )
+    )
+
+
+def transactions_preview(spark: SparkSession, archive_dir: str, count: int = 20) -> DataFrame:
+    """Show the newest transactions, always the same ones in the same order."""
+    ties = [F.asc_nulls_last(column) for column in TRANSACTIONS.columns if column != "transaction_date"]
+    transactions = read_business_rows(spark, archive_dir, TRANSACTIONS)
+    return first_rows(transactions, [F.desc_nulls_last("transaction_date"), *ties], count)
+
+
+def transaction_audit_sample(spark: SparkSession, archive_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """Draw a repeatable sample of each operation's distinct transactions, for checking by eye."""
+    transactions = read_business_rows(spark, archive_dir, TRANSACTIONS).distinct()
+    strata = transactions.withColumn("stratum", normal_label("transaction_operation", UNKNOWN_LABEL))
+    return stratified_sample(strata, "stratum", one_in, seed).select(
+        "stratum", F.col("group_size").alias("stratum_size"), *TRANSACTIONS.columns
+    )
+
+
+def _by_landing_month(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.select(month_start("landed_at").alias("month_start"), *feed.columns)

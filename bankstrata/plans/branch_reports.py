@@ -1,0 +1,89 @@
+"""Reports per branch. An account belongs to the branch named in its latest row.
+
+Transactions are totalled per account before they meet the accounts, so no join sees a hot account.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, TRANSACTIONS
+from bankstrata.functions.dates import month_start, parse_day
+from bankstrata.functions.money import MONEY, is_bookable, is_finite, to_cents, total
+from bankstrata.functions.text import normal_label
+from bankstrata.operators.ranking import top_per_key
+from bankstrata.sources.archive import read_archive, read_current
+
+# An identity check holds for two years, counted back from the end of 2024.
+OLDEST_VALID_CHECK = date(2023, 1, 1)
+
+
+def branch_monthly_flows(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Report money in, money out and active accounts per branch and month.
+
+    Transactions without a known account count under a null branch, so that the totals stay whole.
+    """
+    kind = F.col("kind")
+    flows = {
+        "credit_total": kind == "CREDIT",
+        "debit_total": kind == "DEBIT",
+        "other_total": ~kind.isin("CREDIT", "DEBIT"),
+    }
+    per_account = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .where(F.col("transaction_date").isNotNull() & is_finite("amount"))
+        .withColumn("kind", normal_label("transaction_type", ""))
+        .groupBy("account_id", month_start("transaction_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("transactions"),
+            *[F.sum(F.when(applies, F.col("amount"))).alias(name) for name, applies in flows.items()],
+        )
+    )
+    return (
+        per_account.join(read_current(spark, archive_dir, ACCOUNTS, "branch_id"), "account_id", "left")
+        .groupBy("branch_id", "month_start")
+        .agg(
+            F.sum("transactions").alias("transaction_count"),
+            F.count("account_id").alias("active_accounts"),
+            *[total(name).alias(name) for name in flows],
+        )
+    )
+
+
+def top_customers_per_branch(spark: SparkSession, archive_dir: str, count: int = 10) -> DataFrame:
+    """Rank each branch's customers by turnover, the exact sum of their absolute transaction amounts."""
+    per_account = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .where(is_bookable("amount"))
+        .groupBy("account_id")
+        .agg(F.sum(F.abs(to_cents("amount"))).alias("turnover"), F.count("*").alias("transactions"))
+    )
+    per_customer = (
+        read_current(spark, archive_dir, ACCOUNTS, "customer_id", "branch_id")
+        .dropna()
+        .join(per_account, "account_id")
+        .groupBy("branch_id", "customer_id")
+        .agg(F.sum("turnover").cast(MONEY).alias("turnover"), F.sum("transactions").alias("transaction_count"))
+    )
+    return top_per_key(per_customer, ["branch_id"], [F.desc("turnover"), "customer_id"], count).select(
+        "branch_id", "rank_no", "customer_id", "turnover", "transaction_count"
+    )
+
+
+def kyc_age_by_branch(spark: SparkSession, archive_dir: str, valid_from: date = OLDEST_VALID_CHECK) -> DataFrame:
+    """Count per branch the accounts whose identity check is current, overdue or unknown, and their money."""
+    checked_on = F.col("checked_on")
+    status = F.when(checked_on.isNull(), "unknown").when(checked_on < valid_from, "overdue").otherwise("current")
+    return (
+        read_current(spark, archive_dir, ACCOUNTS, "branch_id", "balance", "last_kyc_updated")
+        .withColumn("checked_on", parse_day("last_kyc_updated"))
+        .groupBy("branch_id", status.alias("kyc_status"))
+        .agg(
+            F.count("*").alias("account_count"),
+            total("balance").alias("total_balance"),
+            F.min(checked_on).alias("oldest_check"),
+        )
+    )

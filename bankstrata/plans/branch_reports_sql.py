@@ -1,0 +1,37 @@
+"""The branch reports in DuckDB SQL."""
+
+from bankstrata.feeds import ACCOUNTS
+from bankstrata.plans.common_sql import cents, current, day, label, month
+
+BRANCH_MONTHLY_FLOWS = f"""
+SELECT branch_id, {month("transaction_date")} AS month_start, count(*) AS transaction_count,
+    count(DISTINCT account_id) AS active_accounts,
+    sum(CASE WHEN kind = 'CREDIT' THEN amount ELSE 0 END) AS credit_total,
+    sum(CASE WHEN kind = 'DEBIT' THEN amount ELSE 0 END) AS debit_total,
+    sum(CASE WHEN kind IN ('CREDIT', 'DEBIT') THEN 0 ELSE amount END) AS other_total
+FROM (SELECT *, {label("transaction_type")} AS kind FROM bank_transactions)
+LEFT JOIN {current(ACCOUNTS)} USING (account_id)
+WHERE transaction_date IS NOT NULL AND isfinite(amount)
+GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_PER_BRANCH = f"""
+SELECT branch_id, (row_number() OVER (PARTITION BY branch_id ORDER BY turnover DESC, customer_id))::INT AS rank_no,
+    customer_id, turnover, transaction_count
+FROM (
+    SELECT branch_id, customer_id, sum(abs({cents("amount")})) AS turnover, count(*) AS transaction_count
+    FROM bank_transactions JOIN {current(ACCOUNTS)} USING (account_id)
+    WHERE branch_id IS NOT NULL AND customer_id IS NOT NULL AND isfinite(amount) AND abs(amount) < 1e15
+    GROUP BY 1, 2
+)
+QUALIFY rank_no <= 10
+"""
+
+KYC_AGE_BY_BRANCH = f"""
+SELECT branch_id,
+    CASE WHEN checked IS NULL THEN 'unknown' WHEN checked < DATE '2023-01-01' THEN 'overdue' ELSE 'current' END
+        AS kyc_status,
+    count(*) AS account_count, coalesce(sum(balance), 0)::BIGINT AS total_balance, min(checked) AS oldest_check
+FROM (SELECT *, {day("last_kyc_updated")} AS checked FROM {current(ACCOUNTS)})
+GROUP BY 1, 2
+"""

@@ -1,0 +1,182 @@
+"""The rules that turn a batch of bronze rows into silver rows.
+
+Each function takes a feed's business columns and does no reading or writing. Repeats and statistics
+are judged within the batch only. The standard rules keep as many rows as they can; ``strict`` adds
+the rules that drop incomplete rows or put defaults in their gaps.
+
+An ``Observation`` passed as ``nulls`` receives each column's null count, taken after repeats and
+keyless rows are removed and before any value is changed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS, Feed
+from bankstrata.functions.dates import normal_day
+from bankstrata.functions.text import names_where, normal_label, valid_email, valid_phone
+from bankstrata.operators.frames import empty_frame
+from bankstrata.operators.missing import known_number, or_mean, or_mode, watch_nulls
+from bankstrata.operators.ranking import first_per_key
+from bankstrata.operators.skew import hot_keys, skew_join
+
+# The values that stand for missing ones in silver.
+UNKNOWN_NAME = "Unknown"
+UNKNOWN_LABEL = "UNKNOWN"
+OTHER_PURPOSE = "Other"
+NO_CREDIT_SCORE = -1
+
+# The feeds whose standard rules remove repeated and keyless rows.
+SCREENED_FEEDS = (ACCOUNTS, LOANS, CREDITS)
+
+# In silver, the months since the last delinquency stand beside the length of the credit history.
+_SILVER_CREDIT_COLUMNS = [*CREDITS.columns[:4], CREDITS.columns[-1], *CREDITS.columns[4:-1]]
+
+
+def screen(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Drop the rows without a key, and keep one of each set of equal rows."""
+    return rows.where(F.col(feed.key).isNotNull()).distinct()
+
+
+def clean_accounts(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Screen accounts, fill in the commonest type and a zero balance, and normalise both dates.
+
+    A balance that does not fit ``decimal(10,2)`` becomes null. There are no further strict rules.
+    """
+    accounts = screen(rows, ACCOUNTS)
+    return _repair_accounts(watch_nulls(accounts, nulls), typical=accounts)
+
+
+def clean_linked_accounts(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Clean accounts after looking up their customers and branches.
+
+    An unknown customer id becomes null, while an unknown branch id stays. An account appears once for
+    each matching customer row and branch row, and the commonest type is judged between the lookups.
+    """
+    owners = customers.select("customer_id", F.col("customer_id").alias("owner_id"))
+    owned = skew_join(
+        screen(accounts, ACCOUNTS), owners, ["customer_id"], "left", hot_keys(accounts, "customer_id")
+    ).withColumn("customer_id", F.col("owner_id"))
+    placed = skew_join(owned, branches.select("branch_id"), ["branch_id"], "left", hot_keys(accounts, "branch_id"))
+    return _repair_accounts(placed.select(*ACCOUNTS.columns), typical=owned)
+
+
+def _repair_accounts(accounts: DataFrame, typical: DataFrame) -> DataFrame:
+    return accounts.fillna({"balance": 0}).withColumns(
+        {
+            "account_type": or_mode("account_type", among=typical),
+            "balance": F.col("balance").try_cast("decimal(10,2)"),
+            "last_kyc_updated": normal_day("last_kyc_updated"),
+            "account_created": normal_day("account_created"),
+        }
+    )
+
+
+def clean_customers(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Normalise birth dates, blank invalid phone numbers and title-case names.
+
+    Strict rules also name the nameless, keep one row per id and blank invalid emails. The stand-ins for
+    a missing email and phone only decide which row of an id is kept; validation blanks them again.
+    """
+    customers = watch_nulls(rows, nulls).withColumn("dob", normal_day("dob"))
+    if strict:
+        filled = customers.fillna({"full_name": UNKNOWN_NAME, "customer_email": UNKNOWN_NAME, "customer_phone": 0})
+        customers = first_per_key(filled, [CUSTOMERS.key]).withColumn("customer_email", valid_email("customer_email"))
+    return customers.withColumns({"full_name": F.initcap("full_name"), "customer_phone": valid_phone("customer_phone")})
+
+
+def clean_branches(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Trim and upper-case bank names and cities. Strict rules keep complete rows only."""
+    branches = watch_nulls(rows, nulls)
+    if strict:
+        branches = branches.dropna()
+    return branches.withColumns({name: normal_label(name) for name in ("bank_name", "bank_city")})
+
+
+def clean_keyed_branches(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per branch id, with the name in upper case and the city in title case, both untrimmed.
+
+    Strict rules fill in missing names and cities before the row of each id is chosen.
+    """
+    branches = rows.dropna(subset=BRANCHES.key)
+    if strict:
+        branches = branches.fillna(UNKNOWN_NAME, ["bank_name", "bank_city"])
+    return first_per_key(branches, [BRANCHES.key]).withColumns(
+        {"bank_name": F.upper("bank_name"), "bank_city": F.initcap("bank_city")}
+    )
+
+
+def clean_credits(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Screen credit records and fill every gap: the score with -1, the income with the mean, the rest with 0.
+
+    There are no further strict rules.
+    """
+    records = screen(rows, CREDITS)
+    defaults = dict.fromkeys(CREDITS.columns[3:], 0) | {"credit_score": NO_CREDIT_SCORE}
+    return (
+        watch_nulls(records, nulls)
+        .fillna(defaults)
+        .withColumn("annual_income", or_mean("annual_income", among=records))
+        .select(*_SILVER_CREDIT_COLUMNS)
+    )
+
+
+def clean_loans(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Screen loans and fill in term, home ownership, income, purpose and monthly debt.
+
+    Strict rules also fill in the loan amount, which is text.
+    """
+    loans = screen(rows, LOANS)
+    defaults = {"purpose": OTHER_PURPOSE, "monthly_debt": 0} | ({"current_loan_amount": "0"} if strict else {})
+    statistics = {
+        "term": or_mode("term", among=loans),
+        "home_ownership": or_mode("home_ownership", among=loans),
+        "annual_income": or_mean("annual_income", among=loans),
+    }
+    return watch_nulls(loans, nulls).fillna(defaults).withColumns(statistics)
+
+
+def clean_transactions(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Trim and upper-case both labels. Repeats stay.
+
+    Strict rules drop what ``rejected_transactions`` lists and fill in missing labels.
+    """
+    transactions = watch_nulls(rows, nulls)
+    if strict:
+        transactions = transactions.dropna(subset=["transaction_id", "account_id", "amount"])
+    default = UNKNOWN_LABEL if strict else None
+    return transactions.withColumns(
+        {name: normal_label(name, default) for name in ("transaction_operation", "transaction_type")}
+    )
+
+
+def rejected_transactions(rows: DataFrame) -> DataFrame:
+    """The transactions that lack an id, an account or an amount, with the ``missing_columns`` named."""
+    gaps = {
+        "transaction_id": F.isnull("transaction_id"),
+        "account_id": F.isnull("account_id"),
+        "amount": known_number("amount").isNull(),
+    }
+    return rows.withColumn("missing_columns", names_where(gaps)).where(F.col("missing_columns") != "")
+
+
+_RULES = {
+    ACCOUNTS.name: clean_accounts,
+    BRANCHES.name: clean_branches,
+    CREDITS.name: clean_credits,
+    CUSTOMERS.name: clean_customers,
+    LOANS.name: clean_loans,
+    TRANSACTIONS.name: clean_transactions,
+}
+
+
+def clean(rows: DataFrame, feed: Feed, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
+    """Apply a feed's rules to one batch. Columns that say where a row came from are left behind."""
+    return _RULES[feed.name](rows.select(*feed.columns), strict, nulls)
+
+
+def silver_schema(spark: SparkSession, feed: Feed, strict: bool = False) -> StructType:
+    """The columns that ``clean`` returns for a feed."""
+    return clean(empty_frame(spark, feed.schema), feed, strict).schema

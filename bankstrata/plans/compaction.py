@@ -1,0 +1,47 @@
+"""Rewriting the many small files that appends leave as a few large ones per month."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.functions.dates import month_start
+from bankstrata.functions.money import finite_total
+from bankstrata.sources.tables import SnapshotTable
+
+
+class RowCountMismatch(RuntimeError):
+    """The rewritten table does not have as many rows as its input."""
+
+
+def compact_by_month(transactions: DataFrame, table_dir: str) -> None:
+    """Store transactions with one folder per month of their date, once the row counts are seen to agree.
+
+    Rebalancing gathers a quiet month in one file and splits a busy one over as many as it needs.
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets their size.
+    """
+    expected = transactions.count()
+
+    def same_count(written: DataFrame) -> None:
+        if (found := written.count()) != expected:
+            raise RowCountMismatch(f"read {expected} rows but wrote {found}; {table_dir} stays as it was")
+
+    by_month = transactions.withColumn("month_start", month_start("transaction_date"))
+    table = SnapshotTable(transactions.sparkSession, table_dir, "month_start")
+    table.overwrite(by_month.hint("rebalance", "month_start"), check=same_count)
+
+
+def monthly_layout(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows, accounts, money and files in each month of a compacted table. Undated rows have a null month."""
+    per_file_and_account = (
+        SnapshotTable(spark, table_dir)
+        .read()
+        .groupBy("month_start", F.col("_metadata.file_name").alias("file_name"), "account_id")
+        .agg(F.count("*").alias("rows"), finite_total("amount").alias("amount"))
+    )
+    return per_file_and_account.groupBy("month_start").agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("account_id").alias("account_count"),
+        F.sum("amount").alias("amount_total"),
+        F.count_distinct("file_name").alias("file_count"),
+    )

@@ -1,0 +1,93 @@
+"""Who the customers are: their holdings, their households and their double registrations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS
+from bankstrata.functions.dates import parse_day
+from bankstrata.functions.money import finite_total
+from bankstrata.functions.text import email_address, valid_phone
+from bankstrata.operators.components import connected_components
+from bankstrata.operators.similarity import similar_pairs
+from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.plans.outputs import overwrite_table
+from bankstrata.runtime import materialize
+from bankstrata.sources.archive import read_archive, read_current
+
+
+def customer_overview(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite the gold table with one row per customer: accounts, transactions, loans and credit score.
+
+    Unlike the KPIs it counts each customer, account, loan and credit record once, by its latest row.
+    """
+    activity = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .groupBy("account_id")
+        .agg(F.count("*").alias("transactions"), F.max("transaction_date").alias("last_transaction"))
+    )
+    holdings = (
+        read_current(spark, archive_dir, ACCOUNTS, "customer_id", "balance")
+        .join(activity, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.sum("balance").alias("total_balance"),
+            F.sum("transactions").alias("transaction_count"),
+            F.max("last_transaction").alias("last_transaction"),
+        )
+    )
+    debts = (
+        read_current(spark, archive_dir, LOANS, "customer_id", "monthly_debt")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("loan_count"), finite_total("monthly_debt").alias("monthly_debt"))
+    )
+    overview = (
+        read_current(spark, archive_dir, CUSTOMERS, "full_name")
+        .join(holdings, "customer_id", "left")
+        .join(debts, "customer_id", "left")
+        .join(read_current(spark, archive_dir, CREDITS, "credit_score"), "customer_id", "left")
+        .fillna(0, ["account_count", "total_balance", "transaction_count", "loan_count", "monthly_debt"])
+    )
+    return overwrite_table(overview, output_dir, "customer_overview")
+
+
+def customer_contact_groups(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Group the customer ids that shared emails or phone numbers link, directly or through others.
+
+    Every valid contact that an id ever had counts. A group is named after its lowest id.
+    """
+    customers = read_archive(spark, archive_dir, CUSTOMERS).where(F.col("customer_id").isNotNull())
+    # An address holds an @ and a number does not, so the two kinds can share a column.
+    both = F.array(F.lower(email_address("customer_email")), valid_phone("customer_phone").cast("string"))
+    contacts = materialize(
+        customers.select("customer_id", F.explode(both).alias("contact")).where(F.col("contact") != ""), "contacts"
+    )
+
+    # Linking all holders of a contact to its lowest holder connects them without pairing them.
+    shared = (
+        contacts.groupBy("contact")
+        .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+        .where("lowest < highest")
+        .drop("highest")
+    )
+    links = skew_join(contacts, shared, ["contact"], hot=hot_keys(contacts, "contact"))
+    groups = connected_components(links.select("customer_id", "lowest")).toDF("customer_id", "lowest", "size")
+    return (
+        customers.select("customer_id")
+        .distinct()
+        .join(groups, "customer_id", "left")
+        .selectExpr("customer_id", "nvl(lowest, customer_id) AS group_id", "nvl(size, 1L) AS group_size")
+    )
+
+
+def customer_near_duplicates(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Find people who are probably registered twice: the same birth date, and names at most two edits apart."""
+    people = (
+        read_current(spark, archive_dir, CUSTOMERS, "full_name", "dob")
+        .select("customer_id", parse_day("dob").alias("birth_date"), F.lower(F.trim("full_name")).alias("name"))
+        .where(F.col("birth_date").isNotNull() & (F.col("name") != ""))
+    )
+    pairs = similar_pairs(materialize(people, "people"), "customer_id", "birth_date", "name")
+    return pairs.toDF("customer_id_a", "customer_id_b", "birth_date", "name_distance")

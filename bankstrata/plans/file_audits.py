@@ -1,0 +1,128 @@
+"""Audits of raw files before they are loaded, for the damage that a tolerant read would hide."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import FEEDS, Feed
+from bankstrata.functions.parsing import csv_fields, has_content, is_json_object, parse_as, without_byte_order_mark
+from bankstrata.plans.outputs import table_folder
+from bankstrata.sources.archive import read_raw_files
+from bankstrata.sources.bronze import feed_of_path
+from bankstrata.sources.tables import SnapshotTable
+
+CSV_FEEDS = [feed for feed in FEEDS.values() if feed.file_format == "csv"]
+
+# The types that inference tries, narrowest first, by the name under which it reports them.
+INFERRED_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz"}
+
+
+def header_drift_check(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Compare each CSV file's header with the declared one, because fields are read by position.
+
+    ``status`` is ``ok``, ``reordered``, ``different`` or, without any line, ``empty``.
+    """
+    first_line = F.regexp_extract("content", r"(?md)^[\x00-\x09\x0B-\x20]*+[^\x00-\x20].*+\n?", 0)
+    header = without_byte_order_mark(F.regexp_replace("first_line", r"\r?\n", ""))
+    files = (
+        _data_files(spark, archive_dir, CSV_FEEDS)
+        .withColumn("first_line", first_line)
+        .withColumns(
+            {
+                "found": F.when(F.col("first_line") == "", F.array()).otherwise(csv_fields(F.lower(header))),
+                "declared": _per_csv_feed(lambda feed: [field.declared.lower() for field in feed.fields]),
+            }
+        )
+    )
+    status = (
+        F.when(F.size("found") == 0, "empty")
+        .when(F.col("found") == F.col("declared"), "ok")
+        .when(F.sort_array("found") == F.sort_array("declared"), "reordered")
+        .otherwise("different")
+    )
+    return files.select(
+        "path",
+        "table_name",
+        status.alias("status"),
+        F.size("found").alias("field_count"),
+        F.size(F.array_except("declared", "found")).alias("missing_count"),
+    )
+
+
+def csv_type_inference(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Find for every column of every CSV file the narrowest type that fits all its values."""
+    is_header, field = F.col("is_first"), F.col("field")
+    line = F.when(is_header, without_byte_order_mark(F.col("line_text"))).otherwise(F.col("line_text"))
+    fields = _lines(_data_files(spark, archive_dir, CSV_FEEDS)).select(
+        "path", "is_first", F.posexplode(csv_fields(line)).alias("position", "field")
+    )
+
+    value = F.when(~is_header & (field != ""), field)
+    value_count = F.count(value)
+    narrowest = F.when(value_count == 0, "string")
+    for name, data_type in INFERRED_TYPES.items():
+        narrowest = narrowest.when(F.count(parse_as(value, data_type)) == value_count, name)
+    types = fields.groupBy("path", "position").agg(
+        narrowest.otherwise("string").alias("inferred_type"), value_count.alias("value_count")
+    )
+    return (
+        fields.where(is_header)
+        .join(types, ["path", "position"])
+        .selectExpr("path", "position + 1 AS column_no", "field AS column_name", "inferred_type", "value_count")
+    )
+
+
+def malformed_line_quarantine(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside the lines that a tolerant read would pad, cut or blank, and return them with the reason.
+
+    One write sorts every data line into the folder ``verdict=accepted`` or ``verdict=quarantine``.
+    """
+    line, expected = F.col("line_text"), _per_csv_feed(lambda feed: len(feed.fields))
+    is_json = expected.isNull()
+    lines = (
+        _lines(_data_files(spark, archive_dir, FEEDS.values()))
+        .where(is_json | ~F.col("is_first"))
+        .withColumn("surplus", F.when(~is_json, F.size(csv_fields(line)) - expected))
+    )
+    reason = (
+        F.when(is_json & ~is_json_object(line), "invalid_json")
+        .when(F.col("surplus") < 0, "too_few_fields")
+        .when(F.col("surplus") > 0, "too_many_fields")
+    )
+    judged = lines.select("path", "line_no", reason.alias("reason"), "line_text").withColumn(
+        "verdict", F.when(F.isnull("reason"), "accepted").otherwise("quarantine")
+    )
+    table = SnapshotTable(spark, table_folder(spark, output_dir, "raw_lines"), "verdict")
+    table.overwrite(judged)
+    return table.read(partitions=["quarantine"]).drop("verdict")
+
+
+def _data_files(spark: SparkSession, archive_dir: str, feeds: Iterable[Feed]) -> DataFrame:
+    files = read_raw_files(spark, archive_dir).withColumn("table_name", feed_of_path(F.col("path"), feeds))
+    return files.where(F.col("table_name").isNotNull())
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """The files' non-blank lines, dealt out over the cluster so that a huge file is not one task's work.
+
+    ``line_no`` counts blank lines too, and ``is_first`` marks a file's first non-blank line.
+    """
+    blank_start = F.regexp_extract("content", r"\A[\x00-\x20]*+", 0)
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        files.withColumn("first_index", F.regexp_count(blank_start, F.lit(r"\n")))
+        .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line_text"))
+        .selectExpr("path", "table_name", "index + 1 AS line_no", "index = first_index AS is_first", "line_text")
+        .where(has_content(F.col("line_text")))
+        # Runs of a thousand lines stay together, so that figures per file still combine before a shuffle.
+        .repartition(partitions, "path", F.expr("line_no div 1000"))
+    )
+
+
+def _per_csv_feed(value_of: Callable[[Feed], object]) -> Column:
+    """A constant that depends on ``table_name``; null for a feed that is not CSV."""
+    table_name = F.col("table_name")
+    return F.coalesce(*[F.when(table_name == feed.name, F.lit(value_of(feed))) for feed in CSV_FEEDS])

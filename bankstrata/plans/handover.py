@@ -1,0 +1,68 @@
+"""Handing silver over as plain CSV, and the KPI report for those who receive it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
+from bankstrata.operators.ranking import first_rows
+from bankstrata.plans.cleaning import clean
+from bankstrata.plans.controls import CONTROL_TOTALS, table_totals
+from bankstrata.plans.kpis import compute_kpi, report_kpis
+from bankstrata.plans.outputs import table_folder
+from bankstrata.runtime import in_parallel
+from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
+from bankstrata.sources.csv_files import export_csv, read_export, with_feed_names
+
+PREVIEW_ROWS = 20
+
+
+class CsvKpiReport:
+    """The five KPIs over silver tables that lie in ``<silver_dir>/<table>`` as CSV without types."""
+
+    def __init__(self, spark: SparkSession, silver_dir: str):
+        tables = in_parallel(spark, lambda feed: _read_untyped(spark, silver_dir, feed), FEEDS.values())
+        silver = dict(zip(FEEDS, tables))
+        self.kpis = {name: compute_kpi(name, lambda feed: silver[feed.name]) for name in report_kpis()}
+
+    def preview(self, name: str, count: int = PREVIEW_ROWS) -> DataFrame:
+        """The first rows of one KPI in the order of its columns."""
+        kpi = self.kpis[name]
+        return first_rows(kpi, [F.asc_nulls_last(column) for column in kpi.columns], count)
+
+    def summary(self) -> DataFrame:
+        """``kpi``, ``row_count`` and ``control_total`` of each KPI."""
+        return table_totals(self.kpis, CONTROL_TOTALS, "control_total").withColumnRenamed("table_name", "kpi")
+
+
+def _read_untyped(spark: SparkSession, silver_dir: str, feed: Feed) -> DataFrame:
+    """Read a table as text and convert its measures. Text that is no number becomes null."""
+    rows = with_feed_names(read_export(spark, f"{silver_dir}/{feed.name}"), feed)
+    measures = [field.name for field in feed.fields if field.type == "double" and field.name in rows.columns]
+    return rows.withColumns({name: F.col(name).try_cast("double") for name in measures})
+
+
+def kpi_report_from_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the cleaned archive over as CSV and sum up the KPI report that its receivers will get."""
+    silver_dir = table_folder(spark, output_dir, "silver_csv")
+
+    def hand_over(feed: Feed) -> None:
+        export_csv(clean(read_archive(spark, archive_dir, feed), feed), f"{silver_dir}/{feed.name}")
+
+    in_parallel(spark, hand_over, FEEDS.values())
+    return CsvKpiReport(spark, silver_dir).summary()
+
+
+def silver_csv_export(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Append the transactions to a CSV folder, period by period, and return what a reader gets back."""
+    folder = table_folder(spark, output_dir, TRANSACTIONS.name)
+    transactions = read_archive(spark, archive_dir, TRANSACTIONS)
+    for increment in split_by_landing(transactions, cutoffs):
+        export_csv(increment.select(*TRANSACTIONS.columns), folder)
+    return read_export(spark, folder, TRANSACTIONS.schema)

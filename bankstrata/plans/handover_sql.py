@@ -1,0 +1,37 @@
+"""The results of the CSV handover in DuckDB SQL."""
+
+from bankstrata.feeds import TRANSACTIONS, Feed
+from bankstrata.plans.common_sql import columns, finite_total, union_all
+from bankstrata.plans.kpis_sql import GOLD, cleaned_archive, over_silver
+
+_FIGURES = {
+    "kpi_account_mix": "list_sum([business_accounts, current_accounts, savings_accounts])",
+    "kpi_accounts_per_branch": "count_of_accounts",
+    "kpi_accounts_per_customer": "total_no_of_accounts",
+    "kpi_customer_transactions": "total_transactions",
+    "kpi_debt_to_income": "debt_income_ratio",
+}
+
+
+def _exported(feed: Feed, rows: str) -> str:
+    """``rows`` with their text as plain CSV gives it back."""
+    trimmed = ", ".join(
+        rf"nullif(regexp_replace({field.name}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS {field.name}"
+        for field in feed.fields
+        if field.type == "string"
+    )
+    return f"SELECT * REPLACE ({trimmed}) FROM ({rows})"
+
+
+KPI_CONTROL_TOTALS = union_all(
+    f"""SELECT '{name}' AS kpi, count(*) AS row_count, {finite_total(f"{figure}::DOUBLE")} AS control_total
+    FROM ({GOLD[name]})"""
+    for name, figure in _FIGURES.items()
+)
+
+KPI_REPORT_FROM_CSV = over_silver(KPI_CONTROL_TOTALS, lambda feed: _exported(feed, cleaned_archive(feed)))
+
+SILVER_CSV_EXPORT = f"""
+SELECT * REPLACE (date_trunc('millisecond', transaction_date) AS transaction_date)
+FROM ({_exported(TRANSACTIONS, f"SELECT {columns(TRANSACTIONS)} FROM bank_transactions")})
+"""

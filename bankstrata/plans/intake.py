@@ -1,0 +1,72 @@
+"""Keeping track of which files have arrived, for all feeds at once and without opening any."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import FEEDS
+from bankstrata.functions.dates import clock_literal
+from bankstrata.operators.frames import tally
+from bankstrata.sources.bronze import feed_of_path
+from bankstrata.sources.checkpoints import CheckpointStore
+from bankstrata.sources.listing import list_files
+from bankstrata.sources.tables import BatchTable
+
+
+def changed_files(spark: SparkSession, bronze_dir: str, checkpoint_dir: str, started_at: datetime) -> DataFrame:
+    """The data files that a run starting at ``started_at`` (UTC) would take in, empty ones included.
+
+    Returns ``table_name``, ``path``, ``modified_at`` and ``size_bytes``.
+    """
+    last_runs = CheckpointStore(spark, checkpoint_dir).last_runs(list(FEEDS))
+    return _files_between(spark, bronze_dir, last_runs, started_at)
+
+
+def register_arrivals(
+    spark: SparkSession, bronze_dir: str, checkpoint_dir: str, manifest_dir: str, started_at: datetime
+) -> DataFrame:
+    """Append the new files to a manifest, then move every feed's checkpoint on, even if nothing arrived.
+
+    This serves consumers that fetch the files themselves. Give it checkpoints of its own, because a
+    load that shared them would skip the registered files.
+
+    Returns per feed ``run_no``, ``table_name``, ``checkpoint_before``, ``new_files`` and ``checkpoint_after``.
+    """
+    checkpoints = CheckpointStore(spark, checkpoint_dir)
+    manifest = BatchTable(spark, manifest_dir)
+    run_no = manifest.last_number() + 1
+    feeds = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("table_name"))
+
+    before = checkpoints.last_runs(list(FEEDS))
+    manifest.append(_files_between(spark, bronze_dir, before, started_at), run_no)
+    checkpoints.add(feeds.withColumn("last_run", clock_literal(started_at)))
+    after = checkpoints.last_runs(list(FEEDS))
+
+    arrived = tally(manifest.read().where(F.col("run_no") == run_no), "table_name", name="new_files")
+    return feeds.join(arrived, "table_name", "left").select(
+        F.lit(run_no).alias("run_no"),
+        "table_name",
+        _per_table(before).alias("checkpoint_before"),
+        F.coalesce("new_files", F.lit(0)).alias("new_files"),
+        _per_table(after).alias("checkpoint_after"),
+    )
+
+
+def _files_between(
+    spark: SparkSession, bronze_dir: str, last_runs: Mapping[str, datetime | None], started_at: datetime
+) -> DataFrame:
+    modified, last_run = F.col("modified_at"), _per_table(last_runs)
+    return (
+        list_files(spark, bronze_dir, list(FEEDS))
+        .select(feed_of_path(F.col("path")).alias("table_name"), "*")
+        .where(F.col("table_name").isNotNull())
+        .where((last_run.isNull() | (modified > last_run)) & (modified <= clock_literal(started_at)))
+    )
+
+
+def _per_table(times: Mapping[str, datetime | None]) -> Column:
+    return F.coalesce(*[F.when(F.col("table_name") == name, clock_literal(time)) for name, time in times.items()])

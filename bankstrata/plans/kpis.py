@@ -1,0 +1,198 @@
+"""The bank's KPIs, from silver to gold.
+
+Silver keys are not unique, and every match counts: a customer row that is there twice doubles that
+customer's figures. No KPI forms those pairs. Each side is first reduced to one row per key with a
+count, and the counts are multiplied, so the busiest account is one row by the time it is joined.
+
+The ``kpi_*`` jobs clean the bronze archive as one batch and overwrite one gold table each.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS, Feed
+from bankstrata.functions.money import debt_income_ratio
+from bankstrata.operators.frames import tally
+from bankstrata.operators.skew import skew_join
+from bankstrata.plans.cleaning import clean
+from bankstrata.plans.outputs import overwrite_table
+from bankstrata.sources.archive import read_archive
+
+# The account types that the standard mix shows, with their columns.
+MAIN_ACCOUNT_TYPES = {"Business": "business_accounts", "Current": "current_accounts", "Savings": "savings_accounts"}
+
+
+def account_mix(
+    accounts: DataFrame, branches: DataFrame, types: Mapping[str, str] = MAIN_ACCOUNT_TYPES
+) -> DataFrame:
+    """Accounts per branch, with one count column per entry of ``types``. An empty cell is null.
+
+    ``branch_id`` is the accounts' own, so branches without accounts are listed under a null id.
+    """
+    held = tally(accounts, "branch_id", "account_type", name="accounts")
+    pairs = skew_join(_branch_labels(branches, "branch"), held, ["branch_id"], "left")
+    cells = [
+        F.sum(F.when(F.col("account_type") == label, _times("accounts", "branch_rows"))).alias(column)
+        for label, column in types.items()
+    ]
+    keyed = pairs.withColumn("branch_id", F.when(F.col("accounts").isNotNull(), F.col("branch_id")))
+    return keyed.groupBy("branch_id", "branch").agg(*cells) if cells else keyed["branch_id", "branch"].distinct()
+
+
+def account_mix_all_types(accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """``account_mix`` with a column for every type that occurs, which brings stray spellings to light.
+
+    Types that differ only in case or punctuation are numbered in code point order: ``Savings`` gives
+    ``savings_accounts`` and ``savings`` gives ``savings_accounts_2``. A column's comment is its type.
+    """
+    most = int(accounts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = accounts.select("account_type").dropna().distinct().orderBy("account_type").take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"more than {most} account types; raise spark.sql.pivotMaxValues to tabulate them")
+
+    types, uses = {}, Counter()
+    for (label,) in found:
+        stem = "_".join([*re.findall(r"[^\W_]+", label.casefold()), "accounts"])
+        uses[stem] += 1
+        types[label] = stem if uses[stem] == 1 else f"{stem}_{uses[stem]}"
+    described = [F.col(column).alias(column, metadata={"comment": label}) for label, column in types.items()]
+    return account_mix(accounts, branches, types).select("branch_id", "branch", *described)
+
+
+def accounts_per_branch(accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """The number of accounts of each branch that has any."""
+    held = tally(accounts, "branch_id", name="accounts")
+    return skew_join(_branch_labels(branches, "bank_name"), held, ["branch_id"]).select(
+        "branch_id", "bank_name", _times("accounts", "branch_rows").alias("count_of_accounts")
+    )
+
+
+def accounts_per_customer(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The number of accounts of each customer who has any. Namesakes keep separate rows."""
+    held = tally(accounts, "customer_id", name="accounts")
+    return skew_join(_customer_names(customers), held, ["customer_id"]).select(
+        "full_name", _times("accounts", "customer_rows").alias("total_no_of_accounts")
+    )
+
+
+def customer_average_transaction(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The sum and the mean of each customer's transaction amounts, over all their accounts."""
+    per_account = transactions.groupBy("account_id").agg(
+        F.sum("amount").alias("amount"), F.count("amount").alias("amounts")
+    )
+    holdings = tally(accounts, "account_id", "customer_id", name="account_rows")
+    per_customer = (
+        skew_join(holdings, per_account, ["account_id"])
+        .groupBy("customer_id")
+        .agg(*[F.sum(_times(figure, "account_rows")).alias(figure) for figure in ("amount", "amounts")])
+    )
+    return skew_join(_customer_names(customers), per_customer, ["customer_id"]).select(
+        "customer_id",
+        "full_name",
+        _times("amount", "customer_rows").alias("total_transactions"),
+        F.try_divide("amount", "amounts").alias("avg_transaction"),
+    )
+
+
+def customer_transactions(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The sum of the transaction amounts per customer name. Namesakes share a row."""
+    per_customer = customer_average_transaction(customers, accounts, transactions)
+    return per_customer.groupBy("full_name").agg(F.sum("total_transactions").alias("total_transactions"))
+
+
+def debt_to_income(customers: DataFrame, loans: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each borrower's monthly loan debt over monthly income, once for each of their credit records."""
+    owed = loans.groupBy("customer_id").agg(F.sum("monthly_debt").alias("debt"))
+    borrowers = skew_join(_customer_names(customers), owed, ["customer_id"])
+    return skew_join(credits, borrowers, ["customer_id"]).select(
+        "full_name",
+        debt_income_ratio(_times("debt", "customer_rows"), F.col("annual_income")).alias("debt_income_ratio"),
+        "credit_score",
+        "number_of_open_accounts",
+    )
+
+
+def _branch_labels(branches: DataFrame, name: str) -> DataFrame:
+    """Branches as name and city in one label, which is null if either is."""
+    labelled = branches.select("branch_id", F.concat("bank_name", F.lit(" "), "bank_city").alias(name))
+    return tally(labelled, "branch_id", name, name="branch_rows")
+
+
+def _customer_names(customers: DataFrame) -> DataFrame:
+    return tally(customers, "customer_id", "full_name", name="customer_rows")
+
+
+def _times(figure: str, rows: str) -> Column:
+    return F.col(figure) * F.col(rows)
+
+
+# Each gold table with the function that computes it and the silver tables that it takes.
+KPIS: dict[str, tuple[Callable[..., DataFrame], tuple[Feed, ...]]] = {
+    "kpi_account_mix": (account_mix, (ACCOUNTS, BRANCHES)),
+    "kpi_account_mix_all_types": (account_mix_all_types, (ACCOUNTS, BRANCHES)),
+    "kpi_accounts_per_branch": (accounts_per_branch, (ACCOUNTS, BRANCHES)),
+    "kpi_accounts_per_customer": (accounts_per_customer, (CUSTOMERS, ACCOUNTS)),
+    "kpi_customer_average_transaction": (customer_average_transaction, (CUSTOMERS, ACCOUNTS, TRANSACTIONS)),
+    "kpi_customer_transactions": (customer_transactions, (CUSTOMERS, ACCOUNTS, TRANSACTIONS)),
+    "kpi_debt_to_income": (debt_to_income, (CUSTOMERS, LOANS, CREDITS)),
+}
+
+
+def report_kpis(strict: bool = False) -> list[str]:
+    """The names of the five KPIs of a report. The strict report keeps namesakes apart."""
+    engagement = "kpi_customer_average_transaction" if strict else "kpi_customer_transactions"
+    return [engagement, "kpi_account_mix", "kpi_accounts_per_branch", "kpi_accounts_per_customer", "kpi_debt_to_income"]
+
+
+def compute_kpi(name: str, silver: Callable[[Feed], DataFrame]) -> DataFrame:
+    """The KPI of that name over the tables that ``silver`` supplies."""
+    function, feeds = KPIS[name]
+    return function(*map(silver, feeds))
+
+
+def _refresh(spark: SparkSession, archive_dir: str, gold_dir: str | None, name: str) -> DataFrame:
+    kpi = compute_kpi(name, lambda feed: clean(read_archive(spark, archive_dir, feed), feed))
+    return overwrite_table(kpi, gold_dir, name)
+
+
+def kpi_account_mix(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count business, current and savings accounts per branch, keeping branches without accounts."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_account_mix")
+
+
+def kpi_account_mix_all_types(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count accounts per branch with one column for every account type that occurs."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_account_mix_all_types")
+
+
+def kpi_accounts_per_branch(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the accounts opened at each branch."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_accounts_per_branch")
+
+
+def kpi_accounts_per_customer(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the accounts of each customer."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_accounts_per_customer")
+
+
+def kpi_customer_average_transaction(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Total and average the transaction amounts of each customer."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_customer_average_transaction")
+
+
+def kpi_customer_transactions(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Total the transaction amounts per customer name."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_customer_transactions")
+
+
+def kpi_debt_to_income(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Relate each borrower's monthly debt to their income, beside credit score and open accounts."""
+    return _refresh(spark, archive_dir, output_dir, "kpi_debt_to_income")

@@ -1,0 +1,66 @@
+"""The KPIs in DuckDB SQL, as plain joins that do form every pair of matching rows."""
+
+from collections.abc import Callable
+
+from bankstrata.feeds import FEEDS, Feed
+from bankstrata.plans.cleaning_sql import STANDARD_RULES, applied
+
+# Each KPI over the silver tables ``accounts``, ``branches`` and so on.
+GOLD = {
+    "kpi_account_mix": """
+        SELECT a.branch_id, bank_name || ' ' || bank_city AS branch,
+            nullif(count(*) FILTER (account_type = 'Business'), 0) AS business_accounts,
+            nullif(count(*) FILTER (account_type = 'Current'), 0) AS current_accounts,
+            nullif(count(*) FILTER (account_type = 'Savings'), 0) AS savings_accounts
+        FROM accounts a RIGHT JOIN branches b ON a.branch_id = b.branch_id
+        GROUP BY 1, 2
+    """,
+    "kpi_accounts_per_branch": """
+        SELECT branch_id, bank_name || ' ' || bank_city AS bank_name, count(*) AS count_of_accounts
+        FROM accounts JOIN branches USING (branch_id)
+        GROUP BY 1, 2
+    """,
+    "kpi_accounts_per_customer": """
+        SELECT full_name, count(*) AS total_no_of_accounts
+        FROM customers JOIN accounts USING (customer_id)
+        GROUP BY customer_id, full_name
+    """,
+    "kpi_customer_average_transaction": """
+        SELECT customer_id, full_name, sum(amount) AS total_transactions, avg(amount) AS avg_transaction
+        FROM customers JOIN accounts USING (customer_id) JOIN transactions USING (account_id)
+        GROUP BY customer_id, full_name
+    """,
+    "kpi_customer_transactions": """
+        SELECT full_name, sum(amount) AS total_transactions
+        FROM customers JOIN accounts USING (customer_id) JOIN transactions USING (account_id)
+        GROUP BY full_name
+    """,
+    "kpi_debt_to_income": """
+        SELECT full_name, debt / nullif(annual_income / 12, 0) AS debt_income_ratio,
+            credit_score, number_of_open_accounts
+        FROM (
+            SELECT customer_id, full_name, sum(monthly_debt) AS debt
+            FROM customers JOIN loans USING (customer_id)
+            GROUP BY customer_id, full_name
+        ) JOIN credits USING (customer_id)
+    """,
+}
+
+
+def cleaned_archive(feed: Feed) -> str:
+    """A feed's archive table, cleaned as one batch."""
+    return applied(STANDARD_RULES[feed.name], feed)
+
+
+def over_silver(statement: str, silver: Callable[[Feed], str] = cleaned_archive) -> str:
+    """``statement`` with the six silver tables defined by ``silver``."""
+    tables = ",\n".join(f"{name} AS ({silver(feed)})" for name, feed in FEEDS.items())
+    return f"WITH {tables}\nFROM ({statement})"
+
+
+KPI_ACCOUNT_MIX = over_silver(GOLD["kpi_account_mix"])
+KPI_ACCOUNTS_PER_BRANCH = over_silver(GOLD["kpi_accounts_per_branch"])
+KPI_ACCOUNTS_PER_CUSTOMER = over_silver(GOLD["kpi_accounts_per_customer"])
+KPI_CUSTOMER_AVERAGE_TRANSACTION = over_silver(GOLD["kpi_customer_average_transaction"])
+KPI_CUSTOMER_TRANSACTIONS = over_silver(GOLD["kpi_customer_transactions"])
+KPI_DEBT_TO_INCOME = over_silver(GOLD["kpi_debt_to_income"])

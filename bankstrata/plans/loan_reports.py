@@ -1,0 +1,92 @@
+"""Reports on the loan book and its borrowers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import CREDITS, LOANS
+from bankstrata.functions.money import debt_income_ratio, finite_total, is_finite, total
+from bankstrata.functions.text import if_matches, normal_label
+from bankstrata.operators.as_of import as_of_join
+from bankstrata.operators.clipping import clipped_means
+from bankstrata.operators.ranking import exact_median, first_per_key
+from bankstrata.operators.skew import hot_keys
+from bankstrata.plans.cleaning import UNKNOWN_LABEL, screen
+from bankstrata.runtime import materialize
+from bankstrata.sources.archive import read_archive, read_business_rows, read_current
+
+# The range of real credit scores, and the width of a reporting band.
+LOWEST_SCORE, HIGHEST_SCORE, SCORE_BAND = 300, 850, 50
+
+
+def loan_portfolio_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Total the current loans by term and purpose (``detail_level`` 2), by term (1) and overall (0).
+
+    Amounts that are not plain numbers, such as ``12,500`` or ``$900``, are counted instead of guessed.
+    """
+    amount = if_matches(F.trim("current_loan_amount"), r"[+-]?\d++(?:\.\d++)?").cast("double")
+    loans = read_current(spark, archive_dir, LOANS, "current_loan_amount", "term", "purpose", "monthly_debt")
+    labels = {name: normal_label(name, UNKNOWN_LABEL) for name in ("term", "purpose")}
+    figures = {
+        "loan_count": F.count("*"),
+        "amount_total": total("amount"),
+        "unreadable_amounts": F.count_if(F.isnull("amount")),
+        "monthly_debt_total": finite_total("monthly_debt"),
+    }
+    return (
+        loans.withColumns(labels | {"amount": amount})
+        .rollup("term", "purpose")
+        .agg(
+            (2 - F.grouping("term") - F.grouping("purpose")).alias("detail_level"),
+            *[figure.alias(name) for name, figure in figures.items()],
+        )
+        .select("detail_level", "term", "purpose", *figures)
+    )
+
+
+def debt_to_income_by_score_band(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Give the mean and exact median debt-to-income ratio per band of credit scores.
+
+    Only reported incomes count, never filled ones. Missing and impossible scores form a null band.
+    """
+    score, income = F.col("credit_score"), F.col("annual_income")
+    band = F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), (score - score % SCORE_BAND).cast("int"))
+    debts = (
+        read_current(spark, archive_dir, LOANS, "customer_id", "monthly_debt")
+        .groupBy("customer_id")
+        .agg(finite_total("monthly_debt").alias("debt"))
+    )
+    borrowers = materialize(
+        read_current(spark, archive_dir, CREDITS, "credit_score", "annual_income")
+        .where(is_finite(income) & (income > 0))
+        .join(debts, "customer_id")
+        .select(band.alias("score_band"), debt_income_ratio(F.col("debt"), income).alias("ratio")),
+        "borrowers",
+    )
+    bands = borrowers.groupBy("score_band").agg(
+        F.count("*").alias("borrower_count"), F.avg("ratio").alias("mean_ratio")
+    )
+    medians = exact_median(borrowers, "score_band", "ratio").toDF("band", "median_ratio")
+    return bands.join(medians, F.col("score_band").eqNullSafe(F.col("band")), "left").drop("band")
+
+
+def loan_credit_as_of(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Attach to each loan the borrower's credit record as it was known when the loan first landed."""
+    loans = read_archive(spark, archive_dir, LOANS).where(F.col("loan_id").isNotNull())
+    arrivals = first_per_key(loans.selectExpr("loan_id", "landed_at AS loan_landed", "customer_id"), ["loan_id"])
+    records = read_archive(spark, archive_dir, CREDITS).selectExpr(
+        "customer_id", "landed_at AS credit_landed", "credit_score", "annual_income"
+    )
+    known = as_of_join(arrivals, records, "customer_id", "loan_landed", "credit_landed", hot_keys(loans, "customer_id"))
+    return known.select("loan_id", "customer_id", "loan_landed", "credit_landed", "credit_score", "annual_income")
+
+
+def clipped_mean_income(spark: SparkSession, archive_dir: str, deviations: float = 3.0) -> DataFrame:
+    """Give per kind of home ownership a mean income that mistyped outliers do not distort."""
+    incomes = (
+        screen(read_business_rows(spark, archive_dir, LOANS), LOANS)
+        .where(is_finite("annual_income"))
+        .select(normal_label("home_ownership").alias("home_ownership"), "annual_income")
+    )
+    return clipped_means(incomes, "home_ownership", "annual_income", deviations)

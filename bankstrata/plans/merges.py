@@ -1,0 +1,196 @@
+"""Tables that absorb each increment instead of growing by a copy of it.
+
+A ``merge_*`` function takes archive rows, with ``source_file`` and ``landed_at``, and the number of
+the run, which must rise from merge to merge. A run that is already stored is not applied again, and
+one that stops midway leaves the table as it was, so any merge can simply be retried.
+
+The other jobs build such a table from the archive, with one merge per period between ``cutoffs``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
+from bankstrata.functions.dates import month_start
+from bankstrata.functions.money import finite_total
+from bankstrata.operators.frames import tally
+from bankstrata.operators.ranking import first_per_key
+from bankstrata.operators.skew import skew_join
+from bankstrata.plans.outputs import table_folder
+from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
+from bankstrata.sources.tables import BatchTable, SnapshotTable
+
+_UPLOAD = ["source_file", "landed_at"]
+
+
+def merge_current_accounts(increment: DataFrame, table_dir: str, run_no: int) -> None:
+    """Keep each account's latest row, with the times at which the account first and last landed.
+
+    Increments may come in any order and may overlap.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = first_per_key(rows.drop("first_landed"), ["account_id"], F.desc("last_landed"))
+        oldest = rows.groupBy("account_id").agg(F.min("first_landed").alias("first_landed"))
+        return newest.join(oldest, "account_id").select(*rows.columns)
+
+    changes = increment.where(F.col("account_id").isNotNull()).selectExpr(
+        *ACCOUNTS.columns, "landed_at AS first_landed", "landed_at AS last_landed"
+    )
+    SnapshotTable(increment.sparkSession, table_dir).merge(changes, latest, run_no)
+
+
+def merge_customer_history(increment: DataFrame, table_dir: str, run_no: int) -> None:
+    """Open a new version for each customer row that changes a detail, and close the one before it.
+
+    Increments must come in the order in which they landed, because unchanged rows leave no trace.
+    """
+    details = F.struct(*CUSTOMERS.columns[1:])
+    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
+
+    def versions(rows: DataFrame) -> DataFrame:
+        # One row per upload first, so a customer's timeline is never longer than the list of uploads.
+        states = first_per_key(rows, ["customer_id", "valid_from"])
+        changed = states.withColumn("before", F.lag(details).over(timeline)).where(~details.eqNullSafe(F.col("before")))
+        return changed.select(
+            *CUSTOMERS.columns,
+            F.row_number().over(timeline).alias("version_no"),
+            "valid_from",
+            F.lead("valid_from").over(timeline).alias("valid_to"),
+        )
+
+    changes = increment.where(F.col("customer_id").isNotNull()).selectExpr(
+        *CUSTOMERS.columns, "landed_at AS valid_from"
+    )
+    SnapshotTable(increment.sparkSession, table_dir).merge(changes, versions, run_no)
+
+
+def merge_new_transactions(increment: DataFrame, table_dir: str, run_no: int) -> None:
+    """Append the earliest row of each transaction id that is not stored yet. Stored rows are never touched."""
+    table = BatchTable(increment.sparkSession, table_dir)
+    keyed = increment.where(F.col("transaction_id").isNotNull()).select(*TRANSACTIONS.columns, "landed_at")
+    earliest = first_per_key(keyed, ["transaction_id"], F.asc("landed_at"))
+    table.append(earliest.join(table.read(keyed.schema), "transaction_id", "anti"), run_no)
+
+
+def merge_monthly_totals(increment: DataFrame, table_dir: str, run_no: int) -> None:
+    """Add transactions to the totals per account and month, rewriting only the months that they fall in."""
+    changes = (
+        increment.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .select(
+            "account_id",
+            month_start("transaction_date").alias("month_start"),
+            F.lit(1).cast("bigint").alias("transaction_count"),
+            F.col("amount").alias("amount_total"),
+            F.lit(run_no).alias("last_run_no"),
+        )
+    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("account_id", "month_start").agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            finite_total("amount_total").alias("amount_total"),
+            F.max("last_run_no").alias("last_run_no"),
+        )
+
+    SnapshotTable(increment.sparkSession, table_dir, "month_start").merge(changes, add_up, run_no)
+
+
+def merge_latest_uploads(increment: DataFrame, table_dir: str, run_no: int) -> None:
+    """Keep in ``<table_dir>/rows`` the rows of each file's latest upload. Increments hold whole uploads.
+
+    ``<table_dir>/uploads`` lists every upload seen. The rows are partitioned by the run that brought
+    them, so of the earlier runs only those that hold a replaced file are rewritten.
+    """
+    spark = increment.sparkSession
+    ledger = BatchTable(spark, f"{table_dir}/uploads")
+    table = SnapshotTable(spark, f"{table_dir}/rows", "run_no")
+    if table.has_version(run_no):
+        return
+
+    delivered = tally(increment, *_UPLOAD, name="row_count")
+    ledger.append(delivered.join(ledger.read(delivered.schema), _UPLOAD, "anti"), run_no)
+    uploads = ledger.read(delivered.schema)
+    same_files = uploads.join(uploads.where(F.col("run_no") == run_no), "source_file", "semi")
+    runs = [row.run_no for row in same_files.select("run_no").distinct().collect()]
+
+    arrived = increment.withColumn("run_no", F.lit(run_no))
+    candidates = table.read(arrived.schema, runs).unionByName(arrived)
+    latest = first_per_key(uploads.drop("row_count"), ["source_file"], F.desc("landed_at"))
+    kept = skew_join(candidates, latest, [*_UPLOAD, "run_no"], "semi")
+    table.overwrite(kept.select(*arrived.columns), run_no, runs)
+
+
+def accounts_upsert(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Build the table of current accounts, updating known ids and inserting new ones."""
+    table_dir = table_folder(spark, output_dir, "current_accounts")
+    _backfill(spark, archive_dir, ACCOUNTS, cutoffs, merge_current_accounts, table_dir)
+    return SnapshotTable(spark, table_dir).read()
+
+
+def customers_history_merge(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Build the history of each customer's details, with the period in which each version held."""
+    table_dir = table_folder(spark, output_dir, "customer_history")
+    _backfill(spark, archive_dir, CUSTOMERS, cutoffs, merge_customer_history, table_dir)
+    return SnapshotTable(spark, table_dir).read()
+
+
+def transactions_insert_new_merge(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Build a table with the first delivery of each transaction id, so that none counts twice."""
+    table_dir = table_folder(spark, output_dir, "unique_transactions")
+    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_new_transactions, table_dir)
+    return BatchTable(spark, table_dir).read().drop("run_no")
+
+
+def gold_totals_incremental_refresh(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Build the monthly totals of each account, letting late transactions reopen old months."""
+    table_dir = table_folder(spark, output_dir, "monthly_account_totals")
+    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_monthly_totals, table_dir)
+    return SnapshotTable(spark, table_dir).read()
+
+
+def reuploaded_file_replace(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
+) -> DataFrame:
+    """Build transactions in which a file's new upload replaces its old one, and report on each file."""
+    table_dir = table_folder(spark, output_dir, "latest_uploads")
+    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_latest_uploads, table_dir)
+
+    uploads = BatchTable(spark, f"{table_dir}/uploads").read()
+    rows = SnapshotTable(spark, f"{table_dir}/rows").read()
+    delivered = uploads.groupBy("source_file").agg(
+        F.count("*").alias("upload_count"),
+        F.max("landed_at").alias("landed_at"),
+        F.sum("row_count").alias("rows_delivered"),
+    )
+    stored = rows.groupBy("source_file").agg(
+        F.count("*").alias("row_count"), finite_total("amount").alias("amount_total")
+    )
+    replaced = F.col("rows_delivered") - F.col("row_count")
+    return delivered.join(stored, "source_file").withColumn("rows_replaced", replaced).drop("rows_delivered")
+
+
+def _backfill(
+    spark: SparkSession,
+    archive_dir: str,
+    feed: Feed,
+    cutoffs: Sequence[datetime],
+    merge: Callable[[DataFrame, str, int], None],
+    table_dir: str,
+) -> None:
+    increments = split_by_landing(read_archive(spark, archive_dir, feed), cutoffs)
+    for run_no, increment in enumerate(increments, start=1):
+        merge(increment, table_dir, run_no)

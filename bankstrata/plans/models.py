@@ -1,0 +1,114 @@
+"""Models that fill gaps better than one mean or mode can, score credit records and segment customers.
+
+The supervised models learn only from rows that landed up to ``train_until`` and then predict for all
+rows, so the later rows are a held-out test. Without training rows every prediction is null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS
+from bankstrata.functions.dates import clock_literal
+from bankstrata.functions.money import finite, is_finite
+from bankstrata.operators.learning import fit_clusters, fit_least_squares, fit_probability
+from bankstrata.operators.missing import known_number
+from bankstrata.operators.skew import skew_join
+from bankstrata.plans.loan_reports import HIGHEST_SCORE
+from bankstrata.runtime import materialize
+from bankstrata.sources.archive import MIDYEAR, read_archive
+
+SHORT_TERM, LONG_TERM = "Short Term", "Long Term"
+# These are credit problems themselves, so they would give the answer away.
+PROBLEM_MEASURES = ("number_of_credit_problems", "bankruptcies", "tax_liens")
+# The largest whole exponent whose power of e is still a finite double.
+_LARGEST_LOG = 709
+
+
+def learned_income_fill(spark: SparkSession, archive_dir: str, train_until: datetime = MIDYEAR) -> DataFrame:
+    """Fill missing incomes from the rest of the credit record, by a regression on logarithms."""
+    income = F.col("annual_income")
+    records = _mark_training(_credit_records(spark, archive_dir), is_finite(income) & (income > 0), train_until)
+    inputs = _magnitudes(name for name in CREDITS.columns[1:] if name != "annual_income")
+    log_income = F.col("log_income")
+    predicted = F.exp(F.when(log_income > _LARGEST_LOG, _LARGEST_LOG).otherwise(log_income))
+    return (
+        records.withColumn("log_income", fit_least_squares(records.where("is_training"), inputs, F.log(income)))
+        .select("customer_id", "landed_at", "annual_income", "is_training", predicted.alias("predicted_income"))
+        .withColumn("filled_income", F.coalesce(known_number("annual_income"), "predicted_income"))
+    )
+
+
+def learned_loan_term_fill(spark: SparkSession, archive_dir: str, train_until: datetime = MIDYEAR) -> DataFrame:
+    """Fill missing loan terms from amount, monthly debt and income, by a logistic regression."""
+    term = F.col("term")
+    amount = F.translate("current_loan_amount", "$,", "").try_cast("double")
+    loans = read_archive(spark, archive_dir, LOANS).withColumn("amount", amount)
+    loans = _mark_training(loans, term.isin(SHORT_TERM, LONG_TERM), train_until)
+    loans = loans.withColumn("instalments", F.try_divide("amount", "monthly_debt"))
+    inputs = _magnitudes(["amount", "monthly_debt", "instalments", "annual_income"])
+    predicted = F.when(F.col("is_long"), LONG_TERM).when(~F.col("is_long"), SHORT_TERM)
+    return (
+        loans.withColumn("is_long", fit_probability(loans.where("is_training"), inputs, term == LONG_TERM) > 0.5)
+        .select("loan_id", "landed_at", "term", "is_training", predicted.alias("predicted_term"))
+        .withColumn("filled_term", F.coalesce("term", "predicted_term"))
+    )
+
+
+def credit_problem_scoring(spark: SparkSession, archive_dir: str, train_until: datetime = MIDYEAR) -> DataFrame:
+    """Give each credit record the probability that it shows a credit problem, by a logistic regression."""
+    records = _credit_records(spark, archive_dir).withColumn("has_problem", known_number(PROBLEM_MEASURES[0]) > 0)
+    records = _mark_training(records, F.col("has_problem").isNotNull(), train_until)
+    inputs = _magnitudes(name for name in CREDITS.columns[1:] if name not in PROBLEM_MEASURES)
+    probability = fit_probability(records.where("is_training"), inputs, F.col("has_problem"))
+    return records.select(
+        "customer_id", "landed_at", "has_problem", "is_training", probability.alias("problem_probability")
+    )
+
+
+def customer_segments(spark: SparkSession, archive_dir: str, count: int = 5) -> DataFrame:
+    """Divide the customers into segments by accounts, transactions and turnover, from idle (0) to busiest."""
+    activity = (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .groupBy("account_id")
+        .agg(F.count("*").alias("transactions"), F.sum(F.abs(finite("amount"))).alias("turnover"))
+    )
+    held = read_archive(spark, archive_dir, ACCOUNTS).select("account_id", "customer_id").dropna().distinct()
+    figures = {
+        "account_count": F.count("*"),
+        "transaction_count": F.sum("transactions"),
+        "turnover": F.sum("turnover"),
+    }
+    holdings = (
+        skew_join(held, activity, ["account_id"], "left")
+        .groupBy("customer_id")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
+    customers = read_archive(spark, archive_dir, CUSTOMERS).select("customer_id").dropna().distinct()
+    engagement = materialize(customers.join(holdings, "customer_id", "left").fillna(0), "engagement")
+    return engagement.withColumn("segment", fit_clusters(engagement, [F.log1p(name) for name in figures], count))
+
+
+def _credit_records(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Credit records in which a score that was typed with one digit too many is put right."""
+    score = F.col("credit_score")
+    repaired = F.when(score > HIGHEST_SCORE, score / 10).otherwise(score)
+    return read_archive(spark, archive_dir, CREDITS).withColumn("credit_score", repaired)
+
+
+def _mark_training(rows: DataFrame, is_known: Column, train_until: datetime) -> DataFrame:
+    in_time = F.col("landed_at") <= clock_literal(train_until)
+    return rows.withColumn("is_training", F.coalesce(is_known, F.lit(False)) & in_time)
+
+
+def _magnitudes(columns: Iterable[str]) -> list[Column]:
+    """Two model inputs per measure: its logarithm, which tames mistyped values, and whether it has one."""
+    inputs = []
+    for name in columns:
+        usable = f"{name} > 0 AND {name} < double('Infinity')"
+        inputs += [F.expr(f"if({usable}, log1p({name}), 0d)"), F.expr(f"if({usable}, 1d, 0d)")]
+    return inputs

@@ -1,0 +1,76 @@
+"""Full reloads, which clean everything ever delivered as one batch instead of increment by increment."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
+from bankstrata.plans import cleaning
+from bankstrata.plans.outputs import append_table
+from bankstrata.runtime import in_parallel
+from bankstrata.sources.archive import read_archive, read_business_rows
+from bankstrata.sources.csv_files import read_inferred
+
+
+def reload_linked_accounts(
+    spark: SparkSession,
+    accounts_path: str,
+    customers_path: str,
+    branches_path: str,
+    silver_dir: str,
+    silver_format: str = "parquet",
+    multiline: bool = False,
+) -> DataFrame:
+    """Clean a CSV dump of all accounts against dumps of the customers and branches, and append it to silver.
+
+    The dumps need no declared schema: columns are found by their headers and types are inferred.
+    """
+    dumps = {ACCOUNTS: accounts_path, CUSTOMERS: customers_path, BRANCHES: branches_path}
+    accounts, customers, branches = in_parallel(
+        spark, lambda feed: read_inferred(spark, dumps[feed], replace(feed, multiline=multiline)), dumps
+    )
+    # One unreadable balance, or none at all, makes the inferred type text.
+    if dict(accounts.dtypes)["balance"] == "string":
+        accounts = accounts.withColumn("balance", F.col("balance").try_cast("double"))
+    linked = cleaning.clean_linked_accounts(accounts, customers, branches)
+    return append_table(linked, silver_dir, ACCOUNTS.name, silver_format)
+
+
+def branches_keyed_reload(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append one row per branch id to the silver branches, in standard letter case."""
+    branches = cleaning.clean_keyed_branches(read_business_rows(spark, archive_dir, BRANCHES))
+    return append_table(branches, output_dir, BRANCHES.name)
+
+
+def branches_keyed_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Keep one row per branch id, with a stand-in for a missing name or city."""
+    return cleaning.clean_keyed_branches(read_business_rows(spark, archive_dir, BRANCHES), strict=True)
+
+
+def branches_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Keep the complete branch rows, with names and cities normalised."""
+    return cleaning.clean_branches(read_business_rows(spark, archive_dir, BRANCHES), strict=True)
+
+
+def customers_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Keep one named row per customer id, with invalid phone numbers and emails blanked."""
+    return cleaning.clean_customers(read_business_rows(spark, archive_dir, CUSTOMERS), strict=True)
+
+
+def loans_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Drop repeated and keyless loans and fill their gaps, the loan amount included."""
+    return cleaning.clean_loans(read_business_rows(spark, archive_dir, LOANS), strict=True)
+
+
+def transactions_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Keep the transactions that have an id, an account and an amount, with both labels normalised."""
+    return cleaning.clean_transactions(read_business_rows(spark, archive_dir, TRANSACTIONS), strict=True)
+
+
+def transactions_reject_list(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the transactions that strict cleaning drops, with their file and what they lack."""
+    rejected = cleaning.rejected_transactions(read_archive(spark, archive_dir, TRANSACTIONS))
+    return append_table(rejected, output_dir, "quarantine/transactions")
