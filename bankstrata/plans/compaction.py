@@ -33,15 +33,18 @@ def compact_by_month(transactions: DataFrame, table_dir: str) -> None:
 
 def monthly_layout(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rows, accounts, money and files in each month of a compacted table. Undated rows have a null month."""
-    per_file_and_account = (
-        SnapshotTable(spark, table_dir)
-        .read()
-        .groupBy("month_start", F.col("_metadata.file_name").alias("file_name"), "account_id")
-        .agg(F.count("*").alias("rows"), finite_total("amount").alias("amount"))
+    rows = SnapshotTable(spark, table_dir).read()
+    accounts = rows.groupBy("month_start", "account_id").agg(
+        F.count("*").alias("rows"), finite_total("amount").alias("amount")
     )
-    return per_file_and_account.groupBy("month_start").agg(
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("account_id").alias("account_count"),
-        F.sum("amount").alias("amount_total"),
-        F.count_distinct("file_name").alias("file_count"),
+    files = rows.select("month_start", F.input_file_name().alias("file")).distinct()
+    return (
+        accounts.unionByName(files, allowMissingColumns=True)
+        .groupBy("month_start")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("account_id").alias("account_count"),
+            F.sum("amount").alias("amount_total"),
+            F.count("file").alias("file_count"),
+        )
     )

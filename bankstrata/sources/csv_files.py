@@ -10,9 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bankstrata.feeds import Feed
 from bankstrata.functions.parsing import csv_fields, has_content, without_byte_order_mark
+from bankstrata.operators.frames import empty_frame
 from bankstrata.operators.skew import skew_join
 from bankstrata.runtime import materialize
 from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER, with_path
+from bankstrata.sources.filesystem import Folder
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -58,6 +60,8 @@ def read_by_header(spark: SparkSession, bronze_dir: str, table_name: str, column
     column that a file lacks is null. Large files are still split among tasks.
     """
     folder = f"{bronze_dir}/{table_name}"
+    if not Folder(spark, folder).exists():
+        return empty_frame(spark, ", ".join(f"`{name}` string" for name in ["path", *columns]))
     lookup = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     skip = f"{table_name}/{OLD_CHECKPOINT_FOLDER}"
 
