@@ -5,7 +5,7 @@ Times are ``timestamp_ntz`` values read as UTC, so no result depends on the sess
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,7 +48,9 @@ def clock_literal(moment: datetime | None) -> Column:
 
 def epoch_micros(clock_time: Column | str) -> Column:
     """Microseconds from 1970 to a UTC clock time."""
-    return F.timestamp_diff("MICROSECOND", clock_literal(_EPOCH), clock_time)
+    # timestamp_diff would pass through the session's zone and shift times in a daylight saving gap.
+    elapsed = (F.col(clock_time) if isinstance(clock_time, str) else clock_time) - clock_literal(_EPOCH)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def as_instant(clock_time: Column | str) -> Column:

@@ -59,7 +59,9 @@ def _local_roots(graph: DataFrame, bucket_count: int, edges_per_bucket: int, see
     node_type = graph.schema["node"].dataType.simpleString()
     return (
         both_ways.withColumns({f"{end}_rank": F.hash(end, F.lit(seed)) for end in ("node", "other")})
-        .groupBy(F.pmod(place, F.lit(bucket_count)).alias("bucket"))
+        .withColumn("bucket", F.pmod(place, F.lit(bucket_count)))
+        .repartition(2 * bucket_count - 1, "bucket")
+        .groupBy("bucket")
         .applyInPandas(_bucket_contraction(), f"node {node_type}, root {node_type}")
     )
 

@@ -14,6 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.runtime import shuffle_width
+
 # Just enough of a penalty to keep the fit stable when inputs are collinear or separate the classes.
 _RIDGE = 1e-4
 
@@ -51,9 +53,9 @@ def _fit_linear(training: DataFrame, inputs: Sequence[Column], label: Column, fa
     if training.isEmpty():
         return F.lit(None).cast("double")
     examples = training.select(array_to_vector(F.array(*inputs)).alias("features"), label.alias("label"))
-    # Logistic regression passes over the examples several times. Lost blocks are recomputed.
     if family == "binomial":
-        examples.persist()
+        # Logistic regression passes over the examples several times. Lost blocks are recomputed.
+        examples = examples.repartition(shuffle_width(training.sparkSession)).persist()
     try:
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=0.01).fit(examples)
     finally:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _SAMPLE_BUCKET_BITS = 14
 _BUCKETS_PER_DOUBLING = 4096
+_BROADCAST_GROUPS = 10_000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -43,7 +44,7 @@ def exact_median(rows: DataFrame, key: str, column: str) -> DataFrame:
     """
     value = F.col(column)
     values = rows.where(value.isNotNull()).groupBy(key, column).agg(F.count("*").alias("copies"))
-    # Rises with the value. The binary logarithm of a positive finite double lies within ±1100.
+    # Rises with the value. The binary logarithm of a positive finite double lies between -1100 and 1100.
     magnitude = F.least(F.coalesce(F.log2(F.abs(value)), F.lit(0.0)), F.lit(1100.0)) + 1100
     bucket = F.floor(F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0) * _BUCKETS_PER_DOUBLING)
 
@@ -94,9 +95,18 @@ def _rows_at_ranks(
         .withColumn("_before", F.sum("_size").over(group.orderBy("_cell.bucket")) - F.col("_size"))
         .where((F.col("_before") < last) & (F.col("_before") + F.col("_size") >= first))
     )
+    # The largest groups shed their unwanted buckets before the shuffle. All other groups pass whole.
+    ranges = (
+        cells.groupBy(F.col(f"_cell.{key}").alias("_key"), F.col("group_size").alias("_rows"))
+        .agg(F.min("_cell.bucket").alias("_from"), F.max("_cell.bucket").alias("_to"))
+        .orderBy(F.desc("_rows"), "_key")
+        .limit(_BROADCAST_GROUPS)
+    )
     so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        placed.join(cells, "_cell")
+        placed.join(F.broadcast(ranges), F.col(key).eqNullSafe(F.col("_key")), "left")
+        .where("_from IS NULL OR _cell.bucket BETWEEN _from AND _to")
+        .join(cells, "_cell")
         .withColumn("_reach", F.col("_before") + F.sum("_weight").over(so_far))
         .where((F.col("_reach") - F.col("_weight") < last) & (F.col("_reach") >= first))
         .select(*rows.columns, "group_size")

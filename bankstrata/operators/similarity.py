@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.operators.frames import tally
 from bankstrata.operators.skew import skew_join
+from bankstrata.runtime import shuffle_width
 
 MAX_EDITS = 2
 
@@ -45,12 +46,13 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
     # More pieces make more signatures but longer ones, which keeps the candidates few in a crowded block.
     pieces = F.greatest(F.lit(_FEWEST_PIECES), F.least(F.lit(_MOST_PIECES), F.ceil(F.log2("texts") / 3)))
     blocks = tally(texts, "block", name="texts").where("texts > 1").select("block", pieces.cast("int").alias("pieces"))
-    cut = skew_join(texts, blocks, ["block"])
+    cut = skew_join(texts, blocks, ["block"]).repartition(shuffle_width(texts.sparkSession), "block", "text")
 
     filed = _signatures(cut, [(0, 0)]).select("block", "signature", "text")
     sought = _signatures(cut, _GROWTHS_AND_SHIFTS).selectExpr("block", "signature", "growth", "text AS similar")
+    # The planner's size estimate ignores how many signatures a text has, so it must not choose a broadcast.
     return (
-        filed.join(sought, ["block", "signature"])
+        filed.join(sought.hint("merge"), ["signature", "block"])
         .where("growth > 0 OR text < similar")
         .select("block", "text", "similar", F.levenshtein("text", "similar", MAX_EDITS).alias("distance"))
         .where("distance > 0")

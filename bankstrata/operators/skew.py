@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.runtime import shuffle_width
+
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 # Fewer rows than this do not hold up a task, whatever their share.
@@ -64,10 +66,12 @@ def skew_join(
         raise ValueError(f"a {how} join cannot split the left side's keys")
     left_lane = right_lane = F.hash(*keys).cast("long")
     if hot:
-        lanes = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+        lanes = 4 * shuffle_width(left.sparkSession)
         is_hot = F.col(keys[0]).isin(list(hot))
         # The partition number separates exact copies. Unlike a random salt it is the same on a retry.
         left_lane = left_lane + one_lane(is_hot, F.hash(F.spark_partition_id(), *left.columns), lanes)
         right = right.withColumn(LANE, every_lane(is_hot, lanes))
         right_lane = right_lane + F.col(LANE)
-    return left.withColumn(LANE, left_lane).join(right.withColumn(LANE, right_lane), [*keys, LANE], how).drop(LANE)
+    # With the lane first, a sort-merge join compares numbers instead of ids that all begin alike.
+    joined = left.withColumn(LANE, left_lane).join(right.withColumn(LANE, right_lane), [LANE, *keys], how)
+    return joined.drop(LANE)

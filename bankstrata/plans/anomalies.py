@@ -20,12 +20,14 @@ from bankstrata.sources.archive import read_archive, read_business_rows, read_cu
 PEER_WEIGHT = 8
 # Labels beyond the most frequent ones are modelled as one, which bounds the size of a profile.
 DISTINCT_LABELS = 24
-HOURS_PER_PERIOD = 3
+DAY_PERIODS = 8
 # Even a standing order may vary by about a tenth without being suspect.
 LEAST_LOG_SPREAD = 0.1
 # Amounts have heavier tails than a normal distribution; these are the Student's t degrees of freedom.
 TAIL_DEGREES = 12
 
+_PERIOD_COLUMNS = [f"period_{number}" for number in range(DAY_PERIODS)]
+
 
 def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold: float = 11.0) -> DataFrame:
     """Score how unusual every transaction is, and flag those that someone should look at.
@@ -42,29 +44,33 @@ def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold:
     described = transactions.withColumns(
         {
             "operation": operation,
-            "period": F.coalesce(F.floor(F.hour("transaction_date") / HOURS_PER_PERIOD).cast("int"), F.lit(-1)),
+            "period": F.expr(f"int(hour(transaction_date) * {DAY_PERIODS} div 24)"),
             "size": F.log1p(F.abs(finite("amount"))),
         }
     )
-    cells = described.groupBy("account_id", "operation", "period").agg(
-        F.count("*").alias("rows"),
-        F.count("size").alias("sizes"),
-        total("size").alias("size_sum"),
-        total(F.col("size") ** 2).alias("size_squares"),
+    tallies = {
+        "rows": F.count("*"),
+        "sizes": F.count("size"),
+        "size_sum": total("size"),
+        "size_squares": total(F.col("size") * F.col("size")),
+        **{name: F.count_if(F.col("period") == number) for number, name in enumerate(_PERIOD_COLUMNS)},
+    }
+    own_habits = (
+        described.groupBy("account_id", "operation")
+        .agg(*[tally.alias(name) for name, tally in tallies.items()])
+        .join(accounts.select("account_id", account_type.alias("peer_group")), "account_id", "left")
+        .fillna({"peer_group": 0})
     )
-    peer_groups = accounts.select("account_id", account_type.alias("peer_group"))
-    cells = cells.join(peer_groups, "account_id", "left").fillna({"peer_group": 0})
-    profiles = materialize(_with_habits(cells, "account_id", "own"), "account-profiles")
-
-    figures = ["rows", "sizes", "size_sum", "size_squares"]
-    peer_cells = profiles.groupBy("peer_group", "operation", "period").agg(*[F.sum(name).alias(name) for name in figures])
-    # Labels and periods are bounded, and so is this table.
-    peers = F.broadcast(_with_habits(peer_cells, "peer_group", "peer").drop(*figures))
-    hot = hot_keys(transactions, "account_id")
+    own_habits = materialize(_with_totals(own_habits, "account_id"), "account-habits")
+    peer_habits = own_habits.groupBy("peer_group", "operation").agg(*[F.sum(name).alias(name) for name in tallies])
+
+    own = own_habits.select("account_id", "operation", "peer_group", *_profile("own"))
+    # Both of its keys are bounded by DISTINCT_LABELS.
+    peers = F.broadcast(_with_totals(peer_habits, "peer_group").select("peer_group", "operation", *_profile("peer")))
     judged = (
-        skew_join(described, profiles.drop(*figures), ["account_id", "operation", "period"], "left", hot)
+        skew_join(described, own, ["account_id", "operation"], "left", hot_keys(transactions, "account_id"))
         .fillna({"peer_group": 0})
-        .join(peers, ["peer_group", "operation", "period"], "left")
+        .join(peers, ["peer_group", "operation"], "left")
     )
     return _with_scores(judged).withColumn("is_flagged", F.col("anomaly_score") >= threshold)
 
@@ -73,7 +79,7 @@ def _label_number(rows: DataFrame, column: str) -> Column:
     """A label's place, from 1, among the most frequent ones in any case and padding; 0 for all others."""
 
     def plain(label: Column) -> Column:
-        return F.upper(F.btrim(label, F.lit(" \t ")))
+        return F.upper(F.btrim(label, F.lit(" \t\xa0")))
 
     spellings = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     labels = spellings.groupBy(plain(F.col(column)).alias("label")).agg(F.sum("count").alias("count"))
@@ -82,46 +88,46 @@ def _label_number(rows: DataFrame, column: str) -> Column:
     return F.coalesce(place.cast("int"), F.lit(0))
 
 
-def _with_habits(cells: DataFrame, owner: str, prefix: str) -> DataFrame:
-    """Add to each cell its owner's totals overall, for the cell's operation and for its period."""
+def _with_totals(habits: DataFrame, owner: str) -> DataFrame:
+    """Add to each of an owner's operations the owner's rows over all of them, in total and per period."""
     overall = Window.partitionBy(owner)
-    same_operation, same_period = (overall.orderBy(name).rangeBetween(0, 0) for name in ("operation", "period"))
-    habits = {
-        "rows": F.sum("rows").over(overall),
-        "operation_rows": F.sum("rows").over(same_operation),
-        "period_rows": F.sum("rows").over(same_period),
-        **{name: F.sum(name).over(same_operation) for name in ("sizes", "size_sum", "size_squares")},
-    }
-    return cells.withColumns({f"{prefix}_{name}": habit for name, habit in habits.items()})
+    periods = [F.sum(name).over(overall) for name in _PERIOD_COLUMNS]
+    return habits.withColumns(
+        {"all_rows": F.sum("rows").over(overall), "dated_rows": sum(periods), "periods": F.array(*periods)}
+    )
 
 
-def _with_scores(judged: DataFrame) -> DataFrame:
-    size = F.col("size")
+def _profile(whose: str) -> list[Column]:
+    figures = ("rows", "all_rows", "periods", "dated_rows", "sizes", "size_sum", "size_squares")
+    return [F.col(name).alias(f"{whose}_{name}") for name in figures]
+
 
-    def expected(figure: str, count: str, own_part: Column | int, own_count: Column | int = 1) -> Column:
-        """The mean of a figure over the account's other transactions and its stand-in peers."""
-        others_total = F.coalesce(F.col(f"own_{figure}") - own_part, F.lit(0))
-        others_count = F.coalesce(F.col(f"own_{count}") - own_count, F.lit(0))
-        peer_mean = F.try_divide(f"peer_{figure}", f"peer_{count}")
-        return (others_total + PEER_WEIGHT * peer_mean) / (others_count + PEER_WEIGHT)
+def _expected(figure: str, count: str, own_part: Column | int = 1, own_count: Column | int = 1) -> Column:
+    """The mean of a figure over the account's transactions, less this one's part, and its stand-in peers."""
+    others_total = F.coalesce(F.expr(f"own_{figure}") - own_part, F.lit(0))
+    others_count = F.coalesce(F.col(f"own_{count}") - own_count, F.lit(0))
+    peer_mean = F.try_divide(F.expr(f"peer_{figure}"), f"peer_{count}")
+    return (others_total + PEER_WEIGHT * peer_mean) / (others_count + PEER_WEIGHT)
 
+
+def _with_scores(judged: DataFrame) -> DataFrame:
+    size, mean = F.col("size"), F.col("mean")
     own_size, has_size = F.coalesce(size, F.lit(0)), size.isNotNull().cast("int")
     moments = {
-        "mean": expected("size_sum", "sizes", own_size, has_size),
-        "mean_square": expected("size_squares", "sizes", own_size**2, has_size),
+        "mean": _expected("size_sum", "sizes", own_size, has_size),
+        "mean_square": _expected("size_squares", "sizes", own_size * own_size, has_size),
     }
-    variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(LEAST_LOG_SPREAD**2))
-    tail = (TAIL_DEGREES + 1) / 2 * F.log1p((size - F.col("mean")) ** 2 / variance / TAIL_DEGREES)
-    parts = {
-        "amount": (size, tail),
-        "operation": (F.col("transaction_operation"), -F.log(expected("operation_rows", "rows", 1))),
-        "hour": (F.col("transaction_date"), -F.log(expected("period_rows", "rows", 1))),
+    variance = F.greatest(F.col("mean_square") - mean * mean, F.lit(LEAST_LOG_SPREAD**2))
+    surprises = {
+        "amount": (TAIL_DEGREES + 1) / 2 * F.log1p((size - mean) ** 2 / variance / TAIL_DEGREES),
+        "operation": F.when(F.isnotnull("transaction_operation"), -F.log(_expected("rows", "all_rows"))),
+        "hour": -F.log(_expected("periods[period]", "dated_rows")),
     }
-    scores = [F.when(value.isNull(), 0.0).otherwise(score).alias(f"{name}_score") for name, (value, score) in parts.items()]
-    reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts]
+    scores = [F.greatest(surprise, F.lit(0.0)).alias(f"{name}_score") for name, surprise in surprises.items()]
+    reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in surprises]
     return (
         judged.withColumns(moments)
-        .select(*TRANSACTIONS.columns, F.round(F.expm1("mean"), 2).alias("usual_amount"), *scores)
+        .select(*TRANSACTIONS.columns, F.expm1(mean).alias("usual_amount"), *scores)
         .withColumn("anomaly_score", F.expr("amount_score + operation_score + hour_score"))
         .withColumn("main_reason", F.greatest(*reasons)["name"])
     )

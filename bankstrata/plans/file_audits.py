@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import FEEDS, Feed
 from bankstrata.functions.parsing import csv_fields, has_content, is_json_object, parse_as, without_byte_order_mark
 from bankstrata.plans.outputs import table_folder
+from bankstrata.runtime import shuffle_width
 from bankstrata.sources.archive import read_raw_files
 from bankstrata.sources.bronze import feed_of_path
 from bankstrata.sources.tables import SnapshotTable
@@ -111,14 +112,13 @@ def _lines(files: DataFrame) -> DataFrame:
     ``line_no`` counts blank lines too, and ``is_first`` marks a file's first non-blank line.
     """
     blank_start = F.regexp_extract("content", r"\A[\x00-\x20]*+", 0)
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         files.withColumn("first_index", F.regexp_count(blank_start, F.lit(r"\n")))
         .select("*", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line_text"))
         .selectExpr("path", "table_name", "index + 1 AS line_no", "index = first_index AS is_first", "line_text")
         .where(has_content(F.col("line_text")))
         # Runs of a thousand lines stay together, so that figures per file still combine before a shuffle.
-        .repartition(partitions, "path", F.expr("line_no div 1000"))
+        .repartition(shuffle_width(files.sparkSession), "path", F.expr("line_no div 1000"))
     )
 
 

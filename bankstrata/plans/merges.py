@@ -191,6 +191,7 @@ def _backfill(
     merge: Callable[[DataFrame, str, int], None],
     table_dir: str,
 ) -> None:
-    increments = split_by_landing(read_archive(spark, archive_dir, feed), cutoffs)
-    for run_no, increment in enumerate(increments, start=1):
+    """Merge the periods in order. The last is offered twice, as after a retry, which changes nothing."""
+    runs = list(enumerate(split_by_landing(read_archive(spark, archive_dir, feed), cutoffs), start=1))
+    for run_no, increment in [*runs, runs[-1]]:
         merge(increment, table_dir, run_no)

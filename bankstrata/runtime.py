@@ -27,6 +27,11 @@ def session_builder(app_name: str = "bankstrata") -> SparkSession.Builder:
     )
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that must not be merged, because its rows grow afterwards."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder that ``spark.checkpoint.dir`` names.
 

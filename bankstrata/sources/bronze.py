@@ -24,6 +24,8 @@ from bankstrata.sources.filesystem import Folder
 
 # Earlier loaders kept their checkpoint files in this subfolder of each feed.
 OLD_CHECKPOINT_FOLDER = "last_run"
+# By default a file stream silently skips files that are a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,8 @@ def read_increment(
 def stream_feed(spark: SparkSession, bronze_dir: str, feed: Feed) -> DataFrame:
     """The rows of ``read_feed`` as a stream that takes each path once, whatever its modification time."""
     folder = f"{bronze_dir}/{feed.name}"
-    scan = spark.readStream.load(folder, feed.file_format, _file_schema(feed), **_file_options(feed))
+    reader = spark.readStream.options(**_file_options(feed), **FILES_OF_ANY_AGE)
+    scan = reader.load(folder, feed.file_format, _file_schema(feed))
     return _typed_rows(scan, bronze_dir, feed)
 
 

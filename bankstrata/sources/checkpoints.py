@@ -42,7 +42,7 @@ class CheckpointStore:
         if not Folder(self.spark, folder).exists():
             return Checkpoint(None, 0)
         runs = self.spark.read.schema("last_run timestamp_ntz").parquet(folder)
-        return Checkpoint(*runs.agg(F.max("last_run"), F.count("*")).first())
+        return Checkpoint(*runs.coalesce(1).agg(F.max("last_run"), F.count("*")).first())
 
     def last_runs(self, table_names: Sequence[str]) -> dict[str, datetime | None]:
         """The time in each of several tables' checkpoints, from one scan."""

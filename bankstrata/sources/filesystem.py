@@ -5,6 +5,8 @@ They handle a table's bookkeeping only. Rows are always read and written by Spar
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,12 +41,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file. It must not exist yet."""
-        stream = self._fs.create(self._child(name), False)
+        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""

@@ -4,8 +4,8 @@ A late row may lengthen a burst or unite two, so nothing can be forgotten, and S
 would either drop such rows or keep every session of an account in one task. Two tables serve instead:
 
 * ``slots`` gets each batch's transactions, totalled per account and time slot;
-* ``runs`` holds the runs within one day that are long enough to be a burst or close enough to midnight
-  to continue on another day. A batch recomputes them only for the accounts and days that it touches.
+* ``runs`` holds the runs within one month that are long enough to be a burst, or so close to its start
+  or end that they may go on in another month. A batch recomputes only the months that it touches.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from bankstrata.streaming.runner import store_batches
 LONGEST_PAUSE = timedelta(minutes=10)
 SMALLEST_BURST = 5
 
-_ACCOUNT_DAY = ["account_id", "day"]
 _RUNS = (
-    "account_id string, day date, first_time timestamp_ntz, last_time timestamp_ntz,"
+    "account_id string, month_start date, first_time timestamp_ntz, last_time timestamp_ntz,"
     " event_count bigint, value_total double"
 )
 
@@ -35,7 +34,7 @@ def detect_bursts(transactions: DataFrame, table_dir: str, checkpoint_dir: str)
     """Bring the stored bursts up to date, batch by batch, and return them."""
     spark = transactions.sparkSession
     slots = BatchTable(spark, f"{table_dir}/slots", "batch_no", partition_column="month_start")
-    runs = SnapshotTable(spark, f"{table_dir}/runs")
+    runs = SnapshotTable(spark, f"{table_dir}/runs", "month_start")
 
     def store(batch: DataFrame, number: int) -> None:
         if runs.has_version(number):
@@ -44,11 +43,9 @@ def detect_bursts(transactions: DataFrame, table_dir: str, checkpoint_dir: str)
         spans = spans.withColumn("month_start", month_start("first_time"))
         slots.append(spans, number)
 
-        known = slots.read(spans.schema, slots.partitions_of(number)).withColumn("day", F.to_date("first_time"))
-        touched = known.where(F.col("batch_no") == number)
-        fresh = unite_spans(known.join(touched, _ACCOUNT_DAY, "semi"), _ACCOUNT_DAY, LONGEST_PAUSE)
-        untouched = runs.read(_RUNS).join(touched, _ACCOUNT_DAY, "anti")
-        runs.overwrite(untouched.unionByName(fresh.where(_may_become_burst())), number)
+        months = slots.partitions_of(number)
+        united = unite_spans(slots.read(spans.schema, months), ["account_id", "month_start"], LONGEST_PAUSE)
+        runs.overwrite(united.where(_may_become_burst()).hint("rebalance", "month_start"), number, months)
 
     events = transactions.select("account_id", "transaction_date", "amount")
     store_batches(events.dropna(subset=["account_id", "transaction_date"]), store, checkpoint_dir)
@@ -66,5 +63,5 @@ def read_bursts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _may_become_burst() -> Column:
-    near_midnight = F.to_date(F.col("first_time") - LONGEST_PAUSE) != F.to_date(F.col("last_time") + LONGEST_PAUSE)
-    return (F.col("event_count") >= SMALLEST_BURST) | near_midnight
+    at_edge = month_start(F.col("first_time") - LONGEST_PAUSE) != month_start(F.col("last_time") + LONGEST_PAUSE)
+    return (F.col("event_count") >= SMALLEST_BURST) | at_edge

@@ -6,12 +6,12 @@ import json
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import as_instant
 from bankstrata.functions.money import debt_income_ratio, finite
-from bankstrata.operators.skew import every_lane, one_lane
+from bankstrata.operators.skew import every_lane, hot_keys, one_lane
 from bankstrata.sources.filesystem import Folder
 from bankstrata.streaming.runner import catch_up
 
@@ -22,6 +22,11 @@ LANES = 8
 _BUSY_FILE = "busy_customers.json"
 
 
+def busy_borrowers(past_loans: DataFrame, past_credits: DataFrame) -> list[str]:
+    """The customers who had so many loan and credit rows that one task should not hold them all."""
+    return hot_keys(past_loans.select("customer_id").union(past_credits.select("customer_id")), "customer_id")
+
+
 def match_loans_to_credits(
     loans: DataFrame,
     credits: DataFrame,
@@ -35,7 +40,7 @@ def match_loans_to_credits(
     Both streams carry archive rows in order of ``landed_at``, give or take ``disorder``. That lets the
     join forget rows that can find no more partners. With None it accepts any order and forgets nothing.
 
-    The state of ``busy_customers`` (see ``hot_keys``) is spread over many tasks. The list given at the
+    The state of ``busy_customers`` (see ``busy_borrowers``) is spread over many tasks. The list given at the
     first start is kept with the checkpoint, because stored rows must stay in their lanes.
     """
     spark = loans.sparkSession
@@ -50,10 +55,11 @@ def match_loans_to_credits(
 
     debts = loans.select("loan_id", "customer_id", "monthly_debt", "landed_at").dropna(subset=["loan_id", "customer_id"])
     records = credits.select("customer_id", "credit_score", "annual_income", "landed_at").dropna(subset="customer_id")
-    loan_time = F.col("loan.event_time")
     matches = [
         *[F.col(f"loan.{key}") == F.col(f"credit.{key}") for key in ("customer_id", "loan_lane", "credit_lane")],
-        F.col("credit.event_time").between(loan_time - MATCH_WINDOW, loan_time + MATCH_WINDOW),
+        _within("landed_at", MATCH_WINDOW),
+        # This one tells the join what it may forget. Zoned days can be 23 hours long, hence the margin.
+        _within("event_time", MATCH_WINDOW + timedelta(days=1)),
     ]
     pairs = (
         side(debts, "loan", "credit")
@@ -71,6 +77,11 @@ def match_loans_to_credits(
     return spark.read.schema(pairs.schema).parquet(table_dir)
 
 
+def _within(time: str, window: timedelta) -> Column:
+    loan_time = F.col(f"loan.{time}")
+    return F.col(f"credit.{time}").between(loan_time - window, loan_time + window)
+
+
 def _first_busy_list(spark: SparkSession, checkpoint_dir: str, busy_customers: Sequence[str]) -> list[str]:
     folder = Folder(spark, checkpoint_dir)
     if not folder.matching(_BUSY_FILE):

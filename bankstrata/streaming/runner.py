@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankstrata.feeds import Feed
+from bankstrata.sources.bronze import FILES_OF_ANY_AGE
 
 
 def stream_archive(spark: SparkSession, archive_dir: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """A feed's archive table as a stream of the Parquet files that are added to its folder, oldest first."""
-    reader = spark.readStream.schema(feed.archive_schema)
+    reader = spark.readStream.schema(feed.archive_schema).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{archive_dir}/{feed.archive_name}.parquet")

@@ -53,6 +53,20 @@ def csv_text(feed: Feed, *lines: str) -> str:
     return "\n".join([",".join(field.declared for field in feed.fields), *lines]) + "\n"
 
 
+def write_bronze_folder(folder: Path, modified_at: datetime) -> None:
+    """One small file per feed: two namesakes with an account each, one of them a borrower."""
+    lines = {
+        "customers": ["C1,ann vale,ann@bank.test,1/5/1990,2000000001", "C2,ANN VALE,,,5550001234"],
+        "branches": ["B1,vale bank,R1,vel", "B2,idle bank,,ule"],
+        "accounts": ["A1,C1,Savings,100,1/5/2024,B1,1/5/2020", "A2,C2,,12.50,,B1,", ",C1,Current,5,,B1,"],
+        "transactions": ["T1,A1,fee,debit,2025-01-01 10:00:00,10", "T2,A2,,credit,,20", ",A2,,,,7"],
+        "loans": ["L1,C1,900,Short Term,9000,1 year,Own,,500"] * 2,
+    }
+    for name, rows in lines.items():
+        write_file(folder / name / "first.csv", csv_text(FEEDS[name], *rows), modified_at)
+    write_file(folder / "credits/first.json", '{"Customer_id": "C1", "Annual Income": 12000}\n', modified_at)
+
+
 _ODD_TEXT = ["", " ", "\t", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash,\\", "\\", "#1", "null", "\xa0"]
 _DAYS = ["1/5/2020", "01/05/2020", "12/31/2022", "1/1/2023", "3/9/2024", "2/29/2024", "2/30/2020", "13/1/2020"]
 _DAYS += ["001/5/2020", "1/5/20", " 1/5/2020", "1/5/2020 10:00", "2020-01-05", "1/1/1900", "n/a"]
@@ -126,7 +140,7 @@ def awkward_files(dice: random.Random) -> list[tuple[str, datetime, str]]:
     for name, feed in FEEDS.items():
         declared, extension = [field.declared for field in feed.fields], feed.file_format
         plain = ",".join(declared)
-        headers = [plain, "﻿" + plain.upper(), f"\n \n{plain}", f"{plain}\n{plain}", f"{plain},Channel,{plain}"]
+        headers = [plain, "\ufeff" + plain.upper(), f"\n \n{plain}", f"{plain}\n{plain}", f"{plain},Channel,{plain}"]
         headers += [",".join(declared[::-1]), ",".join(f'"{column}"' for column in declared[:-1])]
         places = ["a", "2025/01/b (1)", "manual upload/c+d%20e", "x/last_run/f", "k=v/é", "last_run_2/g", "h"]
         for place, header in zip(places, headers):
