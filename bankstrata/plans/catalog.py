@@ -19,7 +19,9 @@ from bankstrata.plans import (
     loan_reports,
     merges,
     models,
+    monitoring,
     reloads,
+    repairs,
 )
 
 _JOBS = (
@@ -55,9 +57,17 @@ _JOBS = (
     audits.orphan_reference_audit,
     audits.transaction_audit_sample,
     audits.transactions_preview,
+    file_audits.copied_file_audit,
     file_audits.csv_type_inference,
     file_audits.header_drift_check,
     file_audits.malformed_line_quarantine,
+    file_audits.unreadable_value_report,
+    monitoring.cleaning_impact_report,
+    monitoring.delivery_volume_monitor,
+    monitoring.label_drift_report,
+    repairs.recoverable_dates,
+    repairs.repairable_keys,
+    repairs.transaction_corrections,
     estimates.approx_active_accounts,
     estimates.approx_amount_quantiles,
     estimates.approx_column_cardinality,

@@ -1,8 +1,8 @@
 """The rules that turn a batch of bronze rows into silver rows.
 
-Each function takes a feed's business columns and does no reading or writing. Repeats and statistics
-are judged within the batch only. The standard rules keep as many rows as they can; ``strict`` adds
-the rules that drop incomplete rows or put defaults in their gaps.
+Each function takes a feed's business columns, passes any others through, and does no reading or writing.
+Repeats and statistics are judged within the batch only. The standard rules keep as many rows as they can;
+``strict`` adds the rules that drop incomplete rows or put defaults in their gaps.
 
 An ``Observation`` passed as ``nulls`` receives each column's null count, taken after repeats and
 keyless rows are removed and before any value is changed.
@@ -119,7 +119,7 @@ def clean_credits(rows: DataFrame, strict: bool = False, nulls: Observation | No
         watch_nulls(records, nulls)
         .fillna(defaults)
         .withColumn("annual_income", or_mean("annual_income", among=records))
-        .select(*_SILVER_CREDIT_COLUMNS)
+        .select(*_SILVER_CREDIT_COLUMNS, *[name for name in rows.columns if name not in CREDITS.columns])
     )
 
 
@@ -162,7 +162,7 @@ def rejected_transactions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("missing_columns", names_where(gaps)).where(F.col("missing_columns") != "")
 
 
-_RULES = {
+RULES = {
     ACCOUNTS.name: clean_accounts,
     BRANCHES.name: clean_branches,
     CREDITS.name: clean_credits,
@@ -174,7 +174,7 @@ _RULES = {
 
 def clean(rows: DataFrame, feed: Feed, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
     """Apply a feed's rules to one batch. Columns that say where a row came from are left behind."""
-    return _RULES[feed.name](rows.select(*feed.columns), strict, nulls)
+    return RULES[feed.name](rows.select(*feed.columns), strict, nulls)
 
 
 def silver_schema(spark: SparkSession, feed: Feed, strict: bool = False) -> StructType:

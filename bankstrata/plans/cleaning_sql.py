@@ -1,6 +1,6 @@
 """The cleaning rules in DuckDB SQL. Each statement cleans the business columns of the table ``batch``."""
 
-from bankstrata.feeds import Feed
+from bankstrata.feeds import CREDITS, Feed
 from bankstrata.plans.common_sql import EMAIL, columns, day_text, known, label, title, upper
 
 _PHONE = "CASE WHEN length(customer_phone::VARCHAR) = 10 THEN customer_phone END"
@@ -17,20 +17,19 @@ def _or_zero(*names: str) -> str:
 
 
 REPAIRED_ACCOUNT_COLUMNS = f"""
-    account_id, customer_id, {_or_mode("account_type")},
+    {_or_mode("account_type")},
     TRY_CAST(coalesce(balance, 0) AS DECIMAL(10, 2)) AS balance,
-    {day_text("last_kyc_updated")} AS last_kyc_updated, branch_id,
+    {day_text("last_kyc_updated")} AS last_kyc_updated,
     {day_text("account_created")} AS account_created
 """
 
 CLEAN_ACCOUNTS = f"""
 WITH kept AS (SELECT DISTINCT * FROM batch WHERE account_id IS NOT NULL)
-SELECT {REPAIRED_ACCOUNT_COLUMNS} FROM kept
+SELECT * REPLACE ({REPAIRED_ACCOUNT_COLUMNS}) FROM kept
 """
 
 CLEAN_CUSTOMERS = f"""
-SELECT customer_id, {title("full_name")} AS full_name, customer_email,
-    {day_text("dob")} AS dob, {_PHONE} AS customer_phone
+SELECT * REPLACE ({title("full_name")} AS full_name, {day_text("dob")} AS dob, {_PHONE} AS customer_phone)
 FROM batch
 """
 
@@ -67,7 +66,8 @@ WITH kept AS (SELECT DISTINCT * FROM batch WHERE customer_id IS NOT NULL)
 SELECT customer_id, coalesce({known("credit_score")}, -1) AS credit_score, {_INCOME} AS annual_income,
     {_or_zero("years_of_credit_history", "months_since_last_delinquent", "number_of_open_accounts")},
     {_or_zero("number_of_credit_problems", "current_credit_balance", "maximum_open_credit")},
-    {_or_zero("bankruptcies", "tax_liens")}
+    {_or_zero("bankruptcies", "tax_liens")},
+    * EXCLUDE ({columns(CREDITS)})
 FROM kept
 """
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, Feed
 from bankstrata.functions.parsing import csv_fields, has_content, is_json_object, parse_as, without_byte_order_mark
+from bankstrata.operators.ranking import first_per_key
+from bankstrata.operators.skew import skew_join
 from bankstrata.plans.outputs import table_folder
-from bankstrata.runtime import shuffle_width
+from bankstrata.runtime import materialize, shuffle_width
 from bankstrata.sources.archive import read_raw_files
 from bankstrata.sources.bronze import feed_of_path
 from bankstrata.sources.tables import SnapshotTable
@@ -101,6 +103,61 @@ def malformed_line_quarantine(spark: SparkSession, archive_dir: str, output_dir:
     return table.read(partitions=["quarantine"]).drop("verdict")
 
 
+def unreadable_value_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Show how the CSV values that a load turns into null are written, and how many the strict schema keeps.
+
+    In a ``shape`` each run of digits is ``9`` and each run of letters ``a``, so ``$12.50`` is ``$9.9``.
+    """
+
+    def typed_cells(feed: Feed) -> Column:
+        cells = []
+        for place, field in enumerate(feed.fields):
+            if field.type != "string":
+                text = F.get("fields", place)
+                is_read = [parse_as(text, kind).isNotNull() for kind in (field.type, field.strict_type or field.type)]
+                cells.append(F.struct(F.lit(field.name), text, *is_read))
+        return F.when(F.col("table_name") == feed.name, F.array(*cells))
+
+    shape = F.regexp_replace(F.regexp_replace("text", r"\d+", "9"), r"\p{L}+", "a")
+    return (
+        _lines(_data_files(spark, archive_dir, CSV_FEEDS))
+        .where(~F.col("is_first"))
+        .withColumn("fields", csv_fields(F.col("line_text")))
+        .withColumn("cells", F.coalesce(*map(typed_cells, CSV_FEEDS)))
+        .select("table_name", F.inline("cells").alias("column_name", "text", "is_read", "is_read_if_strict"))
+        .where("text != '' AND NOT is_read")
+        .groupBy("table_name", "column_name", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.count_if("is_read_if_strict").alias("kept_if_strict"),
+            F.min("text").alias("example"),
+        )
+    )
+
+
+def copied_file_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the data files that repeat an earlier file of their feed byte for byte, and so would load twice.
+
+    Only digests are shuffled. Files without a record are all alike and harmless, so they are left out.
+    """
+    has_record = F.when(
+        F.col("table_name").isin([feed.name for feed in CSV_FEEDS]),
+        F.col("content").rlike(r"\A[\x00-\x20]*+[^\n]*+[\x00-\x20]*+[^\x00-\x20]"),
+    ).otherwise(has_content(F.col("content")))
+    files = materialize(
+        _data_files(spark, archive_dir, FEEDS.values())
+        .where(has_record)
+        .select("table_name", "path", "modified_at", F.sha2("content", 256).alias("digest")),
+        "digests",
+    )
+    originals = first_per_key(files, ["table_name", "digest"], F.asc("modified_at"))
+    return (
+        skew_join(files, originals.selectExpr("table_name", "digest", "path AS original_path"), ["digest", "table_name"])
+        .where("path != original_path")
+        .select("table_name", "path", "modified_at", "original_path")
+    )
+
+
 def _data_files(spark: SparkSession, archive_dir: str, feeds: Iterable[Feed]) -> DataFrame:
     files = read_raw_files(spark, archive_dir).withColumn("table_name", feed_of_path(F.col("path"), feeds))
     return files.where(F.col("table_name").isNotNull())

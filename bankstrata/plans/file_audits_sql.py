@@ -1,6 +1,7 @@
 """The results of the raw file audits in DuckDB SQL."""
 
 from bankstrata.feeds import FEEDS
+from bankstrata.plans.common_sql import union_all
 
 _DECLARED = ", ".join(
     f"('{feed.name}', '.{feed.file_format}', {[field.declared.lower() for field in feed.fields]})"
@@ -36,9 +37,26 @@ DATA_LINES = rf"""(
 
 # How numbers and times are written in a delivered file.
 INTEGER = r"'[+-]?\d+'"
+DECIMAL = r"'[+-]?(\d+\.?\d*|\.\d+)'"
 DOUBLE = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN'"
 TIME = r"'\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'"
 
+_CONVERSIONS = {
+    "int": (INTEGER, "INT"),
+    "double": (DOUBLE, "DOUBLE"),
+    "decimal(10,2)": (DECIMAL, "DECIMAL(10, 2)"),
+    "timestamp_ntz": (TIME, "TIMESTAMP"),
+}
+
+
+def converted(text: str, data_type: str) -> str:
+    """CSV text as a value of a declared type, or null."""
+    if data_type == "string":
+        return text
+    shape, sql_type = _CONVERSIONS[data_type]
+    return f"CASE WHEN regexp_full_match({text}, {shape}) THEN TRY_CAST({text} AS {sql_type}) END"
+
+
 HEADER_DRIFT_CHECK = f"""
 SELECT path, table_name,
     CASE WHEN found IS NULL THEN 'empty' WHEN found = declared THEN 'ok'
@@ -79,3 +97,25 @@ SELECT path, line_no::INT AS line_no,
 FROM {DATA_LINES}
 WHERE NOT is_header AND reason IS NOT NULL
 """
+
+UNREADABLE_VALUE_REPORT = f"WITH lines AS {DATA_LINES}" + union_all(
+    rf"""
+    SELECT table_name, '{field.name}' AS column_name,
+        regexp_replace(regexp_replace(cell, '\d+', '9', 'g'), '\pL+', 'a', 'g') AS shape, count(*) AS value_count,
+        count({converted("cell", field.strict_type or field.type)}) AS kept_if_strict, min(cell) AS example
+    FROM (SELECT table_name, fields[{place}] AS cell FROM lines WHERE NOT is_header)
+    WHERE table_name = '{feed.name}' AND cell <> '' AND {converted("cell", field.type)} IS NULL
+    GROUP BY ALL
+    """
+    for feed in FEEDS.values()
+    for place, field in enumerate(feed.fields, start=1)
+    if feed.file_format == "csv" and field.type != "string"
+)
+
+COPIED_FILE_AUDIT = f"""
+SELECT table_name, path, modified_at,
+    first(path) OVER (PARTITION BY table_name, content ORDER BY modified_at, path) AS original_path
+FROM {DATA_FILES}
+WHERE path IN (SELECT path FROM {DATA_LINES} WHERE NOT is_header)
+QUALIFY path <> original_path
+"""

@@ -1,0 +1,109 @@
+"""Watching the feeds over time: whether they still arrive, still look the same, and what cleaning does to them."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import Feed
+from bankstrata.functions.dates import clock_literal
+from bankstrata.operators.frames import union_all
+from bankstrata.plans.audits import LABEL_COLUMNS
+from bankstrata.plans.cleaning import RULES
+from bankstrata.sources.archive import MIDYEAR, for_each_table, read_archive
+
+# A delivery day is compared with this many before it, and stands out if it differs by this factor.
+RECENT_DELIVERIES = 7
+UNUSUAL_FACTOR = 2
+
+
+def delivery_volume_monitor(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Compare each day's delivery of a feed with the medians of its recent ones, to catch outages and floods.
+
+    ``status`` is ``late`` after an unusually long pause, ``low`` or ``high`` for an unusual number of
+    rows, and otherwise ``ok``.
+    """
+
+    def days(rows: DataFrame, _: Feed) -> DataFrame:
+        uploads = rows.groupBy("source_file", "landed_at").count()
+        return uploads.groupBy(F.to_date("landed_at").alias("landed_day")).agg(
+            F.count("*").alias("upload_count"), F.sum("count").alias("row_count")
+        )
+
+    calendar = Window.partitionBy("table_name").orderBy("landed_day")
+
+    def usual(column: str) -> Column:
+        return F.percentile(column, 0.5).over(calendar.rowsBetween(-RECENT_DELIVERIES, -1))
+
+    status = (
+        F.when(F.col("pause_days") >= UNUSUAL_FACTOR * usual("pause_days"), "late")
+        .when(F.col("row_count") * UNUSUAL_FACTOR <= F.col("usual_rows"), "low")
+        .when(F.col("row_count") >= UNUSUAL_FACTOR * F.col("usual_rows"), "high")
+        .otherwise("ok")
+    )
+    return (
+        for_each_table(spark, archive_dir, days)
+        .withColumn("usual_rows", usual("row_count"))
+        .withColumn("pause_days", F.datediff("landed_day", F.lag("landed_day").over(calendar)))
+        .withColumn("status", status)
+    )
+
+
+def label_drift_report(spark: SparkSession, archive_dir: str, split_at: datetime = MIDYEAR) -> DataFrame:
+    """Measure how far each label column's mix of values has moved, since that changes what is filled in.
+
+    ``moved_share`` is the share of the later rows that would need another label to restore the earlier
+    mix (the total variation distance). It is null if one period has no values. Nulls are ignored.
+    """
+    is_later = F.col("landed_at") > clock_literal(split_at)
+    counts = (
+        union_all(
+            read_archive(spark, archive_dir, feed).unpivot("landed_at", columns, "column_name", "label")
+            for feed, columns in LABEL_COLUMNS.items()
+        )
+        .where(F.col("label").isNotNull())
+        .groupBy("column_name", "label")
+        .agg(F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later"))
+    )
+    one_row_per_column = counts.groupBy("column_name").agg(
+        F.sum("earlier").alias("earlier_count"), F.sum("later").alias("later_count")
+    )
+
+    def mode(period: str) -> Column:
+        standing = F.when(F.col(period) > 0, F.struct(-F.col(period), "label"))
+        return F.min_by("label", standing).alias(f"{period}_mode")
+
+    shift = F.try_divide("later", "later_count") - F.try_divide("earlier", "earlier_count")
+    return (
+        counts.join(F.broadcast(one_row_per_column), "column_name")
+        .groupBy("column_name", "earlier_count", "later_count")
+        .agg(mode("earlier"), mode("later"), (F.sum(F.abs(shift)) / 2).alias("moved_share"))
+    )
+
+
+def cleaning_impact_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Count per column how many values the standard cleaning fills in, blanks or rewrites.
+
+    It runs the very rules that the loads use, on each table as one batch, with every row carrying its
+    delivered values along. A blanked value is information lost; a filled one is information made up.
+    """
+
+    def impact(rows: DataFrame, feed: Feed) -> DataFrame:
+        traced = rows.selectExpr(*feed.columns, *[f"{name} AS delivered_{name}" for name in feed.columns])
+        changes = [
+            F.expr(
+                f"""struct(
+                    '{name}' AS column_name,
+                    count(*) AS rows_kept,
+                    count_if(delivered_{name} IS NULL AND {name} IS NOT NULL) AS filled_count,
+                    count_if(delivered_{name} IS NOT NULL AND {name} IS NULL) AS blanked_count,
+                    count_if(delivered_{name} != {name}) AS rewritten_count
+                )"""
+            )
+            for name in feed.columns
+        ]
+        return RULES[feed.name](traced).agg(F.array(*changes).alias("columns")).select(F.inline("columns"))
+
+    return for_each_table(spark, archive_dir, impact)

@@ -1,0 +1,58 @@
+"""The monitoring reports in DuckDB SQL."""
+
+from bankstrata.feeds import FEEDS, Feed
+from bankstrata.plans.audits import LABEL_COLUMNS
+from bankstrata.plans.cleaning_sql import STANDARD_RULES
+from bankstrata.plans.common_sql import MIDYEAR, columns, union_all
+
+DELIVERY_VOLUME_MONITOR = union_all(
+    f"""
+    SELECT * EXCLUDE (pause_days), median(row_count) OVER recent AS usual_rows, pause_days,
+        CASE WHEN pause_days >= 2 * median(pause_days) OVER recent THEN 'late'
+            WHEN 2 * row_count <= usual_rows THEN 'low'
+            WHEN row_count >= 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
+    FROM (
+        SELECT '{feed.archive_name}' AS table_name, landed_at::DATE AS landed_day,
+            count(DISTINCT (source_file, landed_at)) AS upload_count, count(*) AS row_count,
+            (landed_day - lag(landed_day) OVER (ORDER BY landed_day))::INT AS pause_days
+        FROM {feed.archive_name} GROUP BY landed_day
+    )
+    WINDOW recent AS (ORDER BY landed_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    """
+    for feed in FEEDS.values()
+)
+
+LABEL_DRIFT_REPORT = union_all(
+    f"""
+    SELECT '{name}' AS column_name, sum(earlier)::BIGINT AS earlier_count, sum(later)::BIGINT AS later_count,
+        first({name} ORDER BY earlier DESC, {name}) FILTER (earlier > 0) AS earlier_mode,
+        first({name} ORDER BY later DESC, {name}) FILTER (later > 0) AS later_mode,
+        sum(abs(shift)) / 2 AS moved_share
+    FROM (
+        SELECT {name}, count(*) FILTER (landed_at <= {MIDYEAR}) AS earlier, count(*) - earlier AS later,
+            later / nullif(sum(later) OVER (), 0) - earlier / nullif(sum(earlier) OVER (), 0) AS shift
+        FROM {feed.archive_name} WHERE {name} IS NOT NULL GROUP BY {name}
+    )
+    HAVING count(*) > 0
+    """
+    for feed, names in LABEL_COLUMNS.items()
+    for name in names
+)
+
+
+def _impact(feed: Feed) -> str:
+    traced = f"SELECT *, delivered FROM (SELECT {columns(feed)} FROM {feed.archive_name}) delivered"
+    per_column = union_all(
+        f"""
+        SELECT '{feed.archive_name}' AS table_name, '{name}' AS column_name, count(*) AS rows_kept,
+            count({name}) FILTER (delivered.{name} IS NULL) AS filled_count,
+            count(delivered.{name}) FILTER ({name} IS NULL) AS blanked_count,
+            count(*) FILTER (delivered.{name} <> {name}) AS rewritten_count
+        FROM cleaned
+        """
+        for name in feed.columns
+    )
+    return f"WITH batch AS ({traced}), cleaned AS ({STANDARD_RULES[feed.name]}) {per_column}"
+
+
+CLEANING_IMPACT_REPORT = union_all(map(_impact, FEEDS.values()))

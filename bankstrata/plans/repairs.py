@@ -1,0 +1,96 @@
+"""Work lists of values that the loads lose or count twice, but that can be put right."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankstrata.feeds import TRANSACTIONS, Feed
+from bankstrata.functions.dates import parse_day
+from bankstrata.functions.money import finite
+from bankstrata.functions.text import normal_label
+from bankstrata.operators.frames import tally, union_all
+from bankstrata.operators.skew import skew_join
+from bankstrata.plans.audits import CHILDREN_AND_PARENTS, FORMAT_CHECKS
+from bankstrata.sources.archive import read_archive
+
+# Other ways in which senders write a day: the part of the text that holds it, and its format.
+# Month first is tried before day first, so the latter only applies where the former is impossible.
+OTHER_DAY_FORMS = {
+    "month first": (r"\d{1,2}/\d{1,2}/\d{4}", "M/d/yyyy"),
+    "day first": (r"\d{1,2}/\d{1,2}/\d{4}", "d/M/yyyy"),
+    "year first": (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+}
+
+
+def repairable_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the unknown foreign keys that match exactly one known key once case and padding are ignored."""
+
+    def repairs(child: Feed, parent: Feed) -> DataFrame:
+        key, plain = parent.key, normal_label(parent.key)
+        unambiguous = (
+            read_archive(spark, archive_dir, parent)
+            .groupBy(plain.alias("plain"))
+            .agg(F.min(key).alias("repaired_key"), F.max(key).alias("highest"))
+            .where("repaired_key = highest")
+        )
+        uses = tally(read_archive(spark, archive_dir, child), key, name="row_count").withColumn("plain", plain)
+        return (
+            skew_join(uses, unambiguous, ["plain"])
+            .where(F.col(key) != F.col("repaired_key"))
+            .select(
+                F.lit(child.archive_name).alias("table_name"),
+                F.lit(key).alias("column_name"),
+                F.col(key).alias("delivered_key"),
+                "repaired_key",
+                "row_count",
+            )
+        )
+
+    return union_all(repairs(child, parent) for child, parent in CHILDREN_AND_PARENTS)
+
+
+def recoverable_dates(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the date texts that cleaning blanks although they name one day beyond doubt, with that day.
+
+    Padding and a trailing time are overlooked. Two-digit years are not, since their century is a guess.
+    """
+    texts = union_all(
+        read_archive(spark, archive_dir, feed).unpivot(
+            [], [name for name, check in checks.items() if check is parse_day], "column_name", "delivered_text"
+        )
+        for feed, checks in FORMAT_CHECKS.items()
+    )
+    readings = []
+    for form, (shape, pattern) in OTHER_DAY_FORMS.items():
+        day = F.try_to_date(F.regexp_extract("delivered_text", rf"\A *({shape})(?:[ T]\d\d?:[\d:]+)? *\z", 1), pattern)
+        readings.append(F.when(day.isNotNull(), F.struct(day.alias("recovered_day"), F.lit(form).alias("written_as"))))
+    return (
+        tally(texts, "column_name", "delivered_text", name="row_count")
+        .withColumn("reading", F.when(parse_day("delivered_text").isNull(), F.coalesce(*readings)))
+        .where(F.col("reading").isNotNull())
+        .select("column_name", "delivered_text", "reading.*", "row_count")
+    )
+
+
+def transaction_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the transactions whose latest delivery states another amount than their first.
+
+    Appending counts both amounts and adding only new ids keeps the first, so either way someone has to
+    book the ``difference``. Amounts that are not finite are ignored; of several in one delivery, the
+    lowest counts.
+    """
+    amount, landed = F.col("amount"), F.col("landed_at")
+    return (
+        read_archive(spark, archive_dir, TRANSACTIONS)
+        .where(F.col("transaction_id").isNotNull() & finite("amount").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.min(landed).alias("first_landed"),
+            F.max(landed).alias("last_landed"),
+            F.min_by(amount, F.struct(landed, amount)).alias("first_amount"),
+            F.max_by(amount, F.struct(landed, -amount)).alias("last_amount"),
+        )
+        .where("first_amount != last_amount")
+        .withColumn("difference", F.col("last_amount") - F.col("first_amount"))
+    )

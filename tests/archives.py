@@ -147,6 +147,7 @@ def awkward_files(dice: random.Random) -> list[tuple[str, datetime, str]]:
             lines = [header] * (extension == "csv") + [line(feed) for _ in range(dice.choice([1, 2, 25]))]
             text = dice.choice(["\n", "\r\n"]).join(lines) + dice.choice(["", "\n"])
             files.append((f"{name}/{place}.{extension}", dice.choice(times), text))
+        files.append((f"{name}/copy of h.{extension}", times[2], text))
         files += [(f"{name}/{stray}", times[2], text) for stray in (f"i.{extension.upper()}", f"j.{extension}.tmp")]
         files += [(f"{name}/empty.{extension}", times[2], ""), (f"{name}/blank.{extension}", times[3], " \r\n\n")]
         old_runs = ["2024-12-08T06:00:00.000Z", "2024-12-09T06:00:00,x", "2031", "never"]
