@@ -12,14 +12,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.feeds import ACCOUNTS, CREDITS, FEEDS, LOANS, TRANSACTIONS, Feed
+from bankstrata.plans.bronze.intake import changed_files
 from bankstrata.plans.catalog import JOBS
-from bankstrata.plans.compaction import compact_by_month, monthly_layout
-from bankstrata.plans.handover import PREVIEW_ROWS, CsvKpiReport
-from bankstrata.plans.intake import changed_files
 from bankstrata.plans.lakehouse import Lakehouse
-from bankstrata.plans.loads import IncrementalLoad
 from bankstrata.plans.outputs import overwrite_table
-from bankstrata.plans.reloads import reload_linked_accounts
+from bankstrata.plans.silver.compaction import compact_by_month, monthly_layout
+from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport
+from bankstrata.plans.silver.loads import IncrementalLoad
+from bankstrata.plans.silver.reloads import reload_linked_accounts
 from bankstrata.runtime import materialize, session_builder
 from bankstrata.sources.archive import read_archive, read_current
 from bankstrata.sources.checkpoints import CheckpointStore, read_old_checkpoints

@@ -6,23 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bankstrata.plans import (
-    account_reports,
-    anomalies,
-    audits,
-    branch_reports,
-    customer_reports,
-    estimates,
-    file_audits,
-    handover,
-    kpis,
-    loan_reports,
-    merges,
-    models,
-    monitoring,
-    reloads,
-    repairs,
-)
+from bankstrata.plans.bronze import file_audits
+from bankstrata.plans.gold import account_reports, branch_reports, customer_reports, kpis, loan_reports
+from bankstrata.plans.models import anomalies, predictions, segments
+from bankstrata.plans.quality import audits, estimates, monitoring, repairs
+from bankstrata.plans.silver import handover, merges, reloads
 
 _JOBS = (
     reloads.branches_keyed_reload,
@@ -86,10 +74,10 @@ _JOBS = (
     loan_reports.debt_to_income_by_score_band,
     loan_reports.loan_credit_as_of,
     loan_reports.loan_portfolio_rollup,
-    models.credit_problem_scoring,
-    models.customer_segments,
-    models.learned_income_fill,
-    models.learned_loan_term_fill,
+    predictions.credit_problem_scoring,
+    segments.customer_segments,
+    predictions.learned_income_fill,
+    predictions.learned_loan_term_fill,
     anomalies.transaction_anomaly_scores,
 )
 

@@ -20,8 +20,8 @@ from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRAN
 from bankstrata.functions.money import debt_income_ratio
 from bankstrata.operators.frames import tally
 from bankstrata.operators.skew import skew_join
-from bankstrata.plans.cleaning import clean
 from bankstrata.plans.outputs import overwrite_table
+from bankstrata.plans.silver.cleaning import clean
 from bankstrata.sources.archive import read_archive
 
 # The account types that the standard mix shows, with their columns.

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from bankstrata.feeds import FEEDS, Feed
-from bankstrata.plans.cleaning_sql import STANDARD_RULES, applied
+from bankstrata.plans.silver.cleaning_sql import STANDARD_RULES, applied
 
 # Each KPI over the silver tables ``accounts``, ``branches`` and so on.
 GOLD = {

@@ -12,7 +12,7 @@ from bankstrata.operators.as_of import as_of_join
 from bankstrata.operators.clipping import clipped_means
 from bankstrata.operators.ranking import exact_median, first_per_key
 from bankstrata.operators.skew import hot_keys
-from bankstrata.plans.cleaning import UNKNOWN_LABEL, screen
+from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL, screen
 from bankstrata.runtime import materialize
 from bankstrata.sources.archive import read_archive, read_business_rows, read_current
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import FEEDS, Feed
 from bankstrata.operators.frames import union_all
 from bankstrata.plans.controls import CONTROL_TOTALS, MONEY_TOTALS, table_totals
-from bankstrata.plans.kpis import compute_kpi, report_kpis
-from bankstrata.plans.loads import IncrementalLoad, LoadReport
+from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
+from bankstrata.plans.silver.loads import IncrementalLoad, LoadReport
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.tables import SnapshotTable
 

@@ -1,6 +1,6 @@
-"""Models that fill gaps better than one mean or mode can, score credit records and segment customers.
+"""Models that fill gaps better than one mean or mode can, and one that scores credit records.
 
-The supervised models learn only from rows that landed up to ``train_until`` and then predict for all
+They learn only from rows that landed up to ``train_until`` and then predict for all
 rows, so the later rows are a held-out test. Without training rows every prediction is null.
 """
 
@@ -12,14 +12,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import ACCOUNTS, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS
+from bankstrata.feeds import CREDITS, LOANS
 from bankstrata.functions.dates import clock_literal
-from bankstrata.functions.money import finite, is_finite
-from bankstrata.operators.learning import fit_clusters, fit_least_squares, fit_probability
+from bankstrata.functions.money import is_finite
+from bankstrata.operators.learning import fit_least_squares, fit_probability
 from bankstrata.operators.missing import known_number
-from bankstrata.operators.skew import skew_join
-from bankstrata.plans.loan_reports import HIGHEST_SCORE
-from bankstrata.runtime import materialize
+from bankstrata.plans.gold.loan_reports import HIGHEST_SCORE
 from bankstrata.sources.archive import MIDYEAR, read_archive
 
 SHORT_TERM, LONG_TERM = "Short Term", "Long Term"
@@ -70,29 +68,6 @@ def credit_problem_scoring(spark: SparkSession, archive_dir: str, train_until: d
     )
 
 
-def customer_segments(spark: SparkSession, archive_dir: str, count: int = 5) -> DataFrame:
-    """Divide the customers into segments by accounts, transactions and turnover, from idle (0) to busiest."""
-    activity = (
-        read_archive(spark, archive_dir, TRANSACTIONS)
-        .groupBy("account_id")
-        .agg(F.count("*").alias("transactions"), F.sum(F.abs(finite("amount"))).alias("turnover"))
-    )
-    held = read_archive(spark, archive_dir, ACCOUNTS).select("account_id", "customer_id").dropna().distinct()
-    figures = {
-        "account_count": F.count("*"),
-        "transaction_count": F.sum("transactions"),
-        "turnover": F.sum("turnover"),
-    }
-    holdings = (
-        skew_join(held, activity, ["account_id"], "left")
-        .groupBy("customer_id")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-    )
-    customers = read_archive(spark, archive_dir, CUSTOMERS).select("customer_id").dropna().distinct()
-    engagement = materialize(customers.join(holdings, "customer_id", "left").fillna(0), "engagement")
-    return engagement.withColumn("segment", fit_clusters(engagement, [F.log1p(name) for name in figures], count))
-
-
 def _credit_records(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Credit records in which a score that was typed with one digit too many is put right."""
     score = F.col("credit_score")

@@ -15,7 +15,7 @@ from bankstrata.operators.frames import tally, union_all
 from bankstrata.operators.missing import known_number, missing_counts, modes
 from bankstrata.operators.ranking import first_rows, stratified_sample, top_per_key
 from bankstrata.operators.skew import skew_join
-from bankstrata.plans.cleaning import SCREENED_FEEDS, UNKNOWN_LABEL, screen
+from bankstrata.plans.silver.cleaning import SCREENED_FEEDS, UNKNOWN_LABEL, screen
 from bankstrata.sources.archive import for_each_table, read_archive, read_business_rows
 
 # Each child table carries the key of its parent table under the same column name.

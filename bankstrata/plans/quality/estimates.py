@@ -10,7 +10,7 @@ from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import is_finite
 from bankstrata.functions.text import normal_label
 from bankstrata.operators.skew import frequent_values
-from bankstrata.plans.cleaning import UNKNOWN_LABEL
+from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL
 from bankstrata.sources.archive import for_each_table, read_archive
 
 # 2 ** 15 HyperLogLog registers give a standard error of 0.6%.

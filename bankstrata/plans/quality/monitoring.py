@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import Feed
 from bankstrata.functions.dates import clock_literal
 from bankstrata.operators.frames import union_all
-from bankstrata.plans.audits import LABEL_COLUMNS
-from bankstrata.plans.cleaning import RULES
+from bankstrata.plans.quality.audits import LABEL_COLUMNS
+from bankstrata.plans.silver.cleaning import RULES
 from bankstrata.sources.archive import MIDYEAR, for_each_table, read_archive
 
 # A delivery day is compared with this many before it, and stands out if it differs by this factor.

@@ -1,9 +1,9 @@
 """The monitoring reports in DuckDB SQL."""
 
 from bankstrata.feeds import FEEDS, Feed
-from bankstrata.plans.audits import LABEL_COLUMNS
-from bankstrata.plans.cleaning_sql import STANDARD_RULES
 from bankstrata.plans.common_sql import MIDYEAR, columns, union_all
+from bankstrata.plans.quality.audits import LABEL_COLUMNS
+from bankstrata.plans.silver.cleaning_sql import STANDARD_RULES
 
 DELIVERY_VOLUME_MONITOR = union_all(
     f"""

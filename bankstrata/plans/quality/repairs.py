@@ -11,7 +11,7 @@ from bankstrata.functions.money import finite
 from bankstrata.functions.text import normal_label
 from bankstrata.operators.frames import tally, union_all
 from bankstrata.operators.skew import skew_join
-from bankstrata.plans.audits import CHILDREN_AND_PARENTS, FORMAT_CHECKS
+from bankstrata.plans.quality.audits import CHILDREN_AND_PARENTS, FORMAT_CHECKS
 from bankstrata.sources.archive import read_archive
 
 # Other ways in which senders write a day: the part of the text that holds it, and its format.

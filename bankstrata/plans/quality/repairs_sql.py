@@ -1,7 +1,7 @@
 """The repair lists in DuckDB SQL."""
 
-from bankstrata.plans.audits import CHILDREN_AND_PARENTS
 from bankstrata.plans.common_sql import day, label, union_all
+from bankstrata.plans.quality.audits import CHILDREN_AND_PARENTS
 
 REPAIRABLE_KEYS = union_all(
     f"""

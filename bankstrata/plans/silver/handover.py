@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
 from bankstrata.operators.ranking import first_rows
-from bankstrata.plans.cleaning import clean
 from bankstrata.plans.controls import CONTROL_TOTALS, table_totals
-from bankstrata.plans.kpis import compute_kpi, report_kpis
+from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
 from bankstrata.plans.outputs import table_folder
+from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
 from bankstrata.sources.csv_files import export_csv, read_export, with_feed_names

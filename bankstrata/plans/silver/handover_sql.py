@@ -2,7 +2,7 @@
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.plans.common_sql import columns, finite_total, union_all
-from bankstrata.plans.kpis_sql import GOLD, cleaned_archive, over_silver
+from bankstrata.plans.gold.kpis_sql import GOLD, cleaned_archive, over_silver
 
 _FIGURES = {
     "kpi_account_mix": "list_sum([business_accounts, current_accounts, savings_accounts])",

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bankstrata.feeds import Feed
-from bankstrata.plans.cleaning import clean, silver_schema
+from bankstrata.plans.silver.cleaning import clean, silver_schema
 from bankstrata.sources.bronze import Increment, read_increment
 from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore
 from bankstrata.sources.tables import BatchTable

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
-from bankstrata.plans import cleaning
 from bankstrata.plans.outputs import append_table
+from bankstrata.plans.silver import cleaning
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.archive import read_archive, read_business_rows
 from bankstrata.sources.csv_files import read_inferred

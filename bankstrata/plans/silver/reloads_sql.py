@@ -1,8 +1,8 @@
 """The results of the full reloads in DuckDB SQL."""
 
 from bankstrata.feeds import BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
-from bankstrata.plans import cleaning_sql as rules
-from bankstrata.plans.cleaning_sql import applied
+from bankstrata.plans.silver import cleaning_sql as rules
+from bankstrata.plans.silver.cleaning_sql import applied
 
 _NAMED_BRANCHES = """(
     SELECT * REPLACE (coalesce(bank_name, 'Unknown') AS bank_name, coalesce(bank_city, 'Unknown') AS bank_city)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.dates import month_start
-from bankstrata.plans.cleaning import clean, silver_schema
+from bankstrata.plans.silver.cleaning import clean, silver_schema
 from bankstrata.sources.bronze import stream_feed
 from bankstrata.sources.tables import BatchTable
 from bankstrata.streaming.runner import store_batches

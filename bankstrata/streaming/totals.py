@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.money import finite, finite_total
 from bankstrata.functions.text import normal_label
-from bankstrata.plans.cleaning import UNKNOWN_LABEL
+from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL
 from bankstrata.sources.tables import SnapshotTable
 from bankstrata.streaming.runner import store_batches
 

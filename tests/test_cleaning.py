@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Observation
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS
-from bankstrata.plans.cleaning import clean, clean_keyed_branches, clean_linked_accounts, rejected_transactions
+from bankstrata.plans.silver.cleaning import clean, clean_keyed_branches, clean_linked_accounts, rejected_transactions
 from bankstrata.sources.archive import read_archive
 from tests.archives import AUTUMN, NAN
 from tests.compare import assert_rows, table_rows

@@ -7,10 +7,10 @@ from datetime import datetime
 from itertools import combinations
 
 from bankstrata.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
-from bankstrata.plans import estimates
-from bankstrata.plans.audits import transaction_audit_sample
 from bankstrata.plans.common_sql import columns, current, day, label, month, union_all
-from bankstrata.plans.customer_reports import customer_near_duplicates
+from bankstrata.plans.gold.customer_reports import customer_near_duplicates
+from bankstrata.plans.quality import estimates
+from bankstrata.plans.quality.audits import transaction_audit_sample
 from tests.archives import awkward_rows, write_archive
 from tests.brute_force import edit_distance
 from tests.compare import assert_rows, run_sql, table_rows

@@ -2,8 +2,8 @@
 
 import pytest
 
-from bankstrata.plans import kpis
-from bankstrata.plans.kpis_sql import over_silver
+from bankstrata.plans.gold import kpis
+from bankstrata.plans.gold.kpis_sql import over_silver
 from bankstrata.sources.tables import SnapshotTable
 from tests.archives import NAN
 from tests.compare import assert_rows, run_sql, table_rows

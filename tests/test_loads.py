@@ -8,10 +8,10 @@ import pytest
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, FEEDS, TRANSACTIONS
 from bankstrata.plans.controls import transaction_totals_per_run
-from bankstrata.plans.handover import CsvKpiReport
 from bankstrata.plans.lakehouse import Lakehouse
-from bankstrata.plans.loads import IncrementalLoad
-from bankstrata.plans.reloads import reload_linked_accounts
+from bankstrata.plans.silver.handover import CsvKpiReport
+from bankstrata.plans.silver.loads import IncrementalLoad
+from bankstrata.plans.silver.reloads import reload_linked_accounts
 from tests.archives import csv_text, write_bronze_folder, write_file
 from tests.compare import assert_rows
 

@@ -7,22 +7,22 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from bankstrata.plans import models
-from bankstrata.plans.anomalies import transaction_anomaly_scores
+from bankstrata.plans.models import predictions, segments
+from bankstrata.plans.models.anomalies import transaction_anomaly_scores
 from tests.archives import AUTUMN, MIDYEAR, write_archive
 from tests.compare import assert_matches_sql, assert_rows
 
 # Each supervised job with its table, the column that it learns, a value for it, and its prediction.
 SUPERVISED = [
-    (models.learned_income_fill, "credits", "annual_income", 500.0, "predicted_income"),
-    (models.learned_loan_term_fill, "loans", "term", "Long Term", "predicted_term"),
-    (models.credit_problem_scoring, "credits", "number_of_credit_problems", 1.0, "problem_probability"),
+    (predictions.learned_income_fill, "credits", "annual_income", 500.0, "predicted_income"),
+    (predictions.learned_loan_term_fill, "loans", "term", "Long Term", "predicted_term"),
+    (predictions.credit_problem_scoring, "credits", "number_of_credit_problems", 1.0, "problem_probability"),
 ]
 supervised = pytest.mark.parametrize(("job", "table", "target", "value", "prediction"), SUPERVISED)
 
 
 def test_learned_incomes_beat_the_median_on_later_rows(spark, medium_archive):
-    rows = models.learned_income_fill(spark, medium_archive).toPandas()
+    rows = predictions.learned_income_fill(spark, medium_archive).toPandas()
     later = rows[~rows.is_training & (rows.annual_income > 0)]
     guess = rows[rows.is_training].annual_income.median()
     assert (later.predicted_income - later.annual_income).abs().median() < 0.6 * (guess - later.annual_income).abs().median()
@@ -30,7 +30,7 @@ def test_learned_incomes_beat_the_median_on_later_rows(spark, medium_archive):
 
 
 def test_learned_terms_beat_the_commonest_term_on_later_rows(spark, medium_archive):
-    rows = models.learned_loan_term_fill(spark, medium_archive).toPandas()
+    rows = predictions.learned_loan_term_fill(spark, medium_archive).toPandas()
     later = rows[~rows.is_training & rows.term.isin([models.SHORT_TERM, models.LONG_TERM])]
     guess = rows[rows.is_training].term.mode()[0]
     assert (later.predicted_term == later.term).mean() > (later.term == guess).mean() + 0.2
@@ -38,7 +38,7 @@ def test_learned_terms_beat_the_commonest_term_on_later_rows(spark, medium_archi
 
 
 def test_problem_scores_rank_later_rows_well(spark, medium_archive):
-    later = models.credit_problem_scoring(spark, medium_archive).where("NOT is_training").dropna(subset="has_problem")
+    later = predictions.credit_problem_scoring(spark, medium_archive).where("NOT is_training").dropna(subset="has_problem")
     rows = later.toPandas()
     with_problem, without = (rows.problem_probability[rows.has_problem == flag].to_numpy() for flag in (True, False))
     assert (with_problem[:, None] > without).mean() > 0.75
@@ -70,7 +70,7 @@ def test_one_training_row_is_enough_and_none_gives_nulls(spark, tmp_path, job, t
 
 
 def test_segments_are_tight_and_customers_lie_nearest_to_their_own(spark, medium_archive):
-    rows = models.customer_segments(spark, medium_archive).toPandas()
+    rows = segments.customer_segments(spark, medium_archive).toPandas()
     points = np.log1p(rows[["account_count", "transaction_count", "turnover"]].to_numpy())
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.segment) == set(range(5))
@@ -90,12 +90,12 @@ def test_segment_figures_count_each_account_once(spark, any_archive):
         LEFT JOIN bank_transactions USING (account_id)
         GROUP BY customer_id
     """
-    assert_matches_sql(models.customer_segments(spark, any_archive).drop("segment"), any_archive, figures)
+    assert_matches_sql(segments.customer_segments(spark, any_archive).drop("segment"), any_archive, figures)
 
 
 def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
     archive = write_archive(tmp_path, customers=[{"customer_id": "C1"}, {"customer_id": "C2"}])
-    assert_rows(models.customer_segments(spark, archive).select("segment"), [(0,), (0,)])
+    assert_rows(segments.customer_segments(spark, archive).select("segment"), [(0,), (0,)])
 
 
 def test_anomalies_are_judged_against_the_habits_of_their_own_account(spark, tmp_path):

@@ -3,7 +3,8 @@
 from datetime import date, datetime
 
 from bankstrata.feeds import ACCOUNTS
-from bankstrata.plans import file_audits, monitoring, repairs
+from bankstrata.plans.bronze import file_audits
+from bankstrata.plans.quality import monitoring, repairs
 from tests.archives import AUTUMN, MIDYEAR, NAN, SPRING, csv_text, write_archive
 from tests.compare import assert_rows
 

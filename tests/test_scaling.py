@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import ACCOUNTS, BRANCHES, LOANS
 from bankstrata.operators.ranking import top_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
-from bankstrata.plans.account_reports import dormant_accounts
-from bankstrata.plans.cleaning import clean
+from bankstrata.plans.gold.account_reports import dormant_accounts
+from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel, materialize, scratch_folder
 from bankstrata.sources.archive import read_archive, read_current
 from bankstrata.sources.bronze import read_feed

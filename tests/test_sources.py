@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, TRANSACTIONS
-from bankstrata.plans.intake import changed_files, register_arrivals
+from bankstrata.plans.bronze.intake import changed_files, register_arrivals
 from bankstrata.sources.bronze import read_feed, read_increment
 from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore, read_old_checkpoints
 from bankstrata.sources.csv_files import export_csv, read_by_header, read_export, read_inferred

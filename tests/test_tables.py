@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS
-from bankstrata.plans.compaction import RowCountMismatch, compact_by_month, monthly_layout
+from bankstrata.plans.silver.compaction import RowCountMismatch, compact_by_month, monthly_layout
 from bankstrata.sources.archive import read_archive
 from bankstrata.sources.tables import BatchTable, SnapshotTable
 from tests.archives import INF, NAN
