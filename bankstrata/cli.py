@@ -4,32 +4,38 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, CREDITS, FEEDS, LOANS, TRANSACTIONS, Feed
+from bankstrata.plans.bronze.archiving import archive_deliveries, archived_uploads, capture_raw_files
 from bankstrata.plans.bronze.intake import changed_files
 from bankstrata.plans.catalog import JOBS
 from bankstrata.plans.lakehouse import Lakehouse
 from bankstrata.plans.outputs import overwrite_table
 from bankstrata.plans.silver.compaction import compact_by_month, monthly_layout
 from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport
-from bankstrata.plans.silver.loads import IncrementalLoad
+from bankstrata.plans.silver.loads import SilverLoad
+from bankstrata.plans.silver.merges import MERGED_TABLES
 from bankstrata.plans.silver.reloads import reload_linked_accounts
 from bankstrata.runtime import materialize, session_builder
 from bankstrata.sources.archive import read_archive, read_current
 from bankstrata.sources.checkpoints import CheckpointStore, read_old_checkpoints
+from bankstrata.sources.tables import SnapshotTable
 from bankstrata.streaming.bursts import detect_bursts
 from bankstrata.streaming.matching import busy_borrowers, match_loans_to_credits
+from bankstrata.streaming.merging import keep_merged
 from bankstrata.streaming.runner import stream_archive
-from bankstrata.streaming.silver import deduplicate_transactions, stream_to_silver
+from bankstrata.streaming.silver import SilverStream, deduplicate_transactions
 from bankstrata.streaming.totals import keep_customer_totals, keep_daily_totals
 
 _TRANSACTION_STREAMS = {"dedup": deduplicate_transactions, "daily-totals": keep_daily_totals, "bursts": detect_bursts}
+_MERGED_TABLES = {table.name.replace("_", "-"): table for table in MERGED_TABLES}
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -42,7 +48,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean one feed's new files into silver and move its checkpoint."""
     folders = (args.bronze, args.silver, args.checkpoints)
-    job = IncrementalLoad(spark, _feed(args.feed, args), *folders, args.strict, args.silver_format)
+    job = SilverLoad(spark, _feed(args.feed, args), *folders, args.strict, args.silver_format)
     job.run(args.started_at)
     return job.read_silver()
 
@@ -50,7 +56,20 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean one feed's unseen files into silver as a stream that stops when it has caught up."""
     folders = (args.bronze, args.silver, args.checkpoints)
-    return stream_to_silver(spark, _feed(args.feed, args), *folders, args.strict, args.silver_format)
+    job = SilverStream(spark, _feed(args.feed, args), *folders, args.strict, args.silver_format)
+    job.run()
+    return job.read_silver()
+
+
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the rows of all new files, typed but uncleaned, to the bronze archive."""
+    archive_deliveries(spark, args.bronze, args.archive, args.started_at, [_feed(name, args) for name in FEEDS])
+    return archived_uploads(spark, args.archive).orderBy(F.desc("landed_at"), "source_file")
+
+
+def capture(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store delivered files as unread text in an archive folder, for the file audits."""
+    return capture_raw_files(spark, args.bronze, args.archive, args.after).select("path", "modified_at")
 
 
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -60,6 +79,8 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
         return stream_archive(spark, args.archive, feed, args.files_per_batch)
 
     folders = (args.table, args.checkpoints)
+    if merged := _MERGED_TABLES.get(args.result):
+        return keep_merged(merged, source(merged.feed), *folders)
     if args.result == "loan-credit":
         busy = busy_borrowers(read_archive(spark, args.archive, LOANS), read_archive(spark, args.archive, CREDITS))
         return match_loans_to_credits(source(LOANS), source(CREDITS), *folders, busy)
@@ -92,7 +113,7 @@ def pending(spark: SparkSession, args: Namespace) -> DataFrame:
 def adopt_checkpoints(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take over the checkpoints that an earlier loader left in the bronze folders."""
     found = materialize(read_old_checkpoints(spark, args.bronze), "old-checkpoints")
-    CheckpointStore(spark, args.checkpoints).add(found)
+    CheckpointStore(spark, args.checkpoints).adopt(found)
     return found
 
 
@@ -102,6 +123,17 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return monthly_layout(spark, args.table)
 
 
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the current version of a gold, merged or compacted table."""
+    return SnapshotTable(spark, args.table).read()
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of such a table that its latest versions no longer need. Nothing is deleted."""
+    for folder in SnapshotTable(spark, args.table).superseded_folders(args.keep_versions):
+        print(folder)
+
+
 def job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the jobs over the bronze archive that the command 'jobs' lists."""
     chosen = JOBS[args.name]
@@ -112,19 +144,29 @@ def job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _feed(name: str, args: Namespace) -> Feed:
-    return replace(FEEDS[name], multiline=args.multiline, timestamp_format=args.timestamp_format)
+    feed = replace(FEEDS[name], multiline=args.multiline, timestamp_format=args.timestamp_format)
+    return feed.with_null_limits(dict(getattr(args, "max_nulls", [])))
+
+
+def _null_limit(text: str) -> tuple[str, float]:
+    column, _, share = text.partition("=")
+    if not any(column in feed.columns for feed in FEEDS.values()):
+        raise ArgumentTypeError(f"no feed has a column {column!r}")
+    if not 0 <= float(share) <= 1:
+        raise ArgumentTypeError(f"a share lies between 0 and 1, unlike {share}")
+    return column, float(share)
 
 
 _ARGUMENTS = {
     "root": {"help": "folder that holds bronze/, silver/, gold/ and checkpoints/"},
     "feed": {"choices": sorted(FEEDS)},
     "name": {"choices": sorted(JOBS), "metavar": "NAME"},
-    "result": {"choices": [*_TRANSACTION_STREAMS, "customer-totals", "loan-credit"]},
+    "result": {"choices": [*_TRANSACTION_STREAMS, "customer-totals", "loan-credit", *_MERGED_TABLES]},
     "--archive": {"required": True, "help": "folder of the bronze archive's Parquet tables"},
     "--bronze": {"required": True, "help": "folder with one subfolder of delivered files per feed"},
     "--silver": {"required": True, "help": "folder with one silver table per feed"},
     "--checkpoints": {"required": True, "help": "folder of the checkpoints; each stream needs its own"},
-    "--table": {"required": True, "help": "folder of the table to write"},
+    "--table": {"required": True, "help": "folder of the table"},
     "--output": {"help": "folder in which to store the result"},
     "--accounts": {"required": True, "help": "CSV file or folder with all accounts"},
     "--customers": {"required": True, "help": "CSV file or folder with all customers"},
@@ -135,18 +177,31 @@ _ARGUMENTS = {
     "--timestamp-format": {"help": "Spark pattern of the transaction times, if they are not ISO"},
     "--started-at": {"type": datetime.fromisoformat, "help": "take files up to this UTC time (default: now)"},
     "--files-per-batch": {"type": int, "help": "split a backlog into batches of this many files"},
+    "--after": {"type": datetime.fromisoformat, "help": "only files modified after this UTC time"},
+    "--keep-versions": {"type": int, "default": 2, "help": "how many versions must stay readable (default: 2)"},
+    "--max-nulls": {
+        "type": _null_limit,
+        "action": "append",
+        "default": [],
+        "metavar": "COLUMN=SHARE",
+        "help": "refuse a batch in which a greater share of this column is null; may be repeated",
+    },
 }
 _CLEANING = ("--strict", "--silver-format", "--multiline", "--timestamp-format")
 _COMMANDS = {
-    run: ("root", "--started-at", *_CLEANING),
-    load: ("feed", "--bronze", "--silver", "--checkpoints", "--started-at", *_CLEANING),
+    run: ("root", "--started-at", "--max-nulls", *_CLEANING),
+    load: ("feed", "--bronze", "--silver", "--checkpoints", "--started-at", "--max-nulls", *_CLEANING),
     stream: ("feed", "--bronze", "--silver", "--checkpoints", *_CLEANING),
+    archive: ("--bronze", "--archive", "--started-at", "--max-nulls", "--multiline", "--timestamp-format"),
+    capture: ("--bronze", "--archive", "--after"),
     follow: ("result", "--archive", "--table", "--checkpoints", "--files-per-batch"),
     reload_accounts: ("--accounts", "--customers", "--branches", "--silver", "--silver-format", "--multiline"),
     report: ("--silver",),
     pending: ("--bronze", "--checkpoints", "--started-at"),
     adopt_checkpoints: ("--bronze", "--checkpoints"),
     compact: ("--silver", "--table"),
+    show: ("--table",),
+    superseded: ("--table", "--keep-versions"),
     job: ("name", "--archive", "--output"),
 }
 
@@ -174,4 +229,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bankstrata").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    args.command(spark, args).show(PREVIEW_ROWS, truncate=False)
+    result = args.command(spark, args)
+    if result is not None:
+        result.show(PREVIEW_ROWS, truncate=False)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Field:
-    """One column of a feed: its name in the delivered files, its name here and its type."""
+    """One column of a feed: its name in the delivered files, its name here and its type.
+
+    A load refuses a batch in which more than ``max_null_share`` of the column's values are null.
+    """
 
     declared: str
     name: str
     type: str = "string"
     strict_type: str | None = None
+    max_null_share: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,11 @@ class Feed:
         fields = tuple(replace(field, type=field.strict_type or field.type) for field in self.fields)
         return replace(self, fields=fields, json_nan=False)
 
+    def with_null_limits(self, limits: Mapping[str, float]) -> Feed:
+        """This feed with a ``max_null_share`` for those of its columns that ``limits`` names."""
+        fields = (replace(field, max_null_share=limits.get(field.name, field.max_null_share)) for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 # The column names and types agreed with the delivering systems, in file order.
 CUSTOMERS = Feed(

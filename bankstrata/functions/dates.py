@@ -56,3 +56,8 @@ def epoch_micros(clock_time: Column | str) -> Column:
 def as_instant(clock_time: Column | str) -> Column:
     """A UTC clock time as a zoned ``timestamp``, which file times and watermarks need."""
     return F.timestamp_micros(epoch_micros(clock_time))
+
+
+def as_clock(instant: Column | str) -> Column:
+    """A zoned ``timestamp`` as UTC clock time; the reverse of ``as_instant``."""
+    return clock_literal(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)

@@ -7,43 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# The name under which ``watch_nulls`` reports the number of rows.
+ROW_COUNT = "row_count"
+
 
 def known_number(column: str) -> Column:
     """A floating-point column with NaN turned into null."""
     return F.nanvl(column, F.lit(None))
 
 
-def modes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group ``by``, the most frequent non-null value as ``<column>_mode``. The lowest wins a tie.
+def typical_values(
+    rows: DataFrame, modes: Sequence[str] = (), means: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group ``by``, the most frequent value of each of the ``modes`` and the mean of each of the ``means``.
 
+    Nulls and NaN are ignored, and the lowest value wins a tie. All statistics come from one pass.
     Values are counted by a shuffle; Spark's own ``mode`` would hold all of them in one task.
     """
-    standing = F.when(F.col(column).isNotNull(), F.struct(-F.col("count"), column))
-    counts = rows.groupBy(*by, column).count()
-    return counts.groupBy(*by).agg(F.min_by(column, standing).alias(f"{column}_mode"))
+    averages = [F.avg(known_number(name)).alias(name) for name in means]
+    if not modes:
+        return rows.groupBy(*by).agg(*averages)
+
+    groupings = [[*by, name] for name in modes] + ([list(by)] if means else [])
+    is_whole_group = F.grouping_id() == 2 ** len(modes) - 1
+    counts = rows.groupingSets(groupings, *by, *modes).agg(
+        F.count("*").alias("_count"), is_whole_group.alias("_is_whole_group"), *averages
+    )
 
+    def standing(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.struct(-F.col("_count"), name))
 
-def or_mode(column: str, among: DataFrame) -> Column:
-    """The column's value or, if that is null, its most frequent value ``among`` some rows.
+    return counts.groupBy(*by).agg(
+        *[F.min_by(name, standing(name)).alias(name) for name in modes],
+        *[F.max_by(name, "_is_whole_group").alias(name) for name in means],
+    )
 
-    The statistic is a scalar subquery, so it needs no action of its own and reuses the shuffles that
-    the rows have in common with the main query. Without any known value, null stays null.
-    """
-    return F.coalesce(column, modes(among, column).scalar())
 
+def fill_typical(rows: DataFrame, among: DataFrame, modes: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
+    """Replace the nulls and NaNs of some columns with their ``typical_values`` ``among`` some rows.
 
-def or_mean(column: str, among: DataFrame) -> Column:
-    """The column's value or, if that is null or NaN, the mean of its known values ``among`` some rows."""
-    known = known_number(column)
-    return F.coalesce(known, among.agg(F.avg(known)).scalar())
+    The statistics are one scalar subquery, so they need no action of their own and reuse the shuffles
+    that they have in common with the main query. A column without any known value stays null.
+    """
+    typical = typical_values(among, modes, means).select(F.struct("*")).scalar()
+    known = {name: F.col(name) for name in modes} | {name: known_number(name) for name in means}
+    filled = {name: F.coalesce(value, F.col("_typical")[name]) for name, value in known.items()}
+    return rows.withColumn("_typical", typical).withColumns(filled).drop("_typical")
 
 
 def watch_nulls(rows: DataFrame, observation: Observation | None) -> DataFrame:
-    """Have ``observation``, if given, count each column's nulls while the rows pass by anyway."""
+    """Have ``observation``, if given, count the rows and each column's nulls while they pass by anyway."""
     if observation is None:
         return rows
     counts = [F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in rows.columns]
-    return rows.observe(observation, *counts)
+    return rows.observe(observation, F.count("*").alias(ROW_COUNT), *counts)
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

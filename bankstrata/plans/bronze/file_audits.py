@@ -150,9 +150,11 @@ def copied_file_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
         .select("table_name", "path", "modified_at", F.sha2("content", 256).alias("digest")),
         "digests",
     )
-    originals = first_per_key(files, ["table_name", "digest"], F.asc("modified_at"))
+    originals = first_per_key(files, ["table_name", "digest"], F.asc("modified_at")).selectExpr(
+        "table_name", "digest", "path AS original_path"
+    )
     return (
-        skew_join(files, originals.selectExpr("table_name", "digest", "path AS original_path"), ["digest", "table_name"])
+        skew_join(files, originals, ["digest", "table_name"])
         .where("path != original_path")
         .select("table_name", "path", "modified_at", "original_path")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS
-from bankstrata.functions.dates import clock_literal
+from bankstrata.functions.dates import clock_literal, utc_clock
 from bankstrata.operators.frames import tally
+from bankstrata.plans.incremental import recover_checkpoint
 from bankstrata.sources.bronze import feed_of_path
 from bankstrata.sources.checkpoints import CheckpointStore
 from bankstrata.sources.listing import list_files
@@ -22,7 +23,7 @@ def changed_files(spark: SparkSession, bronze_dir: str, checkpoint_dir: str, sta
 
     Returns ``table_name``, ``path``, ``modified_at`` and ``size_bytes``.
     """
-    last_runs = CheckpointStore(spark, checkpoint_dir).last_runs(list(FEEDS))
+    last_runs = CheckpointStore(spark, checkpoint_dir).last_runs(FEEDS)
     return _files_between(spark, bronze_dir, last_runs, started_at)
 
 
@@ -32,20 +33,20 @@ def register_arrivals(
     """Append the new files to a manifest, then move every feed's checkpoint on, even if nothing arrived.
 
     This serves consumers that fetch the files themselves. Give it checkpoints of its own, because a
-    load that shared them would skip the registered files.
+    load that shared them would skip the registered files. After a failure, run it again.
 
     Returns per feed ``run_no``, ``table_name``, ``checkpoint_before``, ``new_files`` and ``checkpoint_after``.
     """
     checkpoints = CheckpointStore(spark, checkpoint_dir)
     manifest = BatchTable(spark, manifest_dir)
     run_no = manifest.last_number() + 1
-    feeds = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("table_name"))
 
-    before = checkpoints.last_runs(list(FEEDS))
-    manifest.append(_files_between(spark, bronze_dir, before, started_at), run_no)
-    checkpoints.add(feeds.withColumn("last_run", clock_literal(started_at)))
-    after = checkpoints.last_runs(list(FEEDS))
+    before = {name: recover_checkpoint(checkpoints, name, manifest).last_run for name in FEEDS}
+    new_files = manifest.stage(_files_between(spark, bronze_dir, before, started_at))
+    manifest.publish(new_files, run_no, loaded_until=utc_clock(started_at).isoformat())
+    after = {name: checkpoints.advance(name, started_at).last_run for name in FEEDS}
 
+    feeds = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("table_name"))
     arrived = tally(manifest.read().where(F.col("run_no") == run_no), "table_name", name="new_files")
     return feeds.join(arrived, "table_name", "left").select(
         F.lit(run_no).alias("run_no"),

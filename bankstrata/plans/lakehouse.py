@@ -12,7 +12,8 @@ from bankstrata.feeds import FEEDS, Feed
 from bankstrata.operators.frames import union_all
 from bankstrata.plans.controls import CONTROL_TOTALS, MONEY_TOTALS, table_totals
 from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
-from bankstrata.plans.silver.loads import IncrementalLoad, LoadReport
+from bankstrata.plans.incremental import LoadReport
+from bankstrata.plans.silver.loads import SilverLoad
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.tables import SnapshotTable
 
@@ -35,7 +36,7 @@ class Lakehouse:
         self.spark = spark
         self.bronze_dir = f"{root}/bronze"
         folders = (self.bronze_dir, f"{root}/silver", f"{root}/checkpoints")
-        self.loads = {feed.name: IncrementalLoad(spark, feed, *folders, strict, silver_format) for feed in feeds}
+        self.loads = {feed.name: SilverLoad(spark, feed, *folders, strict, silver_format) for feed in feeds}
         self.gold = {name: SnapshotTable(spark, f"{root}/gold/{name}") for name in report_kpis(strict)}
 
     def run(self, started_at: datetime | None = None) -> list[LoadReport]:

@@ -12,10 +12,10 @@ from bankstrata.functions.dates import month_start, parse_day
 from bankstrata.functions.money import finite, total
 from bankstrata.functions.text import email_address, normal_label, valid_email, valid_phone
 from bankstrata.operators.frames import tally, union_all
-from bankstrata.operators.missing import known_number, missing_counts, modes
+from bankstrata.operators.missing import known_number, missing_counts, typical_values
 from bankstrata.operators.ranking import first_rows, stratified_sample, top_per_key
 from bankstrata.operators.skew import skew_join
-from bankstrata.plans.silver.cleaning import SCREENED_FEEDS, UNKNOWN_LABEL, screen
+from bankstrata.plans.silver.cleaning import LOAN_MEANS, LOAN_MODES, SCREENED_FEEDS, UNKNOWN_LABEL, screen
 from bankstrata.sources.archive import for_each_table, read_archive, read_business_rows
 
 # Each child table carries the key of its parent table under the same column name.
@@ -163,14 +163,14 @@ def batch_fill_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
     income = known_number("annual_income")
     gaps = {"terms_missing": "term", "home_ownerships_missing": "home_ownership", "incomes_missing": income}
     batches = loans.groupBy("month_start").agg(
-        F.count("*").alias("row_count"),
-        F.avg(income).alias("income_mean"),
-        *[F.count_if(F.isnull(value)).alias(name) for name, value in gaps.items()],
+        F.count("*").alias("row_count"), *[F.count_if(F.isnull(value)).alias(name) for name, value in gaps.items()]
     )
-    return (
-        batches.join(modes(loans, "term", ["month_start"]), "month_start")
-        .join(modes(loans, "home_ownership", ["month_start"]), "month_start")
-        .select("month_start", "row_count", "term_mode", "home_ownership_mode", "income_mean", *gaps)
+    return batches.join(typical_values(loans, LOAN_MODES, LOAN_MEANS, by=["month_start"]), "month_start").select(
+        "month_start",
+        "row_count",
+        *[F.col(name).alias(f"{name}_mode") for name in LOAN_MODES],
+        F.col("annual_income").alias("income_mean"),
+        *gaps,
     )
 
 

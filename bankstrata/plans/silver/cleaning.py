@@ -4,8 +4,8 @@ Each function takes a feed's business columns, passes any others through, and do
 Repeats and statistics are judged within the batch only. The standard rules keep as many rows as they can;
 ``strict`` adds the rules that drop incomplete rows or put defaults in their gaps.
 
-An ``Observation`` passed as ``nulls`` receives each column's null count, taken after repeats and
-keyless rows are removed and before any value is changed.
+An ``Observation`` passed as ``nulls`` receives the row count and each column's null count, taken after
+repeats and keyless rows are removed and before any value is changed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRAN
 from bankstrata.functions.dates import normal_day
 from bankstrata.functions.text import names_where, normal_label, valid_email, valid_phone
 from bankstrata.operators.frames import empty_frame
-from bankstrata.operators.missing import known_number, or_mean, or_mode, watch_nulls
+from bankstrata.operators.missing import fill_typical, known_number, watch_nulls
 from bankstrata.operators.ranking import first_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 
@@ -28,6 +28,10 @@ UNKNOWN_LABEL = "UNKNOWN"
 OTHER_PURPOSE = "Other"
 NO_CREDIT_SCORE = -1
 
+# The loan columns whose gaps take the batch's most frequent value, and those that take its mean.
+LOAN_MODES = ("term", "home_ownership")
+LOAN_MEANS = ("annual_income",)
+
 # The feeds whose standard rules remove repeated and keyless rows.
 SCREENED_FEEDS = (ACCOUNTS, LOANS, CREDITS)
 
@@ -64,9 +68,9 @@ def clean_linked_accounts(accounts: DataFrame, customers: DataFrame, branches: D
 
 
 def _repair_accounts(accounts: DataFrame, typical: DataFrame) -> DataFrame:
-    return accounts.fillna({"balance": 0}).withColumns(
+    filled = fill_typical(accounts, among=typical, modes=["account_type"]).fillna({"balance": 0})
+    return filled.withColumns(
         {
-            "account_type": or_mode("account_type", among=typical),
             "balance": F.col("balance").try_cast("decimal(10,2)"),
             "last_kyc_updated": normal_day("last_kyc_updated"),
             "account_created": normal_day("account_created"),
@@ -84,7 +88,12 @@ def clean_customers(rows: DataFrame, strict: bool = False, nulls: Observation |
     if strict:
         filled = customers.fillna({"full_name": UNKNOWN_NAME, "customer_email": UNKNOWN_NAME, "customer_phone": 0})
         customers = first_per_key(filled, [CUSTOMERS.key]).withColumn("customer_email", valid_email("customer_email"))
-    return customers.withColumns({"full_name": F.initcap("full_name"), "customer_phone": valid_phone("customer_phone")})
+    return with_valid_phones(customers).withColumn("full_name", F.initcap("full_name"))
+
+
+def with_valid_phones(customers: DataFrame) -> DataFrame:
+    """Blank the phone numbers, numeric or text, that are not written with ten characters."""
+    return customers.withColumn("customer_phone", valid_phone("customer_phone"))
 
 
 def clean_branches(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
@@ -115,12 +124,8 @@ def clean_credits(rows: DataFrame, strict: bool = False, nulls: Observation | No
     """
     records = screen(rows, CREDITS)
     defaults = dict.fromkeys(CREDITS.columns[3:], 0) | {"credit_score": NO_CREDIT_SCORE}
-    return (
-        watch_nulls(records, nulls)
-        .fillna(defaults)
-        .withColumn("annual_income", or_mean("annual_income", among=records))
-        .select(*_SILVER_CREDIT_COLUMNS, *[name for name in rows.columns if name not in CREDITS.columns])
-    )
+    filled = fill_typical(watch_nulls(records, nulls), among=records, means=["annual_income"]).fillna(defaults)
+    return filled.select(*_SILVER_CREDIT_COLUMNS, *[name for name in rows.columns if name not in CREDITS.columns])
 
 
 def clean_loans(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:
@@ -130,12 +135,7 @@ def clean_loans(rows: DataFrame, strict: bool = False, nulls: Observation | None
     """
     loans = screen(rows, LOANS)
     defaults = {"purpose": OTHER_PURPOSE, "monthly_debt": 0} | ({"current_loan_amount": "0"} if strict else {})
-    statistics = {
-        "term": or_mode("term", among=loans),
-        "home_ownership": or_mode("home_ownership", among=loans),
-        "annual_income": or_mean("annual_income", among=loans),
-    }
-    return watch_nulls(loans, nulls).fillna(defaults).withColumns(statistics)
+    return fill_typical(watch_nulls(loans, nulls), loans, LOAN_MODES, LOAN_MEANS).fillna(defaults)
 
 
 def clean_transactions(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:

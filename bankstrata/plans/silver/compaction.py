@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import finite_total
+from bankstrata.runtime import shuffle_width
 from bankstrata.sources.tables import SnapshotTable
 
+# The largest files hold a few hundred megabytes of Parquet. Smaller ones are only written to keep all
+# cores busy.
+MOST_FILE_ROWS = 10_000_000
+FEWEST_FILE_ROWS = 50_000
+
 
 class RowCountMismatch(RuntimeError):
     """The rewritten table does not have as many rows as its input."""
@@ -17,18 +25,27 @@ class RowCountMismatch(RuntimeError):
 def compact_by_month(transactions: DataFrame, table_dir: str) -> None:
     """Store transactions with one folder per month of their date, once the row counts are seen to agree.
 
-    Rebalancing gathers a quiet month in one file and splits a busy one over as many as it needs.
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets their size.
+    The calendar is cut into stretches with equally many rows, one per task. A quiet month thus ends up in
+    one file and a busy one in many, and as files are in time order, a query for some days skips the rest.
     """
+    spark = transactions.sparkSession
     expected = transactions.count()
 
     def same_count(written: DataFrame) -> None:
         if (found := written.count()) != expected:
             raise RowCountMismatch(f"read {expected} rows but wrote {found}; {table_dir} stays as it was")
 
-    by_month = transactions.withColumn("month_start", month_start("transaction_date"))
-    table = SnapshotTable(transactions.sparkSession, table_dir, "month_start")
-    table.overwrite(by_month.hint("rebalance", "month_start"), check=same_count)
+    busy_tasks = min(shuffle_width(spark), expected // FEWEST_FILE_ROWS)
+    stretches = max(1, busy_tasks, math.ceil(expected / MOST_FILE_ROWS))
+    by_month = (
+        # The input partition lets a stretch end among rows that all have the same time, or none.
+        transactions.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(stretches, "transaction_date", "_origin")
+        .drop("_origin")
+        .withColumn("month_start", month_start("transaction_date"))
+        .sortWithinPartitions("month_start", "transaction_date")
+    )
+    SnapshotTable(spark, table_dir, "month_start").overwrite(by_month, check=same_count)
 
 
 def monthly_layout(spark: SparkSession, table_dir: str) -> DataFrame:

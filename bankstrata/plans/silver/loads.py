@@ -2,40 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from bankstrata.feeds import Feed
+from bankstrata.plans.incremental import IncrementalLoad
 from bankstrata.plans.silver.cleaning import clean, silver_schema
-from bankstrata.sources.bronze import Increment, read_increment
-from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore
+from bankstrata.sources.bronze import Increment
 from bankstrata.sources.tables import BatchTable
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class LoadReport:
-    """What one run did. ``null_counts`` is None if no rows arrived."""
-
-    table_name: str
-    run_no: int
-    checkpoint_before: datetime | None
-    started_at: datetime
-    null_counts: dict[str, int] | None
 
+class SilverLoad(IncrementalLoad):
+    """Cleans a feed's new bronze files into ``<silver_dir>/<feed>``, as Parquet or as headed CSV.
 
-class IncrementalLoad:
-    """Cleans the files that reached ``<bronze_dir>/<feed>`` since the last run into ``<silver_dir>/<feed>``.
-
-    A run publishes its batch first and moves the checkpoint second, so a stop never loses a file. The
-    batch records which files it covers, so a stop between the two never loads one twice. All state is
-    stored: after a failure, run again.
-
-    A file that is modified again counts as new, and its rows are appended again.
+    ``strict`` selects the strict schema and cleaning rules. Keep it and ``silver_format`` the same for
+    all runs on one table.
     """
 
     def __init__(
@@ -48,53 +28,19 @@ class IncrementalLoad:
         strict: bool = False,
         silver_format: str = "parquet",
     ):
-        self.spark = spark
-        self.feed = feed.strict() if strict else feed
-        self.bronze_dir = bronze_dir
+        silver = BatchTable(spark, f"{silver_dir}/{feed.name}", file_format=silver_format)
+        super().__init__(spark, feed.strict() if strict else feed, bronze_dir, silver, checkpoint_dir)
         self.strict = strict
-        self.silver = BatchTable(spark, f"{silver_dir}/{feed.name}", file_format=silver_format)
-        self.checkpoints = CheckpointStore(spark, checkpoint_dir)
-
-    def run(self, started_at: datetime | None = None) -> LoadReport:
-        """Load the files modified up to ``started_at`` (UTC, default: now) and move the checkpoint there.
-
-        Where uploads become visible some time after their modification time, pass a start that lies
-        at least so far back.
-        """
-        checkpoint = self._recover_checkpoint()
-        run_no = max(checkpoint.run_count, self.silver.last_number()) + 1
-        increment = read_increment(self.spark, self.bronze_dir, self.feed, checkpoint.last_run, started_at)
-        null_counts = None if increment.rows.isEmpty() else self._store(increment, run_no)
-        self.checkpoints.advance(self.feed.name, increment.next_checkpoint)
 
-        report = LoadReport(self.feed.name, run_no, checkpoint.last_run, increment.next_checkpoint, null_counts)
-        log.info("%s", report)
-        return report
+    def prepare(self, increment: Increment, nulls: Observation) -> DataFrame:
+        """The increment, cleaned as one batch."""
+        return clean(increment.rows, self.feed, self.strict, nulls)
 
     def read_silver(self) -> DataFrame:
         """All rows loaded so far, each with its ``run_no``."""
-        if self.silver.last_number():
-            return self.silver.read()
-        return self.silver.read(silver_schema(self.spark, self.feed, self.strict))
+        return read_silver_table(self.table, self.feed, self.strict)
 
-    def _store(self, increment: Increment, run_no: int) -> dict[str, int]:
-        nulls = Observation()
-        staged = self.silver.stage(clean(increment.rows, self.feed, self.strict, nulls))
-        null_counts = nulls.get
-        loaded_until = increment.next_checkpoint.isoformat()
-        self.silver.publish(staged, run_no, loaded_until=loaded_until, null_counts=null_counts)
-        return null_counts
 
-    def _recover_checkpoint(self) -> Checkpoint:
-        """The checkpoint, after finishing a run that published its batch and then stopped."""
-        checkpoint = self.checkpoints.read(self.feed.name)
-        # Full reloads append to the same table, but their batches cover no bronze files.
-        notes = (self.silver.note(number) for number in reversed(self.silver.numbers()))
-        covered = next((note["loaded_until"] for note in notes if "loaded_until" in note), None)
-        if covered is None:
-            return checkpoint
-        loaded_until = datetime.fromisoformat(covered)
-        if checkpoint.last_run is not None and loaded_until <= checkpoint.last_run:
-            return checkpoint
-        self.checkpoints.advance(self.feed.name, loaded_until)
-        return Checkpoint(loaded_until, checkpoint.run_count + 1)
+def read_silver_table(table: BatchTable, feed: Feed, strict: bool) -> DataFrame:
+    """A feed's stored silver rows; before its first batch, no rows with the columns that they will have."""
+    return table.read() if table.last_number() else table.read(silver_schema(table.spark, feed, strict))

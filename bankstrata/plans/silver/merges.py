@@ -5,11 +5,13 @@ the run, which must rise from merge to merge. A run that is already stored is no
 one that stops midway leaves the table as it was, so any merge can simply be retried.
 
 The other jobs build such a table from the archive, with one merge per period between ``cutoffs``.
+``bankstrata.streaming.merging`` keeps one up to date as the archive grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -126,72 +128,88 @@ def merge_latest_uploads(increment: DataFrame, table_dir: str, run_no: int) -> N
     table.overwrite(kept.select(*arrived.columns), run_no, runs)
 
 
+def upload_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per file in a table of ``merge_latest_uploads``: its uploads, what is stored of it and what was replaced."""
+    uploads = BatchTable(spark, f"{table_dir}/uploads").read()
+    rows = SnapshotTable(spark, f"{table_dir}/rows").read()
+    delivered = uploads.groupBy("source_file").agg(
+        F.count("*").alias("upload_count"),
+        F.max("landed_at").alias("landed_at"),
+        F.sum("row_count").alias("rows_delivered"),
+    )
+    stored = rows.groupBy("source_file").agg(
+        F.count("*").alias("row_count"), finite_total("amount").alias("amount_total")
+    )
+    replaced = F.col("rows_delivered") - F.col("row_count")
+    return delivered.join(stored, "source_file").withColumn("rows_replaced", replaced).drop("rows_delivered")
+
+
+def _read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    return SnapshotTable(spark, table_dir).read()
+
+
+def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    return BatchTable(spark, table_dir).read().drop("run_no")
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that ``merge`` builds from the archive rows of ``feed`` and that ``read`` presents."""
+
+    name: str
+    feed: Feed
+    merge: Callable[[DataFrame, str, int], None]
+    read: Callable[[SparkSession, str], DataFrame]
+
+    def backfill(
+        self, spark: SparkSession, archive_dir: str, output_dir: str | None, cutoffs: Sequence[datetime]
+    ) -> DataFrame:
+        """Merge the periods in order. The last is offered twice, as after a retry, which changes nothing."""
+        table_dir = table_folder(spark, output_dir, self.name)
+        runs = list(enumerate(split_by_landing(read_archive(spark, archive_dir, self.feed), cutoffs), start=1))
+        for run_no, increment in [*runs, runs[-1]]:
+            self.merge(increment, table_dir, run_no)
+        return self.read(spark, table_dir)
+
+
+CURRENT_ACCOUNTS = MergedTable("current_accounts", ACCOUNTS, merge_current_accounts, _read_snapshot)
+CUSTOMER_HISTORY = MergedTable("customer_history", CUSTOMERS, merge_customer_history, _read_snapshot)
+UNIQUE_TRANSACTIONS = MergedTable("unique_transactions", TRANSACTIONS, merge_new_transactions, _read_batches)
+MONTHLY_TOTALS = MergedTable("monthly_account_totals", TRANSACTIONS, merge_monthly_totals, _read_snapshot)
+LATEST_UPLOADS = MergedTable("latest_uploads", TRANSACTIONS, merge_latest_uploads, upload_report)
+MERGED_TABLES = (CURRENT_ACCOUNTS, CUSTOMER_HISTORY, UNIQUE_TRANSACTIONS, MONTHLY_TOTALS, LATEST_UPLOADS)
+
+
 def accounts_upsert(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
     """Build the table of current accounts, updating known ids and inserting new ones."""
-    table_dir = table_folder(spark, output_dir, "current_accounts")
-    _backfill(spark, archive_dir, ACCOUNTS, cutoffs, merge_current_accounts, table_dir)
-    return SnapshotTable(spark, table_dir).read()
+    return CURRENT_ACCOUNTS.backfill(spark, archive_dir, output_dir, cutoffs)
 
 
 def customers_history_merge(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
     """Build the history of each customer's details, with the period in which each version held."""
-    table_dir = table_folder(spark, output_dir, "customer_history")
-    _backfill(spark, archive_dir, CUSTOMERS, cutoffs, merge_customer_history, table_dir)
-    return SnapshotTable(spark, table_dir).read()
+    return CUSTOMER_HISTORY.backfill(spark, archive_dir, output_dir, cutoffs)
 
 
 def transactions_insert_new_merge(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
     """Build a table with the first delivery of each transaction id, so that none counts twice."""
-    table_dir = table_folder(spark, output_dir, "unique_transactions")
-    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_new_transactions, table_dir)
-    return BatchTable(spark, table_dir).read().drop("run_no")
+    return UNIQUE_TRANSACTIONS.backfill(spark, archive_dir, output_dir, cutoffs)
 
 
 def gold_totals_incremental_refresh(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
     """Build the monthly totals of each account, letting late transactions reopen old months."""
-    table_dir = table_folder(spark, output_dir, "monthly_account_totals")
-    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_monthly_totals, table_dir)
-    return SnapshotTable(spark, table_dir).read()
+    return MONTHLY_TOTALS.backfill(spark, archive_dir, output_dir, cutoffs)
 
 
 def reuploaded_file_replace(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
     """Build transactions in which a file's new upload replaces its old one, and report on each file."""
-    table_dir = table_folder(spark, output_dir, "latest_uploads")
-    _backfill(spark, archive_dir, TRANSACTIONS, cutoffs, merge_latest_uploads, table_dir)
-
-    uploads = BatchTable(spark, f"{table_dir}/uploads").read()
-    rows = SnapshotTable(spark, f"{table_dir}/rows").read()
-    delivered = uploads.groupBy("source_file").agg(
-        F.count("*").alias("upload_count"),
-        F.max("landed_at").alias("landed_at"),
-        F.sum("row_count").alias("rows_delivered"),
-    )
-    stored = rows.groupBy("source_file").agg(
-        F.count("*").alias("row_count"), finite_total("amount").alias("amount_total")
-    )
-    replaced = F.col("rows_delivered") - F.col("row_count")
-    return delivered.join(stored, "source_file").withColumn("rows_replaced", replaced).drop("rows_delivered")
-
-
-def _backfill(
-    spark: SparkSession,
-    archive_dir: str,
-    feed: Feed,
-    cutoffs: Sequence[datetime],
-    merge: Callable[[DataFrame, str, int], None],
-    table_dir: str,
-) -> None:
-    """Merge the periods in order. The last is offered twice, as after a retry, which changes nothing."""
-    runs = list(enumerate(split_by_landing(read_archive(spark, archive_dir, feed), cutoffs), start=1))
-    for run_no, increment in [*runs, runs[-1]]:
-        merge(increment, table_dir, run_no)
+    return LATEST_UPLOADS.backfill(spark, archive_dir, output_dir, cutoffs)

@@ -21,10 +21,17 @@ from bankstrata.operators.ranking import first_per_key
 # The half-year close, where backfills, snapshots and training sets split the archive by default.
 MIDYEAR = datetime(2024, 7, 1)
 
+RAW_FILES_TABLE = "bronze_files.parquet"
+
+
+def archive_path(archive_dir: str, feed: Feed) -> str:
+    """Where a feed's table lies. It may be one Parquet file or a folder tree of them."""
+    return f"{archive_dir}/{feed.archive_name}.parquet"
+
 
 def read_archive(spark: SparkSession, archive_dir: str, feed: Feed) -> DataFrame:
     """All delivered rows of a feed, with ``source_file`` and ``landed_at``."""
-    return spark.read.schema(feed.archive_schema).parquet(f"{archive_dir}/{feed.archive_name}.parquet")
+    return spark.read.schema(feed.archive_schema).parquet(archive_path(archive_dir, feed), recursiveFileLookup=True)
 
 
 def read_business_rows(spark: SparkSession, archive_dir: str, feed: Feed) -> DataFrame:
@@ -40,7 +47,7 @@ def read_current(spark: SparkSession, archive_dir: str, feed: Feed, *columns: st
 def read_raw_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The unread files, one row each: ``file_id``, ``path``, ``modified_at`` and ``content``."""
     schema = "file_id bigint, path string, modified_at timestamp_ntz, content string"
-    return spark.read.schema(schema).parquet(f"{archive_dir}/bronze_files.parquet")
+    return spark.read.schema(schema).parquet(f"{archive_dir}/{RAW_FILES_TABLE}")
 
 
 def for_each_table(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, Feed, Field
-from bankstrata.functions.dates import as_instant, clock_literal, utc_clock
+from bankstrata.functions.dates import as_clock, as_instant, clock_literal, utc_clock
 from bankstrata.functions.parsing import parse_as
 from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.filesystem import Folder
@@ -27,37 +27,28 @@ OLD_CHECKPOINT_FOLDER = "last_run"
 # By default a file stream silently skips files that are a week older than the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+_MODIFIED_AT = "_metadata.file_modification_time"
+
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows of the files that arrived since a checkpoint, and the checkpoint to store after them."""
+    """The files that arrived since a checkpoint, and the checkpoint to store after them.
+
+    ``landed_rows`` has ``path``, the business columns and the file's modification time as ``landed_at``.
+    """
 
-    rows: DataFrame
+    landed_rows: DataFrame
     next_checkpoint: datetime
 
+    @property
+    def rows(self) -> DataFrame:
+        """``path`` and the business columns."""
+        return self.landed_rows.drop("landed_at")
 
-def read_feed(
-    spark: SparkSession,
-    bronze_dir: str,
-    feed: Feed,
-    after: datetime | None = None,
-    until: datetime | None = None,
-) -> DataFrame:
-    """``path`` and the business columns of the files modified after ``after``, up to and including ``until``.
 
-    Both bounds are UTC. They are tested on file metadata, so files outside them are never opened.
-    """
-    folder = f"{bronze_dir}/{feed.name}"
-    if not Folder(spark, folder).exists():
-        return empty_frame(spark, f"path string, {feed.schema}")
-
-    scan = spark.read.load(folder, feed.file_format, _file_schema(feed), **_file_options(feed))
-    modified = F.col("_metadata.file_modification_time")
-    if after is not None:
-        scan = scan.where(modified > as_instant(clock_literal(after)))
-    if until is not None:
-        scan = scan.where(modified <= as_instant(clock_literal(until)))
-    return _typed_rows(scan, bronze_dir, feed)
+def read_feed(spark: SparkSession, bronze_dir: str, feed: Feed) -> DataFrame:
+    """``path`` and the business columns of all of a feed's data files."""
+    return _read_files(spark, bronze_dir, feed, F.lit(True)).drop("landed_at")
 
 
 def read_increment(
@@ -67,21 +58,25 @@ def read_increment(
     checkpoint: datetime | None,
     started_at: datetime | None = None,
 ) -> Increment:
-    """What a run that starts at ``started_at`` (default: now) has to load. Nothing is stored.
+    """What a run that starts at ``started_at`` (UTC, default: now) has to load. Nothing is stored.
 
     A file modified exactly at the start belongs to this run. One that arrives while the run is
-    under way belongs to the next, so no file is loaded twice.
+    under way belongs to the next, so no file is loaded twice. Both bounds are tested on file
+    metadata, so files outside them are never opened.
     """
     until = utc_clock(started_at or datetime.now(UTC))
-    return Increment(read_feed(spark, bronze_dir, feed, checkpoint, until), until)
+    modified = F.col(_MODIFIED_AT)
+    is_due = modified <= as_instant(clock_literal(until))
+    if checkpoint is not None:
+        is_due &= modified > as_instant(clock_literal(checkpoint))
+    return Increment(_read_files(spark, bronze_dir, feed, is_due), until)
 
 
 def stream_feed(spark: SparkSession, bronze_dir: str, feed: Feed) -> DataFrame:
-    """The rows of ``read_feed`` as a stream that takes each path once, whatever its modification time."""
-    folder = f"{bronze_dir}/{feed.name}"
+    """A feed's business columns as a stream that takes each path once, whatever its modification time."""
     reader = spark.readStream.options(**_file_options(feed), **FILES_OF_ANY_AGE)
-    scan = reader.load(folder, feed.file_format, _file_schema(feed))
-    return _typed_rows(scan, bronze_dir, feed)
+    scan = reader.load(f"{bronze_dir}/{feed.name}", feed.file_format, _file_schema(feed))
+    return _data_rows(scan, bronze_dir, feed).select(*_typed_values(feed))
 
 
 def feed_of_path(path: Column, feeds: Iterable[Feed] = FEEDS.values()) -> Column:
@@ -111,6 +106,15 @@ def with_path(scan: DataFrame, root: str, skip: str | None = None) -> DataFrame:
     return scan.withColumn("path", F.when(encoded.contains("%"), decoded).otherwise(encoded))
 
 
+def _read_files(spark: SparkSession, bronze_dir: str, feed: Feed, is_wanted: Column) -> DataFrame:
+    folder = f"{bronze_dir}/{feed.name}"
+    if not Folder(spark, folder).exists():
+        return empty_frame(spark, f"path string, {feed.schema}, landed_at timestamp_ntz")
+    scan = spark.read.load(folder, feed.file_format, _file_schema(feed), **_file_options(feed)).where(is_wanted)
+    landed_at = as_clock(_MODIFIED_AT).alias("landed_at")
+    return _data_rows(scan, bronze_dir, feed).select("path", *_typed_values(feed), landed_at)
+
+
 def _file_schema(feed: Feed) -> str:
     """JSON values carry their type. CSV fields are taken as text and typed by ``_typed_value``."""
     is_json = feed.file_format == "json"
@@ -124,9 +128,12 @@ def _file_options(feed: Feed) -> dict[str, object]:
     return lookup | {"header": True, "multiLine": feed.multiline}
 
 
-def _typed_rows(scan: DataFrame, bronze_dir: str, feed: Feed) -> DataFrame:
-    located = with_path(scan, bronze_dir, skip=f"{feed.name}/{OLD_CHECKPOINT_FOLDER}")
-    return located.select("path", *[_typed_value(feed, field).alias(field.name) for field in feed.fields])
+def _data_rows(scan: DataFrame, bronze_dir: str, feed: Feed) -> DataFrame:
+    return with_path(scan, bronze_dir, skip=f"{feed.name}/{OLD_CHECKPOINT_FOLDER}")
+
+
+def _typed_values(feed: Feed) -> list[Column]:
+    return [_typed_value(feed, field).alias(field.name) for field in feed.fields]
 
 
 def _typed_value(feed: Feed, field: Field) -> Column:

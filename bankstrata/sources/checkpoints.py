@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.functions.dates import clock_literal
+from bankstrata.feeds import FEEDS
+from bankstrata.functions.dates import utc_clock
 from bankstrata.functions.parsing import parse_as
 from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER, with_path
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
 
+_RUN_FILE = "run-{}.json"
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -26,10 +30,12 @@ class Checkpoint:
 
 
 class CheckpointStore:
-    """The start times of finished runs, as a Parquet table with one subfolder per loaded table.
+    """The finished runs of each feed, as one small JSON file per run in ``<root>/table_name=<feed>``.
 
-    Times are only ever added and the greatest counts. So a checkpoint never moves back, and a run
-    that stops while storing its time leaves the earlier one readable.
+    Files are only ever added and appear whole or not at all, so a run that stops leaves the earlier
+    checkpoint readable. Each file repeats the greatest start time so far: a checkpoint never moves
+    back, and reading it opens one file however many runs there were. ``spark.read.json(root)`` gives
+    the whole history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -37,40 +43,40 @@ class CheckpointStore:
         self.root = root
 
     def read(self, table_name: str) -> Checkpoint:
-        """The checkpoint of one table."""
+        """The checkpoint of one feed."""
         folder = self._folder_of(table_name)
-        if not Folder(self.spark, folder).exists():
+        run_count = folder.count(_RUN_FILE.format("*"))
+        if not run_count:
             return Checkpoint(None, 0)
-        runs = self.spark.read.schema("last_run timestamp_ntz").parquet(folder)
-        return Checkpoint(*runs.coalesce(1).agg(F.max("last_run"), F.count("*")).first())
+        latest = json.loads(folder.read_text(_RUN_FILE.format(run_count)))
+        return Checkpoint(datetime.fromisoformat(latest["last_run"]), run_count)
 
-    def last_runs(self, table_names: Sequence[str]) -> dict[str, datetime | None]:
-        """The time in each of several tables' checkpoints, from one scan."""
-        times = dict.fromkeys(table_names)
-        if Folder(self.spark, self.root).exists():
-            runs = self.spark.read.schema("last_run timestamp_ntz, table_name string").parquet(self.root)
-            wanted = runs.where(F.col("table_name").isin(list(table_names)))
-            times.update(wanted.groupBy("table_name").agg(F.max("last_run")).collect())
-        return times
+    def last_runs(self, table_names: Iterable[str]) -> dict[str, datetime | None]:
+        """The time in each of several feeds' checkpoints."""
+        return {name: self.read(name).last_run for name in table_names}
 
-    def advance(self, table_name: str, started_at: datetime) -> None:
-        """Record a finished run. Different tables may do so at the same time."""
-        run = self.spark.range(1, numPartitions=1).select(clock_literal(started_at).alias("last_run"))
-        run.write.mode("append").parquet(self._folder_of(table_name))
+    def advance(self, table_name: str, started_at: datetime) -> Checkpoint:
+        """Record a finished run and return the new checkpoint. Different feeds may do so at the same time."""
+        before, started_at = self.read(table_name), utc_clock(started_at)
+        after = Checkpoint(max(before.last_run or started_at, started_at), before.run_count + 1)
+        run = {"run_no": after.run_count, "started_at": started_at.isoformat(), "last_run": after.last_run.isoformat()}
+        self._folder_of(table_name).write_text(_RUN_FILE.format(after.run_count), json.dumps(run))
+        return after
 
-    def add(self, runs: DataFrame) -> None:
-        """Record many finished runs, given as ``table_name`` and ``last_run``."""
-        known = runs.select("table_name", "last_run").dropna()
-        known.write.mode("append").partitionBy("table_name").parquet(self.root)
+    def adopt(self, runs: DataFrame) -> None:
+        """Carry on from another loader's runs, given as ``table_name`` and ``last_run``. Only feeds count."""
+        known = runs.where(F.col("table_name").isin(list(FEEDS)) & F.col("last_run").isNotNull())
+        for table_name, last_run in known.groupBy("table_name").agg(F.max("last_run")).collect():
+            self.advance(table_name, last_run)
 
-    def _folder_of(self, table_name: str) -> str:
-        return f"{self.root}/table_name={table_name}"
+    def _folder_of(self, table_name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/table_name={table_name}")
 
 
 def read_old_checkpoints(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """``table_name``, ``file_count`` and ``last_run`` from the CSV files in ``<bronze>/<table>/last_run/``.
 
-    Earlier loaders kept their state there. Pass the result to ``CheckpointStore.add`` to carry on
+    Earlier loaders kept their state there. Pass the result to ``CheckpointStore.adopt`` to carry on
     where they stopped. Text that is no time is ignored.
     """
     pattern = f"*/{OLD_CHECKPOINT_FOLDER}"

@@ -28,6 +28,14 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
+        self._fs.mkdirs(self._path)
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a wildcard pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or [])
+
     def matching(self, pattern: str) -> list[str]:
         """The names of the entries that match a wildcard pattern, in no order."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]

@@ -208,6 +208,18 @@ class SnapshotTable:
         stored = self.read(changes.schema, touched).select(*changes.columns)
         self.overwrite(combine(stored.union(changes)), version, touched)
 
+    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of old rows that none of the latest versions refers to, for a retention job to expire."""
+        if keep_versions < 1:
+            raise ValueError("the current version has to be kept")
+        versions = self._versions.numbers()
+        old, recent = (
+            {folder for version in part for folder in self._versions.note(version)["folders"]}
+            for part in (versions[:-keep_versions], versions[-keep_versions:])
+        )
+        paths = (f"{self.root}/{folder}".rstrip("/") for folder in sorted(old - recent))
+        return [path for path in paths if Folder(self.spark, path).exists()]
+
     def _holding(self, folders: list[str], partitions: Sequence[object]) -> list[str]:
         values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in folders if folder.rpartition("=")[2] in values]

@@ -51,9 +51,11 @@ def match_loans_to_credits(
         timed = rows.withColumn("event_time", as_instant("landed_at"))
         if disorder is not None:
             timed = timed.withWatermark("event_time", f"{int(disorder.total_seconds()) + 1} seconds")
-        return timed.withColumn(f"{name}_lane", own_lane).withColumn(f"{other}_lane", every_lane(is_busy, LANES)).alias(name)
+        placed = timed.withColumn(f"{name}_lane", own_lane)
+        return placed.withColumn(f"{other}_lane", every_lane(is_busy, LANES)).alias(name)
 
-    debts = loans.select("loan_id", "customer_id", "monthly_debt", "landed_at").dropna(subset=["loan_id", "customer_id"])
+    ids = ["loan_id", "customer_id"]
+    debts = loans.select(*ids, "monthly_debt", "landed_at").dropna(subset=ids)
     records = credits.select("customer_id", "credit_score", "annual_income", "landed_at").dropna(subset="customer_id")
     matches = [
         *[F.col(f"loan.{key}") == F.col(f"credit.{key}") for key in ("customer_id", "loan_lane", "credit_lane")],

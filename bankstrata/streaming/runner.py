@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankstrata.feeds import Feed
+from bankstrata.sources.archive import archive_path
 from bankstrata.sources.bronze import FILES_OF_ANY_AGE
 
 
@@ -16,7 +17,7 @@ def stream_archive(spark: SparkSession, archive_dir: str, feed: Feed, files_per_
     reader = spark.readStream.schema(feed.archive_schema).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{archive_dir}/{feed.archive_name}.parquet")
+    return reader.parquet(archive_path(archive_dir, feed), recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:

@@ -7,36 +7,50 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.dates import month_start
-from bankstrata.plans.silver.cleaning import clean, silver_schema
+from bankstrata.plans.silver.cleaning import clean
+from bankstrata.plans.silver.loads import read_silver_table
 from bankstrata.sources.bronze import stream_feed
+from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.tables import BatchTable
 from bankstrata.streaming.runner import store_batches
 
 
-def stream_to_silver(
-    spark: SparkSession,
-    feed: Feed,
-    bronze_dir: str,
-    silver_dir: str,
-    checkpoint_dir: str,
-    strict: bool = False,
-    silver_format: str = "parquet",
-) -> DataFrame:
-    """Clean a feed's unseen bronze files into ``<silver_dir>/<feed>`` and return that table.
-
-    All files found at the start form one batch, numbered in ``arrival_no``, because repeats and
-    statistics are judged per batch. Files are told apart by path and not by time: unlike
-    ``IncrementalLoad`` this finds a file that was copied in with an old time, and ignores a file that is
-    uploaded again.
+class SilverStream:
+    """Cleans a feed's unseen bronze files into ``<silver_dir>/<feed>``, each exactly once.
+
+    All files found at a start form one batch, numbered in ``arrival_no``, because repeats and statistics
+    are judged per batch. Files are told apart by path and not by time: unlike ``SilverLoad`` this finds
+    a file that was copied in with an old time, and ignores a file that is uploaded again.
     """
-    feed = feed.strict() if strict else feed
-    silver = BatchTable(spark, f"{silver_dir}/{feed.name}", "arrival_no", silver_format)
 
-    def store(batch: DataFrame, number: int) -> None:
-        silver.append(clean(batch, feed, strict), number)
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        bronze_dir: str,
+        silver_dir: str,
+        checkpoint_dir: str,
+        strict: bool = False,
+        silver_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.feed = feed.strict() if strict else feed
+        self.bronze_dir = bronze_dir
+        self.checkpoint_dir = checkpoint_dir
+        self.strict = strict
+        self.table = BatchTable(spark, f"{silver_dir}/{feed.name}", "arrival_no", silver_format)
+
+    def run(self) -> None:
+        """Resume from the checkpoint, store what has arrived since, and stop."""
+        if Folder(self.spark, f"{self.bronze_dir}/{self.feed.name}").exists():
+            store_batches(stream_feed(self.spark, self.bronze_dir, self.feed), self._store, self.checkpoint_dir)
+
+    def read_silver(self) -> DataFrame:
+        """All rows stored so far, each with its ``arrival_no``."""
+        return read_silver_table(self.table, self.feed, self.strict)
 
-    store_batches(stream_feed(spark, bronze_dir, feed).drop("path"), store, checkpoint_dir)
-    return silver.read(silver_schema(spark, feed, strict))
+    def _store(self, batch: DataFrame, number: int) -> None:
+        self.table.append(clean(batch, self.feed, self.strict), number)
 
 
 def deduplicate_transactions(transactions: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:

@@ -107,7 +107,9 @@ def awkward_rows(feed: Feed, count: int, dice: random.Random) -> list[dict]:
     def value(name: str, data_type: str) -> object:
         choices = _VALUES.get(name, _NUMBERS if data_type == "double" else ["x"])
         is_free_text = data_type == "string" and not name.endswith("_id")
-        return None if dice.random() < 0.1 else dice.choice(_ODD_TEXT if is_free_text and dice.random() < 0.2 else choices)
+        if dice.random() < 0.1:
+            return None
+        return dice.choice(_ODD_TEXT if is_free_text and dice.random() < 0.2 else choices)
 
     def landing() -> dict:
         return {"source_file": f"{feed.name}/{dice.randrange(30)}.csv", "landed_at": dice.choice(_LANDINGS)}

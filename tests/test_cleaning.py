@@ -42,7 +42,8 @@ def test_linking_blanks_unknown_customers_and_multiplies_by_repeated_rows(feed_r
     branches = feed_rows(BRANCHES, *[{"branch_id": "B1"}] * 3, {}, {})
     linked = clean_linked_accounts(accounts, customers, branches)
     expected = [("A1", "C1", "Savings", "gone")] * 2 + [("A2", None, "Business", "B1")] * 3
-    assert_rows(linked["account_id", "customer_id", "account_type", "branch_id"], [*expected, ("A3", None, "Savings", None)])
+    expected.append(("A3", None, "Savings", None))
+    assert_rows(linked["account_id", "customer_id", "account_type", "branch_id"], expected)
 
 
 def test_only_strict_customer_rules_fill_choose_and_check_emails(feed_rows):
@@ -85,7 +86,7 @@ def test_loan_nulls_are_counted_between_screening_and_filling(feed_rows):
 
     nulls = Observation()
     assert_rows(clean(rows, LOANS, nulls=nulls), [(loan, None, None, *filled) for loan in ("L1", "L2")])
-    assert nulls.get == dict.fromkeys(LOANS.columns, 2) | dict.fromkeys(full, 1) | {"loan_id": 0}
+    assert nulls.get == dict.fromkeys(LOANS.columns, 2) | dict.fromkeys(full, 1) | {"loan_id": 0, "row_count": 2}
     assert_rows(clean(rows, LOANS, strict=True), [(loan, None, "0", *filled) for loan in ("L1", "L2")])
 
 

@@ -8,6 +8,7 @@ import pytest
 from bankstrata.cli import main
 from bankstrata.feeds import FEEDS
 from bankstrata.plans.catalog import JOBS
+from bankstrata.plans.incremental import BatchRefused
 from bankstrata.sources.tables import SnapshotTable
 from tests.archives import write_bronze_folder, write_file
 
@@ -54,7 +55,26 @@ def test_stream_and_reload(run):
     assert "12.50" in run(f"reload-accounts {dumps} --silver @/silver")
 
 
-@pytest.mark.parametrize(("result", "value"), [("daily-totals", "|2024-"), ("customer-totals", "|C0"), ("loan-credit", "|L0")])
+def test_a_null_limit_stops_a_load_and_a_mistyped_one_stops_the_command(run):
+    load = "load accounts --bronze @/bronze --silver @/silver --checkpoints @/state --max-nulls"
+    with pytest.raises(BatchRefused):
+        run(f"{load} balance=0.1")
+    for mistake in ("balanse=0.1", "balance=10", "balance"):
+        with pytest.raises(SystemExit):
+            run(f"{load} {mistake}")
+
+
+def test_jobs_and_streams_work_on_an_archive_built_from_files(run):
+    assert "loans/first.csv" in run("archive --bronze @/bronze --archive @/archive")
+    assert "loans/first.csv" in run("capture --bronze @/bronze --archive @/archive")
+    assert "VALE BANK VEL" in run("job kpi_accounts_per_branch --archive @/archive")
+    assert "|ok" in run("job header_drift_check --archive @/archive")
+    assert "|A2" in run("follow current-accounts --archive @/archive --table @/table --checkpoints @/state")
+
+
+@pytest.mark.parametrize(
+    ("result", "value"), [("daily-totals", "|2024-"), ("customer-totals", "|C0"), ("loan-credit", "|L0")]
+)
 def test_follow_an_archive(run, small_archive, tmp_path, result, value):
     for name in (f"{feed.archive_name}.parquet" for feed in FEEDS.values()):
         (tmp_path / name).mkdir()
@@ -66,3 +86,11 @@ def test_follow_an_archive(run, small_archive, tmp_path, result, value):
 def test_a_job_stores_its_result_under_its_name(spark, run, small_archive, tmp_path, name):
     run(f"job {name} --archive {small_archive} --output @/gold")
     assert SnapshotTable(spark, f"{tmp_path}/gold/{name}").read().count() > 20
+
+
+def test_a_second_run_supersedes_the_first_result(run, small_archive, tmp_path):
+    for _ in range(2):
+        run(f"job branches_strict_clean --archive {small_archive} --output @/gold")
+    table = f"{tmp_path}/gold/branches_strict_clean"
+    assert "|BR0" in run(f"show --table {table}")
+    assert run(f"superseded --table {table} --keep-versions 1") == f"{table}/version=1\n"

@@ -37,8 +37,10 @@ def test_active_accounts_are_within_five_percent(spark, any_archive):
 
 def test_a_large_estimate_ignores_repeats_and_order(spark, tmp_path):
     rows = [{"account_id": f"A{n}", "transaction_date": datetime(2024, 5, 5)} for n in range(60_000)]
-    archives = [write_archive(tmp_path / name, transactions=part) for name, part in [("a", rows), ("b", rows[::-1] * 2)]]
-    found = {row.active_accounts for path in archives for row in estimates.approx_active_accounts(spark, path).collect()}
+    found = set()
+    for name, part in [("once", rows), ("reversed and twice", rows[::-1] * 2)]:
+        months = estimates.approx_active_accounts(spark, write_archive(tmp_path / name, transactions=part))
+        found |= {row.active_accounts for row in months.collect()}
     assert len(found) == 1 and abs(found.pop() - len(rows)) < 0.02 * len(rows)
 
 
@@ -59,7 +61,9 @@ def test_column_cardinalities_are_within_ten_percent(spark, any_archive):
 
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, any_archive):
-    groups = f"SELECT {OPERATION}, list(amount ORDER BY amount) FROM bank_transactions WHERE isfinite(amount) GROUP BY 1"
+    groups = f"""
+        SELECT {OPERATION}, list(amount ORDER BY amount) FROM bank_transactions WHERE isfinite(amount) GROUP BY 1
+    """
     truth = dict(exact(any_archive, groups))
     found = estimates.approx_amount_quantiles(spark, any_archive).collect()
     assert {row.transaction_operation: row.amount_count for row in found} == {k: len(v) for k, v in truth.items()}
@@ -96,10 +100,12 @@ def test_the_audit_sample_takes_one_percent_of_each_operation(spark, any_archive
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, medium_archive, empty_archive, tmp_path):
     rows = awkward_rows(CUSTOMERS, 400, random.Random(5))
-    awkward_archive = write_archive(tmp_path, customers=[row | {"customer_id": f"C{n // 2}"} for n, row in enumerate(rows)])
+    customers = [row | {"customer_id": f"C{n // 2}"} for n, row in enumerate(rows)]
+    awkward_archive = write_archive(tmp_path, customers=customers)
+    latest_details = f"SELECT customer_id, {day('dob')}, full_name FROM {current(CUSTOMERS)}"
     for archive in (medium_archive, awkward_archive, empty_archive):
         born_on = defaultdict(list)
-        for customer, birth_date, name in exact(archive, f"SELECT customer_id, {day('dob')}, full_name FROM {current(CUSTOMERS)}"):
+        for customer, birth_date, name in exact(archive, latest_details):
             if birth_date and name and name.strip(" "):
                 born_on[birth_date].append((customer, name.strip(" ").lower()))
         expected = [

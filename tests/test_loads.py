@@ -8,9 +8,10 @@ import pytest
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, FEEDS, TRANSACTIONS
 from bankstrata.plans.controls import transaction_totals_per_run
+from bankstrata.plans.incremental import BatchRefused
 from bankstrata.plans.lakehouse import Lakehouse
 from bankstrata.plans.silver.handover import CsvKpiReport
-from bankstrata.plans.silver.loads import IncrementalLoad
+from bankstrata.plans.silver.loads import SilverLoad
 from bankstrata.plans.silver.reloads import reload_linked_accounts
 from tests.archives import csv_text, write_bronze_folder, write_file
 from tests.compare import assert_rows
@@ -24,7 +25,7 @@ def day(number: int) -> datetime:
 def new_load(spark, tmp_path):
     """A load that knows nothing but what is stored, like a job that has just started."""
     folders = [f"{tmp_path}/{name}" for name in ("bronze", "silver", "checkpoints")]
-    return lambda feed, **options: IncrementalLoad(spark, feed, *folders, **options)
+    return lambda feed, **options: SilverLoad(spark, feed, *folders, **options)
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_each_increment_is_cleaned_on_its_own(new_load, deliver, silver_format):
     first, second = load.run(day(2)), load.run(day(4))
 
     assert (first.checkpoint_before, second.checkpoint_before) == (None, day(2))
-    assert first.null_counts["account_type"] == load.silver.note(1)["null_counts"]["account_type"] == 1
+    assert first.null_counts["account_type"] == load.table.note(1)["null_counts"]["account_type"] == 1
     assert_rows(
         load.read_silver().select("account_id", "account_type", "run_no"),
         [("A1", "Savings", 1), ("A2", "Savings", 1), ("A2", "Current", 2), ("A3", "Current", 2)],
@@ -61,6 +62,26 @@ def test_a_run_without_files_writes_nothing_and_still_moves_the_checkpoint(new_l
     assert_rows(load.read_silver().select("account_id", "run_no"), [("A1", 2)])
 
 
+def test_a_batch_may_lose_all_its_rows_in_screening(new_load, deliver):
+    deliver(ACCOUNTS, "a.csv", day(1), ",C1,Savings")
+    load = new_load(ACCOUNTS.with_null_limits({"balance": 0}))
+    report = load.run(day(1))
+    assert (report.row_count, report.null_counts) == (0, dict.fromkeys(ACCOUNTS.columns, 0))
+    assert load.read_silver().isEmpty()
+
+
+def test_a_batch_with_too_many_nulls_waits_until_its_file_is_put_right(new_load, deliver):
+    load = new_load(TRANSACTIONS.with_null_limits({"amount": 0.5}))
+    deliver(TRANSACTIONS, "a.csv", day(1), "T1,A1,fee,debit,,$1", "T2,A1,fee,debit,,$2")
+    with pytest.raises(BatchRefused, match="amount is null in 2 of 2"):
+        load.run(day(1))
+    assert load.read_silver().isEmpty() and load.checkpoints.read("transactions").last_run is None
+
+    deliver(TRANSACTIONS, "a.csv", day(2), "T1,A1,fee,debit,,1", "T2,A1,fee,debit,,$2")
+    assert load.run(day(2)).row_count == 2
+    assert_rows(load.read_silver().select("amount", "run_no"), [(1.0, 1), (None, 1)])
+
+
 def test_a_file_that_is_uploaded_again_is_appended_again(new_load, deliver):
     for number in (1, 2):
         deliver(BRANCHES, "same.csv", day(number), "B1,a,b,c")
@@ -71,8 +92,8 @@ def test_a_file_that_is_uploaded_again_is_appended_again(new_load, deliver):
 @pytest.mark.parametrize(
     ("part", "step", "expected"),
     [
-        ("silver", "stage", [(1, "DEBIT", 1, 1.0), (2, "DEBIT", 2, 110.0)]),
-        ("silver", "publish", [(1, "DEBIT", 1, 1.0), (2, "DEBIT", 2, 110.0)]),
+        ("table", "stage", [(1, "DEBIT", 1, 1.0), (2, "DEBIT", 2, 110.0)]),
+        ("table", "publish", [(1, "DEBIT", 1, 1.0), (2, "DEBIT", 2, 110.0)]),
         ("checkpoints", "advance", [(1, "DEBIT", 1, 1.0), (2, "DEBIT", 1, 10.0), (3, "DEBIT", 1, 100.0)]),
     ],
 )

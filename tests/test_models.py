@@ -25,21 +25,22 @@ def test_learned_incomes_beat_the_median_on_later_rows(spark, medium_archive):
     rows = predictions.learned_income_fill(spark, medium_archive).toPandas()
     later = rows[~rows.is_training & (rows.annual_income > 0)]
     guess = rows[rows.is_training].annual_income.median()
-    assert (later.predicted_income - later.annual_income).abs().median() < 0.6 * (guess - later.annual_income).abs().median()
+    error = (later.predicted_income - later.annual_income).abs().median()
+    assert error < 0.6 * (guess - later.annual_income).abs().median()
     assert rows.filled_income.equals(rows.annual_income.fillna(rows.predicted_income))
 
 
 def test_learned_terms_beat_the_commonest_term_on_later_rows(spark, medium_archive):
     rows = predictions.learned_loan_term_fill(spark, medium_archive).toPandas()
-    later = rows[~rows.is_training & rows.term.isin([models.SHORT_TERM, models.LONG_TERM])]
+    later = rows[~rows.is_training & rows.term.isin([predictions.SHORT_TERM, predictions.LONG_TERM])]
     guess = rows[rows.is_training].term.mode()[0]
     assert (later.predicted_term == later.term).mean() > (later.term == guess).mean() + 0.2
     assert rows.filled_term.equals(rows.term.fillna(rows.predicted_term))
 
 
 def test_problem_scores_rank_later_rows_well(spark, medium_archive):
-    later = predictions.credit_problem_scoring(spark, medium_archive).where("NOT is_training").dropna(subset="has_problem")
-    rows = later.toPandas()
+    later = predictions.credit_problem_scoring(spark, medium_archive).where("NOT is_training")
+    rows = later.dropna(subset="has_problem").toPandas()
     with_problem, without = (rows.problem_probability[rows.has_problem == flag].to_numpy() for flag in (True, False))
     assert (with_problem[:, None] > without).mean() > 0.75
 
@@ -54,9 +55,9 @@ def test_later_answers_influence_no_prediction(spark, small_archive, tmp_path, j
 
 @supervised
 def test_every_awkward_row_gets_a_prediction(spark, awkward_archive, job, table, target, value, prediction):
-    predictions = job(spark, awkward_archive).toPandas()[prediction]
-    assert len(predictions) == pq.read_metadata(f"{awkward_archive}/bank_{table}.parquet").num_rows
-    assert predictions.notna().all() and not predictions.isin([np.inf, -np.inf]).any()
+    predicted = job(spark, awkward_archive).toPandas()[prediction]
+    assert len(predicted) == pq.read_metadata(f"{awkward_archive}/bank_{table}.parquet").num_rows
+    assert predicted.notna().all() and not predicted.isin([np.inf, -np.inf]).any()
 
 
 @supervised
@@ -104,10 +105,14 @@ def test_anomalies_are_judged_against_the_habits_of_their_own_account(spark, tmp
 
     def payment(name, account, operation, hour, amount):
         time = datetime(2024, 1, 1, hour) + timedelta(days=dice.randrange(300))
-        return {"transaction_id": name, "account_id": account, "transaction_operation": operation, "transaction_date": time, "amount": amount}
+        ids = {"transaction_id": name, "account_id": account}
+        return ids | {"transaction_operation": operation, "transaction_date": time, "amount": amount}
+
+    def respelled(operation):
+        return dice.choice([operation, f" {operation.lower()}\t"])
 
     rows = [
-        payment("usual", account, dice.choice([operation, f" {operation.lower()}\t"]), hour, amount * dice.uniform(0.7, 1.3))
+        payment("usual", account, respelled(operation), hour, amount * dice.uniform(0.7, 1.3))
         for account, (operation, hour, amount) in habits.items()
         for _ in range(300)
     ]
@@ -119,13 +124,15 @@ def test_anomalies_are_judged_against_the_habits_of_their_own_account(spark, tmp
     ]
     scored = transaction_anomaly_scores(spark, write_archive(tmp_path, transactions=rows))
     top = scored.orderBy("anomaly_score", ascending=False).take(3)
-    assert {(row.transaction_id, row.main_reason) for row in top} == {(name, name) for name in ("amount", "hour", "operation")}
+    reasons = {row.transaction_id: row.main_reason for row in top}
+    assert reasons == {"amount": "amount", "hour": "hour", "operation": "operation"}
     assert_rows(scored.where("is_flagged").select("transaction_id"), [("amount",)])
     assert top[0].usual_amount == pytest.approx(20, rel=0.1)
 
 
 def test_every_transaction_gets_one_finite_score(spark, any_archive):
     scored = transaction_anomaly_scores(spark, any_archive).toArrow()
-    assert_matches_sql(scored.select(range(6)), any_archive, "SELECT * EXCLUDE (source_file, landed_at) FROM bank_transactions")
+    business_rows = "SELECT * EXCLUDE (source_file, landed_at) FROM bank_transactions"
+    assert_matches_sql(scored.select(range(6)), any_archive, business_rows)
     scores = scored["anomaly_score"].to_numpy()
     assert np.isfinite(scores).all() and (scores >= 0).all()

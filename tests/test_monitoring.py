@@ -62,7 +62,8 @@ def test_copies_point_to_the_oldest_file_and_unreadable_values_are_grouped_by_sh
     files = [("accounts/a.csv", AUTUMN, records), ("accounts/b.csv", SPRING, records)]
     files += [(f"accounts/header only {number}.csv", SPRING, csv_text(ACCOUNTS)) for number in (1, 2)]
     archive = write_archive(tmp_path, files)
-    assert_rows(file_audits.copied_file_audit(spark, archive), [("accounts", "accounts/a.csv", AUTUMN, "accounts/b.csv")])
+    copies = file_audits.copied_file_audit(spark, archive)
+    assert_rows(copies, [("accounts", "accounts/a.csv", AUTUMN, "accounts/b.csv")])
     assert_rows(
         file_audits.unreadable_value_report(spark, archive),
         [("accounts", "balance", "9.9", 2, 2, "12.50"), ("accounts", "balance", "$9", 2, 0, "$7")],

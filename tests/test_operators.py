@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bankstrata.operators import clipping, ranking
 from bankstrata.operators.as_of import as_of_join
 from bankstrata.operators.components import connected_components
-from bankstrata.operators.missing import or_mean, or_mode
+from bankstrata.operators.missing import fill_typical, typical_values
 from bankstrata.operators.sessions import slot_spans, unite_spans
 from bankstrata.operators.similarity import similar_pairs
 from bankstrata.operators.skew import hot_keys, skew_join
@@ -31,7 +31,7 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 )
 def test_the_mode_ignores_nulls_and_prefers_the_lowest_value(frame, values, filled):
     rows = frame("x string", zip(values))
-    assert_rows(rows.select(or_mode("x", among=rows)), zip(filled))
+    assert_rows(fill_typical(rows, among=rows, modes=["x"]), zip(filled))
 
 
 @pytest.mark.parametrize(
@@ -39,7 +39,14 @@ def test_the_mode_ignores_nulls_and_prefers_the_lowest_value(frame, values, fill
 )
 def test_the_mean_takes_nan_for_missing(frame, values, filled):
     rows = frame("x double", zip(values))
-    assert_rows(rows.select(or_mean("x", among=rows)), zip(filled))
+    assert_rows(fill_typical(rows, among=rows, means=["x"]), zip(filled))
+
+
+def test_statistics_taken_in_one_pass_do_not_mix(frame):
+    rows = [(1, "a", None, 1.0), (1, "a", None, 2.0), (1, None, "z", 9.0), (1, None, None, NAN), (1, None, "y", 8.0)]
+    rows += [(None, None, "x", None)]
+    found = typical_values(frame("g int, a string, b string, x double", rows), ["a", "b"], ["x"], by=["g"])
+    assert_rows(found, [(1, "a", "y", 5.0), (None, None, "x", None)])
 
 
 @few_examples
@@ -77,7 +84,8 @@ def test_a_stratified_sample_has_exact_sizes_and_depends_only_on_the_seed(frame)
         return set(ranking.stratified_sample(frame("k string, n int", ordered), "k", 10, seed).collect())
 
     sample = draw(rows, 0)
-    assert Counter((row.k, row.group_size) for row in sample) == {(None, 1): 1, ("a", 10): 1, ("b", 11): 2, ("c", 5000): 500}
+    drawn = Counter((row.k, row.group_size) for row in sample)
+    assert drawn == {(None, 1): 1, ("a", 10): 1, ("b", 11): 2, ("c", 5000): 500}
     assert 200 < sum(row.n >= 2500 for row in sample) < 300
     assert draw(rows[::-1], 0) == sample != draw(rows, 1)
 
@@ -98,7 +106,8 @@ def test_skew_join_refuses_to_repeat_unmatched_right_rows(frame):
 
 
 def test_hot_keys_finds_crowded_values_among_very_many_rare_ones(spark):
-    keys = spark.range(120_000).selectExpr("CASE id % 6 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END AS k")
+    key = "CASE id % 6 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END AS k"
+    keys = spark.range(120_000).selectExpr(key)
     assert hot_keys(keys, "k") == [-2, -1]
 
 

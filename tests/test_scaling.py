@@ -1,5 +1,6 @@
 """Properties of the executed plans that decide whether a job holds up on large and skewed data."""
 
+import re
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from bankstrata.plans.gold.account_reports import dormant_accounts
 from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel, materialize, scratch_folder
 from bankstrata.sources.archive import read_archive, read_current
-from bankstrata.sources.bronze import read_feed
+from bankstrata.sources.bronze import read_increment
 from tests.archives import csv_text, write_file
 
 
@@ -71,9 +72,10 @@ def test_ranking_cuts_each_group_before_the_shuffle(spark, small_archive, final_
         assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
 
 
-def test_fill_statistics_reuse_the_shuffle_that_removes_repeats(spark, small_archive, final_plan):
+def test_fill_statistics_share_one_pass_over_the_shuffle_that_removes_repeats(spark, small_archive, final_plan):
     plan = final_plan(clean(read_archive(spark, small_archive, LOANS), LOANS))
-    assert plan.count("ReusedExchange") >= 3
+    assert len(set(re.findall(r"subquery#\d+", plan))) == 1
+    assert "ReusedExchange" in plan
     assert not any(word in plan for word in ("Join", "Cartesian", "Python"))
 
 
@@ -87,7 +89,7 @@ def test_an_increment_is_one_scan_that_skips_old_files(spark, tmp_path, final_pl
     set_conf({"spark.sql.files.maxPartitionBytes": "4m"})
     for number in range(1, 21):
         write_file(tmp_path / f"branches/{number}.csv", csv_text(BRANCHES, "B1"), datetime(2025, 1, number))
-    increment = read_feed(spark, str(tmp_path), BRANCHES, after=datetime(2025, 1, 18))
+    increment = read_increment(spark, str(tmp_path), BRANCHES, checkpoint=datetime(2025, 1, 18)).rows
     assert final_plan(increment).count("FileScan") == 1
     assert increment.rdd.getNumPartitions() == 2
 

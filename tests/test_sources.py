@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -33,7 +34,8 @@ def new_paths(bronze):
         "branches/day=2/last_run/nested.csv": THIS_RUN,
     }
     not_due = {"branches/edge.csv": LAST_RUN, "branches/next.csv": THIS_RUN + TICK}
-    strays = ["branches/a.json", "branches/b.CSV", "branches/c.csv.tmp", "branches/last_run/d.csv", "branches_old/e.csv"]
+    strays = ["branches/a.json", "branches/b.CSV", "branches/c.csv.tmp", "branches/last_run/d.csv"]
+    strays.append("branches_old/e.csv")
     for path, time in (due | not_due | dict.fromkeys(strays, THIS_RUN)).items():
         write_file(bronze / path, csv_text(BRANCHES, "B1,a,b,c"), time)
     return list(due)
@@ -69,6 +71,14 @@ def test_each_arrival_is_registered_by_exactly_one_run(spark, bronze, new_paths,
     )
 
 
+def test_a_registration_that_stops_before_its_checkpoints_is_not_repeated(spark, bronze, new_paths, tmp_path):
+    folders = (str(bronze), f"{tmp_path}/state", f"{tmp_path}/manifest")
+    with patch.object(CheckpointStore, "advance", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        register_arrivals(spark, *folders, LAST_RUN)
+    restart = register_arrivals(spark, *folders, THIS_RUN)
+    assert_rows(restart.where("table_name = 'branches'"), [(2, "branches", LAST_RUN, len(new_paths), THIS_RUN)])
+
+
 @pytest.mark.parametrize("spread_levels", [0, 2])
 def test_the_listing_finds_files_at_every_depth(spark, bronze, spread_levels):
     paths = ["top", "a/é", "a/b/one", "a/b/c/d/two"]
@@ -103,7 +113,8 @@ def test_a_feed_may_declare_its_own_time_format(spark, bronze):
     write_file(bronze / "transactions/a.csv", csv_text(TRANSACTIONS, "T1,,,,3/10/2024 02:30,1", "T2,,,,soon,1"))
     feed = replace(TRANSACTIONS, timestamp_format="M/d/yyyy HH:mm")
     assert_rows(read_feed(spark, str(bronze), TRANSACTIONS).select("transaction_date"), zip([None, None]))
-    assert_rows(read_feed(spark, str(bronze), feed).select("transaction_date"), zip([datetime(2024, 3, 10, 2, 30), None]))
+    times = read_feed(spark, str(bronze), feed).select("transaction_date")
+    assert_rows(times, zip([datetime(2024, 3, 10, 2, 30), None]))
 
 
 def test_json_keys_bind_by_exact_name_and_broken_lines_give_null_rows(spark, bronze):
@@ -149,6 +160,8 @@ def test_a_checkpoint_never_moves_back(spark, tmp_path):
     store.advance("loans", LAST_RUN)
     assert store.read("loans") == Checkpoint(THIS_RUN, 2)
     assert store.last_runs(["loans", "accounts"]) == {"loans": THIS_RUN, "accounts": None}
+    history = spark.read.json(store.root).select("table_name", "run_no", "started_at")
+    assert_rows(history, [("loans", 1, THIS_RUN.isoformat()), ("loans", 2, LAST_RUN.isoformat())])
 
 
 def test_old_checkpoint_files_can_be_adopted(spark, bronze, tmp_path):
@@ -160,5 +173,5 @@ def test_old_checkpoint_files_can_be_adopted(spark, bronze, tmp_path):
     assert_rows(found, [("loans", 2, LAST_RUN), ("cards", 1, None)])
 
     store = CheckpointStore(spark, f"{tmp_path}/state")
-    store.add(found)
+    store.adopt(found)
     assert store.last_runs(["loans", "cards"]) == {"loans": LAST_RUN, "cards": None}

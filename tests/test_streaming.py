@@ -1,7 +1,7 @@
 """Streams across restarts, replays and late rows. All records are made up for the tests."""
 
 import uuid
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bankstrata.feeds import CREDITS, LOANS, TRANSACTIONS
+from bankstrata.plans.silver.merges import MERGED_TABLES
 from bankstrata.sources.tables import BatchTable
 from bankstrata.streaming.bursts import detect_bursts
 from bankstrata.streaming.matching import match_loans_to_credits
+from bankstrata.streaming.merging import keep_merged
 from bankstrata.streaming.runner import stream_archive
-from bankstrata.streaming.silver import deduplicate_transactions, stream_to_silver
+from bankstrata.streaming.silver import SilverStream, deduplicate_transactions
 from bankstrata.streaming.totals import keep_customer_totals, keep_daily_totals
 from tests.archives import AUTUMN, MIDYEAR, NAN, SPRING, archive_table, csv_text, write_file
-from tests.compare import assert_rows
+from tests.compare import assert_rows, table_rows
 
 
 @pytest.fixture
@@ -52,11 +54,14 @@ def with_replay(start):
 
 def test_each_file_is_stored_once_whatever_its_time(spark, tmp_path, folders):
     def start():
-        return stream_to_silver(spark, TRANSACTIONS, f"{tmp_path}/bronze", *folders)
+        stream = SilverStream(spark, TRANSACTIONS, f"{tmp_path}/bronze", *folders)
+        stream.run()
+        return stream.read_silver()
 
     def deliver(name, time, *lines):
         write_file(tmp_path / "bronze/transactions" / name, csv_text(TRANSACTIONS, *lines), time)
 
+    assert start().isEmpty()
     deliver("a.csv", AUTUMN, "T1,A1, fee ", "T1,A1, fee ")
     deliver("last_run/state.csv", AUTUMN, "no transaction")
     with_replay(start)
@@ -67,11 +72,13 @@ def test_each_file_is_stored_once_whatever_its_time(spark, tmp_path, folders):
 
 
 def test_statistics_span_all_files_of_an_arrival_and_no_others(spark, tmp_path, folders):
+    stream = SilverStream(spark, CREDITS, f"{tmp_path}/bronze", *folders)
     for number, incomes in enumerate([(10, 30, "null", "null"), (50, "null")]):
         for place, income in enumerate(incomes):
             record = f'{{"Customer_id": "C1", "Annual Income": {income}}}'
             write_file(tmp_path / f"bronze/credits/{number}-{place}.json", record)
-        silver = stream_to_silver(spark, CREDITS, f"{tmp_path}/bronze", *folders)
+        stream.run()
+    silver = stream.read_silver()
     assert_rows(silver.select("arrival_no", "annual_income"), [(1, 10.0), (1, 30.0), (1, 20.0), (2, 50.0), (2, 50.0)])
 
 
@@ -130,7 +137,8 @@ def test_loans_meet_credit_records_of_other_batches_within_thirty_days(arrive, f
 
     edge = SPRING + timedelta(days=30)
     beyond = edge + timedelta(microseconds=1)
-    loans = arrive(LOANS, loan("L1", "C1", SPRING), loan(None, "C1", SPRING), *[loan(f"B{n}", "busy", SPRING) for n in range(9)])
+    busy_loans = [loan(f"B{n}", "busy", SPRING) for n in range(9)]
+    loans = arrive(LOANS, loan("L1", "C1", SPRING), loan(None, "C1", SPRING), *busy_loans)
     credits = arrive(CREDITS, credit("C2", SPRING, 0.0))
     assert match_loans_to_credits(loans, credits, *folders, busy_customers=["busy"]).isEmpty()
 
@@ -149,3 +157,12 @@ def test_the_match_forgets_rows_that_can_find_no_more_partners(spark, arrive, fo
     for side in ("left", "right"):
         state = spark.read.load(folders[1], "statestore", joinSide=side)
         assert_rows(state.select("value.landed_at"), [(AUTUMN,)])
+
+
+@pytest.mark.parametrize("table", MERGED_TABLES, ids=lambda table: table.name)
+def test_a_streamed_merge_ends_like_a_backfill(spark, arrive, folders, awkward_archive, table):
+    rows = pq.read_table(f"{awkward_archive}/{table.feed.archive_name}.parquet").to_pylist()
+    keep_merged(table, arrive(table.feed, *[row for row in rows if row["landed_at"] <= MIDYEAR]), *folders)
+    stream = arrive(table.feed, *[row for row in rows if row["landed_at"] > MIDYEAR])
+    backfilled = table.backfill(spark, awkward_archive, None, [MIDYEAR])
+    assert_rows(with_replay(lambda: keep_merged(table, stream, *folders)), table_rows(backfilled.toArrow()))

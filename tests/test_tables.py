@@ -27,7 +27,8 @@ def failing(spark) -> DataFrame:
 def test_values_come_back_intact(spark, frame, tmp_path, file_format):
     texts = [None, "", " ", " a\t", 'q"q', "a,b\\", "two\nlines", "cr\r\nlf", "#", "null", "\xa0é"]
     numbers = [NAN, -INF, 0.1 + 0.2, None]
-    rows = [(text, numbers[n % 4], datetime(2024, 3, 10, 2, 30, 0, n), Decimal("-0.50")) for n, text in enumerate(texts)]
+    cents = Decimal("-0.50")
+    rows = [(text, numbers[n % 4], datetime(2024, 3, 10, 2, 30, 0, n), cents) for n, text in enumerate(texts)]
     rows.append((None, None, None, None))
     table = BatchTable(spark, str(tmp_path), file_format=file_format)
     table.append(frame("s string, x double, t timestamp_ntz, d decimal(10,2)", rows))
@@ -73,8 +74,11 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, frame, tmp_path
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, frame, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("month").agg(F.sum("n").alias("n"))
+
     def merge(rows, version):
-        table.merge(frame("month date, n long", rows), lambda all: all.groupBy("month").agg(F.sum("n").alias("n")), version)
+        table.merge(frame("month date, n long", rows), add_up, version)
 
     table = SnapshotTable(spark, str(tmp_path), "month")
     merge([(MAY, 1), (JUNE, 2), (None, 3)], 1)
@@ -97,6 +101,18 @@ def test_a_replaced_partition_may_end_up_empty(spark, frame, tmp_path):
     assert_rows(table.read(), [(JUNE, 2)])
 
 
+def test_a_folder_is_superseded_once_no_recent_version_needs_it(spark, frame, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "month")
+    table.overwrite(frame("month date, n int", [(MAY, 1), (JUNE, 1)]))
+    for number in (2, 3):
+        table.overwrite(frame("month date, n int", [(JUNE, number)]), partitions=[JUNE])
+
+    first, second = (f"{tmp_path}/version={number}/month={JUNE}" for number in (1, 2))
+    assert [table.superseded_folders(keep) for keep in (1, 2, 3, 4)] == [[first, second], [first], [], []]
+    with pytest.raises(ValueError, match="current version"):
+        table.superseded_folders(0)
+
+
 def test_compaction_keeps_every_row_in_one_file_per_small_month(spark, any_archive, tmp_path):
     transactions = read_archive(spark, any_archive, TRANSACTIONS)
     transactions.repartition(20).write.parquet(f"{tmp_path}/appended")
@@ -112,6 +128,14 @@ def test_compaction_keeps_every_row_in_one_file_per_small_month(spark, any_archi
     assert_rows(monthly_layout(spark, f"{tmp_path}/monthly"), table_rows(run_sql(any_archive, figures)))
 
 
+def test_compaction_splits_a_month_of_rows_that_all_have_the_same_time(spark, tmp_path):
+    copies = spark.range(0, 400_000, 1, 40).selectExpr("id", "TIMESTAMP_NTZ '2024-05-05' AS transaction_date")
+    compact_by_month(copies, str(tmp_path))
+    files = SnapshotTable(spark, str(tmp_path)).read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = [row["count"] for row in files.collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 100_000
+
+
 def test_a_compaction_whose_counts_disagree_does_not_take_over(spark, feed_rows, tmp_path, monkeypatch):
     transactions = feed_rows(TRANSACTIONS, {"transaction_id": "T1"})
     monkeypatch.setattr(transactions, "count", lambda: 2)
