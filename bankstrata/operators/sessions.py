@@ -16,11 +16,11 @@ from bankstrata.functions.dates import epoch_micros
 from bankstrata.functions.money import total
 
 
-def slot_spans(events: DataFrame, key: str, time: str, value: Column, gap: timedelta) -> DataFrame:
+def slot_spans(events: DataFrame, keys: Sequence[str], time: str, value: Column, gap: timedelta) -> DataFrame:
     """One span per key and time slot as long as ``gap``, so the clock bounds a key's number of rows."""
     slot = F.call_function("div", epoch_micros(time), F.lit(gap // timedelta(microseconds=1)))
     return (
-        events.groupBy(key, F.to_date(time).alias("_day"), slot.alias("_slot"))
+        events.groupBy(*keys, F.to_date(time).alias("_day"), slot.alias("_slot"))
         .agg(
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),

@@ -41,6 +41,19 @@ def similar_pairs(rows: DataFrame, key: str, block: str, text: str) -> DataFrame
     )
 
 
+def similar_links(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
+    """``key`` and ``partner``: enough of the ``similar_pairs`` to connect the same keys. A key may have many rows.
+
+    The holders of one text are linked to the lowest of them instead of to each other, so a text with
+    very many holders gives only as many links.
+    """
+    entries = rows.select(key, block, text).toDF("key", "block", "text")
+    lowest = entries.groupBy("block", "text").agg(F.min("key").alias("partner"))
+    neighbours = skew_join(_similar_texts(lowest.drop("partner")), lowest, ["block", "text"])
+    claims = entries.union(neighbours.select("partner", "block", "similar"))
+    return skew_join(claims, lowest, ["block", "text"]).select("key", "partner").where("key != partner")
+
+
 def _similar_texts(texts: DataFrame) -> DataFrame:
     """``block``, ``text``, ``similar`` and ``distance``, once for each pair of different similar texts."""
     # More pieces make more signatures but longer ones, which keeps the candidates few in a crowded block.

@@ -7,8 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bankstrata.plans.bronze import file_audits
-from bankstrata.plans.gold import account_reports, branch_reports, customer_reports, kpis, loan_reports
-from bankstrata.plans.models import anomalies, predictions, segments
+from bankstrata.plans.gold import (
+    account_reports,
+    branch_reports,
+    customer_reports,
+    kpis,
+    loan_reports,
+    transaction_reports,
+)
+from bankstrata.plans.models import anomalies, dormancy, predictions, segments
 from bankstrata.plans.quality import audits, estimates, monitoring, repairs
 from bankstrata.plans.silver import handover, merges, reloads
 
@@ -52,6 +59,7 @@ _JOBS = (
     file_audits.unreadable_value_report,
     monitoring.cleaning_impact_report,
     monitoring.delivery_volume_monitor,
+    monitoring.kpi_inflation_report,
     monitoring.label_drift_report,
     repairs.recoverable_dates,
     repairs.repairable_keys,
@@ -65,19 +73,26 @@ _JOBS = (
     account_reports.account_opening_cohorts,
     account_reports.dormant_accounts,
     branch_reports.branch_monthly_flows,
+    branch_reports.deposit_guarantee_by_branch,
     branch_reports.kyc_age_by_branch,
     branch_reports.top_customers_per_branch,
     customer_reports.customer_contact_groups,
+    customer_reports.customer_master_records,
     customer_reports.customer_near_duplicates,
     customer_reports.customer_overview,
     loan_reports.clipped_mean_income,
+    loan_reports.credit_score_migration,
     loan_reports.debt_to_income_by_score_band,
     loan_reports.loan_credit_as_of,
     loan_reports.loan_portfolio_rollup,
+    transaction_reports.account_peak_outflows,
+    transaction_reports.double_charge_suspects,
+    transaction_reports.transaction_facts,
     predictions.credit_problem_scoring,
-    segments.customer_segments,
     predictions.learned_income_fill,
     predictions.learned_loan_term_fill,
+    segments.customer_segments,
+    dormancy.dormancy_risk_scores,
     anomalies.transaction_anomaly_scores,
 )
 

@@ -15,10 +15,13 @@ from bankstrata.functions.dates import month_start, parse_day
 from bankstrata.functions.money import MONEY, is_bookable, is_finite, to_cents, total
 from bankstrata.functions.text import normal_label
 from bankstrata.operators.ranking import top_per_key
+from bankstrata.operators.skew import skew_join
 from bankstrata.sources.archive import read_archive, read_current
 
 # An identity check holds for two years, counted back from the end of 2024.
 OLDEST_VALID_CHECK = date(2023, 1, 1)
+# The deposit guarantee covers this much per customer, over all their accounts.
+GUARANTEED_AMOUNT = 100_000
 
 
 def branch_monthly_flows(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -87,3 +90,32 @@ def kyc_age_by_branch(spark: SparkSession, archive_dir: str, valid_from: date =
             F.min(checked_on).alias("oldest_check"),
         )
     )
+
+
+def deposit_guarantee_by_branch(spark: SparkSession, archive_dir: str, limit: int = GUARANTEED_AMOUNT) -> DataFrame:
+    """Split each branch's deposits into what the guarantee covers, what exceeds it and what has no owner.
+
+    A customer's cover is shared among their branches in proportion to the balances, and overdrafts are
+    not set off. ``largest_share`` tells how much the branch depends on its largest depositor.
+    """
+    holdings = (
+        read_current(spark, archive_dir, ACCOUNTS, "customer_id", "balance", "branch_id")
+        .where(F.col("balance") > 0)
+        .groupBy("customer_id", "branch_id")
+        .agg(F.sum("balance").alias("held"))
+    )
+    depositors = holdings.groupBy("customer_id").agg(F.sum("held").alias("held_overall"))
+    held, overall = F.col("held"), F.col("held_overall")
+    covered_share = F.least(overall, F.lit(limit)) / overall
+    return (
+        skew_join(holdings, depositors, ["customer_id"], "left")
+        .groupBy("branch_id")
+        .agg(
+            F.count("customer_id").alias("depositor_count"),
+            F.sum(held).alias("deposit_total"),
+            total(held * covered_share).alias("covered_total"),
+            total(held * (1 - covered_share)).alias("uncovered_total"),
+            total(F.when(F.isnull("customer_id"), held)).alias("ownerless_total"),
+            (F.max(F.when(F.isnotnull("customer_id"), held)) / F.sum(held)).alias("largest_share"),
+        )
+    )

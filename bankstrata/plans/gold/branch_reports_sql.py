@@ -35,3 +35,18 @@ SELECT branch_id,
 FROM (SELECT *, {day("last_kyc_updated")} AS checked FROM {current(ACCOUNTS)})
 GROUP BY 1, 2
 """
+
+DEPOSIT_GUARANTEE_BY_BRANCH = f"""
+WITH deposits AS (
+    SELECT branch_id, customer_id, balance,
+        least(1, 100000 / sum(balance) OVER (PARTITION BY customer_id)) AS covered,
+        sum(balance) OVER (PARTITION BY customer_id, branch_id) AS held
+    FROM {current(ACCOUNTS)} WHERE balance > 0
+)
+SELECT branch_id, count(DISTINCT customer_id) AS depositor_count, sum(balance)::BIGINT AS deposit_total,
+    coalesce(sum(balance * covered) FILTER (customer_id IS NOT NULL), 0) AS covered_total,
+    coalesce(sum(balance * (1 - covered)) FILTER (customer_id IS NOT NULL), 0) AS uncovered_total,
+    coalesce(sum(balance) FILTER (customer_id IS NULL), 0)::BIGINT AS ownerless_total,
+    max(held) FILTER (customer_id IS NOT NULL) / deposit_total AS largest_share
+FROM deposits GROUP BY branch_id
+"""

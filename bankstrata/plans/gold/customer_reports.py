@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS
@@ -10,11 +12,14 @@ from bankstrata.functions.dates import parse_day
 from bankstrata.functions.money import finite_total
 from bankstrata.functions.text import email_address, valid_phone
 from bankstrata.operators.components import connected_components
-from bankstrata.operators.similarity import similar_pairs
+from bankstrata.operators.similarity import similar_links, similar_pairs
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.outputs import overwrite_table
 from bankstrata.runtime import materialize
-from bankstrata.sources.archive import read_archive, read_current
+from bankstrata.sources.archive import current_rows, read_archive, read_current
+
+# What the delivering systems enter when they do not know a birth date.
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 
 
 def customer_overview(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,11 +64,7 @@ def customer_contact_groups(spark: SparkSession, archive_dir: str) -> DataFrame:
     Every valid contact that an id ever had counts. A group is named after its lowest id.
     """
     customers = read_archive(spark, archive_dir, CUSTOMERS).where(F.col("customer_id").isNotNull())
-    # An address holds an @ and a number does not, so the two kinds can share a column.
-    both = F.array(F.lower(email_address("customer_email")), valid_phone("customer_phone").cast("string"))
-    contacts = materialize(
-        customers.select("customer_id", F.explode(both).alias("contact")).where(F.col("contact") != ""), "contacts"
-    )
+    contacts = materialize(_per_contact(customers).select("customer_id", "contact"), "contacts")
 
     # Linking all holders of a contact to its lowest holder connects them without pairing them.
     shared = (
@@ -86,8 +87,51 @@ def customer_near_duplicates(spark: SparkSession, archive_dir: str) -> DataFrame
     """Find people who are probably registered twice: the same birth date, and names at most two edits apart."""
     people = (
         read_current(spark, archive_dir, CUSTOMERS, "full_name", "dob")
-        .select("customer_id", parse_day("dob").alias("birth_date"), F.lower(F.trim("full_name")).alias("name"))
+        .select("customer_id", parse_day("dob").alias("birth_date"), _plain_name().alias("name"))
         .where(F.col("birth_date").isNotNull() & (F.col("name") != ""))
     )
     pairs = similar_pairs(materialize(people, "people"), "customer_id", "birth_date", "name")
     return pairs.toDF("customer_id_a", "customer_id_b", "birth_date", "name_distance")
+
+
+def customer_master_records(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Overwrite the gold table that gives every customer id its person's master id and best known details.
+
+    Two ids are one person if their latest rows have the same real birth date, share an email or a phone
+    number, and have names at most two edits apart; such matches chain. The lowest id is the master,
+    and each detail comes from the person's newest row that has a valid value for it.
+    """
+    details = {
+        "full_name": F.nullif(F.initcap(F.trim("full_name")), F.lit("")),
+        "customer_email": F.nullif(email_address("customer_email"), F.lit("")),
+        "birth_date": F.nullif(parse_day("dob"), F.lit(PLACEHOLDER_BIRTH_DATE)),
+        "customer_phone": valid_phone("customer_phone"),
+    }
+    latest = current_rows(read_archive(spark, archive_dir, CUSTOMERS), CUSTOMERS)
+    registrations = materialize(latest.withColumns(details | {"name": _plain_name()}), "registrations")
+
+    evidence = _per_contact(registrations.dropna(subset=["full_name", "birth_date"])).select(
+        "customer_id", F.concat_ws(" ", "birth_date", "contact").alias("shared"), "name"
+    )
+    persons = connected_components(similar_links(evidence, "customer_id", "shared", "name"))
+    members = registrations.join(persons, F.col("customer_id") == F.col("node"), "left").withColumn(
+        "master_id", F.coalesce("lowest", "customer_id")
+    )
+
+    def newest_valid(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.struct("landed_at", "customer_id"))).alias(name)
+
+    masters = members.groupBy("master_id").agg(F.count("*").alias("id_count"), *map(newest_valid, details))
+    records = skew_join(members.select("master_id", "customer_id"), masters, ["master_id"])
+    return overwrite_table(records.select("customer_id", *masters.columns), output_dir, "customer_master_records")
+
+
+def _plain_name() -> Column:
+    return F.lower(F.trim("full_name"))
+
+
+def _per_contact(customers: DataFrame) -> DataFrame:
+    """Each customer row once per valid ``contact``, which is a lower-case email address or a phone number."""
+    # An address holds an @ and a number does not, so the two kinds can share a column.
+    both = F.array(F.lower(email_address("customer_email")), valid_phone("customer_phone").cast("string"))
+    return customers.withColumn("contact", F.explode(both)).where(F.col("contact") != "")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import CREDITS, LOANS
@@ -14,7 +16,14 @@ from bankstrata.operators.ranking import exact_median, first_per_key
 from bankstrata.operators.skew import hot_keys
 from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL, screen
 from bankstrata.runtime import materialize
-from bankstrata.sources.archive import read_archive, read_business_rows, read_current
+from bankstrata.sources.archive import (
+    MIDYEAR,
+    current_rows,
+    read_archive,
+    read_business_rows,
+    read_current,
+    split_by_landing,
+)
 
 # The range of real credit scores, and the width of a reporting band.
 LOWEST_SCORE, HIGHEST_SCORE, SCORE_BAND = 300, 850, 50
@@ -50,18 +59,12 @@ def debt_to_income_by_score_band(spark: SparkSession, archive_dir: str) -> DataF
 
     Only reported incomes count, never filled ones. Missing and impossible scores form a null band.
     """
-    score, income = F.col("credit_score"), F.col("annual_income")
-    band = F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), (score - score % SCORE_BAND).cast("int"))
-    debts = (
-        read_current(spark, archive_dir, LOANS, "customer_id", "monthly_debt")
-        .groupBy("customer_id")
-        .agg(finite_total("monthly_debt").alias("debt"))
-    )
+    income = F.col("annual_income")
     borrowers = materialize(
         read_current(spark, archive_dir, CREDITS, "credit_score", "annual_income")
         .where(is_finite(income) & (income > 0))
-        .join(debts, "customer_id")
-        .select(band.alias("score_band"), debt_income_ratio(F.col("debt"), income).alias("ratio")),
+        .join(_monthly_debts(spark, archive_dir), "customer_id")
+        .select(_score_band().alias("score_band"), debt_income_ratio(F.col("debt"), income).alias("ratio")),
         "borrowers",
     )
     bands = borrowers.groupBy("score_band").agg(
@@ -71,6 +74,29 @@ def debt_to_income_by_score_band(spark: SparkSession, archive_dir: str) -> DataF
     return bands.join(medians, F.col("score_band").eqNullSafe(F.col("band")), "left").drop("band")
 
 
+def credit_score_migration(spark: SparkSession, archive_dir: str, since: datetime = MIDYEAR) -> DataFrame:
+    """Count the customers who moved from each score band to each other, with the monthly debt they now carry.
+
+    It covers the customers who had a credit record at ``since``. ``from_share`` is the share of the
+    earlier band that ended in the later one. Missing and impossible scores form a null band.
+    """
+    records = read_archive(spark, archive_dir, CREDITS)
+    earlier, _ = split_by_landing(records, [since])
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return current_rows(rows, CREDITS, "credit_score").select("customer_id", _score_band().alias(name))
+
+    customers = F.col("customer_count")
+    return (
+        bands(earlier, "from_band")
+        .join(bands(records, "to_band"), "customer_id")
+        .join(_monthly_debts(spark, archive_dir), "customer_id", "left")
+        .groupBy("from_band", "to_band")
+        .agg(F.count("*").alias("customer_count"), total("debt").alias("monthly_debt"))
+        .withColumn("from_share", customers / F.sum(customers).over(Window.partitionBy("from_band")))
+    )
+
+
 def loan_credit_as_of(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Attach to each loan the borrower's credit record as it was known when the loan first landed."""
     loans = read_archive(spark, archive_dir, LOANS).where(F.col("loan_id").isNotNull())
@@ -90,3 +116,14 @@ def clipped_mean_income(spark: SparkSession, archive_dir: str, deviations: float
         .select(normal_label("home_ownership").alias("home_ownership"), "annual_income")
     )
     return clipped_means(incomes, "home_ownership", "annual_income", deviations)
+
+
+def _score_band() -> Column:
+    score = F.col("credit_score")
+    return F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), (score - score % SCORE_BAND).cast("int"))
+
+
+def _monthly_debts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """``customer_id`` and the ``debt`` per month on all of that customer's current loans."""
+    loans = read_current(spark, archive_dir, LOANS, "customer_id", "monthly_debt")
+    return loans.groupBy("customer_id").agg(finite_total("monthly_debt").alias("debt"))

@@ -1,7 +1,7 @@
 """The loan reports in DuckDB SQL."""
 
 from bankstrata.feeds import CREDITS, LOANS
-from bankstrata.plans.common_sql import columns, current, finite_total, label
+from bankstrata.plans.common_sql import MIDYEAR, columns, current, finite_total, label
 
 LOAN_PORTFOLIO_ROLLUP = rf"""
 SELECT (2 - grouping(term) - grouping(purpose))::INT AS detail_level, term, purpose, count(*) AS loan_count,
@@ -56,3 +56,15 @@ SELECT home_ownership, max(incomes) AS value_count, arg_min(mean, passes) AS pla
 FROM (SELECT home_ownership, passes, count(*) AS incomes, avg(income) AS mean FROM remaining GROUP BY 1, 2)
 GROUP BY 1
 """
+
+_BAND = "CASE WHEN credit_score BETWEEN 300 AND 850 THEN (floor(credit_score / 50) * 50)::INTEGER END"
+
+CREDIT_SCORE_MIGRATION = f"""
+SELECT from_band, to_band, count(DISTINCT customer_id) AS customer_count,
+    {finite_total("monthly_debt")} AS monthly_debt,
+    customer_count / sum(customer_count) OVER (PARTITION BY from_band) AS from_share
+FROM (SELECT customer_id, {_BAND} AS from_band FROM {current(CREDITS, f"landed_at <= {MIDYEAR}")})
+JOIN (SELECT customer_id, {_BAND} AS to_band FROM {current(CREDITS)}) USING (customer_id)
+LEFT JOIN {current(LOANS)} USING (customer_id)
+GROUP BY from_band, to_band
+"""

@@ -13,10 +13,10 @@ def table_folder(spark: SparkSession, folder: str | None, name: str) -> str:
     return f"{folder or scratch_folder(spark, 'output')}/{name}"
 
 
-def overwrite_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
+def overwrite_table(rows: DataFrame, folder: str | None, name: str, partition_column: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table ``<folder>/<name>`` and return it as stored."""
     spark = rows.sparkSession
-    table = SnapshotTable(spark, table_folder(spark, folder, name))
+    table = SnapshotTable(spark, table_folder(spark, folder, name), partition_column)
     table.overwrite(rows)
     return table.read()
 

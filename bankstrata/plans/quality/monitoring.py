@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import Feed
+from bankstrata.feeds import FEEDS, Feed
 from bankstrata.functions.dates import clock_literal
 from bankstrata.operators.frames import union_all
+from bankstrata.plans.controls import CONTROL_TOTALS, table_totals
+from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
 from bankstrata.plans.quality.audits import LABEL_COLUMNS
-from bankstrata.plans.silver.cleaning import RULES
-from bankstrata.sources.archive import MIDYEAR, for_each_table, read_archive
+from bankstrata.plans.silver.cleaning import RULES, clean
+from bankstrata.sources.archive import MIDYEAR, for_each_table, read_archive, read_current
 
 # A delivery day is compared with this many before it, and stands out if it differs by this factor.
 RECENT_DELIVERIES = 7
@@ -107,3 +110,22 @@ def cleaning_impact_report(spark: SparkSession, archive_dir: str) -> DataFrame:
         return RULES[feed.name](traced).agg(F.array(*changes).alias("columns")).select(F.inline("columns"))
 
     return for_each_table(spark, archive_dir, impact)
+
+
+def kpi_inflation_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Measure how far repeated keys inflate each KPI, by computing it again from the latest row of each key.
+
+    Silver keeps every delivery and the KPIs count every match, so they drift upwards as ids are sent
+    again. ``inflation`` is the share by which a KPI's control total exceeds the one without repeats.
+    """
+
+    def control_totals(read: Callable[[SparkSession, str, Feed], DataFrame], label: str) -> DataFrame:
+        silver = {feed: clean(read(spark, archive_dir, feed), feed) for feed in FEEDS.values()}
+        kpis = {name: compute_kpi(name, silver.get) for name in report_kpis()}
+        return table_totals(kpis, CONTROL_TOTALS, "total").toDF("kpi", f"{label}_rows", f"{label}_total")
+
+    return (
+        control_totals(read_archive, "reported")
+        .join(control_totals(read_current, "unrepeated"), "kpi")
+        .withColumn("inflation", F.try_divide("reported_total", "unrepeated_total") - 1)
+    )

@@ -1,9 +1,11 @@
 """The monitoring reports in DuckDB SQL."""
 
 from bankstrata.feeds import FEEDS, Feed
-from bankstrata.plans.common_sql import MIDYEAR, columns, union_all
+from bankstrata.plans.common_sql import MIDYEAR, columns, current, union_all
+from bankstrata.plans.gold.kpis_sql import over_silver
 from bankstrata.plans.quality.audits import LABEL_COLUMNS
-from bankstrata.plans.silver.cleaning_sql import STANDARD_RULES
+from bankstrata.plans.silver.cleaning_sql import STANDARD_RULES, applied
+from bankstrata.plans.silver.handover_sql import KPI_CONTROL_TOTALS
 
 DELIVERY_VOLUME_MONITOR = union_all(
     f"""
@@ -56,3 +58,11 @@ def _impact(feed: Feed) -> str:
 
 
 CLEANING_IMPACT_REPORT = union_all(map(_impact, FEEDS.values()))
+
+_UNREPEATED = over_silver(KPI_CONTROL_TOTALS, lambda feed: applied(STANDARD_RULES[feed.name], feed, current(feed)))
+
+KPI_INFLATION_REPORT = f"""
+SELECT *, reported_total / nullif(unrepeated_total, 0) - 1 AS inflation
+FROM ({over_silver(KPI_CONTROL_TOTALS)}) reported (kpi, reported_rows, reported_total)
+JOIN ({_UNREPEATED}) unrepeated (kpi, unrepeated_rows, unrepeated_total) USING (kpi)
+"""

@@ -39,7 +39,7 @@ def detect_bursts(transactions: DataFrame, table_dir: str, checkpoint_dir: str)
     def store(batch: DataFrame, number: int) -> None:
         if runs.has_version(number):
             return
-        spans = slot_spans(batch, "account_id", "transaction_date", F.abs(finite("amount")), LONGEST_PAUSE)
+        spans = slot_spans(batch, ["account_id"], "transaction_date", F.abs(finite("amount")), LONGEST_PAUSE)
         spans = spans.withColumn("month_start", month_start("first_time"))
         slots.append(spans, number)
 

@@ -14,8 +14,10 @@ WITHOUT_STATEMENT = {
     "approx_column_cardinality",
     "approx_heavy_accounts",
     "credit_problem_scoring",
+    "customer_master_records",
     "customer_near_duplicates",
     "customer_segments",
+    "dormancy_risk_scores",
     "kpi_account_mix_all_types",
     "learned_income_fill",
     "learned_loan_term_fill",

@@ -9,6 +9,7 @@ import pytest
 
 from bankstrata.plans.models import predictions, segments
 from bankstrata.plans.models.anomalies import transaction_anomaly_scores
+from bankstrata.plans.models.dormancy import dormancy_risk_scores
 from tests.archives import AUTUMN, MIDYEAR, write_archive
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -70,6 +71,19 @@ def test_one_training_row_is_enough_and_none_gives_nulls(spark, tmp_path, job, t
     assert [row[prediction] for row in trained.collect()] == [expected] * 2
 
 
+def test_dormancy_risk_ranks_the_accounts_that_then_fell_silent_first(spark, medium_archive):
+    rows = dormancy_risk_scores(spark, medium_archive).toPandas()
+    silent, active = (rows.silence_probability[rows.fell_silent == flag].to_numpy() for flag in (True, False))
+    assert (silent[:, None] > active).mean() > 0.7
+
+
+def test_dormancy_risk_ignores_what_landed_later(spark, any_archive, tmp_path):
+    rows = pq.read_table(f"{any_archive}/bank_transactions.parquet").to_pylist()
+    back_then = write_archive(tmp_path, transactions=[row for row in rows if row["landed_at"] < AUTUMN])
+    expected = dormancy_risk_scores(spark, back_then).drop("fell_silent").collect()
+    assert_rows(dormancy_risk_scores(spark, any_archive).drop("fell_silent"), expected)
+
+
 def test_segments_are_tight_and_customers_lie_nearest_to_their_own(spark, medium_archive):
     rows = segments.customer_segments(spark, medium_archive).toPandas()
     points = np.log1p(rows[["account_count", "transaction_count", "turnover"]].to_numpy())

@@ -68,3 +68,10 @@ def test_copies_point_to_the_oldest_file_and_unreadable_values_are_grouped_by_sh
         file_audits.unreadable_value_report(spark, archive),
         [("accounts", "balance", "9.9", 2, 2, "12.50"), ("accounts", "balance", "$9", 2, 0, "$7")],
     )
+
+
+def test_a_branch_that_is_sent_twice_doubles_its_kpi(spark, tmp_path):
+    accounts = [{"account_id": "A1", "branch_id": "B1"}]
+    archive = write_archive(tmp_path, branches=[{"branch_id": "B1"}] * 2, accounts=accounts)
+    report = monitoring.kpi_inflation_report(spark, archive).where("inflation IS NOT NULL")
+    assert_rows(report, [("kpi_accounts_per_branch", 1, 2.0, 1, 1.0, 1.0)])

@@ -191,7 +191,7 @@ def test_spans_united_in_stages_equal_runs_found_at_once(frame, minutes):
 
     def staged(part):
         events = frame("k int, t timestamp_ntz", [(1, time) for time in part])
-        return unite_spans(slot_spans(events, "k", "t", F.lit(2.0), gap), ["k"], gap)
+        return unite_spans(slot_spans(events, ["k"], "t", F.lit(2.0), gap), ["k"], gap)
 
     united = unite_spans(staged(times[::2]).union(staged(times[1::2])), ["k"], gap)
     assert_rows(united, [(1, run[0], run[-1], len(run), 2.0 * len(run)) for run in runs.values()])
