@@ -19,7 +19,7 @@ from bankstrata.plans.catalog import JOBS
 from bankstrata.plans.lakehouse import Lakehouse
 from bankstrata.plans.outputs import overwrite_table
 from bankstrata.plans.silver.compaction import compact_by_month, monthly_layout
-from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport
+from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport, hand_over
 from bankstrata.plans.silver.loads import SilverLoad
 from bankstrata.plans.silver.merges import MERGED_TABLES
 from bankstrata.plans.silver.reloads import reload_linked_accounts
@@ -96,6 +96,12 @@ def reload_accounts(spark: SparkSession, args: Namespace) -> DataFrame:
     return reload_linked_accounts(spark, *dumps, args.silver, args.silver_format, args.multiline)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Append the silver rows to one flat folder of CSV files per feed, headed by the declared names."""
+    silver = Lakehouse(spark, args.root, silver_format=args.silver_format).read_silver()
+    hand_over(spark, lambda feed: silver[feed.name].where(F.col("run_no") >= args.from_run), args.folder)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Preview the five KPIs over silver tables that are stored as CSV."""
     kpis = CsvKpiReport(spark, args.silver)
@@ -159,6 +165,7 @@ def _null_limit(text: str) -> tuple[str, float]:
 
 _ARGUMENTS = {
     "root": {"help": "folder that holds bronze/, silver/, gold/ and checkpoints/"},
+    "folder": {"help": "folder that gets one subfolder per feed"},
     "feed": {"choices": sorted(FEEDS)},
     "name": {"choices": sorted(JOBS), "metavar": "NAME"},
     "result": {"choices": [*_TRANSACTION_STREAMS, "customer-totals", "loan-credit", *_MERGED_TABLES]},
@@ -178,6 +185,7 @@ _ARGUMENTS = {
     "--started-at": {"type": datetime.fromisoformat, "help": "take files up to this UTC time (default: now)"},
     "--files-per-batch": {"type": int, "help": "split a backlog into batches of this many files"},
     "--after": {"type": datetime.fromisoformat, "help": "only files modified after this UTC time"},
+    "--from-run": {"type": int, "default": 1, "help": "leave out the rows of earlier runs"},
     "--keep-versions": {"type": int, "default": 2, "help": "how many versions must stay readable (default: 2)"},
     "--max-nulls": {
         "type": _null_limit,
@@ -196,6 +204,7 @@ _COMMANDS = {
     capture: ("--bronze", "--archive", "--after"),
     follow: ("result", "--archive", "--table", "--checkpoints", "--files-per-batch"),
     reload_accounts: ("--accounts", "--customers", "--branches", "--silver", "--silver-format", "--multiline"),
+    export: ("root", "folder", "--from-run", "--silver-format"),
     report: ("--silver",),
     pending: ("--bronze", "--checkpoints", "--started-at"),
     adopt_checkpoints: ("--bronze", "--checkpoints"),

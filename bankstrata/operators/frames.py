@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankstrata.runtime import shuffle_width
+
+_COPIES_PER_PART = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names, repeats included."""
@@ -28,3 +32,18 @@ def tally(rows: DataFrame, *keys: str, name: str) -> DataFrame:
     without ever producing its pairs.
     """
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """The reverse of ``tally``: each row as often as its positive count ``times`` says, without that column.
+
+    A large count is cut into parts that are dealt out to the tasks before any copy is made.
+    """
+    values = [column for column in rows.columns if column != times]
+    part_size = F.lit(_COPIES_PER_PART)
+    return (
+        rows.withColumn("_before", F.explode(F.sequence(F.lit(0), F.col(times) - 1, part_size)))
+        .repartition(shuffle_width(rows.sparkSession), *values, "_before")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(part_size, F.col(times) - F.col("_before")))))
+        .select(*values)
+    )

@@ -17,21 +17,31 @@ def known_number(column: str) -> Column:
 
 
 def typical_values(
-    rows: DataFrame, modes: Sequence[str] = (), means: Sequence[str] = (), by: Sequence[str] = ()
+    rows: DataFrame,
+    modes: Sequence[str] = (),
+    means: Sequence[str] = (),
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group ``by``, the most frequent value of each of the ``modes`` and the mean of each of the ``means``.
 
-    Nulls and NaN are ignored, and the lowest value wins a tie. All statistics come from one pass.
-    Values are counted by a shuffle; Spark's own ``mode`` would hold all of them in one task.
+    Nulls and NaN are ignored, and the lowest value wins a tie. A row counts as often as its column
+    ``weight`` says, if one is named. All statistics come from one pass. Values are counted by a shuffle;
+    Spark's own ``mode`` would hold all of them in one task.
     """
-    averages = [F.avg(known_number(name)).alias(name) for name in means]
+    copies = F.col(weight) if weight else F.lit(1)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))
+
+    averages = [mean(known_number(name)).alias(name) for name in means]
     if not modes:
         return rows.groupBy(*by).agg(*averages)
 
     groupings = [[*by, name] for name in modes] + ([list(by)] if means else [])
     is_whole_group = F.grouping_id() == 2 ** len(modes) - 1
     counts = rows.groupingSets(groupings, *by, *modes).agg(
-        F.count("*").alias("_count"), is_whole_group.alias("_is_whole_group"), *averages
+        F.sum(copies).alias("_count"), is_whole_group.alias("_is_whole_group"), *averages
     )
 
     def standing(name: str) -> Column:
@@ -43,16 +53,18 @@ def typical_values(
     )
 
 
-def fill_typical(rows: DataFrame, among: DataFrame, modes: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
-    """Replace the nulls and NaNs of some columns with their ``typical_values`` ``among`` some rows.
+def fill_from(rows: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Replace nulls and NaNs with the value of the same column in the one row of ``statistics``.
 
-    The statistics are one scalar subquery, so they need no action of their own and reuse the shuffles
-    that they have in common with the main query. A column without any known value stays null.
+    That row becomes a scalar subquery, so it needs no action of its own and reuses the shuffles that it
+    has in common with the main query. Where the statistic is null too, the result is null.
     """
-    typical = typical_values(among, modes, means).select(F.struct("*")).scalar()
-    known = {name: F.col(name) for name in modes} | {name: known_number(name) for name in means}
-    filled = {name: F.coalesce(value, F.col("_typical")[name]) for name, value in known.items()}
-    return rows.withColumn("_typical", typical).withColumns(filled).drop("_typical")
+    filled = {
+        name: F.coalesce(known_number(name) if data_type == "double" else name, F.col("_statistics")[name])
+        for name, data_type in statistics.dtypes
+    }
+    one_row = statistics.select(F.struct("*")).scalar()
+    return rows.withColumn("_statistics", one_row).withColumns(filled).drop("_statistics")
 
 
 def watch_nulls(rows: DataFrame, observation: Observation | None) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.operators.sketches import frequent_values
 from bankstrata.runtime import shuffle_width
 
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
@@ -18,22 +18,6 @@ HOT_ROWS = 10_000
 LANE = "_lane"
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The non-null values that hold ``share`` of the non-null rows or more, found in one pass.
-
-    Returns ``column``, ``estimated_count`` and the exact ``total_count``. Tasks exchange a
-    frequent-items sketch of fixed size, and an estimate is off by less than a fifth of ``share``.
-    """
-    most = math.ceil(1.25 / share)
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(16 * most))
-    return (
-        rows.where(F.col(column).isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("total_count"))
-        .select(F.inline("top").alias(column, "estimated_count"), "total_count")
-        .where(F.col("estimated_count") >= F.col("total_count") * share)
-    )
-
-
 def hot_keys(rows: DataFrame, column: str, min_rows: int = HOT_ROWS) -> list:
     """The values of a column whose rows are too many for one task. ``HOT_SHARE`` bounds their number."""
     hot = frequent_values(rows, column, HOT_SHARE).where(F.col("estimated_count") >= min_rows)

@@ -73,7 +73,9 @@ class IncrementalLoad(ABC):
 
     def _store(self, increment: Increment, run_no: int) -> tuple[int, dict[str, int]]:
         nulls = Observation()
-        staged = self.table.stage(self.prepare(increment, nulls))
+        rows = self.prepare(increment, nulls)
+        self.table.require_fit(rows)
+        staged = self.table.stage(rows)
         observed = nulls.get
         row_count, null_counts = observed[ROW_COUNT], {name: observed[name] for name in self.feed.columns}
 

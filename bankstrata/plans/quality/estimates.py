@@ -1,36 +1,37 @@
-"""Figures that come from small mergeable sketches, so that no task exchanges the values themselves."""
+"""Quick figures on the archive, each from one pass that shuffles sketches instead of values."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.dates import month_start
-from bankstrata.functions.money import is_finite
+from bankstrata.functions.money import is_finite, total
 from bankstrata.functions.text import normal_label
-from bankstrata.operators.skew import frequent_values
+from bankstrata.operators.sketches import (
+    approx_quantiles,
+    distinct_estimate,
+    distinct_sketch,
+    frequent_values,
+    in_shares,
+)
 from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL
 from bankstrata.sources.archive import for_each_table, read_archive
 
-# 2 ** 15 HyperLogLog registers give a standard error of 0.6%.
-REGISTER_BITS = 15
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_active_accounts(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimate the number of accounts with transactions per month and, under a null month, overall."""
-    months = (
-        read_archive(spark, archive_dir, TRANSACTIONS)
-        .where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .groupBy(month_start("transaction_date").alias("month_start"))
-        .agg(F.count("*").alias("transactions"), _distinct_sketch("account_id").alias("accounts"))
+    transactions = read_archive(spark, archive_dir, TRANSACTIONS).where(
+        F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull()
+    )
+    shares = in_shares(transactions, month_start("transaction_date").alias("month_start")).agg(
+        F.count("*").alias("transactions"), distinct_sketch("account_id").alias("accounts")
     )
-    return months.rollup("month_start").agg(
-        F.sum("transactions").alias("transaction_count"),
-        _distinct_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
+    return shares.rollup("month_start").agg(
+        F.sum("transactions").alias("transaction_count"), distinct_estimate("accounts").alias("active_accounts")
     )
 
 
@@ -38,38 +39,30 @@ def approx_column_cardinality(spark: SparkSession, archive_dir: str) -> DataFram
     """Estimate the number of different values in every business column, to spot broken keys and new labels."""
 
     def cardinalities(rows: DataFrame, feed: Feed) -> DataFrame:
-        per_column = [F.struct(F.lit(name), F.count(name), _distinct_sketch(name)) for name in feed.columns]
-        sketched = rows.agg(F.array(*per_column).alias("columns"))
-        return sketched.select(F.inline("columns").alias("column_name", "value_count", "sketch"))
+        shares = in_shares(rows).agg(
+            *[F.count(name).alias(f"{name}_count") for name in feed.columns],
+            *[distinct_sketch(name).alias(f"{name}_sketch") for name in feed.columns],
+        )
+        per_column = [
+            F.struct(F.lit(name), total(f"{name}_count"), distinct_estimate(f"{name}_sketch")) for name in feed.columns
+        ]
+        merged = shares.agg(F.array(*per_column).alias("columns"))
+        return merged.select(F.inline("columns").alias("column_name", "value_count", "distinct_estimate"))
 
-    columns = for_each_table(spark, archive_dir, cardinalities)
-    return columns.withColumn("distinct_estimate", _distinct_estimate(F.col("sketch"))).drop("sketch")
+    return for_each_table(spark, archive_dir, cardinalities)
 
 
 def approx_amount_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of the amounts of each operation."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    amounts = (
         read_archive(spark, archive_dir, TRANSACTIONS)
         .where(is_finite("amount"))
-        .groupBy(normal_label("transaction_operation", UNKNOWN_LABEL).alias("transaction_operation"))
-        .agg(
-            F.count("*").alias("amount_count"),
-            *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
+        .select(normal_label("transaction_operation", UNKNOWN_LABEL).alias("transaction_operation"), "amount")
     )
+    estimates = approx_quantiles(amounts, "transaction_operation", "amount", QUANTILES)
+    return estimates.withColumnRenamed("value_count", "amount_count")
 
 
 def approx_heavy_accounts(spark: SparkSession, archive_dir: str, share: float = 0.01) -> DataFrame:
     """Find every account with more than ``share`` of all transactions, and none with less than half of that."""
     return frequent_values(read_archive(spark, archive_dir, TRANSACTIONS), "account_id", 0.75 * share)
-
-
-def _distinct_sketch(column: str) -> Column:
-    """Values are hashed first because the sketch takes neither doubles and times nor empty text."""
-    return F.hll_sketch_agg(F.expr(f"nvl2(`{column}`, xxhash64(`{column}`), NULL)"), REGISTER_BITS)
-
-
-def _distinct_estimate(sketch: Column) -> Column:
-    """A sketch that was never merged estimates from the order of its input; a merged one does not."""
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, LOANS, TRANSACTIONS, Feed
 from bankstrata.functions.dates import normal_day
 from bankstrata.functions.text import names_where, normal_label, valid_email, valid_phone
-from bankstrata.operators.frames import empty_frame
-from bankstrata.operators.missing import fill_typical, known_number, watch_nulls
+from bankstrata.operators.frames import empty_frame, repeat_rows, tally
+from bankstrata.operators.missing import fill_from, known_number, typical_values, watch_nulls
 from bankstrata.operators.ranking import first_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 
@@ -28,8 +28,10 @@ UNKNOWN_LABEL = "UNKNOWN"
 OTHER_PURPOSE = "Other"
 NO_CREDIT_SCORE = -1
 
-# The loan columns whose gaps take the batch's most frequent value, and those that take its mean.
+# The columns whose gaps take the batch's most frequent value, and those that take its mean.
+ACCOUNT_MODES = ("account_type",)
 LOAN_MODES = ("term", "home_ownership")
+CREDIT_MEANS = ("annual_income",)
 LOAN_MEANS = ("annual_income",)
 
 # The feeds whose standard rules remove repeated and keyless rows.
@@ -50,7 +52,7 @@ def clean_accounts(rows: DataFrame, strict: bool = False, nulls: Observation | N
     A balance that does not fit ``decimal(10,2)`` becomes null. There are no further strict rules.
     """
     accounts = screen(rows, ACCOUNTS)
-    return _repair_accounts(watch_nulls(accounts, nulls), typical=accounts)
+    return _repair_accounts(watch_nulls(accounts, nulls), typical_values(accounts, ACCOUNT_MODES))
 
 
 def clean_linked_accounts(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
@@ -58,17 +60,22 @@ def clean_linked_accounts(accounts: DataFrame, customers: DataFrame, branches: D
 
     An unknown customer id becomes null, while an unknown branch id stays. An account appears once for
     each matching customer row and branch row, and the commonest type is judged between the lookups.
+    The lookups only count their matches; the copies are made last.
     """
-    owners = customers.select("customer_id", F.col("customer_id").alias("owner_id"))
+    owners = tally(customers, "customer_id", name="owner_rows")
     owned = skew_join(
         screen(accounts, ACCOUNTS), owners, ["customer_id"], "left", hot_keys(accounts, "customer_id")
-    ).withColumn("customer_id", F.col("owner_id"))
-    placed = skew_join(owned, branches.select("branch_id"), ["branch_id"], "left", hot_keys(accounts, "branch_id"))
-    return _repair_accounts(placed.select(*ACCOUNTS.columns), typical=owned)
+    ).withColumn("customer_id", F.when(F.isnotnull("owner_rows"), F.col("customer_id")))
+    owned = owned.fillna({"owner_rows": 1})
+    repaired = _repair_accounts(owned, typical_values(owned, ACCOUNT_MODES, weight="owner_rows"))
 
+    placed = skew_join(repaired, tally(branches, "branch_id", name="branch_rows"), ["branch_id"], "left")
+    copies = F.col("owner_rows") * F.coalesce("branch_rows", F.lit(1))
+    return repeat_rows(placed.select(*ACCOUNTS.columns, copies.alias("copies")), "copies")
 
-def _repair_accounts(accounts: DataFrame, typical: DataFrame) -> DataFrame:
-    filled = fill_typical(accounts, among=typical, modes=["account_type"]).fillna({"balance": 0})
+
+def _repair_accounts(accounts: DataFrame, statistics: DataFrame) -> DataFrame:
+    filled = fill_from(accounts, statistics).fillna({"balance": 0})
     return filled.withColumns(
         {
             "balance": F.col("balance").try_cast("decimal(10,2)"),
@@ -124,7 +131,7 @@ def clean_credits(rows: DataFrame, strict: bool = False, nulls: Observation | No
     """
     records = screen(rows, CREDITS)
     defaults = dict.fromkeys(CREDITS.columns[3:], 0) | {"credit_score": NO_CREDIT_SCORE}
-    filled = fill_typical(watch_nulls(records, nulls), among=records, means=["annual_income"]).fillna(defaults)
+    filled = fill_from(watch_nulls(records, nulls), typical_values(records, means=CREDIT_MEANS)).fillna(defaults)
     return filled.select(*_SILVER_CREDIT_COLUMNS, *[name for name in rows.columns if name not in CREDITS.columns])
 
 
@@ -135,7 +142,7 @@ def clean_loans(rows: DataFrame, strict: bool = False, nulls: Observation | None
     """
     loans = screen(rows, LOANS)
     defaults = {"purpose": OTHER_PURPOSE, "monthly_debt": 0} | ({"current_loan_amount": "0"} if strict else {})
-    return fill_typical(watch_nulls(loans, nulls), loans, LOAN_MODES, LOAN_MEANS).fillna(defaults)
+    return fill_from(watch_nulls(loans, nulls), typical_values(loans, LOAN_MODES, LOAN_MEANS)).fillna(defaults)
 
 
 def clean_transactions(rows: DataFrame, strict: bool = False, nulls: Observation | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,20 @@ from bankstrata.plans.outputs import table_folder
 from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
-from bankstrata.sources.csv_files import export_csv, read_export, with_feed_names
+from bankstrata.sources.csv_files import export_csv, read_export, with_declared_names, with_feed_names
 
 PREVIEW_ROWS = 20
 
 
+def hand_over(spark: SparkSession, silver: Callable[[Feed], DataFrame], folder: str) -> None:
+    """Append the rows that ``silver`` supplies for each feed to ``<folder>/<feed>``, under their declared names."""
+
+    def export(feed: Feed) -> None:
+        export_csv(with_declared_names(silver(feed), feed), f"{folder}/{feed.name}")
+
+    in_parallel(spark, export, FEEDS.values())
+
+
 class CsvKpiReport:
     """The five KPIs over silver tables that lie in ``<silver_dir>/<table>`` as CSV without types."""
 
@@ -49,11 +58,7 @@ def _read_untyped(spark: SparkSession, silver_dir: str, feed: Feed) -> DataFrame
 def kpi_report_from_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the cleaned archive over as CSV and sum up the KPI report that its receivers will get."""
     silver_dir = table_folder(spark, output_dir, "silver_csv")
-
-    def hand_over(feed: Feed) -> None:
-        export_csv(clean(read_archive(spark, archive_dir, feed), feed), f"{silver_dir}/{feed.name}")
-
-    in_parallel(spark, hand_over, FEEDS.values())
+    hand_over(spark, lambda feed: clean(read_archive(spark, archive_dir, feed), feed), silver_dir)
     return CsvKpiReport(spark, silver_dir).summary()
 
 

@@ -52,6 +52,12 @@ def with_feed_names(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.toDF(*[names.get(column.lower(), column) for column in rows.columns])
 
 
+def with_declared_names(rows: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's business columns, in the order of ``rows``, under the names that the delivered files use."""
+    declared = {field.name: field.declared for field in feed.fields}
+    return rows.select(*[F.col(name).alias(declared[name]) for name in rows.columns if name in declared])
+
+
 def read_by_header(spark: SparkSession, bronze_dir: str, table_name: str, columns: Sequence[str]) -> DataFrame:
     """``path`` and ``columns`` as text, each taken from where the header of the row's own file puts it.
 

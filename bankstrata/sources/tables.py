@@ -83,8 +83,18 @@ class BatchTable:
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add a batch under the next free number, or under ``number`` unless that is published already."""
         if number not in self.numbers():
+            self.require_fit(rows)
             self.publish(self.stage(rows), number or self.last_number() + 1)
 
+    def require_fit(self, rows: DataFrame) -> None:
+        """Raise unless ``rows`` would be stored in the format and with the columns of the earlier batches."""
+        if last_number := self.last_number():
+            note = self.note(last_number)
+            stored = f"{note['file_format']} of {StructType.fromJson(note['schema']).simpleString()}"
+            offered = f"{self.file_format} of {rows.schema.simpleString()}"
+            if offered != stored:
+                raise ValueError(f"{self.root} holds {stored} and cannot take {offered}")
+
     def stage(self, rows: DataFrame) -> StagedBatch:
         """The first half of ``append``: write the rows where readers do not look."""
         staged = StagedBatch(f"_staged-{uuid.uuid4().hex}", rows.schema)
@@ -98,7 +108,7 @@ class BatchTable:
 
     def publish(self, staged: StagedBatch, number: int, **facts: Any) -> None:
         """The second half of ``append``: show the rows, and ``facts`` about them, in one step."""
-        note = {"schema": staged.schema.jsonValue(), **facts}
+        note = {"file_format": self.file_format, "schema": staged.schema.jsonValue(), **facts}
         self._folder.write_text(f"{staged.folder_name}/{_NOTE_FILE}", json.dumps(note))
         self._folder.rename(staged.folder_name, self.folder_name(number))
 

@@ -36,6 +36,14 @@ def test_run_then_report_over_csv_silver(run):
     assert "VALE BANK VEL" in run("report --silver @/silver")
 
 
+def test_an_export_bears_the_declared_names_and_feeds_the_report(run, tmp_path):
+    run("run @")
+    run("export @ @/handover")
+    (file,) = tmp_path.glob("handover/branches/*.csv")
+    assert file.read_text().startswith("BranchId,Bank_Name,Branch_Registration,Bank_city\nB1,VALE BANK,R1,VEL\n")
+    assert "VALE BANK VEL" in run("report --silver @/handover")
+
+
 def test_load_then_compact(run):
     assert "transactions/first.csv" in run("pending --bronze @/bronze --checkpoints @/state")
     assert "DEBIT" in run("load transactions --bronze @/bronze --silver @/silver --checkpoints @/state")

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from bankstrata.feeds import ACCOUNTS, BRANCHES, FEEDS, TRANSACTIONS
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS
 from bankstrata.plans.controls import transaction_totals_per_run
 from bankstrata.plans.incremental import BatchRefused
 from bankstrata.plans.lakehouse import Lakehouse
@@ -82,6 +82,16 @@ def test_a_batch_with_too_many_nulls_waits_until_its_file_is_put_right(new_load,
     assert_rows(load.read_silver().select("amount", "run_no"), [(1.0, 1), (None, 1)])
 
 
+@pytest.mark.parametrize("other_options", [{"strict": True}, {"silver_format": "csv"}])
+def test_a_batch_that_would_make_silver_unreadable_is_refused(new_load, deliver, other_options):
+    for number in (1, 2):
+        deliver(CUSTOMERS, f"{number}.csv", day(number), "C1,,,,2000000001")
+    new_load(CUSTOMERS).run(day(1))
+    with pytest.raises(ValueError, match="cannot take"):
+        new_load(CUSTOMERS, **other_options).run(day(2))
+    assert new_load(CUSTOMERS).run(day(2)).row_count == 1
+
+
 def test_a_file_that_is_uploaded_again_is_appended_again(new_load, deliver):
     for number in (1, 2):
         deliver(BRANCHES, "same.csv", day(number), "B1,a,b,c")

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bankstrata.operators import clipping, ranking
+from bankstrata.operators import clipping, ranking, sketches
 from bankstrata.operators.as_of import as_of_join
 from bankstrata.operators.components import connected_components
-from bankstrata.operators.missing import fill_typical, typical_values
+from bankstrata.operators.frames import repeat_rows, tally
+from bankstrata.operators.missing import fill_from, typical_values
 from bankstrata.operators.sessions import slot_spans, unite_spans
 from bankstrata.operators.similarity import similar_pairs
 from bankstrata.operators.skew import hot_keys, skew_join
@@ -31,7 +32,7 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 )
 def test_the_mode_ignores_nulls_and_prefers_the_lowest_value(frame, values, filled):
     rows = frame("x string", zip(values))
-    assert_rows(fill_typical(rows, among=rows, modes=["x"]), zip(filled))
+    assert_rows(fill_from(rows, typical_values(rows, modes=["x"])), zip(filled))
 
 
 @pytest.mark.parametrize(
@@ -39,7 +40,7 @@ def test_the_mode_ignores_nulls_and_prefers_the_lowest_value(frame, values, fill
 )
 def test_the_mean_takes_nan_for_missing(frame, values, filled):
     rows = frame("x double", zip(values))
-    assert_rows(fill_typical(rows, among=rows, means=["x"]), zip(filled))
+    assert_rows(fill_from(rows, typical_values(rows, means=["x"])), zip(filled))
 
 
 def test_statistics_taken_in_one_pass_do_not_mix(frame):
@@ -49,6 +50,28 @@ def test_statistics_taken_in_one_pass_do_not_mix(frame):
     assert_rows(found, [(1, "a", "y", 5.0), (None, None, "x", None)])
 
 
+def test_a_weight_counts_like_so_many_copies(frame):
+    counted = [("a", 1.0, 1), ("a", NAN, 999), ("b", 4.0, 1001), (None, 2.0, 1000), (None, None, 2500)]
+    rows = frame("label string, x double, copies long", counted)
+    copies = repeat_rows(rows, "copies")
+    assert_rows(tally(copies, "label", "x", name="copies"), counted)
+    assert_rows(typical_values(copies, ["label"], ["x"]), [("b", 6005 / 2002)])
+    assert_rows(typical_values(rows, ["label"], ["x"], weight="copies"), [("b", 6005 / 2002)])
+
+
+def test_sketches_stay_accurate_through_both_merging_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_SHARES", 5)
+    rows = spark.range(0, 600_000, 1, 20).selectExpr("0 AS k", "double(id) AS x", "if(id % 50 = 0, -1, id) AS item")
+
+    distinct = sketches.in_shares(rows).agg(sketches.distinct_sketch("item").alias("sketch"))
+    assert distinct.agg(sketches.distinct_estimate("sketch")).first()[0] == pytest.approx(588_001, rel=0.02)
+    quantiles = sketches.approx_quantiles(rows, "k", "x", {"median": 0.5, "top": 0.99}).first()
+    assert tuple(quantiles) == pytest.approx((0, 600_000, 300_000, 594_000), abs=600)
+    (frequent,) = sketches.frequent_values(rows, "item", 0.01).collect()
+    assert (frequent.item, frequent.total_count) == (-1, 600_000)
+    assert frequent.estimated_count == pytest.approx(12_000, abs=1200)
+
+
 @few_examples
 @given(rows=st.lists(st.tuples(*[st.none() | st.integers(0, 2)] * 3), max_size=30), partitions=st.integers(1, 5))
 def test_first_per_key_ignores_order_and_repeats(frame, rows, partitions):

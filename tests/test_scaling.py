@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, LOANS
+from bankstrata.operators.frames import repeat_rows
 from bankstrata.operators.ranking import top_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.gold.account_reports import dormant_accounts
@@ -65,6 +66,11 @@ def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed, se
     assert "skew=true" in final_plan(skew_join(facts, lookup, ["k"]))
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(frame):
+    copies = repeat_rows(frame("k string, copies long", [("hot", 200_000)]), "copies")
+    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 50_000
+
+
 def test_ranking_cuts_each_group_before_the_shuffle(spark, small_archive, final_plan):
     accounts = read_archive(spark, small_archive, ACCOUNTS)
     for ranked in (read_current(spark, small_archive, ACCOUNTS), top_per_key(accounts, ["branch_id"], ["balance"], 10)):
