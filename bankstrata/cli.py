@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import ACCOUNTS, CREDITS, FEEDS, LOANS, TRANSACTIONS, Feed
 from bankstrata.plans.bronze.archiving import archive_deliveries, archived_uploads, capture_raw_files
 from bankstrata.plans.bronze.intake import changed_files
-from bankstrata.plans.catalog import JOBS
+from bankstrata.plans.catalog import JOBS, job_defaults, parse_settings, run_job
 from bankstrata.plans.lakehouse import Lakehouse
-from bankstrata.plans.outputs import overwrite_table
 from bankstrata.plans.silver.compaction import compact_by_month, monthly_layout
 from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport, hand_over
 from bankstrata.plans.silver.loads import SilverLoad
@@ -49,7 +48,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean one feed's new files into silver and move its checkpoint."""
     folders = (args.bronze, args.silver, args.checkpoints)
     job = SilverLoad(spark, _feed(args.feed, args), *folders, args.strict, args.silver_format)
-    job.run(args.started_at)
+    run_no = job.run(args.started_at).run_no
+    job.null_report().where(F.col("run_no") == run_no).show(truncate=False)
     return job.read_silver()
 
 
@@ -142,11 +142,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 def job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the jobs over the bronze archive that the command 'jobs' lists."""
-    chosen = JOBS[args.name]
-    if "output_dir" in inspect.signature(chosen).parameters:
-        return chosen(spark, args.archive, output_dir=args.output)
-    result = chosen(spark, args.archive)
-    return overwrite_table(result, args.output, args.name) if args.output else result
+    return run_job(spark, args.name, args.archive, args.output, **args.settings)
 
 
 def _feed(name: str, args: Namespace) -> Feed:
@@ -187,6 +183,12 @@ _ARGUMENTS = {
     "--after": {"type": datetime.fromisoformat, "help": "only files modified after this UTC time"},
     "--from-run": {"type": int, "default": 1, "help": "leave out the rows of earlier runs"},
     "--keep-versions": {"type": int, "default": 2, "help": "how many versions must stay readable (default: 2)"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "SETTING=VALUE",
+        "help": "change one of the settings that 'jobs' lists; may be repeated",
+    },
     "--max-nulls": {
         "type": _null_limit,
         "action": "append",
@@ -211,7 +213,7 @@ _COMMANDS = {
     compact: ("--silver", "--table"),
     show: ("--table",),
     superseded: ("--table", "--keep-versions"),
-    job: ("name", "--archive", "--output"),
+    job: ("name", "--archive", "--output", "--set"),
 }
 
 
@@ -228,13 +230,25 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _print_jobs() -> None:
+    for name, listed in JOBS.items():
+        settings = f" Settings: {', '.join(job_defaults(name))}." if job_defaults(name) else ""
+        print(f"{name}: {inspect.getdoc(listed).splitlines()[0]}{settings}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command is None:
-        for name, listed in JOBS.items():
-            print(f"{name}: {inspect.getdoc(listed).splitlines()[0]}")
+        _print_jobs()
         return
+    if args.command is job:
+        try:
+            args.settings = parse_settings(args.name, args.set)
+        except ValueError as mistake:
+            parser.error(str(mistake))
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bankstrata").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()

@@ -44,11 +44,14 @@ def skew_join(
     restores that, and a side that Spark measures to be small is still broadcast.
 
     Values of the first key listed in ``hot`` (see ``hot_keys``) are salted outright: their left
-    rows are dealt to many lanes and their right rows are repeated in each.
+    rows are dealt to many lanes and their right rows are repeated in each. Left rows with a null
+    first key have no partner to meet, so they are always dealt out.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot split the left side's keys")
     left_lane = right_lane = F.hash(*keys).cast("long")
+    if how in ("left", "anti"):
+        left_lane = left_lane + F.when(F.isnull(keys[0]), F.spark_partition_id()).otherwise(0)
     if hot:
         lanes = 4 * shuffle_width(left.sparkSession)
         is_hot = F.col(keys[0]).isin(list(hot))

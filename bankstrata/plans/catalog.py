@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.functions.dates import utc_clock
 from bankstrata.plans.bronze import file_audits
 from bankstrata.plans.gold import (
     account_reports,
@@ -16,6 +19,7 @@ from bankstrata.plans.gold import (
     transaction_reports,
 )
 from bankstrata.plans.models import anomalies, dormancy, predictions, segments
+from bankstrata.plans.outputs import overwrite_table
 from bankstrata.plans.quality import audits, estimates, monitoring, repairs
 from bankstrata.plans.silver import handover, merges, reloads
 
@@ -97,3 +101,39 @@ _JOBS = (
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _JOBS}
+
+
+def run_job(
+    spark: SparkSession, name: str, archive_dir: str, output_dir: str | None = None, **settings: object
+) -> DataFrame:
+    """Run a job by name. With ``output_dir``, one that stores nothing itself has its result stored there."""
+    job = JOBS[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, archive_dir, output_dir=output_dir, **settings)
+    result = job(spark, archive_dir, **settings)
+    return overwrite_table(result, output_dir, name) if output_dir else result
+
+
+def job_defaults(name: str) -> dict[str, object]:
+    """The settings of a job, such as its reporting dates and limits, with their default values."""
+    _spark, _archive_dir, *others = inspect.signature(JOBS[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in others if parameter.name != "output_dir"}
+
+
+def parse_settings(name: str, assignments: Iterable[str]) -> dict[str, object]:
+    """Read texts such as ``as_of=2025-07-01`` as settings of a job. Several times are separated by commas."""
+    defaults, settings = job_defaults(name), {}
+    for assignment in assignments:
+        setting, _, text = assignment.partition("=")
+        if setting not in defaults:
+            raise ValueError(f"{name} has no setting {setting!r}; it has {', '.join(defaults) or 'none'}")
+        settings[setting] = _parse_like(defaults[setting], text)
+    return settings
+
+
+def _parse_like(example: object, text: str) -> object:
+    if isinstance(example, tuple):
+        return tuple(_parse_like(example[0], part) for part in text.split(",") if part)
+    if isinstance(example, datetime):
+        return utc_clock(datetime.fromisoformat(text))
+    return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)

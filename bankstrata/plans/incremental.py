@@ -71,6 +71,16 @@ class IncrementalLoad(ABC):
         log.info("%s", report)
         return report
 
+    def null_report(self) -> DataFrame:
+        """``run_no``, ``column_name``, ``row_count`` and ``null_count``, as counted by each run that stored rows."""
+        notes = {run_no: self.table.note(run_no) for run_no in self.table.numbers()}
+        counts = [
+            (run_no, name, note["row_count"], null_count)
+            for run_no, note in notes.items()
+            for name, null_count in note.get("null_counts", {}).items()
+        ]
+        return self.spark.createDataFrame(counts, "run_no int, column_name string, row_count long, null_count long")
+
     def _store(self, increment: Increment, run_no: int) -> tuple[int, dict[str, int]]:
         nulls = Observation()
         rows = self.prepare(increment, nulls)
@@ -100,6 +110,4 @@ def recover_checkpoint(checkpoints: CheckpointStore, table_name: str, table: Bat
     if covered is None:
         return checkpoint
     loaded_until = datetime.fromisoformat(covered)
-    if checkpoint.last_run is not None and loaded_until <= checkpoint.last_run:
-        return checkpoint
-    return checkpoints.advance(table_name, loaded_until)
+    return checkpoint if checkpoint.covers(loaded_until) else checkpoints.advance(table_name, loaded_until)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,11 @@ def _read_untyped(spark: SparkSession, silver_dir: str, feed: Feed) -> DataFrame
 
 
 def kpi_report_from_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand the cleaned archive over as CSV and sum up the KPI report that its receivers will get."""
-    silver_dir = table_folder(spark, output_dir, "silver_csv")
+    """Hand the cleaned archive over as CSV and sum up the KPI report that its receivers will get.
+
+    Every call writes a complete handover to a new folder, ``silver_csv/<UTC time>``.
+    """
+    silver_dir = table_folder(spark, output_dir, f"silver_csv/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
     hand_over(spark, lambda feed: clean(read_archive(spark, archive_dir, feed), feed), silver_dir)
     return CsvKpiReport(spark, silver_dir).summary()
 

@@ -4,8 +4,8 @@ A ``merge_*`` function takes archive rows, with ``source_file`` and ``landed_at`
 the run, which must rise from merge to merge. A run that is already stored is not applied again, and
 one that stops midway leaves the table as it was, so any merge can simply be retried.
 
-The other jobs build such a table from the archive, with one merge per period between ``cutoffs``.
-``bankstrata.streaming.merging`` keeps one up to date as the archive grows.
+The other jobs bring such a table up to date with the archive, in one merge per period between ``cutoffs``.
+``bankstrata.streaming.merging`` does so as a stream. Each numbers its own runs, so use one of them per table.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from bankstrata.operators.frames import tally
 from bankstrata.operators.ranking import first_per_key
 from bankstrata.operators.skew import skew_join
 from bankstrata.plans.outputs import table_folder
-from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
+from bankstrata.sources.archive import MIDYEAR, landed_between, read_archive
+from bankstrata.sources.checkpoints import CheckpointStore
 from bankstrata.sources.tables import BatchTable, SnapshotTable
 
 _UPLOAD = ["source_file", "landed_at"]
@@ -161,14 +162,30 @@ class MergedTable:
     merge: Callable[[DataFrame, str, int], None]
     read: Callable[[SparkSession, str], DataFrame]
 
-    def backfill(
+    def catch_up(
         self, spark: SparkSession, archive_dir: str, output_dir: str | None, cutoffs: Sequence[datetime]
     ) -> DataFrame:
-        """Merge the periods in order. The last is offered twice, as after a retry, which changes nothing."""
+        """Merge the rows that landed since the last call, split at the ascending ``cutoffs``, and read the table.
+
+        A run's period is recorded before it is merged, so that a retry merges the very same rows.
+        """
         table_dir = table_folder(spark, output_dir, self.name)
-        runs = list(enumerate(split_by_landing(read_archive(spark, archive_dir, self.feed), cutoffs), start=1))
-        for run_no, increment in [*runs, runs[-1]]:
-            self.merge(increment, table_dir, run_no)
+        rows = read_archive(spark, archive_dir, self.feed)
+        periods = CheckpointStore(spark, f"{table_dir}/_periods")
+
+        def merge_latest_period() -> None:
+            if run_no := periods.read(self.name).run_count:
+                after, until = (periods.after_run(self.name, number).last_run for number in (run_no - 1, run_no))
+                self.merge(landed_between(rows, after, until), table_dir, run_no)
+
+        newest = rows.agg(F.max("landed_at")).first()[0] or datetime.min
+        merge_latest_period()
+        for end in [*(cutoff for cutoff in cutoffs if cutoff < newest), newest]:
+            if not periods.read(self.name).covers(end):
+                periods.advance(self.name, end)
+                merge_latest_period()
+        # Offered once more, as the next call will do, the last period is recognised and changes nothing.
+        merge_latest_period()
         return self.read(spark, table_dir)
 
 
@@ -183,33 +200,33 @@ MERGED_TABLES = (CURRENT_ACCOUNTS, CUSTOMER_HISTORY, UNIQUE_TRANSACTIONS, MONTHL
 def accounts_upsert(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Build the table of current accounts, updating known ids and inserting new ones."""
-    return CURRENT_ACCOUNTS.backfill(spark, archive_dir, output_dir, cutoffs)
+    """Maintain the table of current accounts, updating known ids and inserting new ones."""
+    return CURRENT_ACCOUNTS.catch_up(spark, archive_dir, output_dir, cutoffs)
 
 
 def customers_history_merge(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Build the history of each customer's details, with the period in which each version held."""
-    return CUSTOMER_HISTORY.backfill(spark, archive_dir, output_dir, cutoffs)
+    """Maintain the history of each customer's details, with the period in which each version held."""
+    return CUSTOMER_HISTORY.catch_up(spark, archive_dir, output_dir, cutoffs)
 
 
 def transactions_insert_new_merge(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Build a table with the first delivery of each transaction id, so that none counts twice."""
-    return UNIQUE_TRANSACTIONS.backfill(spark, archive_dir, output_dir, cutoffs)
+    """Maintain a table with the first delivery of each transaction id, so that none counts twice."""
+    return UNIQUE_TRANSACTIONS.catch_up(spark, archive_dir, output_dir, cutoffs)
 
 
 def gold_totals_incremental_refresh(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Build the monthly totals of each account, letting late transactions reopen old months."""
-    return MONTHLY_TOTALS.backfill(spark, archive_dir, output_dir, cutoffs)
+    """Maintain the monthly totals of each account, letting late transactions reopen old months."""
+    return MONTHLY_TOTALS.catch_up(spark, archive_dir, output_dir, cutoffs)
 
 
 def reuploaded_file_replace(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Build transactions in which a file's new upload replaces its old one, and report on each file."""
-    return LATEST_UPLOADS.backfill(spark, archive_dir, output_dir, cutoffs)
+    """Maintain transactions in which a file's new upload replaces its old one, and report on each file."""
+    return LATEST_UPLOADS.catch_up(spark, archive_dir, output_dir, cutoffs)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
-from bankstrata.plans.outputs import append_table
+from bankstrata.plans.outputs import append_table, overwrite_table
 from bankstrata.plans.silver import cleaning
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.archive import read_archive, read_business_rows
@@ -73,4 +73,4 @@ def transactions_strict_clean(spark: SparkSession, archive_dir: str) -> DataFram
 def transactions_reject_list(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the transactions that strict cleaning drops, with their file and what they lack."""
     rejected = cleaning.rejected_transactions(read_archive(spark, archive_dir, TRANSACTIONS))
-    return append_table(rejected, output_dir, "quarantine/transactions")
+    return overwrite_table(rejected, output_dir, "quarantine/transactions")

@@ -72,10 +72,13 @@ def current_rows(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     return first_per_key(keyed, [feed.key], F.desc("landed_at")).select(feed.key, *wanted, "landed_at")
 
 
+def landed_between(rows: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows that landed after one UTC time, up to and including another. None leaves that side open."""
+    if after is not None:
+        rows = rows.where(F.col("landed_at") > clock_literal(after))
+    return rows if until is None else rows.where(F.col("landed_at") <= clock_literal(until))
+
+
 def split_by_landing(rows: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """The rows that landed up to and including each of the ascending cutoffs, and then the rest."""
-    parts = []
-    for after, until in pairwise([None, *cutoffs, None]):
-        part = rows if after is None else rows.where(F.col("landed_at") > clock_literal(after))
-        parts.append(part if until is None else part.where(F.col("landed_at") <= clock_literal(until)))
-    return parts
+    return [landed_between(rows, after, until) for after, until in pairwise([None, *cutoffs, None])]

@@ -28,6 +28,10 @@ class Checkpoint:
     last_run: datetime | None
     run_count: int
 
+    def covers(self, moment: datetime) -> bool:
+        """Whether the runs so far reach up to a UTC time."""
+        return self.last_run is not None and moment <= self.last_run
+
 
 class CheckpointStore:
     """The finished runs of each feed, as one small JSON file per run in ``<root>/table_name=<feed>``.
@@ -44,12 +48,14 @@ class CheckpointStore:
 
     def read(self, table_name: str) -> Checkpoint:
         """The checkpoint of one feed."""
-        folder = self._folder_of(table_name)
-        run_count = folder.count(_RUN_FILE.format("*"))
-        if not run_count:
+        return self.after_run(table_name, self._folder_of(table_name).count(_RUN_FILE.format("*")))
+
+    def after_run(self, table_name: str, run_no: int) -> Checkpoint:
+        """The checkpoint of one feed as a run left it. Runs count from 1, so 0 gives the state before any."""
+        if run_no == 0:
             return Checkpoint(None, 0)
-        latest = json.loads(folder.read_text(_RUN_FILE.format(run_count)))
-        return Checkpoint(datetime.fromisoformat(latest["last_run"]), run_count)
+        run = json.loads(self._folder_of(table_name).read_text(_RUN_FILE.format(run_no)))
+        return Checkpoint(datetime.fromisoformat(run["last_run"]), run_no)
 
     def last_runs(self, table_names: Iterable[str]) -> dict[str, datetime | None]:
         """The time in each of several feeds' checkpoints."""

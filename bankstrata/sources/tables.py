@@ -8,6 +8,7 @@ at most once. Each table has one writer at a time, on a file system that renames
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 # Stored CSV keeps every value intact: outer spaces, line breaks, microseconds, and empty text as
 # opposed to null. The reader tells the last two apart once it has another word for null.
 _CSV = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -111,6 +114,7 @@ class BatchTable:
         note = {"file_format": self.file_format, "schema": staged.schema.jsonValue(), **facts}
         self._folder.write_text(f"{staged.folder_name}/{_NOTE_FILE}", json.dumps(note))
         self._folder.rename(staged.folder_name, self.folder_name(number))
+        log.info("published %s/%s", self.root, self.folder_name(number))
 
     def partitions_of(self, number: int) -> list[str | None]:
         """The values of the partition column that occur in a published batch, as text."""

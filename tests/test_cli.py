@@ -96,6 +96,13 @@ def test_a_job_stores_its_result_under_its_name(spark, run, small_archive, tmp_p
     assert SnapshotTable(spark, f"{tmp_path}/gold/{name}").read().count() > 20
 
 
+def test_a_job_takes_settings(run, small_archive):
+    preview = f"job transactions_preview --archive {small_archive} --set"
+    assert run(f"{preview} count=2").count("|T0") == 2
+    with pytest.raises(SystemExit):
+        run(f"{preview} count=two")
+
+
 def test_a_second_run_supersedes_the_first_result(run, small_archive, tmp_path):
     for _ in range(2):
         run(f"job branches_strict_clean --archive {small_archive} --output @/gold")

@@ -45,6 +45,8 @@ def test_each_increment_is_cleaned_on_its_own(new_load, deliver, silver_format):
 
     assert (first.checkpoint_before, second.checkpoint_before) == (None, day(2))
     assert first.null_counts["account_type"] == load.table.note(1)["null_counts"]["account_type"] == 1
+    untyped = load.null_report().where("column_name = 'account_type'")
+    assert_rows(untyped, [(1, "account_type", 2, 1), (2, "account_type", 2, 1)])
     assert_rows(
         load.read_silver().select("account_id", "account_type", "run_no"),
         [("A1", "Savings", 1), ("A2", "Savings", 1), ("A2", "Current", 2), ("A3", "Current", 2)],

@@ -51,6 +51,13 @@ def test_salting_spreads_even_exact_copies(skewed, set_conf):
     assert largest_share(skew_join(facts, lookup, ["k"], hot=hot_keys(facts, "k"))) < 0.2
 
 
+def test_the_null_keys_of_a_left_join_are_spread(skewed, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts, lookup = skewed
+    joined = skew_join(facts.selectExpr("nullif(k, -1) AS k"), lookup, ["k"], "left")
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.2 * 90_000
+
+
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed, set_conf, final_plan):
     set_conf(
         {

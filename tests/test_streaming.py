@@ -164,5 +164,5 @@ def test_a_streamed_merge_ends_like_a_backfill(spark, arrive, folders, awkward_a
     rows = pq.read_table(f"{awkward_archive}/{table.feed.archive_name}.parquet").to_pylist()
     keep_merged(table, arrive(table.feed, *[row for row in rows if row["landed_at"] <= MIDYEAR]), *folders)
     stream = arrive(table.feed, *[row for row in rows if row["landed_at"] > MIDYEAR])
-    backfilled = table.backfill(spark, awkward_archive, None, [MIDYEAR])
+    backfilled = table.catch_up(spark, awkward_archive, None, [MIDYEAR])
     assert_rows(with_replay(lambda: keep_merged(table, stream, *folders)), table_rows(backfilled.toArrow()))
