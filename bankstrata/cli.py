@@ -23,7 +23,7 @@ from bankstrata.plans.silver.loads import SilverLoad
 from bankstrata.plans.silver.merges import MERGED_TABLES
 from bankstrata.plans.silver.reloads import reload_linked_accounts
 from bankstrata.runtime import materialize, session_builder
-from bankstrata.sources.archive import read_archive, read_current
+from bankstrata.sources.archive import landed_between, read_archive, read_current
 from bankstrata.sources.checkpoints import CheckpointStore, read_old_checkpoints
 from bankstrata.sources.tables import SnapshotTable
 from bankstrata.streaming.bursts import detect_bursts
@@ -63,8 +63,10 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the rows of all new files, typed but uncleaned, to the bronze archive."""
-    archive_deliveries(spark, args.bronze, args.archive, args.started_at, [_feed(name, args) for name in FEEDS])
-    return archived_uploads(spark, args.archive).orderBy(F.desc("landed_at"), "source_file")
+    feeds = [_feed(name, args) for name in FEEDS]
+    reports = archive_deliveries(spark, args.bronze, args.archive, args.started_at, feeds)
+    since = min(report.checkpoint_before or datetime.min for report in reports)
+    return landed_between(archived_uploads(spark, args.archive), since, None).orderBy("landed_at", "source_file")
 
 
 def capture(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,20 +76,20 @@ def capture(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a table up to date with the Parquet files that were added to the archive."""
-
-    def source(feed: Feed) -> DataFrame:
-        return stream_archive(spark, args.archive, feed, args.files_per_batch)
-
     folders = (args.table, args.checkpoints)
+    # Merges and the match rely on the order of landing, which splitting a backlog by files would break.
     if merged := _MERGED_TABLES.get(args.result):
-        return keep_merged(merged, source(merged.feed), *folders)
+        return keep_merged(merged, stream_archive(spark, args.archive, merged.feed), *folders)
     if args.result == "loan-credit":
         busy = busy_borrowers(read_archive(spark, args.archive, LOANS), read_archive(spark, args.archive, CREDITS))
-        return match_loans_to_credits(source(LOANS), source(CREDITS), *folders, busy)
+        loans, credits = (stream_archive(spark, args.archive, feed) for feed in (LOANS, CREDITS))
+        return match_loans_to_credits(loans, credits, *folders, busy)
+
+    transactions = stream_archive(spark, args.archive, TRANSACTIONS, args.files_per_batch)
     if args.result == "customer-totals":
         owners = materialize(read_current(spark, args.archive, ACCOUNTS, "customer_id"), "owners")
-        return keep_customer_totals(source(TRANSACTIONS), owners, *folders)
-    return _TRANSACTION_STREAMS[args.result](source(TRANSACTIONS), *folders)
+        return keep_customer_totals(transactions, owners, *folders)
+    return _TRANSACTION_STREAMS[args.result](transactions, *folders)
 
 
 def reload_accounts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,7 +181,7 @@ _ARGUMENTS = {
     "--multiline": {"action": "store_true", "help": "quoted CSV values may hold line breaks"},
     "--timestamp-format": {"help": "Spark pattern of the transaction times, if they are not ISO"},
     "--started-at": {"type": datetime.fromisoformat, "help": "take files up to this UTC time (default: now)"},
-    "--files-per-batch": {"type": int, "help": "split a backlog into batches of this many files"},
+    "--files-per-batch": {"type": int, "help": "for dedup, totals and bursts: the most files in one batch"},
     "--after": {"type": datetime.fromisoformat, "help": "only files modified after this UTC time"},
     "--from-run": {"type": int, "default": 1, "help": "leave out the rows of earlier runs"},
     "--keep-versions": {"type": int, "default": 2, "help": "how many versions must stay readable (default: 2)"},

@@ -13,6 +13,7 @@ from bankstrata.feeds import Feed
 from bankstrata.operators.missing import ROW_COUNT
 from bankstrata.sources.bronze import Increment, read_increment
 from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore
+from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,8 @@ class IncrementalLoad(ABC):
         Where uploads become visible some time after their modification time, pass a start that lies
         at least so far back.
         """
+        # A mistyped or unmounted folder would look empty, and the checkpoint would move past its files.
+        Folder(self.spark, self.bronze_dir).require()
         checkpoint = recover_checkpoint(self.checkpoints, self.feed.name, self.table)
         run_no = max(checkpoint.run_count, self.table.last_number()) + 1
         increment = read_increment(self.spark, self.bronze_dir, self.feed, checkpoint.last_run, started_at)

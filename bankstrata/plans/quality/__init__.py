@@ -1 +1 @@
-"""Jobs that judge the delivered rows: audits, estimates, monitoring and lists of possible repairs."""
+"""Jobs that examine the delivered rows: audits, estimates, monitoring and lists of possible repairs."""

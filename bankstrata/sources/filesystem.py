@@ -28,6 +28,11 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless the folder is there."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self._path.toString()}")
+
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""
         self._fs.mkdirs(self._path)

@@ -25,7 +25,9 @@ def list_files(
     The top ``spread_levels`` levels are listed one at a time, and the folders found there are dealt
     out to tasks anew. Below them each task walks its share of the tree.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Folder(spark, root).uri_prefix())
+    tree = Folder(spark, root)
+    tree.require()
+    uri = re.sub(r"^s3[an]:", "s3:", tree.uri_prefix())
     entries = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(subfolders))).alias("path"),
         F.lit(True).alias("is_folder"),
@@ -54,8 +56,7 @@ def _folder_opener(uri: str, recursive: bool) -> Callable[[Iterator[pa.RecordBat
                     {
                         "path": entry.path.removeprefix(base),
                         "is_folder": not entry.is_file,
-                        # Whole milliseconds, which is what Spark's file scans see.
-                        "modified_at": entry.mtime_ns // 1_000_000 * 1000 if entry.is_file else None,
+                        "modified_at": entry.mtime_ns // 1000 if entry.is_file else None,
                         "size_bytes": entry.size,
                     }
                     for entry in store.get_file_info(selector)

@@ -38,7 +38,8 @@ def match_loans_to_credits(
     """Append each pair of a loan and a credit record of its borrower that landed within 30 days of it.
 
     Both streams carry archive rows in order of ``landed_at``, give or take ``disorder``. That lets the
-    join forget rows that can find no more partners. With None it accepts any order and forgets nothing.
+    join forget rows that can find no more partners; a row that comes later still raises ``RowsTooLate``.
+    With None it accepts any order and forgets nothing.
 
     The state of ``busy_customers`` (see ``busy_borrowers``) is spread over many tasks. The list given at the
     first start is kept with the checkpoint, because stored rows must stay in their lanes.
@@ -75,7 +76,7 @@ def match_loans_to_credits(
             debt_income_ratio(finite("monthly_debt"), finite("annual_income")).alias("debt_income_ratio"),
         )
     )
-    catch_up(pairs.writeStream.format("parquet").option("path", table_dir), checkpoint_dir)
+    catch_up(spark, pairs.writeStream.format("parquet").option("path", table_dir), checkpoint_dir)
     return spark.read.schema(pairs.schema).parquet(table_dir)
 
 

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bankstrata.feeds import Feed
+from bankstrata.runtime import PARTITIONS_SETTING, default_setting, shuffle_width
 from bankstrata.sources.archive import archive_path
 from bankstrata.sources.bronze import FILES_OF_ANY_AGE
 
 
+class RowsTooLate(RuntimeError):
+    """A stream's watermark has dropped rows, so its output is incomplete."""
+
+
 def stream_archive(spark: SparkSession, archive_dir: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """A feed's archive table as a stream of the Parquet files that are added to its folder, oldest first."""
     reader = spark.readStream.schema(feed.archive_schema).options(**FILES_OF_ANY_AGE)
@@ -20,13 +25,21 @@ def stream_archive(spark: SparkSession, archive_dir: str, feed: Feed, files_per_
     return reader.parquet(archive_path(archive_dir, feed), recursiveFileLookup=True)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process everything that has arrived since the stream's checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
+    """Process everything that has arrived since the stream's checkpoint, then stop.
+
+    Spark drops rows behind a watermark without a word. Here that ends the run with ``RowsTooLate``.
+    """
+    # A stream copies the session's settings as it starts, and keeps its number of state partitions for good.
+    with default_setting(spark, PARTITIONS_SETTING, shuffle_width(spark)):
+        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RowsTooLate(f"the stream at {checkpoint_dir} dropped {dropped} rows; rebuild it allowing more disorder")
 
 
 def store_batches(
@@ -37,5 +50,5 @@ def store_batches(
     After a failure the last batch comes again under the same number, which the tables publish only once.
     A checkpoint and its tables therefore belong together: never start one afresh without the other.
     """
-    writer = stream.writeStream.outputMode(output_mode)
-    catch_up(writer.foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1)), checkpoint_dir)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
+    catch_up(stream.sparkSession, writer, checkpoint_dir)

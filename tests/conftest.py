@@ -36,20 +36,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def set_conf(spark):
-    """Change session settings for the length of one test."""
+    """Change session settings for the length of one test. None unsets one."""
     before = {}
 
     def change(settings: dict[str, object]) -> None:
         for key, value in settings.items():
             before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    change(before)
 
 
 @pytest.fixture(scope="session")

@@ -54,6 +54,7 @@ def test_each_increment_is_cleaned_on_its_own(new_load, deliver, silver_format):
 
 
 def test_a_run_without_files_writes_nothing_and_still_moves_the_checkpoint(new_load, deliver, tmp_path):
+    (tmp_path / "bronze").mkdir()
     load = new_load(ACCOUNTS)
     assert load.run(day(1)).null_counts is None
     assert load.checkpoints.read("accounts").last_run == day(1)
@@ -64,6 +65,13 @@ def test_a_run_without_files_writes_nothing_and_still_moves_the_checkpoint(new_l
     assert_rows(load.read_silver().select("account_id", "run_no"), [("A1", 2)])
 
 
+def test_a_missing_bronze_folder_is_an_error_and_leaves_the_checkpoint(new_load):
+    load = new_load(ACCOUNTS)
+    with pytest.raises(FileNotFoundError, match="bronze"):
+        load.run(day(1))
+    assert load.checkpoints.read("accounts").last_run is None
+
+
 def test_a_batch_may_lose_all_its_rows_in_screening(new_load, deliver):
     deliver(ACCOUNTS, "a.csv", day(1), ",C1,Savings")
     load = new_load(ACCOUNTS.with_null_limits({"balance": 0}))

@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from bankstrata.feeds import CREDITS, LOANS, TRANSACTIONS
 from bankstrata.plans.silver.merges import MERGED_TABLES
+from bankstrata.runtime import PARTITIONS_SETTING
 from bankstrata.sources.tables import BatchTable
 from bankstrata.streaming.bursts import detect_bursts
 from bankstrata.streaming.matching import match_loans_to_credits
 from bankstrata.streaming.merging import keep_merged
-from bankstrata.streaming.runner import stream_archive
+from bankstrata.streaming.runner import RowsTooLate, stream_archive
 from bankstrata.streaming.silver import SilverStream, deduplicate_transactions
 from bankstrata.streaming.totals import keep_customer_totals, keep_daily_totals
 from tests.archives import AUTUMN, MIDYEAR, NAN, SPRING, archive_table, csv_text, write_file
@@ -103,6 +104,15 @@ def test_a_late_row_corrects_a_past_day(arrive, folders):
     assert_rows(totals, [(date(2024, 3, 1), "DEBIT", 2, 3.0, 5.0), untyped])
 
 
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_state_has_a_partition_per_core_unless_a_number_is_chosen(spark, set_conf, arrive, folders, chosen):
+    set_conf({PARTITIONS_SETTING: chosen})
+    keep_daily_totals(arrive(TRANSACTIONS, {"transaction_date": SPRING}), *folders)
+    state = spark.read.load(folders[1], "state-metadata").first()
+    assert state.numPartitions == int(chosen or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(PARTITIONS_SETTING, None) == chosen
+
+
 def test_customer_totals_count_every_row_once(arrive, frame, folders):
     owners = frame("account_id string, customer_id string", [("A1", "C1"), ("A2", "C1"), ("A3", None)])
     first = {"account_id": "A1", "amount": 1.0, "transaction_date": AUTUMN}
@@ -159,6 +169,16 @@ def test_the_match_forgets_rows_that_can_find_no_more_partners(spark, arrive, fo
         assert_rows(state.select("value.landed_at"), [(AUTUMN,)])
 
 
+def test_a_row_that_is_too_late_to_match_does_not_go_unnoticed(arrive, folders):
+    def match(time):
+        row = {"loan_id": "L1", "customer_id": "C1", "landed_at": time}
+        return match_loans_to_credits(arrive(LOANS, row), arrive(CREDITS, row), *folders)
+
+    match(AUTUMN)
+    with pytest.raises(RowsTooLate, match="dropped 2 rows"):
+        match(SPRING)
+
+
 @pytest.mark.parametrize("table", MERGED_TABLES, ids=lambda table: table.name)
 def test_a_streamed_merge_ends_like_a_backfill(spark, arrive, folders, awkward_archive, table):
     rows = pq.read_table(f"{awkward_archive}/{table.feed.archive_name}.parquet").to_pylist()
