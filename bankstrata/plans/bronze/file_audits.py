@@ -28,17 +28,11 @@ def header_drift_check(spark: SparkSession, archive_dir: str) -> DataFrame:
 
     ``status`` is ``ok``, ``reordered``, ``different`` or, without any line, ``empty``.
     """
-    first_line = F.regexp_extract("content", r"(?md)^[\x00-\x09\x0B-\x20]*+[^\x00-\x20].*+\n?", 0)
-    header = without_byte_order_mark(F.regexp_replace("first_line", r"\r?\n", ""))
-    files = (
-        _data_files(spark, archive_dir, CSV_FEEDS)
-        .withColumn("first_line", first_line)
-        .withColumns(
-            {
-                "found": F.when(F.col("first_line") == "", F.array()).otherwise(csv_fields(F.lower(header))),
-                "declared": _per_csv_feed(lambda feed: [field.declared.lower() for field in feed.fields]),
-            }
-        )
+    files = _csv_headers(spark, archive_dir).withColumns(
+        {
+            "found": F.transform("header", F.lower),
+            "declared": _per_csv_feed(lambda feed: [field.declared.lower() for field in feed.fields]),
+        }
     )
     status = (
         F.when(F.size("found") == 0, "empty")
@@ -57,24 +51,25 @@ def header_drift_check(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find for every column of every CSV file the narrowest type that fits all its values."""
-    is_header, field = F.col("is_first"), F.col("field")
-    line = F.when(is_header, without_byte_order_mark(F.col("line_text"))).otherwise(F.col("line_text"))
-    fields = _lines(_data_files(spark, archive_dir, CSV_FEEDS)).select(
-        "path", "is_first", F.posexplode(csv_fields(line)).alias("position", "field")
+    values = (
+        _lines(_data_files(spark, archive_dir, CSV_FEEDS))
+        .where(~F.col("is_first"))
+        .select("path", F.posexplode(csv_fields(F.col("line_text"))).alias("position", "value"))
+        .where(F.col("value") != "")
     )
-
-    value = F.when(~is_header & (field != ""), field)
-    value_count = F.count(value)
-    narrowest = F.when(value_count == 0, "string")
-    for name, data_type in INFERRED_TYPES.items():
-        narrowest = narrowest.when(F.count(parse_as(value, data_type)) == value_count, name)
-    types = fields.groupBy("path", "position").agg(
-        narrowest.otherwise("string").alias("inferred_type"), value_count.alias("value_count")
+    fitting = [
+        F.when(F.every(parse_as(F.col("value"), data_type).isNotNull()), name)
+        for name, data_type in INFERRED_TYPES.items()
+    ]
+    types = values.groupBy("path", "position").agg(
+        F.coalesce(*fitting).alias("inferred_type"), F.count("*").alias("value_count")
     )
     return (
-        fields.where(is_header)
-        .join(types, ["path", "position"])
-        .selectExpr("path", "position + 1 AS column_no", "field AS column_name", "inferred_type", "value_count")
+        _csv_headers(spark, archive_dir)
+        .select("path", F.posexplode("header").alias("position", "column_name"))
+        .join(types, ["path", "position"], "left")
+        .fillna({"inferred_type": "string", "value_count": 0})
+        .selectExpr("path", "position + 1 AS column_no", "column_name", "inferred_type", "value_count")
     )
 
 
@@ -165,6 +160,17 @@ def _data_files(spark: SparkSession, archive_dir: str, feeds: Iterable[Feed]) ->
     return files.where(F.col("table_name").isNotNull())
 
 
+def _csv_headers(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """``path``, ``table_name`` and as ``header`` the fields of each CSV file's first non-blank line, if any."""
+    first_line = F.regexp_extract("content", r"(?md)^[\x00-\x09\x0B-\x20]*+[^\x00-\x20].*+\n?", 0)
+    fields = csv_fields(without_byte_order_mark(F.regexp_replace("first_line", r"\r?\n", "")))
+    return (
+        _data_files(spark, archive_dir, CSV_FEEDS)
+        .withColumn("first_line", first_line)
+        .select("path", "table_name", F.when(F.col("first_line") == "", F.array()).otherwise(fields).alias("header"))
+    )
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """The files' non-blank lines, dealt out over the cluster so that a huge file is not one task's work.
 

@@ -165,7 +165,9 @@ def batch_fill_statistics(spark: SparkSession, archive_dir: str) -> DataFrame:
     batches = loans.groupBy("month_start").agg(
         F.count("*").alias("row_count"), *[F.count_if(F.isnull(value)).alias(name) for name, value in gaps.items()]
     )
-    return batches.join(typical_values(loans, LOAN_MODES, LOAN_MEANS, by=["month_start"]), "month_start").select(
+    statistics = typical_values(loans, LOAN_MODES, LOAN_MEANS, by=["month_start"])
+    # An inner join would push a null filter into one side only, and the two could not share their shuffle.
+    return batches.join(statistics, "month_start", "left").select(
         "month_start",
         "row_count",
         *[F.col(name).alias(f"{name}_mode") for name in LOAN_MODES],

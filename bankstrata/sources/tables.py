@@ -144,8 +144,8 @@ class BatchTable:
         options = _READ_OPTIONS[self.file_format] | {"basePath": self.root}
         rows = self.spark.read.load(folders, self.file_format, numbered, **options)
         if partitions is not None:
-            value = F.col(self.partition_column)
-            rows = rows.where(value.isin(list(partitions)) | (value.isNull() & F.lit(None in partitions)))
+            name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
+            rows = rows.where(name.isin(_partition_names(partitions)))
         return rows.select(*numbered.names) if self.partition_column else rows
 
 
@@ -235,11 +235,16 @@ class SnapshotTable:
         return [path for path in paths if Folder(self.spark, path).exists()]
 
     def _holding(self, folders: list[str], partitions: Sequence[object]) -> list[str]:
-        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in folders if folder.rpartition("=")[2] in values]
+        names = _partition_names(partitions)
+        return [folder for folder in folders if folder.rpartition("=")[2] in names]
 
     def _read_folders(self, base: str, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
+
+
+def _partition_names(values: Sequence[object]) -> set[str]:
+    """Partition values as they are written in folder names."""
+    return {_NULL_PARTITION if value is None else str(value) for value in values}

@@ -1,7 +1,7 @@
 """Streams across restarts, replays and late rows. All records are made up for the tests."""
 
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -92,6 +92,13 @@ def test_a_repeat_is_recognised_after_any_delay(arrive, folders):
     assert_rows(stored.select("transaction_id", "amount"), [("T1", NAN), ("T1", 5.0), ("T2", None), (None, 0.0)])
 
 
+def test_repeats_with_placeholder_dates_are_recognised(arrive, folders):
+    placeholders = [datetime.min, datetime.max]
+    for _ in range(2):
+        stream = arrive(TRANSACTIONS, *[{"transaction_date": time} for time in placeholders])
+        assert_rows(deduplicate_transactions(stream, *folders).select("transaction_date"), zip(placeholders))
+
+
 def test_a_late_row_corrects_a_past_day(arrive, folders):
     def debit(time, amount):
         return {"transaction_type": " debit", "transaction_date": time, "amount": amount}
