@@ -27,7 +27,7 @@ from bankstrata.sources.archive import landed_between, read_archive, read_curren
 from bankstrata.sources.checkpoints import CheckpointStore, read_old_checkpoints
 from bankstrata.sources.tables import SnapshotTable
 from bankstrata.streaming.bursts import detect_bursts
-from bankstrata.streaming.matching import busy_borrowers, match_loans_to_credits
+from bankstrata.streaming.matching import match_loans_to_credits, plan_lanes
 from bankstrata.streaming.merging import keep_merged
 from bankstrata.streaming.runner import stream_archive
 from bankstrata.streaming.silver import SilverStream, deduplicate_transactions
@@ -81,9 +81,9 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     if merged := _MERGED_TABLES.get(args.result):
         return keep_merged(merged, stream_archive(spark, args.archive, merged.feed), *folders)
     if args.result == "loan-credit":
-        busy = busy_borrowers(read_archive(spark, args.archive, LOANS), read_archive(spark, args.archive, CREDITS))
+        lanes = plan_lanes(read_archive(spark, args.archive, LOANS), read_archive(spark, args.archive, CREDITS))
         loans, credits = (stream_archive(spark, args.archive, feed) for feed in (LOANS, CREDITS))
-        return match_loans_to_credits(loans, credits, *folders, busy)
+        return match_loans_to_credits(loans, credits, *folders, lanes)
 
     transactions = stream_archive(spark, args.archive, TRANSACTIONS, args.files_per_batch)
     if args.result == "customer-totals":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators.frames import union_all
@@ -30,41 +30,51 @@ def clipped_means(rows: DataFrame, key: str, column: str, deviations: float = 3.
         raise ValueError("below one standard deviation a group could lose all its values")
     # As a struct the key matches in a join even where it is null.
     values = materialize(rows.select(F.struct(key).alias("group"), F.col(column).alias("value")), "clipping")
-    active = (
-        _describe(values, "group")
-        .withColumns({"value_count": F.col("kept"), "plain_mean": F.col("mean"), "passes": F.lit(0)})
-    )
-
-    reach = F.col("spread") * (deviations * _SLACK)
-    # Equal values have no outlier, even if their computed mean is a hair off.
-    has_outliers = (F.col("least") < F.col("most")) & (
-        (F.col("least") < F.col("mean") - reach) | (F.col("most") > F.col("mean") + reach)
-    )
-    next_bounds = [
-        F.greatest("least", F.when(has_outliers, F.col("mean") - reach)).alias("low"),
-        F.least("most", F.when(has_outliers, F.col("mean") + reach)).alias("high"),
-        (F.col("passes") + has_outliers.cast("int")).alias("passes"),
-    ]
-    carried = ["group", "value_count", "plain_mean"]
+    start = {"value_count": F.col("kept"), "plain_mean": F.col("mean"), "passes": F.lit(0)}
+    active = _describe(values, "group").withColumns(start)
 
     settled = []
     while True:
         state = materialize(active, "clipping")
-        settled.append(state.where(~has_outliers))
-        active = state.where(has_outliers)
+        settled.append(state.where(~_has_outliers(deviations)))
+        active = state.where(_has_outliers(deviations))
         group_count = active.count()
         if not group_count:
             break
         for _ in range(_PASSES_PER_STEP):
-            bounds = active.select(*carried, *next_bounds)
-            bounded = skew_join(values, F.broadcast(bounds) if group_count <= _BROADCAST_GROUPS else bounds, ["group"])
-            active = _describe(bounded.where("value BETWEEN low AND high"), *carried, "passes")
+            active = _clip_once(values, active, deviations, few_groups=group_count <= _BROADCAST_GROUPS)
 
     return union_all(settled).selectExpr(
         "group.*", "value_count", "plain_mean", "kept AS kept_count", "mean AS clipped_mean", "passes AS round_count"
     )
 
 
+def _clip_once(values: DataFrame, groups: DataFrame, deviations: float, few_groups: bool) -> DataFrame:
+    """The figures of ``groups`` after one more pass. A group without outliers stays as it is."""
+    (low, high), is_clipped = _limits(deviations), _has_outliers(deviations)
+    carried = ["group", "value_count", "plain_mean"]
+    bounds = groups.select(
+        *carried,
+        F.greatest("least", F.when(is_clipped, low)).alias("low"),
+        F.least("most", F.when(is_clipped, high)).alias("high"),
+        (F.col("passes") + is_clipped.cast("int")).alias("passes"),
+    )
+    bounded = skew_join(values, F.broadcast(bounds) if few_groups else bounds, ["group"])
+    return _describe(bounded.where("value BETWEEN low AND high"), *carried, "passes")
+
+
+def _limits(deviations: float) -> tuple[Column, Column]:
+    reach = F.col("spread") * (deviations * _SLACK)
+    return F.col("mean") - reach, F.col("mean") + reach
+
+
+def _has_outliers(deviations: float) -> Column:
+    low, high = _limits(deviations)
+    least, most = F.col("least"), F.col("most")
+    # Equal values have no outlier, even if their computed mean is a hair off.
+    return (least < most) & ((least < low) | (most > high))
+
+
 def _describe(values: DataFrame, *keys: str) -> DataFrame:
     return values.groupBy(*keys).agg(
         F.count("*").alias("kept"),

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.skew import hot_keys, one_lane, skew_join
+from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.runtime import materialize
 
 EDGES_PER_BUCKET = 250_000
@@ -54,7 +54,7 @@ def _local_roots(graph: DataFrame, bucket_count: int, edges_per_bucket: int, see
     place = F.xxhash64("node", F.lit(seed))
     if bucket_count > 1:
         is_hub = F.col("node").isin(hot_keys(both_ways, "node", min_rows=edges_per_bucket // 2))
-        place = F.xxhash64(place, one_lane(is_hub, F.hash("other"), 4 * bucket_count))
+        place = F.xxhash64(place, F.when(is_hub, F.col("other")))
 
     node_type = graph.schema["node"].dataType.simpleString()
     return (

@@ -1,10 +1,14 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows.
+
+Such a key is salted: it gets several *lanes*, and the lane number becomes part of the join key. A row of
+the crowded side takes one lane, and its few partners are repeated in every lane.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.operators.sketches import frequent_values
@@ -15,23 +19,32 @@ HOT_SHARE = 0.001
 # Fewer rows than this do not hold up a task, whatever their share.
 HOT_ROWS = 10_000
 
-LANE = "_lane"
+_LANE = "_lane"
+
 
+def hot_keys(rows: DataFrame, *columns: str, min_rows: int = HOT_ROWS) -> list:
+    """The keys whose rows are too many for one task. ``HOT_SHARE`` bounds their number.
+
+    A key of one column is given by its value, and one of several columns by their hash.
+    """
+    frequent = frequent_values(rows.select(_whole_key(columns).alias("key")), "key", HOT_SHARE)
+    return sorted(row.key for row in frequent.where(F.col("estimated_count") >= min_rows).collect())
 
-def hot_keys(rows: DataFrame, column: str, min_rows: int = HOT_ROWS) -> list:
-    """The values of a column whose rows are too many for one task. ``HOT_SHARE`` bounds their number."""
-    hot = frequent_values(rows, column, HOT_SHARE).where(F.col("estimated_count") >= min_rows)
-    return sorted(row[column] for row in hot.collect())
 
+def hot_key_lanes(spark: SparkSession) -> int:
+    """How many lanes spread a key evenly. Lanes are hashed to tasks, so it takes several per task."""
+    return 4 * shuffle_width(spark)
 
-def one_lane(is_hot: Column, salt: Column, lanes: int) -> Column:
-    """The lane of a row whose key is spread out: chosen by ``salt`` for a hot key, else 0."""
-    return F.when(is_hot, F.pmod(salt, F.lit(lanes))).otherwise(0)
 
+def one_lane(rows: DataFrame, lane_count: Column) -> Column:
+    """The one of its key's lanes that a row takes."""
+    # The partition number separates exact copies. Unlike a random salt it is the same on a retry.
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lane_count)
 
-def every_lane(is_hot: Column, lanes: int) -> Column:
-    """The lanes in which a row waits for partners that use ``one_lane``. It is repeated for each."""
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+
+def every_lane(lane_count: Column) -> Column:
+    """All of its key's lanes, in which a row waits for partners that use ``one_lane``. It is repeated for each."""
+    return F.explode(F.sequence(F.lit(0), lane_count - 1))
 
 
 def skew_join(
@@ -43,8 +56,7 @@ def skew_join(
     shuffle, which a side just aggregated on the key does not. Joining on a lane number as well
     restores that, and a side that Spark measures to be small is still broadcast.
 
-    Values of the first key listed in ``hot`` (see ``hot_keys``) are salted outright: their left
-    rows are dealt to many lanes and their right rows are repeated in each. Left rows with a null
+    ``hot`` takes the ``hot_keys`` of the same columns, which are salted outright. Left rows with a null
     first key have no partner to meet, so they are always dealt out.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -53,12 +65,14 @@ def skew_join(
     if how in ("left", "anti"):
         left_lane = left_lane + F.when(F.isnull(keys[0]), F.spark_partition_id()).otherwise(0)
     if hot:
-        lanes = 4 * shuffle_width(left.sparkSession)
-        is_hot = F.col(keys[0]).isin(list(hot))
-        # The partition number separates exact copies. Unlike a random salt it is the same on a retry.
-        left_lane = left_lane + one_lane(is_hot, F.hash(F.spark_partition_id(), *left.columns), lanes)
-        right = right.withColumn(LANE, every_lane(is_hot, lanes))
-        right_lane = right_lane + F.col(LANE)
+        lane_count = F.when(_whole_key(keys).isin(list(hot)), hot_key_lanes(left.sparkSession)).otherwise(1)
+        left_lane = left_lane + one_lane(left, lane_count)
+        right = right.withColumn(_LANE, every_lane(lane_count))
+        right_lane = right_lane + F.col(_LANE)
     # With the lane first, a sort-merge join compares numbers instead of ids that all begin alike.
-    joined = left.withColumn(LANE, left_lane).join(right.withColumn(LANE, right_lane), [LANE, *keys], how)
-    return joined.drop(LANE)
+    joined = left.withColumn(_LANE, left_lane).join(right.withColumn(_LANE, right_lane), [_LANE, *keys], how)
+    return joined.drop(_LANE)
+
+
+def _whole_key(columns: Sequence[str]) -> Column:
+    return F.col(columns[0]) if len(columns) == 1 else F.xxhash64(*columns)

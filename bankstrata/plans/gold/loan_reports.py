@@ -104,7 +104,8 @@ def loan_credit_as_of(spark: SparkSession, archive_dir: str) -> DataFrame:
     records = read_archive(spark, archive_dir, CREDITS).selectExpr(
         "customer_id", "landed_at AS credit_landed", "credit_score", "annual_income"
     )
-    known = as_of_join(arrivals, records, "customer_id", "loan_landed", "credit_landed", hot_keys(loans, "customer_id"))
+    crowded = hot_keys(loans, "customer_id", "landed_at")
+    known = as_of_join(arrivals, records, "customer_id", "loan_landed", "credit_landed", crowded)
     return known.select("loan_id", "customer_id", "loan_landed", "credit_landed", "credit_score", "annual_income")
 
 

@@ -41,13 +41,23 @@ def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold:
     labelled = {"transaction_operation": transactions, "account_type": read_archive(spark, archive_dir, ACCOUNTS)}
     operation, account_type = in_parallel(spark, lambda column: _label_number(labelled[column], column), labelled)
 
-    described = transactions.withColumns(
-        {
-            "operation": operation,
-            "period": F.expr(f"int(hour(transaction_date) * {DAY_PERIODS} div 24)"),
-            "size": F.log1p(F.abs(finite("amount"))),
-        }
+    period = F.expr(f"int(hour(transaction_date) * {DAY_PERIODS} div 24)")
+    size = F.log1p(F.abs(finite("amount")))
+    described = transactions.withColumns({"operation": operation, "period": period, "size": size})
+    own, peers = _profiles(described, accounts.select("account_id", account_type.alias("peer_group")))
+
+    habit = ["account_id", "operation"]
+    compared = (
+        skew_join(described, own, habit, "left", hot_keys(described, *habit))
+        .fillna({"peer_group": 0})
+        # DISTINCT_LABELS bounds both keys of the peers' profiles.
+        .join(F.broadcast(peers), ["peer_group", "operation"], "left")
     )
+    return _with_scores(compared).withColumn("is_flagged", F.col("anomaly_score") >= threshold)
+
+
+def _profiles(described: DataFrame, peer_groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The habits per operation of each account, and those of each peer group."""
     tallies = {
         "rows": F.count("*"),
         "sizes": F.count("size"),
@@ -55,24 +65,18 @@ def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold:
         "size_squares": total(F.col("size") * F.col("size")),
         **{name: F.count_if(F.col("period") == number) for number, name in enumerate(_PERIOD_COLUMNS)},
     }
-    own_habits = (
+    per_account = (
         described.groupBy("account_id", "operation")
         .agg(*[tally.alias(name) for name, tally in tallies.items()])
-        .join(accounts.select("account_id", account_type.alias("peer_group")), "account_id", "left")
+        .join(peer_groups, "account_id", "left")
         .fillna({"peer_group": 0})
     )
-    own_habits = materialize(_with_totals(own_habits, "account_id"), "account-habits")
-    peer_habits = own_habits.groupBy("peer_group", "operation").agg(*[F.sum(name).alias(name) for name in tallies])
-
-    own = own_habits.select("account_id", "operation", "peer_group", *_profile("own"))
-    # Both of its keys are bounded by DISTINCT_LABELS.
-    peers = F.broadcast(_with_totals(peer_habits, "peer_group").select("peer_group", "operation", *_profile("peer")))
-    judged = (
-        skew_join(described, own, ["account_id", "operation"], "left", hot_keys(transactions, "account_id"))
-        .fillna({"peer_group": 0})
-        .join(peers, ["peer_group", "operation"], "left")
+    own = materialize(_with_totals(per_account, "account_id"), "account-habits")
+    per_group = own.groupBy("peer_group", "operation").agg(*[F.sum(name).alias(name) for name in tallies])
+    return (
+        own.select("account_id", "operation", "peer_group", *_profile_columns("own")),
+        _with_totals(per_group, "peer_group").select("peer_group", "operation", *_profile_columns("peer")),
     )
-    return _with_scores(judged).withColumn("is_flagged", F.col("anomaly_score") >= threshold)
 
 
 def _label_number(rows: DataFrame, column: str) -> Column:
@@ -97,7 +101,7 @@ def _with_totals(habits: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _profile(whose: str) -> list[Column]:
+def _profile_columns(whose: str) -> list[Column]:
     figures = ("rows", "all_rows", "periods", "dated_rows", "sizes", "size_sum", "size_squares")
     return [F.col(name).alias(f"{whose}_{name}") for name in figures]
 
@@ -110,7 +114,8 @@ def _expected(figure: str, count: str, own_part: Column | int = 1, own_count: Co
     return (others_total + PEER_WEIGHT * peer_mean) / (others_count + PEER_WEIGHT)
 
 
-def _with_scores(judged: DataFrame) -> DataFrame:
+def _with_scores(compared: DataFrame) -> DataFrame:
+    """Turn transactions that carry their own and their peers' profile into transactions with scores."""
     size, mean = F.col("size"), F.col("mean")
     own_size, has_size = F.coalesce(size, F.lit(0)), size.isNotNull().cast("int")
     moments = {
@@ -126,7 +131,7 @@ def _with_scores(judged: DataFrame) -> DataFrame:
     scores = [F.greatest(surprise, F.lit(0.0)).alias(f"{name}_score") for name, surprise in surprises.items()]
     reasons = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in surprises]
     return (
-        judged.withColumns(moments)
+        compared.withColumns(moments)
         .select(*TRANSACTIONS.columns, F.expm1(mean).alias("usual_amount"), *scores)
         .withColumn("anomaly_score", F.expr("amount_score + operation_score + hour_score"))
         .withColumn("main_reason", F.greatest(*reasons)["name"])

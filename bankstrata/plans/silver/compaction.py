@@ -38,8 +38,8 @@ def compact_by_month(transactions: DataFrame, table_dir: str) -> None:
     busy_tasks = min(shuffle_width(spark), expected // FEWEST_FILE_ROWS)
     stretches = max(1, busy_tasks, math.ceil(expected / MOST_FILE_ROWS))
     by_month = (
-        # The input partition lets a stretch end among rows that all have the same time, or none.
-        transactions.withColumn("_origin", F.spark_partition_id())
+        # Their origin lets a stretch end among rows that all have the same time, or none.
+        transactions.withColumn("_origin", F.hash(F.input_file_name(), F.spark_partition_id()))
         .repartitionByRange(stretches, "transaction_date", "_origin")
         .drop("_origin")
         .withColumn("month_start", month_start("transaction_date"))

@@ -22,7 +22,7 @@ from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import finite_total
 from bankstrata.operators.frames import tally
 from bankstrata.operators.ranking import first_per_key
-from bankstrata.operators.skew import skew_join
+from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.outputs import table_folder
 from bankstrata.sources.archive import MIDYEAR, landed_between, read_archive
 from bankstrata.sources.checkpoints import CheckpointStore
@@ -125,7 +125,8 @@ def merge_latest_uploads(increment: DataFrame, table_dir: str, run_no: int) -> N
     arrived = increment.withColumn("run_no", F.lit(run_no))
     candidates = table.read(arrived.schema, runs).unionByName(arrived)
     latest = first_per_key(uploads.drop("row_count"), ["source_file"], F.desc("landed_at"))
-    kept = skew_join(candidates, latest, [*_UPLOAD, "run_no"], "semi")
+    origin = [*_UPLOAD, "run_no"]
+    kept = skew_join(candidates, latest, origin, "semi", hot_keys(candidates, *origin))
     table.overwrite(kept.select(*arrived.columns), run_no, runs)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +12,31 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import as_instant
 from bankstrata.functions.money import debt_income_ratio, finite
-from bankstrata.operators.skew import every_lane, hot_keys, one_lane
+from bankstrata.operators.skew import every_lane, hot_key_lanes, hot_keys, one_lane
 from bankstrata.sources.filesystem import Folder
 from bankstrata.streaming.runner import catch_up
 
 MATCH_WINDOW = timedelta(days=30)
-# A busy customer's pairs are formed on a grid of this many loan lanes by as many credit lanes.
-LANES = 8
 
-_BUSY_FILE = "busy_customers.json"
+# For the sides "loan" and "credit", the busy customers with the number of lanes that their rows are dealt to.
+LanePlan = Mapping[str, Mapping[str, int]]
 
+_PLAN_FILE = "lanes.json"
 
-def busy_borrowers(past_loans: DataFrame, past_credits: DataFrame) -> list[str]:
-    """The customers who had so many loan and credit rows that one task should not hold them all."""
-    return hot_keys(past_loans.select("customer_id").union(past_credits.select("customer_id")), "customer_id")
+
+def plan_lanes(past_loans: DataFrame, past_credits: DataFrame) -> LanePlan:
+    """Lanes for the customers who had so many rows on a side that one task should not hold them all.
+
+    Each side is repeated for the other's lanes. So only a crowded side is split, and a customer who is
+    busy on both gets a square grid.
+    """
+    lanes = hot_key_lanes(past_loans.sparkSession)
+    busy = {"loan": hot_keys(past_loans, "customer_id"), "credit": hot_keys(past_credits, "customer_id")}
+    on_both = set(busy["loan"]) & set(busy["credit"])
+    return {
+        side: {customer: math.isqrt(lanes) if customer in on_both else lanes for customer in customers}
+        for side, customers in busy.items()
+    }
 
 
 def match_loans_to_credits(
@@ -32,32 +44,24 @@ def match_loans_to_credits(
     credits: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    busy_customers: Sequence[str] = (),
+    lanes: LanePlan | None = None,
     disorder: timedelta | None = timedelta(days=7),
 ) -> DataFrame:
     """Append each pair of a loan and a credit record of its borrower that landed within 30 days of it.
 
     Both streams carry archive rows in order of ``landed_at``, give or take ``disorder``. That lets the
-    join forget rows that can find no more partners; a row that comes later still raises ``RowsTooLate``.
+    join forget rows that can find no more partners; a row that comes even later raises ``RowsTooLate``.
     With None it accepts any order and forgets nothing.
 
-    The state of ``busy_customers`` (see ``busy_borrowers``) is spread over many tasks. The list given at the
-    first start is kept with the checkpoint, because stored rows must stay in their lanes.
+    ``lanes`` (see ``plan_lanes``) spreads the state of busy customers over many tasks. The plan given at
+    the first start is kept with the checkpoint, because stored rows must stay in their lanes.
     """
     spark = loans.sparkSession
-    is_busy = F.col("customer_id").isin(_first_busy_list(spark, checkpoint_dir, busy_customers))
-
-    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
-        own_lane = one_lane(is_busy, F.hash(F.spark_partition_id(), *rows.columns), LANES)
-        timed = rows.withColumn("event_time", as_instant("landed_at"))
-        if disorder is not None:
-            timed = timed.withWatermark("event_time", f"{int(disorder.total_seconds()) + 1} seconds")
-        placed = timed.withColumn(f"{name}_lane", own_lane)
-        return placed.withColumn(f"{other}_lane", every_lane(is_busy, LANES)).alias(name)
-
+    plan = _first_plan(spark, checkpoint_dir, lanes or {})
     ids = ["loan_id", "customer_id"]
     debts = loans.select(*ids, "monthly_debt", "landed_at").dropna(subset=ids)
     records = credits.select("customer_id", "credit_score", "annual_income", "landed_at").dropna(subset="customer_id")
+
     matches = [
         *[F.col(f"loan.{key}") == F.col(f"credit.{key}") for key in ("customer_id", "loan_lane", "credit_lane")],
         _within("landed_at", MATCH_WINDOW),
@@ -65,8 +69,8 @@ def match_loans_to_credits(
         _within("event_time", MATCH_WINDOW + timedelta(days=1)),
     ]
     pairs = (
-        side(debts, "loan", "credit")
-        .join(side(records, "credit", "loan"), matches)
+        _in_lanes(_with_event_time(debts, disorder), plan, "loan", other_side="credit")
+        .join(_in_lanes(_with_event_time(records, disorder), plan, "credit", other_side="loan"), matches)
         .select(
             "loan_id",
             "loan.customer_id",
@@ -80,13 +84,33 @@ def match_loans_to_credits(
     return spark.read.schema(pairs.schema).parquet(table_dir)
 
 
+def _with_event_time(rows: DataFrame, disorder: timedelta | None) -> DataFrame:
+    timed = rows.withColumn("event_time", as_instant("landed_at"))
+    if disorder is None:
+        return timed
+    return timed.withWatermark("event_time", f"{int(disorder.total_seconds()) + 1} seconds")
+
+
+def _in_lanes(rows: DataFrame, plan: LanePlan, side: str, other_side: str) -> DataFrame:
+    placed = rows.withColumn(f"{side}_lane", one_lane(rows, _lane_count(plan.get(side, {}))))
+    return placed.withColumn(f"{other_side}_lane", every_lane(_lane_count(plan.get(other_side, {})))).alias(side)
+
+
+def _lane_count(busy: Mapping[str, int]) -> Column:
+    cases = [
+        F.when(F.col("customer_id").isin([customer for customer in busy if busy[customer] == count]), count)
+        for count in sorted(set(busy.values()))
+    ]
+    return F.coalesce(*cases, F.lit(1))
+
+
 def _within(time: str, window: timedelta) -> Column:
     loan_time = F.col(f"loan.{time}")
     return F.col(f"credit.{time}").between(loan_time - window, loan_time + window)
 
 
-def _first_busy_list(spark: SparkSession, checkpoint_dir: str, busy_customers: Sequence[str]) -> list[str]:
+def _first_plan(spark: SparkSession, checkpoint_dir: str, plan: LanePlan) -> LanePlan:
     folder = Folder(spark, checkpoint_dir)
-    if not folder.matching(_BUSY_FILE):
-        folder.write_text(_BUSY_FILE, json.dumps(list(busy_customers)))
-    return json.loads(folder.read_text(_BUSY_FILE))
+    if not folder.matching(_PLAN_FILE):
+        folder.write_text(_PLAN_FILE, json.dumps(plan))
+    return json.loads(folder.read_text(_PLAN_FILE))

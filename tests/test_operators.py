@@ -139,7 +139,7 @@ def test_as_of_join_takes_one_whole_record_and_never_a_later_one(frame):
     records = frame("k string, since int, v double", [("a", 1, NAN), ("a", 1, 2.0), ("a", 5, None), (None, 1, 3.0)])
     expected = [("a", 0, None, None), ("a", 1, 1, 2.0), ("a", 4, 1, 2.0), ("a", 4, 1, 2.0), ("a", 9, 5, None)]
     expected += [("a", None, None, None), (None, 9, None, None)]
-    assert_rows(as_of_join(events, records, "k", "t", "since", hot=["a"]), expected)
+    assert_rows(as_of_join(events, records, "k", "t", "since", hot_keys(events, "k", "t", min_rows=1)), expected)
 
 
 @pytest.mark.parametrize("broadcast_groups", [0, 100])

@@ -51,6 +51,19 @@ def test_salting_spreads_even_exact_copies(skewed, set_conf):
     assert largest_share(skew_join(facts, lookup, ["k"], hot=hot_keys(facts, "k"))) < 0.2
 
 
+def test_a_key_of_two_columns_is_salted_alike_in_every_attempt(skewed, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    facts, lookup = (rows.withColumn("day", F.col("k") % 7) for rows in skewed)
+
+    def rows_per_task():
+        joined = skew_join(facts, lookup, ["k", "day"], hot=hot_keys(facts, "k", "day"))
+        return dict(joined.groupBy(F.spark_partition_id()).count().collect())
+
+    first_attempt = rows_per_task()
+    assert sum(first_attempt.values()) == 90_000 and max(first_attempt.values()) < 0.2 * 90_000
+    assert rows_per_task() == first_attempt
+
+
 def test_the_null_keys_of_a_left_join_are_spread(skewed, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     facts, lookup = skewed

@@ -13,7 +13,7 @@ from bankstrata.plans.silver.merges import MERGED_TABLES
 from bankstrata.runtime import PARTITIONS_SETTING
 from bankstrata.sources.tables import BatchTable
 from bankstrata.streaming.bursts import detect_bursts
-from bankstrata.streaming.matching import match_loans_to_credits
+from bankstrata.streaming.matching import match_loans_to_credits, plan_lanes
 from bankstrata.streaming.merging import keep_merged
 from bankstrata.streaming.runner import RowsTooLate, stream_archive
 from bankstrata.streaming.silver import SilverStream, deduplicate_transactions
@@ -157,15 +157,24 @@ def test_loans_meet_credit_records_of_other_batches_within_thirty_days(arrive, f
     busy_loans = [loan(f"B{n}", "busy", SPRING) for n in range(9)]
     loans = arrive(LOANS, loan("L1", "C1", SPRING), loan(None, "C1", SPRING), *busy_loans)
     credits = arrive(CREDITS, credit("C2", SPRING, 0.0))
-    assert match_loans_to_credits(loans, credits, *folders, busy_customers=["busy"]).isEmpty()
+    lanes = {"loan": {"busy": 8, "C1": 5}, "credit": {"busy": 3}}
+    assert match_loans_to_credits(loans, credits, *folders, lanes).isEmpty()
 
     loans = arrive(LOANS, loan("L2", "C2", edge), loan("L3", "C2", beyond))
     credits = arrive(CREDITS, credit("C1", edge, 12000.0), credit("C1", beyond, 1.0), *[credit("busy", edge, NAN)] * 2)
-    pairs = match_loans_to_credits(loans, credits, *folders, busy_customers=["C1"])
+    pairs = match_loans_to_credits(loans, credits, *folders, lanes={"credit": {"C1": 8}})
     expected = [("L1", 0.5), ("L2", None)] + [(f"B{n}", None) for n in range(9)] * 2
     assert_rows(pairs.select("loan_id", "debt_income_ratio"), expected)
 
 
+def test_a_customer_is_split_only_on_the_side_where_they_are_busy(spark):
+    def rows(busy_here):
+        return spark.range(60_000).selectExpr(f"elt(int(id % 3) + 1, '{busy_here}', 'both', string(id)) AS customer_id")
+
+    plan = plan_lanes(rows("borrower"), rows("rated"))
+    assert plan == {"loan": {"borrower": 32, "both": 5}, "credit": {"rated": 32, "both": 5}}
+
+
 def test_the_match_forgets_rows_that_can_find_no_more_partners(spark, arrive, folders):
     for time in (SPRING, AUTUMN):
         row = {"loan_id": "L1", "customer_id": "C1", "landed_at": time}
