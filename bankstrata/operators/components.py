@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, edges_per_bucket: int = EDGES_PER_BUC
 
     members = steps.pop() if steps else graph.toDF("node", "root")
     for earlier in reversed(steps):
-        followed = skew_join(earlier, members.toDF("root", "final"), ["root"], "left")
+        followed = skew_join(earlier, members.toDF("root", "final"), ["root"], "left", hot_keys(earlier, "root"))
         members = materialize(followed.selectExpr("node", "nvl(final, root) AS root"), "members")
 
     components = members.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
@@ -58,7 +58,7 @@ def _local_roots(graph: DataFrame, bucket_count: int, edges_per_bucket: int, see
 
     node_type = graph.schema["node"].dataType.simpleString()
     return (
-        both_ways.withColumns({f"{end}_rank": F.hash(end, F.lit(seed)) for end in ("node", "other")})
+        both_ways.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
         .withColumn("bucket", F.pmod(place, F.lit(bucket_count)))
         .repartition(2 * bucket_count - 1, "bucket")
         .groupBy("bucket")
@@ -70,11 +70,12 @@ def _bucket_contraction() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A task that maps each node of a bucket to the lowest-ranked node connected to it there."""
 
     def contract(edges: pd.DataFrame) -> pd.DataFrame:
-        ends = np.concatenate([edges["node"], edges["other"]])
-        ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
-        nodes = pd.DataFrame({"rank": ranks, "node": ends}).drop_duplicates("node").sort_values(["rank", "node"])
-        ids = pd.Index(nodes["node"])
-        one_end, other_end = np.split(ids.get_indexer(ends), 2)
+        ends, ids = pd.factorize(np.concatenate([edges["node"], edges["other"]]))
+        rank = np.empty(len(ids), dtype=np.int64)
+        rank[ends] = np.concatenate([edges["node_rank"], edges["other_rank"]])
+        # Nodes are numbered by rank, so that the lowest number in a component is its root.
+        by_rank = np.argsort(rank)
+        ids, (one_end, other_end) = ids[by_rank], np.split(np.argsort(by_rank)[ends], 2)
 
         root = np.arange(len(ids))
         while (root[one_end] != root[other_end]).any():
