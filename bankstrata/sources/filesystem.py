@@ -56,12 +56,16 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
+        self.write_bytes(draft, text.encode())
+        self.rename(draft, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
