@@ -104,7 +104,7 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class _Codec:
+class Codec:
     """A vocabulary as one worker holds it."""
 
     def __init__(self, rank_file: bytes):
@@ -135,8 +135,8 @@ class _Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> _Codec:
-    return _Codec(rank_file)
+def _codec(rank_file: bytes) -> Codec:
+    return Codec(rank_file)
 
 
 def _sure_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

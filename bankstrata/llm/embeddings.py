@@ -31,11 +31,16 @@ _SUBTREE_NUMBERS = 2**19
 # The pivots are collected and broadcast. They steer the shape of the tree, never the result.
 _MAX_PIVOTS = 1024
 
-_SUBTREES = "root int, region long, centre array<double>, radius double, points struct<vectors binary, depths binary, members binary>"
+_SUBTREES = (
+    "root int, region long, centre array<double>, radius double,"
+    " points struct<vectors binary, depths binary, members binary>"
+)
 _MEMBER = np.dtype([("key", "<i8"), ("node", "<i8"), ("copies", "<i8")])
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, subtree_points: int = SUBTREE_POINTS) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.95, subtree_points: int = SUBTREE_POINTS
+) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: its ``n_links``, its ``component_id``, and whether it is ``kept``.
 
     Two rows link if their cosine in double precision is ``threshold`` or more. ``component_id`` is the smallest id
@@ -88,7 +93,8 @@ def _traverse(points: DataFrame, threshold: float, subtree_points: int, report:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ship_library(points.sparkSession)
-    subtrees = materialize(_plant(points, threshold, subtree_points).withColumn("id", F.monotonically_increasing_id()), "subtrees")
+    subtrees = _plant(points, threshold, subtree_points).withColumn("id", F.monotonically_increasing_id())
+    subtrees = materialize(subtrees, "subtrees")
     lower = subtrees.selectExpr("id", "region AS parent", "centre", "radius")
 
     hubs = subtrees.groupBy("root", "region").agg(F.min_by("centre", "id").alias("hub"))
@@ -129,7 +135,7 @@ def _angle(first: str, second: str) -> Column:
 
 
 def _plant(points: DataFrame, threshold: float, subtree_points: int) -> DataFrame:
-    """One row per subtree. Points are sorted by their two nearest pivots and cut into runs, so a crowded region splits."""
+    """One row per subtree. Points are sorted by their two nearest pivots and cut into runs, so crowds are split."""
     subtree_count = max(1, math.ceil(points.count() / subtree_points))
     drawn = points.orderBy("digest").limit(min(math.ceil(subtree_count / 2), _MAX_PIVOTS)).select("vector").collect()
     pivots = points.sparkSession.sparkContext.broadcast([np.array(row.vector) for row in drawn])
@@ -147,14 +153,14 @@ def _plant(points: DataFrame, threshold: float, subtree_points: int) -> DataFram
         return pa.array(places + lengths * _MAX_PIVOTS**2)
 
     placed = points.withColumn("place", F.arrow_udf(nearest_pivots, "long")("vector"))
-    ordered = placed.repartitionByRange(math.ceil(subtree_count / 2), "place", "digest").sortWithinPartitions("place", "digest")
+    dealt = placed.repartitionByRange(math.ceil(subtree_count / 2), "place", "digest")
     fields = arrow_schema(_SUBTREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for region, run in _runs(batches, subtree_points):
             yield pa.RecordBatch.from_pylist([{"region": region, **_subtree(run, threshold)}], fields)
 
-    return ordered.mapInArrow(grow, _SUBTREES)
+    return dealt.sortWithinPartitions("place", "digest").mapInArrow(grow, _SUBTREES)
 
 
 def _subtree(run: pa.Table, threshold: float) -> dict:
@@ -203,15 +209,16 @@ def _summarise(found: Iterator[tuple], ours: np.ndarray, theirs: np.ndarray, is_
             in_range = np.flatnonzero(coverage(first, last - 1, size))
             roots = _unite(roots, np.append(first, in_range), np.append(other_first, in_range + 1))
     linked = np.flatnonzero(links)
-    nodes = members["node"]
-    yield {"key": members["key"][linked], "links": links[linked].astype(np.int64), "node": nodes[linked], "other": nodes[roots[linked]]}
+    own, others = members[linked], members[roots[linked]]
+    yield {"key": own["key"], "links": links[linked].astype(np.int64), "node": own["node"], "other": others["node"]}
 
 
 def _list_pairs(found: Iterator[tuple], ours: np.ndarray, theirs: np.ndarray, is_same: bool) -> Iterator[dict]:
     for start, end, other_start, other_end in found:
         pair = owners(bounds_of(end - start))
         widths = (other_end - other_start)[pair]
-        one, two = ours["node"][np.repeat(ranges(start, end - start), widths)], theirs["node"][ranges(other_start[pair], widths)]
+        one = ours["node"][np.repeat(ranges(start, end - start), widths)]
+        two = theirs["node"][ranges(other_start[pair], widths)]
         wanted = one < two if is_same else one != two
         yield {"vec_id": np.minimum(one, two)[wanted], "other_id": np.maximum(one, two)[wanted]}
 

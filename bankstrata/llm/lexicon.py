@@ -77,9 +77,10 @@ class FuzzyLexicon:
         letter = letter if letter in self._alphabet else ""
         if letter not in self._moves[state]:
             nodes, stem_weight = self._reached[state]
-            inserted = [(node, edits + 1) for node, edits in nodes]
-            read = [(child, edits + (own != letter)) for node, edits in nodes for own, child in self._children[node].items()]
-            self._moves[state][letter] = self._state(inserted + read, stem_weight)
+            arrivals = [(node, edits + 1) for node, edits in nodes]
+            for node, edits in nodes:
+                arrivals += [(child, edits + (own != letter)) for own, child in self._children[node].items()]
+            self._moves[state][letter] = self._state(arrivals, stem_weight)
         return self._moves[state][letter]
 
     def _state(self, arrivals: list[tuple[int, int]], stem_weight: float) -> int:
@@ -116,10 +117,11 @@ def learn_terms(examples: DataFrame, vocabulary: DataFrame, max_terms: int) -> d
     """
 
     def with_neighbours(words: Column) -> Column:
-        return F.transform(
-            words,
-            lambda word, place: F.struct(word.alias("word"), F.xxhash64(F.get(words, place - 1), word, F.get(words, place + 1)).alias("shingle")),
-        )
+        def use(word: Column, place: Column) -> Column:
+            shingle = F.xxhash64(F.get(words, place - 1), word, F.get(words, place + 1))
+            return F.struct(word.alias("word"), shingle.alias("shingle"))
+
+        return F.transform(words, use)
 
     toxic = examples.where("label = 1").select(bind(_plain_words(), with_neighbours).alias("uses"))
     uses = toxic.withColumn("family", F.array_min("uses.shingle")).select("family", F.inline("uses"))
@@ -145,7 +147,8 @@ def learn_terms(examples: DataFrame, vocabulary: DataFrame, max_terms: int) -> d
         .where(F.col("precision") >= max(_MIN_PRECISION, chance))
         .selectExpr(
             "*",
-            f"support * ln(precision / {chance}D) + nvl((seen - support) * ln((1 - precision) / {1 - chance}D), 0) AS surprise",
+            f"support * ln(precision / {chance}D)"
+            f" + nvl((seen - support) * ln((1 - precision) / {1 - chance}D), 0) AS surprise",
             # By Zipf's law, this many words are seen equally often, and each had the same chance to look toxic.
             f"{word_count} / seen / (seen + 1) AS rivals",
         )

@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed ``document_pieces``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its parts."""
+    """Per ``sequence_id`` of packed ``document_pieces``: its ``ids``, and its parts' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

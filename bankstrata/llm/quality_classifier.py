@@ -57,8 +57,10 @@ class QualityModel:
         weights = spark.sparkContext.broadcast(self.weights)
 
         def score(texts: pa.Array) -> pa.Array:
-            products = (np.bincount(text, weights.value[feature] * value, len(texts)) for text, feature, value in _features(texts))
-            return pa.array(probability(sum(products)))
+            log_odds = np.zeros(len(texts))
+            for text, feature, value in _features(texts):
+                log_odds += np.bincount(text, weights.value[feature] * value, len(texts))
+            return pa.array(probability(log_odds))
 
         return text_udf(spark, score, "double")(text_or_empty())
 

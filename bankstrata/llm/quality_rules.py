@@ -94,9 +94,9 @@ def measure_documents(documents: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
         "n_lines": F.size(lines),
     }
-    measured = parts.select("doc_id", "lang", "source", *[count.cast("long").alias(name) for name, count in counts.items()])
+    named = [count.cast("long").alias(name) for name, count in counts.items()]
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return measured.withColumn("base_failed", F.expr(failed))
+    return parts.select("doc_id", "lang", "source", *named).withColumn("base_failed", F.expr(failed))
 
 
 def adaptive_fences(measured: DataFrame, spreads: float = 3.0, min_documents: int = 30) -> DataFrame:
@@ -106,7 +106,7 @@ def adaptive_fences(measured: DataFrame, spreads: float = 3.0, min_documents: in
     takes the quartiles of its language, or else of the corpus. The sketches are randomised, so the fences of large
     groups can differ slightly between runs.
     """
-    values = measured.where("NOT base_failed").selectExpr("lang", "source", *[f"{rule.measure} AS {rule.name}" for rule in RULES])
+    values = measured.where("NOT base_failed").withColumns({rule.name: F.expr(rule.measure) for rule in RULES})
     sketches = [F.kll_sketch_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in RULES]
     shares = in_shares(values, "lang", "source").agg(F.count("*").alias("documents"), *sketches)
     by_source = materialize(_merge(shares, "lang", "source"), "sketches")
@@ -115,8 +115,9 @@ def adaptive_fences(measured: DataFrame, spreads: float = 3.0, min_documents: in
     fences = F.struct(*[_fences(rule, spreads).alias(rule.name) for rule in RULES])
     if_enough = F.when(F.col("documents") >= min_documents, fences)
     of_corpus = _merge(by_language).select(F.when(F.col("documents") > 0, fences)).scalar()
-    of_languages = by_language.select(F.struct("lang").alias("language"), F.coalesce(if_enough, of_corpus).alias("wider"))
-    of_sources = by_source.select("lang", "source", F.struct("lang").alias("language"), if_enough.alias("own"))
+    language = F.struct("lang").alias("language")
+    of_languages = by_language.select(language, F.coalesce(if_enough, of_corpus).alias("wider"))
+    of_sources = by_source.select("lang", "source", language, if_enough.alias("own"))
     chosen = skew_join(of_sources, of_languages, ["language"]).selectExpr("lang", "source", "nvl(own, wider) AS fences")
     return chosen.select("lang", "source", "fences.*")
 
@@ -143,16 +144,16 @@ def _count_equal_to_previous(items: Column) -> Column:
 
 def _count_repeated_words(words: Column) -> Column:
     """Sorting a text's runs of three words brings the equal ones together, so that no word is shuffled."""
-    runs = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, place: F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("run"), place.alias("place")),
-    )
+
+    def run_from(word: Column, place: Column) -> Column:
+        return F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("run"), place.alias("place"))
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, rank: (item["run"] == F.get(ordered, rank - 1)["run"]) | (item["run"] == F.get(ordered, rank + 1)["run"]),
-        )
+        def has_twin(item: Column, rank: Column) -> Column:
+            return (item["run"] == F.get(ordered, rank - 1)["run"]) | (item["run"] == F.get(ordered, rank + 1)["run"])
+
+        return F.filter(ordered, has_twin)
 
+    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), run_from)
     covered = F.transform(bind(F.sort_array(runs), repeated)["place"], lambda place: F.sequence(place, place + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

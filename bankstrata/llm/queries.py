@@ -55,14 +55,14 @@ def toxicity(spark: SparkSession, corpus_dir: str, max_examples: int = TOXICITY_
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document, its counts and whether it passes the rules of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judge_documents(read_documents(spark, corpus_dir)).select("doc_id", *counts, "base_failed", "kept", failed_rules)
+    verdicts = ["base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")]
+    return judge_documents(read_documents(spark, corpus_dir)).select("doc_id", *counts, *verdicts)
 
 
 def byte_bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, the number of its byte-level tokens and digests of their ids and of what they decode to."""
-    encoded = encode_documents(read_documents(spark, corpus_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir), with_decoded=True)
-    return encoded.selectExpr(
+    ranks_path = tokenizer_file(BYTE_RANKS, tokenizer_dir)
+    return encode_documents(read_documents(spark, corpus_dir), ranks_path, with_decoded=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
@@ -77,7 +77,8 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return scan_secrets(read_documents(spark, corpus_dir)).select(
         "doc_id",
@@ -101,7 +102,8 @@ def token_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None
 def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For each document, how many words it loses to passages of earlier documents, and a digest of the others."""
     kept = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256).alias("kept_sha256")
-    return remove_repeated_passages(read_documents(spark, corpus_dir), min_words=50).select("doc_id", "n_words", "n_removed", kept)
+    shortened = remove_repeated_passages(read_documents(spark, corpus_dir).select("doc_id", "text"), min_words=50)
+    return shortened.select("doc_id", "n_words", "n_removed", kept)
 
 
 def simhash_near_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:

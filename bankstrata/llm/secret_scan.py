@@ -110,7 +110,7 @@ def peak_entropy(candidate: Column) -> Column:
         entering, leaving, counts = step["entering"], step["leaving"], state["counts"]
         gain = load_gains[counts[entering] + (entering != leaving).cast("int")]
         load = state["load"] + gain - F.when(leaving >= 0, load_gains[counts[leaving]]).otherwise(0.0)
-        counts = F.transform(counts, lambda count, slot: count + (slot == entering).cast("int") - (slot == leaving).cast("int"))
+        counts = F.transform(counts, lambda n, slot: n + (slot == entering).cast("int") - (slot == leaving).cast("int"))
         least = F.least(state["least"], F.when(step["is_full"], load))
         return F.struct(counts.alias("counts"), load.alias("load"), least.alias("least"))
 
@@ -139,7 +139,8 @@ def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], C
         return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, span))).otherwise(F.array())
 
     def span(match: Column, end: Column) -> Column:
-        found = F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        start = end - F.length(match)
+        found = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
         return F.when(accept(match), found) if accept else found
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -53,9 +53,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
     offers = offers.groupBy("doc_id").agg(F.collect_list(F.struct(*passages.columns)).alias("passages"))
     findings = materialize(map_texts(texts.join(offers, "doc_id"), winnowing.extend, _FINDINGS), "matches")
 
-    window_key = ["anchor", "window"]
-    undecided = findings.where("window IS NOT NULL")
-    decided = skew_join(undecided, _first_holders(undecided, *window_key), window_key, hot=hot_keys(undecided, *window_key))
+    undecided, window = findings.where("window IS NOT NULL"), ["anchor", "window"]
+    decided = skew_join(undecided, _first_holders(undecided, *window), window, hot=hot_keys(undecided, *window))
     repeats = findings.where("window IS NULL").unionByName(decided.where("doc_id > first_id").drop("first_id"))
     spans = repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
@@ -82,7 +81,7 @@ class _Winnowing:
     anchor_words: int
 
     def seeds(self, words: Words, hashes: np.ndarray) -> np.recarray:
-        """Per elected n-gram: its ``anchor``, ``text`` and ``place``, and the ``first`` of the ``windows`` electing it."""
+        """Per elected n-gram: its ``anchor``, ``text`` and ``place``, and its ``windows`` from the ``first`` on."""
         grams = over_windows(mix, hashes, self.anchor_words)
         # With the place in the low half, the least value names the leftmost n-gram with the lowest hash.
         ballots = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
@@ -90,7 +89,8 @@ class _Winnowing:
         winners = over_windows(np.minimum, ballots, self.min_words - self.anchor_words + 1)[starts]
         elected = winners.astype(np.uint32).astype(np.int64)
         new = np.flatnonzero(np.diff(elected, prepend=-1))
-        fields = grams[elected[new]].view(np.int64), text[new], elected[new], starts[new], np.diff(new, append=len(starts))
+        places, windows = elected[new], np.diff(new, append=len(starts))
+        fields = grams[places].view(np.int64), text[new], places, starts[new], windows
         return np.rec.fromarrays(fields, names="anchor,text,place,first,windows")
 
     def anchors(self, rows: pa.RecordBatch) -> dict:

@@ -1,8 +1,8 @@
 """Toxicity scores from a lexicon that tolerates misspellings, and from the words around each hit.
 
-A hit counts for less between quotation marks or near a word that reports speech, and for more near a word that
-addresses the reader. A small logistic regression turns the strongest window of hits and their density into a
-probability.
+A hit counts for less between quotation marks or near a word of its sentence that reports speech, and for more
+near one that addresses the reader. A small logistic regression turns the strongest window of hits and their density
+into a probability.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ WINDOW_WORDS = 100
 
 # Coefficients for the constant, the strongest window and the density, before any example has been seen.
 _PRIOR = (-4.0, 3.0, 3.0)
-_OPENS, _CLOSES, _REPORTS, _ADDRESSES = 1, 2, 4, 8
+_OPENS, _CLOSES, _REPORTS, _ADDRESSES, _ENDS_SENTENCE = 1, 2, 4, 8, 16
 _LETTERS = re.compile(r"[^\W_]+")
 
 
@@ -65,7 +65,9 @@ class ToxicityModel:
         return text_udf(spark, lambda texts: _reader(model.value).signals(texts), "array<double>")(text_or_empty())
 
 
-def train_toxicity(examples: DataFrame, known_terms: Mapping[str, float] | None = None, max_terms: int = 5000) -> ToxicityModel:
+def train_toxicity(
+    examples: DataFrame, known_terms: Mapping[str, float] | None = None, max_terms: int = 5000
+) -> ToxicityModel:
     """Fit a model to rows of ``text`` and ``label``, 1 for toxic and 0 for clean.
 
     The lexicon has at most ``max_terms`` learned terms besides the lower-case ``known_terms``, and twenty times as
@@ -74,7 +76,8 @@ def train_toxicity(examples: DataFrame, known_terms: Mapping[str, float] | None
     spark = examples.sparkSession
     examples = examples.where("label IN (0, 1)").select(text_or_empty().alias("text"), "label")
     vocabulary = materialize(clean_vocabulary(examples), "vocabulary")
-    bare = ToxicityModel(tuple(sorted((learn_terms(examples, vocabulary, max_terms) | dict(known_terms or {})).items())))
+    terms = learn_terms(examples, vocabulary, max_terms) | dict(known_terms or {})
+    bare = ToxicityModel(tuple(sorted(terms.items())))
 
     def is_near_term(words: pa.Array) -> pa.Array:
         lexicon = _reader(bare).lexicon
@@ -138,7 +141,9 @@ class _Reader:
                 weight = max(weight, self.lexicon.match(part)[0])
         core = word.strip("()[].,;:!?") or word
         cues = _OPENS * (core[0] in QUOTATION_MARKS) + _CLOSES * (core[-1] in QUOTATION_MARKS)
-        cues += _REPORTS * (not REPORTING_WORDS.isdisjoint(parts)) + _ADDRESSES * (not ADDRESSING_WORDS.isdisjoint(parts))
+        cues += _REPORTS * (not REPORTING_WORDS.isdisjoint(parts))
+        cues += _ADDRESSES * (not ADDRESSING_WORDS.isdisjoint(parts))
+        cues += _ENDS_SENTENCE * word.rstrip(QUOTATION_MARKS).endswith((".", "!", "?"))
         return (weight, cues) if weight or cues else (0.0, 0)
 
 
@@ -150,18 +155,21 @@ def _reader(model: ToxicityModel) -> _Reader:
 def _context_factors(hits: np.ndarray, first: np.ndarray, end: np.ndarray, cues: np.ndarray) -> np.ndarray:
     """What the cues around each hit make of it. Its text has the words from ``first`` up to ``end``."""
 
-    def sides(cue: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The number of such cues up to each hit, and from it on."""
-        places = np.flatnonzero(cues & cue)
-        before = np.searchsorted(places, hits, "right") - np.searchsorted(places, np.maximum(hits - reach, first))
-        return before, np.searchsorted(places, np.minimum(hits + reach + 1, end)) - np.searchsorted(places, hits)
-
-    def latest(cue: int, side: str) -> np.ndarray:
-        places = np.flatnonzero(cues & cue)
-        return np.append(places, -1)[np.searchsorted(places, hits, side) - 1]
-
-    is_enclosed = (sides(_OPENS, QUOTED[0])[0] > 0) & (sides(_CLOSES, QUOTED[0])[1] > 0)
-    is_quoted = is_enclosed & (latest(_OPENS, "right") >= latest(_CLOSES, "left"))
-    is_reported = sum(sides(_REPORTS, REPORTED[0])) > 0
-    is_addressed = (sum(sides(_ADDRESSES, ADDRESSED[0])) > 0) & ~is_quoted
-    return QUOTED[1] ** is_quoted * REPORTED[1] ** is_reported * ADDRESSED[1] ** is_addressed
+    def nearest(cue: int, side: str = "left") -> tuple[np.ndarray, np.ndarray]:
+        """The last such cue before each hit and the next one. One on the hit counts as before it for side right."""
+        places = np.concatenate([[-1], np.flatnonzero(cues & cue), [len(cues)]])
+        following = np.searchsorted(places, hits, side)
+        return places[following - 1], places[following]
+
+    opened, (closed_before, closed) = nearest(_OPENS, "right")[0], nearest(_CLOSES)
+    is_open = opened >= np.maximum.reduce([first, closed_before + 1, hits - QUOTED[0]])
+    is_quoted = is_open & (closed < np.minimum(end, hits + QUOTED[0] + 1))
+    last_stop, next_stop = nearest(_ENDS_SENTENCE)
+
+    def is_near(cue: int, reach: int) -> np.ndarray:
+        before, after = nearest(cue)
+        earliest = np.maximum.reduce([first, last_stop + 1, hits - reach])
+        return (before >= earliest) | (after <= np.minimum.reduce([end - 1, next_stop, hits + reach]))
+
+    is_addressed = is_near(_ADDRESSES, ADDRESSED[0]) & ~is_quoted
+    return QUOTED[1] ** is_quoted * REPORTED[1] ** is_near(_REPORTS, REPORTED[0]) * ADDRESSED[1] ** is_addressed

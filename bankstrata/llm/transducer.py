@@ -46,11 +46,11 @@ class WordMachine:
         def spelled(token: str) -> str:
             return token.replace(model["end_of_word_suffix"], _WORD_END)
 
-        self._tokens = sorted(map(spelled, model["vocab"]))
+        letters = [token for token in map(spelled, model["vocab"]) if len(token.removesuffix(_WORD_END)) == 1]
         self._made: dict[str, tuple[str, int]] = {}
         self._merges_after = defaultdict(list)
         # A token's lineage is its first letter and the merges that lengthened it, later merges sorting first.
-        self._lineage = {token: (token,) for token in self._tokens if len(token.removesuffix(_WORD_END)) == 1}
+        self._lineage = {letter: (letter,) for letter in letters}
         for rank, pair in enumerate(model["merges"]):
             left, right = map(spelled, pair.split() if isinstance(pair, str) else pair)
             if left not in self._lineage or right not in self._lineage or left + right in self._lineage:
@@ -100,8 +100,8 @@ class WordMachine:
             for right, rank in self._merges_after.get(ending, ()):
                 if rank < absorbed_at:
                     # This merge gets ahead of every token that still begins with ``right`` when its turn comes.
-                    lineage = self._lineage[right]
-                    allowed[bisect_left(self._lineages, lineage) : bisect_left(self._lineages, (*lineage, 1 - rank))] = False
+                    first = bisect_left(self._lineages, self._lineage[right])
+                    allowed[first : bisect_left(self._lineages, (*self._lineage[right], 1 - rank), first)] = False
             ending, absorbed_at = self._made.get(ending, (None, 0))
         return int.from_bytes(np.packbits(allowed[self._by_lineage], bitorder="little"), "little")
 
