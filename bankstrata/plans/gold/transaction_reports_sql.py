@@ -8,7 +8,8 @@ SELECT transaction_id, t.account_id, {label("transaction_operation")} AS transac
     {label("transaction_type")} AS transaction_type, transaction_date, amount,
     customer_id, branch_id, account_type, {month("transaction_date")} AS month_start
 FROM {current(TRANSACTIONS)} t
-LEFT JOIN bank_accounts a ON a.account_id = t.account_id AND a.landed_at <= t.landed_at
+JOIN (SELECT transaction_id, min(landed_at) AS first_landed FROM bank_transactions GROUP BY 1) USING (transaction_id)
+LEFT JOIN bank_accounts a ON a.account_id = t.account_id AND a.landed_at <= first_landed
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id ORDER BY a.landed_at DESC, customer_id, branch_id, account_type
 ) = 1

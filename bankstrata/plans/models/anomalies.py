@@ -7,19 +7,17 @@ type count as a few further transactions. They decide for a new account and fade
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, TRANSACTIONS
 from bankstrata.functions.money import finite, total
 from bankstrata.operators.skew import hot_keys, skew_join
-from bankstrata.runtime import in_parallel, materialize
-from bankstrata.sources.archive import read_archive, read_business_rows, read_current
+from bankstrata.runtime import materialize
+from bankstrata.sources.archive import read_business_rows, read_current
 
 # The number of transactions that the habits of an account's peers count for.
 PEER_WEIGHT = 8
-# Labels beyond the most frequent ones are modelled as one, which bounds the size of a profile.
-DISTINCT_LABELS = 24
 DAY_PERIODS = 8
 # Even a standing order may vary by about a tenth without being suspect.
 LEAST_LOG_SPREAD = 0.1
@@ -27,6 +25,7 @@ LEAST_LOG_SPREAD = 0.1
 TAIL_DEGREES = 12
 
 _PERIOD_COLUMNS = [f"period_{number}" for number in range(DAY_PERIODS)]
+_NULL_KEY = ""
 
 
 def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold: float = 11.0) -> DataFrame:
@@ -38,26 +37,23 @@ def transaction_anomaly_scores(spark: SparkSession, archive_dir: str, threshold:
     """
     transactions = read_business_rows(spark, archive_dir, TRANSACTIONS)
     accounts = read_current(spark, archive_dir, ACCOUNTS, "account_type")
-    labelled = {"transaction_operation": transactions, "account_type": read_archive(spark, archive_dir, ACCOUNTS)}
-    operation, account_type = in_parallel(spark, lambda column: _label_number(labelled[column], column), labelled)
-
-    period = F.expr(f"int(hour(transaction_date) * {DAY_PERIODS} div 24)")
-    size = F.log1p(F.abs(finite("amount")))
-    described = transactions.withColumns({"operation": operation, "period": period, "size": size})
-    own, peers = _profiles(described, accounts.select("account_id", account_type.alias("peer_group")))
-
-    habit = ["account_id", "operation"]
-    compared = (
-        skew_join(described, own, habit, "left", hot_keys(described, *habit))
-        .fillna({"peer_group": 0})
-        # DISTINCT_LABELS bounds both keys of the peers' profiles.
-        .join(F.broadcast(peers), ["peer_group", "operation"], "left")
+    described = transactions.withColumns(
+        {
+            "account": _key(F.col("account_id")),
+            "operation": _label_key("transaction_operation"),
+            "period": F.expr(f"int(hour(transaction_date) * {DAY_PERIODS} div 24)"),
+            "size": F.log1p(F.abs(finite("amount"))),
+        }
     )
+    peer_groups = accounts.select(_key(F.col("account_id")), _label_key("account_type")).toDF("account", "peer_group")
+
+    habit = ["account", "operation"]
+    compared = skew_join(described, _profiles(described, peer_groups), habit, hot=hot_keys(described, *habit))
     return _with_scores(compared).withColumn("is_flagged", F.col("anomaly_score") >= threshold)
 
 
-def _profiles(described: DataFrame, peer_groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The habits per operation of each account, and those of each peer group."""
+def _profiles(described: DataFrame, peer_groups: DataFrame) -> DataFrame:
+    """Per account and operation, its own habits and those of its peers. Rows without account have only the latter."""
     tallies = {
         "rows": F.count("*"),
         "sizes": F.count("size"),
@@ -65,45 +61,43 @@ def _profiles(described: DataFrame, peer_groups: DataFrame) -> tuple[DataFrame,
         "size_squares": total(F.col("size") * F.col("size")),
         **{name: F.count_if(F.col("period") == number) for number, name in enumerate(_PERIOD_COLUMNS)},
     }
-    per_account = (
-        described.groupBy("account_id", "operation")
+    per_account = materialize(
+        described.groupBy("account", "operation")
         .agg(*[tally.alias(name) for name, tally in tallies.items()])
-        .join(peer_groups, "account_id", "left")
-        .fillna({"peer_group": 0})
-    )
-    own = materialize(_with_totals(per_account, "account_id"), "account-habits")
-    per_group = own.groupBy("peer_group", "operation").agg(*[F.sum(name).alias(name) for name in tallies])
-    return (
-        own.select("account_id", "operation", "peer_group", *_profile_columns("own")),
-        _with_totals(per_group, "peer_group").select("peer_group", "operation", *_profile_columns("peer")),
+        .transform(skew_join, peer_groups, ["account"], "left")
+        .fillna({"peer_group": _NULL_KEY}),
+        "account-habits",
     )
+    shared = ["peer_group", "operation"]
+    per_group = per_account.groupBy(*shared).agg(*[F.sum(name).alias(name) for name in tallies])
+    peers = _with_totals(per_group, "peer_group").select(*shared, *_profile_columns("peer", F.lit(True)))
+    own_columns = _profile_columns("own", F.col("account") != _NULL_KEY)
+    own = _with_totals(per_account, "account").select("account", *shared, *own_columns)
+    return skew_join(own, materialize(peers, "peer-habits"), shared, hot=hot_keys(per_account, *shared))
 
 
-def _label_number(rows: DataFrame, column: str) -> Column:
-    """A label's place, from 1, among the most frequent ones in any case and padding; 0 for all others."""
+def _key(value: Column) -> Column:
+    """Text as a join key under which null meets null and nothing else."""
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(_NULL_KEY))
 
-    def plain(label: Column) -> Column:
-        return F.upper(F.btrim(label, F.lit(" \t\xa0")))
 
-    spellings = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    labels = spellings.groupBy(plain(F.col(column)).alias("label")).agg(F.sum("count").alias("count"))
-    frequent = [row.label for row in labels.orderBy(F.desc("count"), "label").take(DISTINCT_LABELS)]
-    place = F.array_position(F.lit(frequent).cast("array<string>"), plain(F.col(column)))
-    return F.coalesce(place.cast("int"), F.lit(0))
+def _label_key(column: str) -> Column:
+    """The ``_key`` of a label in any case and padding."""
+    return _key(F.upper(F.btrim(column, F.lit(" \t\xa0"))))
 
 
 def _with_totals(habits: DataFrame, owner: str) -> DataFrame:
     """Add to each of an owner's operations the owner's rows over all of them, in total and per period."""
-    overall = Window.partitionBy(owner)
-    periods = [F.sum(name).over(overall) for name in _PERIOD_COLUMNS]
-    return habits.withColumns(
-        {"all_rows": F.sum("rows").over(overall), "dated_rows": sum(periods), "periods": F.array(*periods)}
+    periods = [F.sum(name) for name in _PERIOD_COLUMNS]
+    overall = habits.groupBy(owner).agg(
+        F.sum("rows").alias("all_rows"), sum(periods).alias("dated_rows"), F.array(*periods).alias("periods")
     )
+    return skew_join(habits, overall, [owner])
 
 
-def _profile_columns(whose: str) -> list[Column]:
+def _profile_columns(whose: str, is_known: Column) -> list[Column]:
     figures = ("rows", "all_rows", "periods", "dated_rows", "sizes", "size_sum", "size_squares")
-    return [F.col(name).alias(f"{whose}_{name}") for name in figures]
+    return [F.when(is_known, F.col(name)).alias(f"{whose}_{name}") for name in figures]
 
 
 def _expected(figure: str, count: str, own_part: Column | int = 1, own_count: Column | int = 1) -> Column:

@@ -24,13 +24,14 @@ def dormancy_risk_scores(spark: SparkSession, archive_dir: str, as_of: date = LA
 
     A logistic regression learns from the situation ninety days before ``as_of``, whose outcome is known.
     Only rows that landed before ``as_of`` reach the model. ``fell_silent`` tells what the archive has
-    seen since, so a run for a past day is a held-out test.
+    seen since, so a run for a past day is a held-out test. It is null for an account without a transaction so far
+    while deliveries do not reach the end of the ninety days yet.
     """
     was_known = F.to_date("landed_at") < as_of
     earlier = as_of - timedelta(days=SILENT_DAYS)
+    transactions = read_archive(spark, archive_dir, TRANSACTIONS)
     histories = materialize(
-        read_archive(spark, archive_dir, TRANSACTIONS)
-        .dropna(subset=["account_id", "transaction_date"])
+        transactions.dropna(subset=["account_id", "transaction_date"])
         .groupBy("account_id")
         .agg(_situation(earlier, was_known).alias("earlier"), _situation(as_of, F.lit(True)).alias("present")),
         "account-activity",
@@ -40,7 +41,10 @@ def dormancy_risk_scores(spark: SparkSession, archive_dir: str, as_of: date = LA
         for time in ("earlier", "present")
     )
     inputs = [F.log1p("idle_days"), *[F.log1p(f"last_{days}_days") for days in LOOKBACK_DAYS]]
-    return present.withColumn("silence_probability", fit_probability(training, inputs, F.col("fell_silent")))
+    days_seen = F.datediff(transactions.agg(F.max(F.to_date("landed_at"))).scalar(), F.lit(as_of))
+    outcome = F.when(~F.col("fell_silent") | (days_seen >= SILENT_DAYS), F.col("fell_silent"))
+    scored = present.withColumn("silence_probability", fit_probability(training, inputs, F.col("fell_silent")))
+    return scored.withColumn("fell_silent", outcome)
 
 
 def _situation(day: date, shows_outcome: Column) -> Column:

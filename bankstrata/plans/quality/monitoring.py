@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,42 +15,57 @@ from bankstrata.plans.controls import CONTROL_TOTALS, table_totals
 from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
 from bankstrata.plans.quality.audits import LABEL_COLUMNS
 from bankstrata.plans.silver.cleaning import RULES, clean
+from bankstrata.runtime import materialize
 from bankstrata.sources.archive import MIDYEAR, for_each_table, read_archive, read_current
 
 # A delivery day is compared with this many before it, and stands out if it differs by this factor.
 RECENT_DELIVERIES = 7
 UNUSUAL_FACTOR = 2
+# Stands for the last day on which any feed delivered.
+LATEST_LANDING = date.max
 
 
-def delivery_volume_monitor(spark: SparkSession, archive_dir: str) -> DataFrame:
+def delivery_volume_monitor(spark: SparkSession, archive_dir: str, as_of: date = LATEST_LANDING) -> DataFrame:
     """Compare each day's delivery of a feed with the medians of its recent ones, to catch outages and floods.
 
-    ``status`` is ``late`` after an unusually long pause, ``low`` or ``high`` for an unusual number of
-    rows, and otherwise ``ok``.
+    ``status`` is ``late`` after an unusually long pause, ``low`` or ``high`` for an unusual number of rows, and
+    otherwise ``ok``. A feed that is still in such a pause on ``as_of`` gets an ``overdue`` row for that day.
     """
 
     def days(rows: DataFrame, _: Feed) -> DataFrame:
-        uploads = rows.groupBy("source_file", "landed_at").count()
+        uploads = rows.where(F.to_date("landed_at") <= as_of).groupBy("source_file", "landed_at").count()
         return uploads.groupBy(F.to_date("landed_at").alias("landed_day")).agg(
             F.count("*").alias("upload_count"), F.sum("count").alias("row_count")
         )
 
+    delivered = materialize(for_each_table(spark, archive_dir, days), "delivery-days")
+    today = delivered.agg(F.max("landed_day")).scalar() if as_of == LATEST_LANDING else F.lit(as_of)
+    silent = (
+        delivered.groupBy("table_name")
+        .agg(F.max("landed_day").alias("last_day"))
+        .withColumn("landed_day", today)
+        .where("last_day < landed_day")
+        .selectExpr("table_name", "landed_day", "0L AS upload_count", "0L AS row_count")
+    )
     calendar = Window.partitionBy("table_name").orderBy("landed_day")
 
     def usual(column: str) -> Column:
         return F.percentile(column, 0.5).over(calendar.rowsBetween(-RECENT_DELIVERIES, -1))
 
+    is_late = F.col("pause_days") >= UNUSUAL_FACTOR * usual("pause_days")
     status = (
-        F.when(F.col("pause_days") >= UNUSUAL_FACTOR * usual("pause_days"), "late")
+        F.when(F.col("upload_count") == 0, F.when(is_late, "overdue"))
+        .when(is_late, "late")
         .when(F.col("row_count") * UNUSUAL_FACTOR <= F.col("usual_rows"), "low")
         .when(F.col("row_count") >= UNUSUAL_FACTOR * F.col("usual_rows"), "high")
         .otherwise("ok")
     )
     return (
-        for_each_table(spark, archive_dir, days)
+        delivered.union(silent)
         .withColumn("usual_rows", usual("row_count"))
         .withColumn("pause_days", F.datediff("landed_day", F.lag("landed_day").over(calendar)))
         .withColumn("status", status)
+        .dropna(subset="status")
     )
 
 

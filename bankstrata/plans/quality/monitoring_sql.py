@@ -7,23 +7,32 @@ from bankstrata.plans.quality.audits import LABEL_COLUMNS
 from bankstrata.plans.silver.cleaning_sql import STANDARD_RULES, applied
 from bankstrata.plans.silver.handover_sql import KPI_CONTROL_TOTALS
 
-DELIVERY_VOLUME_MONITOR = union_all(
-    f"""
-    SELECT * EXCLUDE (pause_days), median(row_count) OVER recent AS usual_rows, pause_days,
-        CASE WHEN pause_days >= 2 * median(pause_days) OVER recent THEN 'late'
-            WHEN 2 * row_count <= usual_rows THEN 'low'
-            WHEN row_count >= 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
-    FROM (
-        SELECT '{feed.archive_name}' AS table_name, landed_at::DATE AS landed_day,
-            count(DISTINCT (source_file, landed_at)) AS upload_count, count(*) AS row_count,
-            (landed_day - lag(landed_day) OVER (ORDER BY landed_day))::INT AS pause_days
-        FROM {feed.archive_name} GROUP BY landed_day
-    )
-    WINDOW recent AS (ORDER BY landed_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
-    """
+_DELIVERY_DAYS = union_all(
+    f"""SELECT '{feed.archive_name}' AS table_name, landed_at::DATE AS landed_day,
+        count(DISTINCT (source_file, landed_at)) AS upload_count, count(*) AS row_count
+    FROM {feed.archive_name} GROUP BY landed_day"""
     for feed in FEEDS.values()
 )
 
+DELIVERY_VOLUME_MONITOR = f"""
+WITH delivered AS ({_DELIVERY_DAYS}), days AS (
+    FROM delivered
+    UNION ALL
+    SELECT table_name, (SELECT max(landed_day) FROM delivered), 0, 0 FROM delivered
+    GROUP BY table_name HAVING max(landed_day) < (SELECT max(landed_day) FROM delivered)
+), paused AS (
+    SELECT *, (landed_day - lag(landed_day) OVER (PARTITION BY table_name ORDER BY landed_day))::INT AS pause_days
+    FROM days
+)
+SELECT * EXCLUDE (pause_days), median(row_count) OVER recent AS usual_rows, pause_days,
+    CASE WHEN pause_days >= 2 * median(pause_days) OVER recent THEN if(upload_count = 0, 'overdue', 'late')
+        WHEN 2 * row_count <= usual_rows THEN 'low'
+        WHEN row_count >= 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
+FROM paused
+WINDOW recent AS (PARTITION BY table_name ORDER BY landed_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+QUALIFY upload_count > 0 OR status = 'overdue'
+"""
+
 LABEL_DRIFT_REPORT = union_all(
     f"""
     SELECT '{name}' AS column_name, sum(earlier)::BIGINT AS earlier_count, sum(later)::BIGINT AS later_count,

@@ -84,6 +84,14 @@ def test_dormancy_risk_ignores_what_landed_later(spark, any_archive, tmp_path):
     assert_rows(dormancy_risk_scores(spark, any_archive).drop("fell_silent"), expected)
 
 
+def test_silence_is_unknown_until_the_ninety_days_have_been_seen(spark, tmp_path):
+    days = {"quiet": [-5], "active": [-5, 89]}
+    times = [(account, AUTUMN + timedelta(days=day)) for account in days for day in days[account]]
+    rows = [{"account_id": account, "transaction_date": time, "landed_at": time} for account, time in times]
+    scores = dormancy_risk_scores(spark, write_archive(tmp_path, transactions=rows))
+    assert_rows(scores.select("account_id", "fell_silent"), [("quiet", None), ("active", False)])
+
+
 def test_segments_are_tight_and_customers_lie_nearest_to_their_own(spark, medium_archive):
     rows = segments.customer_segments(spark, medium_archive).toPandas()
     points = np.log1p(rows[["account_count", "transaction_count", "turnover"]].to_numpy())
@@ -150,3 +158,12 @@ def test_every_transaction_gets_one_finite_score(spark, any_archive):
     assert_matches_sql(scored.select(range(6)), any_archive, business_rows)
     scores = scored["anomaly_score"].to_numpy()
     assert np.isfinite(scores).all() and (scores >= 0).all()
+
+
+def test_a_one_off_stands_out_among_forty_operations_even_if_the_usual_one_is_rare_too(spark, tmp_path):
+    uses = [(f"A{number}", f"common {number}") for number in range(38)] * 60
+    uses += [("odd", "usual")] * 50 + [("odd", "once")]
+    rows = [{"account_id": account, "transaction_operation": operation} for account, operation in uses]
+    scored = transaction_anomaly_scores(spark, write_archive(tmp_path, transactions=rows)).where("account_id = 'odd'")
+    scores = dict(scored.select("transaction_operation", "operation_score").collect())
+    assert scores["once"] > 9 and scores["usual"] < 0.2

@@ -16,6 +16,18 @@ def test_a_flood_a_trickle_and_a_pause_stand_out(spark, tmp_path):
     assert [row.status for row in report.orderBy("landed_day").collect()] == "ok ok ok high low late ok".split()
 
 
+def test_a_feed_that_is_still_silent_is_overdue(spark, tmp_path):
+    daily = [{"landed_at": datetime(2024, 1, day)} for day in range(1, 31)]
+    archive = write_archive(tmp_path, transactions=daily[:10], loans=daily, accounts=daily[:25:7])
+
+    def alarms(**settings):
+        return monitoring.delivery_volume_monitor(spark, archive, **settings).where("status != 'ok'")
+
+    assert_rows(alarms(), [("bank_transactions", date(2024, 1, 30), 0, 0, 1.0, 20, "overdue")])
+    assert alarms(as_of=date(2024, 1, 11)).isEmpty()
+    assert_rows(alarms(as_of=date(2024, 2, 1)).select("table_name"), zip(["bank_transactions", "bank_loans"]))
+
+
 def test_drift_is_the_share_of_labels_that_moved(spark, tmp_path):
     types = {MIDYEAR: ["Savings"] * 3 + ["Current"], AUTUMN: ["Current", "Business", None]}
     accounts = [{"account_type": name, "landed_at": time} for time, names in types.items() for name in names]

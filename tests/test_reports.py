@@ -26,8 +26,10 @@ def test_an_account_that_moves_leaves_its_past_with_the_old_branch(spark, tmp_pa
     branches = {MIDYEAR: "old", AUTUMN: "new"}
     accounts = [{"account_id": "A1", "branch_id": name, "landed_at": time} for time, name in branches.items()]
     transactions = [debit(f"T{n}", 1.0) | {"landed_at": time} for n, time in enumerate([SPRING, MIDYEAR, AUTUMN])]
+    transactions.append(debit("T1", 2.0) | {"landed_at": AUTUMN})
     facts = transaction_facts(spark, write_archive(tmp_path, accounts=accounts, transactions=transactions * 2))
-    assert_rows(facts.select("transaction_id", "branch_id"), [("T0", None), ("T1", "old"), ("T2", "new")])
+    expected = [("T0", None, 1.0), ("T1", "old", 2.0), ("T2", "new", 1.0)]
+    assert_rows(facts.select("transaction_id", "branch_id", "amount"), expected)
 
 
 def test_a_double_charge_needs_another_id_the_same_amount_and_a_short_pause(spark, tmp_path):
