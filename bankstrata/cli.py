@@ -17,6 +17,8 @@ from bankstrata.plans.bronze.archiving import archive_deliveries, archived_uploa
 from bankstrata.plans.bronze.intake import changed_files
 from bankstrata.plans.catalog import JOBS, job_defaults, parse_settings, run_job
 from bankstrata.plans.lakehouse import Lakehouse
+from bankstrata.plans.publishing import TransactionPublisher
+from bankstrata.plans.silver.backfill import backfill_silver
 from bankstrata.plans.silver.compaction import compact_by_month, monthly_layout
 from bankstrata.plans.silver.handover import PREVIEW_ROWS, CsvKpiReport, hand_over
 from bankstrata.plans.silver.loads import SilverLoad
@@ -25,7 +27,7 @@ from bankstrata.plans.silver.reloads import reload_linked_accounts
 from bankstrata.runtime import materialize, session_builder
 from bankstrata.sources.archive import landed_between, read_archive, read_current
 from bankstrata.sources.checkpoints import CheckpointStore, read_old_checkpoints
-from bankstrata.sources.tables import SnapshotTable
+from bankstrata.sources.tables import WRITE_OPTIONS, SnapshotTable, open_table
 from bankstrata.streaming.bursts import detect_bursts
 from bankstrata.streaming.matching import match_loans_to_credits, plan_lanes
 from bankstrata.streaming.merging import keep_merged
@@ -53,6 +55,21 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read_silver()
 
 
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Redo past loads of one feed from their bronze files, and replace their silver rows."""
+    runs, rules = range(args.runs[0], args.runs[1] + 1), (args.strict, args.silver_format, args.allow_fewer_rows)
+    redone = backfill_silver(spark, _feed(args.feed, args), args.bronze, args.silver, runs, *rules)
+    return open_table(spark, f"{args.silver}/{args.feed}").read().where(F.col("run_no").isin(redone))
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append new transactions to silver and replace their monthly totals in gold, without renaming a folder."""
+    folders = (args.bronze, args.silver, args.gold, args.checkpoints)
+    publisher = TransactionPublisher(spark, *folders, _feed(TRANSACTIONS.name, args))
+    publisher.run(args.started_at)
+    return publisher.control_totals()
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean one feed's unseen files into silver as a stream that stops when it has caught up."""
     folders = (args.bronze, args.silver, args.checkpoints)
@@ -106,7 +123,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Preview the five KPIs over silver tables that are stored as CSV."""
-    kpis = CsvKpiReport(spark, args.silver)
+    kpis = CsvKpiReport(spark, args.silver, multiline=not args.single_lines)
     for name in kpis.kpis:
         print(name)
         kpis.preview(name).show(PREVIEW_ROWS, truncate=False)
@@ -127,18 +144,20 @@ def adopt_checkpoints(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the Parquet silver transactions as a table with one folder per month."""
-    compact_by_month(spark.read.parquet(f"{args.silver}/{TRANSACTIONS.name}"), args.table)
+    compact_by_month(open_table(spark, f"{args.silver}/{TRANSACTIONS.name}").read(), args.table)
     return monthly_layout(spark, args.table)
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the current version of a gold, merged or compacted table."""
-    return SnapshotTable(spark, args.table).read()
+    """Show the published rows of a stored table."""
+    return open_table(spark, args.table).read()
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of such a table that its latest versions no longer need. Nothing is deleted."""
-    for folder in SnapshotTable(spark, args.table).superseded_folders(args.keep_versions):
+    """List the folders of a stored table that stopped writes left or that are no longer needed. Nothing is deleted."""
+    table = open_table(spark, args.table)
+    is_versioned = isinstance(table, SnapshotTable)
+    for folder in table.superseded_folders(args.keep_versions) if is_versioned else table.leftover_folders():
         print(folder)
 
 
@@ -170,6 +189,10 @@ _ARGUMENTS = {
     "--archive": {"required": True, "help": "folder of the bronze archive's Parquet tables"},
     "--bronze": {"required": True, "help": "folder with one subfolder of delivered files per feed"},
     "--silver": {"required": True, "help": "folder with one silver table per feed"},
+    "--gold": {"required": True, "help": "folder of the gold tables"},
+    "--runs": {"required": True, "type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the runs to redo"},
+    "--allow-fewer-rows": {"action": "store_true", "help": "redo a run even if some of its bronze rows are gone"},
+    "--single-lines": {"action": "store_true", "help": "no value holds a line break, so tasks can share a file"},
     "--checkpoints": {"required": True, "help": "folder of the checkpoints; each stream needs its own"},
     "--table": {"required": True, "help": "folder of the table"},
     "--output": {"help": "folder in which to store the result"},
@@ -177,7 +200,7 @@ _ARGUMENTS = {
     "--customers": {"required": True, "help": "CSV file or folder with all customers"},
     "--branches": {"required": True, "help": "CSV file or folder with all branches"},
     "--strict": {"action": "store_true", "help": "use the strict schemas and cleaning rules"},
-    "--silver-format": {"choices": ["parquet", "csv"], "default": "parquet"},
+    "--silver-format": {"choices": list(WRITE_OPTIONS), "default": "parquet"},
     "--multiline": {"action": "store_true", "help": "quoted CSV values may hold line breaks"},
     "--timestamp-format": {"help": "Spark pattern of the transaction times, if they are not ISO"},
     "--started-at": {"type": datetime.fromisoformat, "help": "take files up to this UTC time (default: now)"},
@@ -203,13 +226,15 @@ _CLEANING = ("--strict", "--silver-format", "--multiline", "--timestamp-format")
 _COMMANDS = {
     run: ("root", "--started-at", "--max-nulls", *_CLEANING),
     load: ("feed", "--bronze", "--silver", "--checkpoints", "--started-at", "--max-nulls", *_CLEANING),
+    backfill: ("feed", "--bronze", "--silver", "--runs", "--allow-fewer-rows", *_CLEANING),
+    publish: ("--bronze", "--silver", "--gold", "--checkpoints", "--started-at", "--multiline", "--timestamp-format"),
     stream: ("feed", "--bronze", "--silver", "--checkpoints", *_CLEANING),
     archive: ("--bronze", "--archive", "--started-at", "--max-nulls", "--multiline", "--timestamp-format"),
     capture: ("--bronze", "--archive", "--after"),
     follow: ("result", "--archive", "--table", "--checkpoints", "--files-per-batch"),
     reload_accounts: ("--accounts", "--customers", "--branches", "--silver", "--silver-format", "--multiline"),
     export: ("root", "folder", "--from-run", "--silver-format"),
-    report: ("--silver",),
+    report: ("--silver", "--single-lines"),
     pending: ("--bronze", "--checkpoints", "--started-at"),
     adopt_checkpoints: ("--bronze", "--checkpoints"),
     compact: ("--silver", "--table"),

@@ -55,13 +55,13 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
 
 
-def is_json_object(line: Column) -> Column:
-    """Whether a line is exactly one object in standard JSON.
+def is_json_object(line: Column, allow_nan: bool = False) -> Column:
+    """Whether a line is exactly one object in standard JSON, which ``allow_nan`` extends by NaN and Infinity.
 
     Spark's parser stops after the first value and overlooks what follows. Parsing the line as the
     first element of an array, ahead of an end mark, makes it read on to the end.
     """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": allow_nan}
     marked = F.concat(F.lit("["), line, F.lit(',{"end of line":"reached"}]'))
     elements = F.from_json(marked, "array<struct<`end of line`:string>>", options)
     marks = F.array(F.lit(None).cast("string"), F.lit("reached"))

@@ -37,13 +37,15 @@ def tally(rows: DataFrame, *keys: str, name: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """The reverse of ``tally``: each row as often as its positive count ``times`` says, without that column.
 
-    A large count is cut into parts that are dealt out to the tasks before any copy is made.
+    A large count is cut into parts that are dealt out to the tasks before any copy is made. Other rows stay put.
     """
     values = [column for column in rows.columns if column != times]
-    part_size = F.lit(_COPIES_PER_PART)
-    return (
-        rows.withColumn("_before", F.explode(F.sequence(F.lit(0), F.col(times) - 1, part_size)))
+    count, part_size = F.col(times), F.lit(_COPIES_PER_PART)
+    parts = (
+        rows.where(count > part_size)
+        .withColumn("_before", F.explode(F.sequence(F.lit(0), count - 1, part_size)))
         .repartition(shuffle_width(rows.sparkSession), *values, "_before")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(part_size, F.col(times) - F.col("_before")))))
-        .select(*values)
+        .select(*values, F.least(part_size, count - F.col("_before")).alias(times))
     )
+    small = rows.where(count <= part_size).unionByName(parts)
+    return small.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).select(*values)

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, Feed
-from bankstrata.functions.dates import as_clock, as_instant, clock_literal
+from bankstrata.functions.dates import clock_literal
 from bankstrata.operators.frames import tally
 from bankstrata.operators.missing import watch_nulls
 from bankstrata.plans.incremental import IncrementalLoad, LoadReport
 from bankstrata.runtime import in_parallel
 from bankstrata.sources.archive import RAW_FILES_TABLE, archive_path, for_each_table, read_raw_files
-from bankstrata.sources.bronze import Increment, with_path
+from bankstrata.sources.bronze import Increment
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
+from bankstrata.sources.scans import FileSet
 from bankstrata.sources.tables import BatchTable
 
 
@@ -66,14 +67,15 @@ def capture_raw_files(
 
     A capture is never replaced, so each needs an ``archive_dir`` that does not hold one yet.
     """
-    scan = spark.read.load(bronze_dir, "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
     empty = list_files(spark, bronze_dir).where(F.col("size_bytes") == 0)
     if after is not None:
-        scan = scan.where(F.col("modificationTime") > as_instant(clock_literal(after)))
         empty = empty.where(F.col("modified_at") > clock_literal(after))
+    scan = FileSet(spark, bronze_dir, after=after).read(
+        lambda reader, folders: reader.load(folders, "binaryFile").where("length > 0").drop("path")
+    )
 
     files = empty.select("path", "modified_at", F.lit("").alias("content")).union(
-        with_path(scan, bronze_dir).select("path", as_clock("modificationTime"), F.col("content").cast("string"))
+        scan.select("path", "landed_at", F.col("content").cast("string"))
     )
     files.select(F.xxhash64("path").alias("file_id"), "*").write.parquet(f"{archive_dir}/{RAW_FILES_TABLE}")
     return read_raw_files(spark, archive_dir)

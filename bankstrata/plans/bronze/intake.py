@@ -42,8 +42,8 @@ def register_arrivals(
     run_no = manifest.last_number() + 1
 
     before = {name: recover_checkpoint(checkpoints, name, manifest).last_run for name in FEEDS}
-    new_files = manifest.stage(_files_between(spark, bronze_dir, before, started_at))
-    manifest.publish(new_files, run_no, loaded_until=utc_clock(started_at).isoformat())
+    new_files = manifest.stage(_files_between(spark, bronze_dir, before, started_at), run_no)
+    manifest.publish(new_files, loaded_until=utc_clock(started_at).isoformat())
     after = {name: checkpoints.advance(name, started_at).last_run for name in FEEDS}
 
     feeds = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("table_name"))

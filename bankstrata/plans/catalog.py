@@ -21,7 +21,7 @@ from bankstrata.plans.gold import (
 from bankstrata.plans.models import anomalies, dormancy, predictions, segments
 from bankstrata.plans.outputs import overwrite_table
 from bankstrata.plans.quality import audits, estimates, monitoring, repairs
-from bankstrata.plans.silver import handover, merges, reloads
+from bankstrata.plans.silver import awaiting, handover, merges, reloads
 
 _JOBS = (
     reloads.branches_keyed_reload,
@@ -45,6 +45,7 @@ _JOBS = (
     merges.gold_totals_incremental_refresh,
     merges.reuploaded_file_replace,
     merges.transactions_insert_new_merge,
+    awaiting.transactions_await_account,
     audits.batch_fill_statistics,
     audits.duplicate_key_audit,
     audits.email_address_extract,
@@ -76,6 +77,7 @@ _JOBS = (
     account_reports.account_daily_statement,
     account_reports.account_opening_cohorts,
     account_reports.dormant_accounts,
+    branch_reports.branch_month_end_balances,
     branch_reports.branch_monthly_flows,
     branch_reports.deposit_guarantee_by_branch,
     branch_reports.kyc_age_by_branch,

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, TRANSACTIONS
 from bankstrata.functions.dates import month_start, parse_day
 from bankstrata.functions.money import MONEY, is_bookable, is_finite, to_cents, total
 from bankstrata.functions.text import normal_label
-from bankstrata.operators.ranking import top_per_key
+from bankstrata.operators.ranking import first_per_key, top_per_key
 from bankstrata.operators.skew import skew_join
 from bankstrata.sources.archive import read_archive, read_current
 
@@ -119,3 +119,45 @@ def deposit_guarantee_by_branch(spark: SparkSession, archive_dir: str, limit: in
             (F.max(F.when(F.isnotnull("customer_id"), held)) / F.sum(held)).alias("largest_share"),
         )
     )
+
+
+def branch_month_end_balances(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Rebuild each branch's accounts and balances as known at every month end, with the additions and moves.
+
+    Accounts are not copied into every month. Each change books the account into one branch and out of another, and
+    running sums over the branches' monthly bookings give the stock. A null branch counts as one.
+    """
+    delivered = read_archive(spark, archive_dir, ACCOUNTS).withColumn("month_start", month_start("landed_at"))
+    # The opening day stands after the branch, so it cannot change which balance and branch win a tie.
+    keyed = delivered.dropna(subset="account_id").drop("source_file", "account_created")
+    states = first_per_key(keyed, ["account_id", "month_start"], F.desc("landed_at"))
+    before = F.lag(F.struct("branch_id", "balance")).over(Window.partitionBy("account_id").orderBy("month_start"))
+    bookings = (
+        states.withColumn("before", before)
+        .withColumn("moved", F.expr("int(before IS NOT NULL AND NOT before.branch_id <=> branch_id)"))
+        .selectExpr(
+            "month_start",
+            """stack(2,
+                branch_id, 1, bigint(nvl(balance, 0)), int(before IS NULL), moved, 0,
+                before.branch_id, nvl2(before, -1, 0), -bigint(nvl(before.balance, 0)), 0, 0, moved
+            ) AS (branch_id, account_count, total_balance, accounts_added, accounts_moved_in, accounts_moved_out)""",
+        )
+        .where("account_count != 0")
+    )
+    stocks, flows = bookings.columns[2:4], bookings.columns[4:]
+    monthly = bookings.groupBy("branch_id", "month_start").agg(*[F.sum(name).alias(name) for name in stocks + flows])
+
+    calendar = Window.partitionBy("branch_id").orderBy("month_start")
+    last_month = delivered.agg(F.max("month_start")).scalar()
+    holds_until = F.coalesce(F.add_months(F.lead("month_start").over(calendar), -1), last_month)
+    return (
+        monthly.withColumns({"until": holds_until, **{name: F.sum(name).over(calendar) for name in stocks}})
+        .selectExpr("*", "explode(sequence(0, int(months_between(until, month_start)))) AS quiet_months")
+        .selectExpr(
+            "add_months(month_start, quiet_months) AS month_start",
+            "branch_id",
+            *stocks,
+            *[f"if(quiet_months = 0, {name}, 0) AS {name}" for name in flows],
+        )
+        .where("account_count > 0 OR accounts_moved_out > 0")
+    )

@@ -1,7 +1,7 @@
 """The branch reports in DuckDB SQL."""
 
 from bankstrata.feeds import ACCOUNTS
-from bankstrata.plans.common_sql import cents, current, day, label, month
+from bankstrata.plans.common_sql import cents, columns, current, day, label, month
 
 BRANCH_MONTHLY_FLOWS = f"""
 SELECT branch_id, {month("transaction_date")} AS month_start, count(*) AS transaction_count,
@@ -50,3 +50,23 @@ SELECT branch_id, count(DISTINCT customer_id) AS depositor_count, sum(balance)::
     max(held) FILTER (customer_id IS NOT NULL) / deposit_total AS largest_share
 FROM deposits GROUP BY branch_id
 """
+
+BRANCH_MONTH_END_BALANCES = f"""
+WITH months AS (
+    SELECT unnest(generate_series({month("min(landed_at)")}, {month("max(landed_at)")}, INTERVAL 1 MONTH)) AS first_day
+    FROM bank_accounts
+), stock AS (
+    SELECT first_day, account_id, branch_id, balance
+    FROM months JOIN bank_accounts ON landed_at < first_day + INTERVAL 1 MONTH AND account_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY first_day, account_id ORDER BY landed_at DESC, {columns(ACCOUNTS)}) = 1
+), compared AS (
+    SELECT s.*, p.branch_id AS old_branch, p.account_id IS NULL AS is_new,
+        p.account_id IS NOT NULL AND p.branch_id IS DISTINCT FROM s.branch_id AS has_moved
+    FROM stock s LEFT JOIN stock p ON p.account_id = s.account_id AND p.first_day = s.first_day - INTERVAL 1 MONTH
+)
+SELECT first_day::DATE AS month_start, branch_id, count(account_id) AS account_count,
+    coalesce(sum(balance), 0)::BIGINT AS total_balance, count(*) FILTER (is_new) AS accounts_added,
+    count(*) FILTER (has_moved) AS accounts_moved_in, count(*) FILTER (account_id IS NULL) AS accounts_moved_out
+FROM (FROM compared UNION ALL BY NAME SELECT first_day, old_branch AS branch_id FROM compared WHERE has_moved)
+GROUP BY 1, 2
+"""

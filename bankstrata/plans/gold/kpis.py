@@ -68,7 +68,7 @@ def account_mix_all_types(accounts: DataFrame, branches: DataFrame) -> DataFrame
 def accounts_per_branch(accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """The number of accounts of each branch that has any."""
     held = tally(accounts, "branch_id", name="accounts")
-    return skew_join(_branch_labels(branches, "bank_name"), held, ["branch_id"]).select(
+    return _branch_labels(branches, "bank_name").join(held, "branch_id").select(
         "branch_id", "bank_name", _times("accounts", "branch_rows").alias("count_of_accounts")
     )
 

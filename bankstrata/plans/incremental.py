@@ -67,7 +67,7 @@ class IncrementalLoad(ABC):
         checkpoint = recover_checkpoint(self.checkpoints, self.feed.name, self.table)
         run_no = max(checkpoint.run_count, self.table.last_number()) + 1
         increment = read_increment(self.spark, self.bronze_dir, self.feed, checkpoint.last_run, started_at)
-        counts = (0, None) if increment.rows.isEmpty() else self._store(increment, run_no)
+        counts = (0, None) if increment.rows.isEmpty() else self._store(increment, run_no, checkpoint.last_run)
         self.checkpoints.advance(self.feed.name, increment.next_checkpoint)
 
         report = LoadReport(self.feed.name, run_no, checkpoint.last_run, increment.next_checkpoint, *counts)
@@ -84,11 +84,11 @@ class IncrementalLoad(ABC):
         ]
         return self.spark.createDataFrame(counts, "run_no int, column_name string, row_count long, null_count long")
 
-    def _store(self, increment: Increment, run_no: int) -> tuple[int, dict[str, int]]:
+    def _store(self, increment: Increment, run_no: int, after: datetime | None) -> tuple[int, dict[str, int]]:
         nulls = Observation()
         rows = self.prepare(increment, nulls)
         self.table.require_fit(rows)
-        staged = self.table.stage(rows)
+        staged = self.table.stage(rows, run_no)
         observed = nulls.get
         row_count, null_counts = observed[ROW_COUNT], {name: observed[name] for name in self.feed.columns}
 
@@ -96,11 +96,11 @@ class IncrementalLoad(ABC):
             if row_count and null_counts[field.name] / row_count > field.max_null_share:
                 raise BatchRefused(
                     f"{self.feed.name}.{field.name} is null in {null_counts[field.name]} of {row_count} new rows;"
-                    f" they can be inspected in {self.table.root}/{staged.folder_name}"
+                    f" they can be inspected in {self.table.root}/{staged.folder}"
                 )
 
-        loaded_until = increment.next_checkpoint.isoformat()
-        self.table.publish(staged, run_no, loaded_until=loaded_until, row_count=row_count, null_counts=null_counts)
+        period = {"loaded_after": after and after.isoformat(), "loaded_until": increment.next_checkpoint.isoformat()}
+        self.table.publish(staged, **period, row_count=row_count, null_counts=null_counts)
         return row_count, null_counts
 
 
@@ -113,4 +113,7 @@ def recover_checkpoint(checkpoints: CheckpointStore, table_name: str, table: Bat
     if covered is None:
         return checkpoint
     loaded_until = datetime.fromisoformat(covered)
-    return checkpoint if checkpoint.covers(loaded_until) else checkpoints.advance(table_name, loaded_until)
+    if checkpoint.covers(loaded_until):
+        return checkpoint
+    table.expose()
+    return checkpoints.advance(table_name, loaded_until)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import FEEDS, TRANSACTIONS, Feed
@@ -13,28 +13,40 @@ from bankstrata.operators.ranking import first_rows
 from bankstrata.plans.controls import CONTROL_TOTALS, table_totals
 from bankstrata.plans.gold.kpis import compute_kpi, report_kpis
 from bankstrata.plans.outputs import table_folder
+from bankstrata.plans.periods import for_each_period
 from bankstrata.plans.silver.cleaning import clean
-from bankstrata.runtime import in_parallel
-from bankstrata.sources.archive import MIDYEAR, read_archive, split_by_landing
+from bankstrata.runtime import in_parallel, materialize
+from bankstrata.sources.archive import MIDYEAR, read_archive
 from bankstrata.sources.csv_files import export_csv, read_export, with_declared_names, with_feed_names
+from bankstrata.sources.tables import BatchTable
 
 PREVIEW_ROWS = 20
 
 
-def hand_over(spark: SparkSession, silver: Callable[[Feed], DataFrame], folder: str) -> None:
-    """Append the rows that ``silver`` supplies for each feed to ``<folder>/<feed>``, under their declared names."""
+def hand_over(spark: SparkSession, silver: Callable[[Feed], DataFrame], folder: str) -> bool:
+    """Append the rows that ``silver`` supplies for each feed to ``<folder>/<feed>``, under their declared names.
 
-    def export(feed: Feed) -> None:
-        export_csv(with_declared_names(silver(feed), feed), f"{folder}/{feed.name}")
+    Tells whether a value holds a line break, in which case readers of the files need ``multiline``.
+    """
+
+    def export(feed: Feed) -> int:
+        rows, seen = with_declared_names(silver(feed), feed), Observation()
+        text = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+        line_breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
+        export_csv(rows.observe(seen, line_breaks), f"{folder}/{feed.name}")
+        return seen.get["line_breaks"]
 
-    in_parallel(spark, export, FEEDS.values())
+    return any(in_parallel(spark, export, FEEDS.values()))
 
 
 class CsvKpiReport:
-    """The five KPIs over silver tables that lie in ``<silver_dir>/<table>`` as CSV without types."""
+    """The five KPIs over silver tables that lie in ``<silver_dir>/<table>`` as CSV without types.
+
+    Each table is parsed once. With ``multiline`` values may hold line breaks, but each file is read by one task.
+    """
 
-    def __init__(self, spark: SparkSession, silver_dir: str):
-        tables = in_parallel(spark, lambda feed: _read_untyped(spark, silver_dir, feed), FEEDS.values())
+    def __init__(self, spark: SparkSession, silver_dir: str, multiline: bool = True):
+        tables = in_parallel(spark, lambda feed: _parse(spark, silver_dir, feed, multiline), FEEDS.values())
         silver = dict(zip(FEEDS, tables))
         self.kpis = {name: compute_kpi(name, lambda feed: silver[feed.name]) for name in report_kpis()}
 
@@ -48,11 +60,11 @@ class CsvKpiReport:
         return table_totals(self.kpis, CONTROL_TOTALS, "control_total").withColumnRenamed("table_name", "kpi")
 
 
-def _read_untyped(spark: SparkSession, silver_dir: str, feed: Feed) -> DataFrame:
+def _parse(spark: SparkSession, silver_dir: str, feed: Feed, multiline: bool) -> DataFrame:
     """Read a table as text and convert its measures. Text that is no number becomes null."""
-    rows = with_feed_names(read_export(spark, f"{silver_dir}/{feed.name}"), feed)
+    rows = with_feed_names(read_export(spark, f"{silver_dir}/{feed.name}", multiline=multiline), feed)
     measures = [field.name for field in feed.fields if field.type == "double" and field.name in rows.columns]
-    return rows.withColumns({name: F.col(name).try_cast("double") for name in measures})
+    return materialize(rows.withColumns({name: F.col(name).try_cast("double") for name in measures}), feed.name)
 
 
 def kpi_report_from_csv(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,16 +73,21 @@ def kpi_report_from_csv(spark: SparkSession, archive_dir: str, output_dir: str |
     Every call writes a complete handover to a new folder, ``silver_csv/<UTC time>``.
     """
     silver_dir = table_folder(spark, output_dir, f"silver_csv/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}")
-    hand_over(spark, lambda feed: clean(read_archive(spark, archive_dir, feed), feed), silver_dir)
-    return CsvKpiReport(spark, silver_dir).summary()
+    multiline = hand_over(spark, lambda feed: clean(read_archive(spark, archive_dir, feed), feed), silver_dir)
+    return CsvKpiReport(spark, silver_dir, multiline).summary()
 
 
 def silver_csv_export(
     spark: SparkSession, archive_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = (MIDYEAR,)
 ) -> DataFrame:
-    """Append the transactions to a CSV folder, period by period, and return what a reader gets back."""
-    folder = table_folder(spark, output_dir, TRANSACTIONS.name)
-    transactions = read_archive(spark, archive_dir, TRANSACTIONS)
-    for increment in split_by_landing(transactions, cutoffs):
-        export_csv(increment.select(*TRANSACTIONS.columns), folder)
-    return read_export(spark, folder, TRANSACTIONS.schema)
+    """Append the transactions to a CSV folder, period by period, and return what a reader gets back.
+
+    The folder remembers its periods, so another run adds only what has landed since.
+    """
+    table = BatchTable(spark, table_folder(spark, output_dir, TRANSACTIONS.name), file_format="plain-csv")
+
+    def export(increment: DataFrame, _: str, run_no: int) -> None:
+        table.append(increment.select(*TRANSACTIONS.columns), run_no)
+
+    for_each_period([read_archive(spark, archive_dir, TRANSACTIONS)], table.root, cutoffs, export)
+    return table.read().drop("run_no")

@@ -13,7 +13,7 @@ _FIGURES = {
 }
 
 
-def _exported(feed: Feed, rows: str) -> str:
+def exported(feed: Feed, rows: str) -> str:
     """``rows`` with their text as plain CSV gives it back."""
     trimmed = ", ".join(
         rf"nullif(regexp_replace({field.name}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS {field.name}"
@@ -29,9 +29,9 @@ KPI_CONTROL_TOTALS = union_all(
     for name, figure in _FIGURES.items()
 )
 
-KPI_REPORT_FROM_CSV = over_silver(KPI_CONTROL_TOTALS, lambda feed: _exported(feed, cleaned_archive(feed)))
+KPI_REPORT_FROM_CSV = over_silver(KPI_CONTROL_TOTALS, lambda feed: exported(feed, cleaned_archive(feed)))
 
 SILVER_CSV_EXPORT = f"""
 SELECT * REPLACE (date_trunc('millisecond', transaction_date) AS transaction_date)
-FROM ({_exported(TRANSACTIONS, f"SELECT {columns(TRANSACTIONS)} FROM bank_transactions")})
+FROM ({exported(TRANSACTIONS, f"SELECT {columns(TRANSACTIONS)} FROM bank_transactions")})
 """

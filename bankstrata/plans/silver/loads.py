@@ -15,7 +15,7 @@ class SilverLoad(IncrementalLoad):
     """Cleans a feed's new bronze files into ``<silver_dir>/<feed>``, as Parquet or as headed CSV.
 
     ``strict`` selects the strict schema and cleaning rules. Keep it and ``silver_format`` the same for
-    all runs on one table.
+    all runs on one table. ``expose`` is that of ``BatchTable``.
     """
 
     def __init__(
@@ -27,8 +27,9 @@ class SilverLoad(IncrementalLoad):
         checkpoint_dir: str,
         strict: bool = False,
         silver_format: str = "parquet",
+        expose: bool = True,
     ):
-        silver = BatchTable(spark, f"{silver_dir}/{feed.name}", file_format=silver_format)
+        silver = BatchTable(spark, f"{silver_dir}/{feed.name}", file_format=silver_format, expose=expose)
         super().__init__(spark, feed.strict() if strict else feed, bronze_dir, silver, checkpoint_dir)
         self.strict = strict
 

@@ -14,18 +14,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
-from bankstrata.functions.dates import month_start
+from bankstrata.functions.dates import epoch_micros, month_start
 from bankstrata.functions.money import finite_total
 from bankstrata.operators.frames import tally
+from bankstrata.operators.prefilter import split_by_keys
 from bankstrata.operators.ranking import first_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.outputs import table_folder
-from bankstrata.sources.archive import MIDYEAR, landed_between, read_archive
-from bankstrata.sources.checkpoints import CheckpointStore
+from bankstrata.plans.periods import for_each_period
+from bankstrata.runtime import materialize
+from bankstrata.sources.archive import MIDYEAR, read_archive
 from bankstrata.sources.tables import BatchTable, SnapshotTable
 
 _UPLOAD = ["source_file", "landed_at"]
@@ -38,14 +40,16 @@ def merge_current_accounts(increment: DataFrame, table_dir: str, run_no: int) ->
     """
 
     def latest(rows: DataFrame) -> DataFrame:
-        newest = first_per_key(rows.drop("first_landed"), ["account_id"], F.desc("last_landed"))
-        oldest = rows.groupBy("account_id").agg(F.min("first_landed").alias("first_landed"))
-        return newest.join(oldest, "account_id").select(*rows.columns)
+        # A struct puts nulls first, so each value follows a flag that says whether it is null.
+        values = [part for name in ACCOUNTS.columns[1:] for part in (F.isnull(name), F.col(name))]
+        newest = F.min(F.struct(-epoch_micros("last_landed"), *values, "last_landed"))
+        merged = rows.groupBy("account_id").agg(newest.alias("newest"), F.min("first_landed").alias("first_landed"))
+        return merged.select("account_id", "first_landed", "newest.*").select(*rows.columns)
 
     changes = increment.where(F.col("account_id").isNotNull()).selectExpr(
         *ACCOUNTS.columns, "landed_at AS first_landed", "landed_at AS last_landed"
     )
-    SnapshotTable(increment.sparkSession, table_dir).merge(changes, latest, run_no)
+    SnapshotTable(increment.sparkSession, table_dir).merge(changes, ["account_id"], latest, run_no)
 
 
 def merge_customer_history(increment: DataFrame, table_dir: str, run_no: int) -> None:
@@ -70,7 +74,7 @@ def merge_customer_history(increment: DataFrame, table_dir: str, run_no: int) ->
     changes = increment.where(F.col("customer_id").isNotNull()).selectExpr(
         *CUSTOMERS.columns, "landed_at AS valid_from"
     )
-    SnapshotTable(increment.sparkSession, table_dir).merge(changes, versions, run_no)
+    SnapshotTable(increment.sparkSession, table_dir).merge(changes, ["customer_id"], versions, run_no)
 
 
 def merge_new_transactions(increment: DataFrame, table_dir: str, run_no: int) -> None:
@@ -78,56 +82,66 @@ def merge_new_transactions(increment: DataFrame, table_dir: str, run_no: int) ->
     table = BatchTable(increment.sparkSession, table_dir)
     keyed = increment.where(F.col("transaction_id").isNotNull()).select(*TRANSACTIONS.columns, "landed_at")
     earliest = first_per_key(keyed, ["transaction_id"], F.asc("landed_at"))
-    table.append(earliest.join(table.read(keyed.schema), "transaction_id", "anti"), run_no)
+    stored, _ = split_by_keys(table.read(keyed.schema), keyed, ["transaction_id"])
+    table.append(earliest.join(stored, "transaction_id", "anti"), run_no)
 
 
 def merge_monthly_totals(increment: DataFrame, table_dir: str, run_no: int) -> None:
     """Add transactions to the totals per account and month, rewriting only the months that they fall in."""
-    changes = (
-        increment.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .select(
-            "account_id",
-            month_start("transaction_date").alias("month_start"),
-            F.lit(1).cast("bigint").alias("transaction_count"),
-            F.col("amount").alias("amount_total"),
-            F.lit(run_no).alias("last_run_no"),
-        )
+    table = SnapshotTable(increment.sparkSession, table_dir, "month_start")
+    table.merge(as_monthly_totals(increment, F.lit(run_no)), ["account_id", "month_start"], add_up_months, run_no)
+
+
+def as_monthly_totals(transactions: DataFrame, run_no: Column) -> DataFrame:
+    """Each transaction that has an account and a date as a total of its own, for ``add_up_months``."""
+    return transactions.dropna(subset=["account_id", "transaction_date"]).select(
+        "account_id",
+        month_start("transaction_date").alias("month_start"),
+        F.lit(1).cast("bigint").alias("transaction_count"),
+        F.col("amount").alias("amount_total"),
+        run_no.alias("last_run_no"),
     )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id", "month_start").agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            finite_total("amount_total").alias("amount_total"),
-            F.max("last_run_no").alias("last_run_no"),
-        )
 
-    SnapshotTable(increment.sparkSession, table_dir, "month_start").merge(changes, add_up, run_no)
+def add_up_months(totals: DataFrame) -> DataFrame:
+    """One total per account and month, with the latest run that contributed to it."""
+    return totals.groupBy("account_id", "month_start").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        finite_total("amount_total").alias("amount_total"),
+        F.max("last_run_no").alias("last_run_no"),
+    )
 
 
 def merge_latest_uploads(increment: DataFrame, table_dir: str, run_no: int) -> None:
     """Keep in ``<table_dir>/rows`` the rows of each file's latest upload. Increments hold whole uploads.
 
-    ``<table_dir>/uploads`` lists every upload seen. The rows are partitioned by the run that brought
-    them, so of the earlier runs only those that hold a replaced file are rewritten.
+    ``<table_dir>/uploads`` lists every upload seen. The rows are partitioned by the day on which they landed, so
+    of the earlier days only those that hold a replaced file are rewritten.
     """
     spark = increment.sparkSession
     ledger = BatchTable(spark, f"{table_dir}/uploads")
-    table = SnapshotTable(spark, f"{table_dir}/rows", "run_no")
+    table = SnapshotTable(spark, f"{table_dir}/rows", "landed_day")
     if table.has_version(run_no):
         return
 
-    delivered = tally(increment, *_UPLOAD, name="row_count")
-    ledger.append(delivered.join(ledger.read(delivered.schema), _UPLOAD, "anti"), run_no)
-    uploads = ledger.read(delivered.schema)
-    same_files = uploads.join(uploads.where(F.col("run_no") == run_no), "source_file", "semi")
-    runs = [row.run_no for row in same_files.select("run_no").distinct().collect()]
+    delivered = materialize(tally(increment, *_UPLOAD, name="row_count"), "uploads")
 
-    arrived = increment.withColumn("run_no", F.lit(run_no))
-    candidates = table.read(arrived.schema, runs).unionByName(arrived)
-    latest = first_per_key(uploads.drop("row_count"), ["source_file"], F.desc("landed_at"))
-    origin = [*_UPLOAD, "run_no"]
-    kept = skew_join(candidates, latest, origin, "semi", hot_keys(candidates, *origin))
-    table.overwrite(kept.select(*arrived.columns), run_no, runs)
+    def of_same_files() -> DataFrame:
+        likely, _ = split_by_keys(ledger.read(delivered.schema), delivered, ["source_file"])
+        return likely.join(delivered, "source_file", "semi")
+
+    ledger.append(delivered.join(of_same_files(), _UPLOAD, "anti"), run_no)
+    uploads = materialize(of_same_files().drop("row_count"), "rival-uploads")
+    latest = first_per_key(uploads, ["source_file"], F.desc("landed_at"))
+    stored = first_per_key(uploads.where(F.col("run_no") < run_no), ["source_file"], F.desc("landed_at"))
+    changing = latest.exceptAll(stored).union(stored.exceptAll(latest))
+    days = [row[0] for row in changing.select(F.to_date("landed_at")).distinct().collect()]
+
+    arrived = increment.withColumns({"run_no": F.lit(run_no), "landed_day": F.to_date("landed_at")})
+    candidates, origin = table.read(arrived.schema, days).unionByName(arrived), [*_UPLOAD, "run_no"]
+    beaten = uploads.unionByName(delivered.select(*_UPLOAD, F.lit(run_no).alias("run_no"))).subtract(latest)
+    kept = skew_join(candidates, beaten, origin, "anti", hot_keys(candidates, *origin))
+    table.overwrite(kept.select(*arrived.columns).hint("rebalance", "landed_day"), run_no, days)
 
 
 def upload_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -166,27 +180,9 @@ class MergedTable:
     def catch_up(
         self, spark: SparkSession, archive_dir: str, output_dir: str | None, cutoffs: Sequence[datetime]
     ) -> DataFrame:
-        """Merge the rows that landed since the last call, split at the ascending ``cutoffs``, and read the table.
-
-        A run's period is recorded before it is merged, so that a retry merges the very same rows.
-        """
+        """Merge the rows that landed since the last call, split at the ascending ``cutoffs``, and read the table."""
         table_dir = table_folder(spark, output_dir, self.name)
-        rows = read_archive(spark, archive_dir, self.feed)
-        periods = CheckpointStore(spark, f"{table_dir}/_periods")
-
-        def merge_latest_period() -> None:
-            if run_no := periods.read(self.name).run_count:
-                after, until = (periods.after_run(self.name, number).last_run for number in (run_no - 1, run_no))
-                self.merge(landed_between(rows, after, until), table_dir, run_no)
-
-        newest = rows.agg(F.max("landed_at")).first()[0] or datetime.min
-        merge_latest_period()
-        for end in [*(cutoff for cutoff in cutoffs if cutoff < newest), newest]:
-            if not periods.read(self.name).covers(end):
-                periods.advance(self.name, end)
-                merge_latest_period()
-        # Offered once more, as the next call will do, the last period is recognised and changes nothing.
-        merge_latest_period()
+        for_each_period([read_archive(spark, archive_dir, self.feed)], table_dir, cutoffs, self.merge)
         return self.read(spark, table_dir)
 
 

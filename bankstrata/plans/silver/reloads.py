@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
 from bankstrata.plans.outputs import append_table, overwrite_table
 from bankstrata.plans.silver import cleaning
-from bankstrata.runtime import in_parallel
+from bankstrata.runtime import in_parallel, materialize
 from bankstrata.sources.archive import read_archive, read_business_rows
 from bankstrata.sources.csv_files import read_inferred
 
@@ -29,9 +29,13 @@ def reload_linked_accounts(
     The dumps need no declared schema: columns are found by their headers and types are inferred.
     """
     dumps = {ACCOUNTS: accounts_path, CUSTOMERS: customers_path, BRANCHES: branches_path}
-    accounts, customers, branches = in_parallel(
-        spark, lambda feed: read_inferred(spark, dumps[feed], replace(feed, multiline=multiline)), dumps
-    )
+
+    def read(feed: Feed) -> DataFrame:
+        rows = read_inferred(spark, dumps[feed], replace(feed, multiline=multiline))
+        # The search for hot customers and the job both read the accounts, so they are parsed once for both.
+        return materialize(rows.select(*feed.columns), feed.name) if feed is ACCOUNTS else rows
+
+    accounts, customers, branches = in_parallel(spark, read, dumps)
     # One unreadable balance, or none at all, makes the inferred type text.
     if dict(accounts.dtypes)["balance"] == "string":
         accounts = accounts.withColumn("balance", F.col("balance").try_cast("double"))
@@ -39,10 +43,12 @@ def reload_linked_accounts(
     return append_table(linked, silver_dir, ACCOUNTS.name, silver_format)
 
 
-def branches_keyed_reload(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def branches_keyed_reload(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, silver_format: str = "parquet"
+) -> DataFrame:
     """Append one row per branch id to the silver branches, in standard letter case."""
     branches = cleaning.clean_keyed_branches(read_business_rows(spark, archive_dir, BRANCHES))
-    return append_table(branches, output_dir, BRANCHES.name)
+    return append_table(branches, output_dir, BRANCHES.name, silver_format)
 
 
 def branches_keyed_strict_clean(spark: SparkSession, archive_dir: str) -> DataFrame:

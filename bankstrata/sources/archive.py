@@ -17,6 +17,7 @@ from bankstrata.feeds import FEEDS, Feed
 from bankstrata.functions.dates import clock_literal
 from bankstrata.operators.frames import union_all
 from bankstrata.operators.ranking import first_per_key
+from bankstrata.sources.tables import published_folders
 
 # The half-year close, where backfills, snapshots and training sets split the archive by default.
 MIDYEAR = datetime(2024, 7, 1)
@@ -31,7 +32,8 @@ def archive_path(archive_dir: str, feed: Feed) -> str:
 
 def read_archive(spark: SparkSession, archive_dir: str, feed: Feed) -> DataFrame:
     """All delivered rows of a feed, with ``source_file`` and ``landed_at``."""
-    return spark.read.schema(feed.archive_schema).parquet(archive_path(archive_dir, feed), recursiveFileLookup=True)
+    folders = published_folders(spark, archive_path(archive_dir, feed))
+    return spark.read.schema(feed.archive_schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def read_business_rows(spark: SparkSession, archive_dir: str, feed: Feed) -> DataFrame:

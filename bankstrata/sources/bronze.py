@@ -1,34 +1,39 @@
 """Typed reads of the files in a bronze folder.
 
 A feed's data files lie at any depth under ``<bronze>/<feed>/``, outside its ``last_run/`` folder,
-and end in the feed's extension, case included. However many there are, they are read by one scan.
+and end in the feed's extension, case included. Their names do not matter otherwise.
 
 Reading is tolerant: a field that cannot be read becomes null and its row stays. CSV fields bind by
-position, whatever the header says; JSON keys bind by their exact declared name.
+position, whatever the header says; JSON keys bind by their exact declared name, and a line that is
+not exactly one JSON object gives one row of nulls.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bankstrata.feeds import FEEDS, Feed, Field
-from bankstrata.functions.dates import as_clock, as_instant, clock_literal, utc_clock
-from bankstrata.functions.parsing import parse_as
+from bankstrata.functions.dates import utc_clock
+from bankstrata.functions.parsing import has_content, is_json_object, parse_as
 from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.filesystem import Folder
+from bankstrata.sources.scans import FileSet, has_hidden_names, with_path
+
+log = logging.getLogger(__name__)
 
 # Earlier loaders kept their checkpoint files in this subfolder of each feed.
 OLD_CHECKPOINT_FOLDER = "last_run"
 # By default a file stream silently skips files that are a week older than the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
-_MODIFIED_AT = "_metadata.file_modification_time"
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -48,7 +53,7 @@ class Increment:
 
 def read_feed(spark: SparkSession, bronze_dir: str, feed: Feed) -> DataFrame:
     """``path`` and the business columns of all of a feed's data files."""
-    return _read_files(spark, bronze_dir, feed, F.lit(True)).drop("landed_at")
+    return _read_files(spark, bronze_dir, feed).drop("landed_at")
 
 
 def read_increment(
@@ -65,18 +70,26 @@ def read_increment(
     metadata, so files outside them are never opened.
     """
     until = utc_clock(started_at or datetime.now(UTC))
-    modified = F.col(_MODIFIED_AT)
-    is_due = modified <= as_instant(clock_literal(until))
-    if checkpoint is not None:
-        is_due &= modified > as_instant(clock_literal(checkpoint))
-    return Increment(_read_files(spark, bronze_dir, feed, is_due), until)
+    return Increment(_read_files(spark, bronze_dir, feed, checkpoint, until), until)
 
 
 def stream_feed(spark: SparkSession, bronze_dir: str, feed: Feed) -> DataFrame:
-    """A feed's business columns as a stream that takes each path once, whatever its modification time."""
-    reader = spark.readStream.options(**_file_options(feed), **FILES_OF_ANY_AGE)
-    scan = reader.load(f"{bronze_dir}/{feed.name}", feed.file_format, _file_schema(feed))
-    return _data_rows(scan, bronze_dir, feed).select(*_typed_values(feed))
+    """A feed's business columns as a stream that takes each path once, whatever its modification time.
+
+    A file stream cannot see names that begin with ``_`` or ``.``, so those are logged. It takes such a file as soon
+    as it is renamed.
+    """
+    extension = f".{feed.file_format}"
+    if has_hidden_names(Folder(spark, bronze_dir), feed.name, extension):
+        log.warning("%s/%s has names beginning with _ or . that wait to be renamed", bronze_dir, feed.name)
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{extension}", **FILES_OF_ANY_AGE)
+    scan = _load(reader, f"{bronze_dir}/{feed.name}", feed)
+    return _typed(with_path(scan, bronze_dir, f"{feed.name}/{OLD_CHECKPOINT_FOLDER}"), feed).drop("path")
+
+
+def data_files(spark: SparkSession, bronze_dir: str, table_name: str, file_format: str) -> FileSet:
+    """The data files of a table whose folder exists."""
+    return FileSet(spark, bronze_dir, [table_name], f".{file_format}", f"{table_name}/{OLD_CHECKPOINT_FOLDER}")
 
 
 def feed_of_path(path: Column, feeds: Iterable[Feed] = FEEDS.values()) -> Column:
@@ -94,52 +107,36 @@ def feed_of_path(path: Column, feeds: Iterable[Feed] = FEEDS.values()) -> Column
     )
 
 
-def with_path(scan: DataFrame, root: str, skip: str | None = None) -> DataFrame:
-    """Add ``path``, the place of each row's file below ``root``, and leave out the subfolder ``skip``."""
-    prefix = Folder(scan.sparkSession, root).uri_prefix()
-    uri = F.col("_metadata.file_path")
-    if skip is not None:
-        scan = scan.where(~uri.startswith(f"{prefix}{skip}/"))
-    encoded = F.substr(uri, F.lit(len(prefix) + 1))
-    # url_decode reads form data, where a plus sign means a space. In a path it means itself.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return scan.withColumn("path", F.when(encoded.contains("%"), decoded).otherwise(encoded))
-
-
-def _read_files(spark: SparkSession, bronze_dir: str, feed: Feed, is_wanted: Column) -> DataFrame:
-    folder = f"{bronze_dir}/{feed.name}"
-    if not Folder(spark, folder).exists():
+def _read_files(
+    spark: SparkSession, bronze_dir: str, feed: Feed, after: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    if not Folder(spark, f"{bronze_dir}/{feed.name}").exists():
         return empty_frame(spark, f"path string, {feed.schema}, landed_at timestamp_ntz")
-    scan = spark.read.load(folder, feed.file_format, _file_schema(feed), **_file_options(feed)).where(is_wanted)
-    landed_at = as_clock(_MODIFIED_AT).alias("landed_at")
-    return _data_rows(scan, bronze_dir, feed).select("path", *_typed_values(feed), landed_at)
-
-
-def _file_schema(feed: Feed) -> str:
-    """JSON values carry their type. CSV fields are taken as text and typed by ``_typed_value``."""
-    is_json = feed.file_format == "json"
-    return ", ".join(f"`{field.declared}` {field.type if is_json else 'string'}" for field in feed.fields)
+    files = replace(data_files(spark, bronze_dir, feed.name, feed.file_format), after=after, until=until)
+    return _typed(files.read(partial(_load, feed=feed)), feed, "landed_at")
 
 
-def _file_options(feed: Feed) -> dict[str, object]:
-    lookup = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{feed.file_format}", "mode": "PERMISSIVE"}
+def _load(reader: DataFrameReader | DataStreamReader, folders: str | list[str], feed: Feed) -> DataFrame:
+    """CSV fields as text, or whole JSON lines. Spark's JSON reader would make rows of lines that are no object."""
     if feed.file_format == "json":
-        return lookup | {"allowSingleQuotes": False, "allowNonNumericNumbers": feed.json_nan}
-    return lookup | {"header": True, "multiLine": feed.multiline}
+        return reader.text(folders)
+    schema = ", ".join(f"`{field.declared}` string" for field in feed.fields)
+    return reader.csv(folders, schema, header=True, multiLine=feed.multiline, mode="PERMISSIVE")
 
 
-def _data_rows(scan: DataFrame, bronze_dir: str, feed: Feed) -> DataFrame:
-    return with_path(scan, bronze_dir, skip=f"{feed.name}/{OLD_CHECKPOINT_FOLDER}")
+def _typed(scan: DataFrame, feed: Feed, *others: str) -> DataFrame:
+    """``path``, the business columns and ``others`` from the rows of ``_load``."""
+    if feed.file_format == "csv":
+        return scan.select("path", *[_typed_field(feed, field).alias(field.name) for field in feed.fields], *others)
+    line, schema = F.col("value"), ", ".join(f"`{field.declared}` {field.type}" for field in feed.fields)
+    record = F.from_json(line, schema, {"allowNonNumericNumbers": feed.json_nan})
+    records = scan.where(has_content(line)).withColumn("record", F.when(is_json_object(line, feed.json_nan), record))
+    values = [F.col("record")[field.declared].alias(field.name) for field in feed.fields]
+    return records.select("path", *values, *others)
 
 
-def _typed_values(feed: Feed) -> list[Column]:
-    return [_typed_value(feed, field).alias(field.name) for field in feed.fields]
-
-
-def _typed_value(feed: Feed, field: Field) -> Column:
+def _typed_field(feed: Feed, field: Field) -> Column:
     value = F.col(field.declared)
-    if feed.file_format == "json":
-        return value
     if field.type == "timestamp_ntz" and feed.timestamp_format:
         options = {"timestampNTZFormat": feed.timestamp_format, "sep": "\x1f"}
         return F.from_csv(value, "time timestamp_ntz", options)["time"]

@@ -14,9 +14,10 @@ from bankstrata.feeds import FEEDS
 from bankstrata.functions.dates import utc_clock
 from bankstrata.functions.parsing import parse_as
 from bankstrata.operators.frames import empty_frame
-from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER, with_path
+from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
+from bankstrata.sources.scans import FileSet
 
 _RUN_FILE = "run-{}.json"
 
@@ -85,20 +86,17 @@ def read_old_checkpoints(spark: SparkSession, bronze_dir: str) -> DataFrame:
     Earlier loaders kept their state there. Pass the result to ``CheckpointStore.adopt`` to carry on
     where they stopped. Text that is no time is ignored.
     """
-    pattern = f"*/{OLD_CHECKPOINT_FOLDER}"
-    if not Folder(spark, bronze_dir).matching(pattern):
+    folders = Folder(spark, bronze_dir).paths(f"*/{OLD_CHECKPOINT_FOLDER}/*")
+    folders = sorted({path.rpartition("/")[0] for path in folders})
+    if not folders:
         return empty_frame(spark, "table_name string, file_count bigint, last_run timestamp_ntz")
 
     table_name = F.substring_index("path", "/", 1).alias("table_name")
-    files = list_files(spark, bronze_dir).where(
-        F.col("path").rlike(rf"(?s)\A[^/]+/{OLD_CHECKPOINT_FOLDER}/.*\.csv\z")
-    )
-    lines = spark.read.csv(
-        f"{bronze_dir}/{pattern}", "time string", header=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    times = with_path(lines, bronze_dir).select(
-        table_name, parse_as(F.regexp_replace("time", r"Z\z", ""), "timestamp_ntz").alias("last_run")
+    files = list_files(spark, bronze_dir, folders, spread_levels=1).where(F.col("path").endswith(".csv"))
+    lines = FileSet(spark, bronze_dir, folders, ".csv").read(
+        lambda reader, paths: reader.csv(paths, "time string", header=True)
     )
+    times = lines.select(table_name, parse_as(F.regexp_replace("time", r"Z\z", ""), "timestamp_ntz").alias("last_run"))
     return (
         files.select(table_name, "path")
         .unionByName(times, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,8 +13,9 @@ from bankstrata.functions.parsing import csv_fields, has_content, without_byte_o
 from bankstrata.operators.frames import empty_frame
 from bankstrata.operators.skew import skew_join
 from bankstrata.runtime import materialize
-from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER, with_path
+from bankstrata.sources.bronze import data_files
 from bankstrata.sources.filesystem import Folder
+from bankstrata.sources.tables import published_folders
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -26,9 +27,13 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     rows.write.csv(folder, mode="append", header=True)
 
 
-def read_export(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Read what ``export_csv`` wrote. Without a schema the header gives the names and all values are text."""
-    return spark.read.csv(folder, schema, header=True, multiLine=True, recursiveFileLookup=True)
+def read_export(spark: SparkSession, folder: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
+    """Read what ``export_csv`` wrote. Without a schema the header gives the names and all values are text.
+
+    If no value holds a line break, turning ``multiline`` off lets many tasks share a large file.
+    """
+    folders = published_folders(spark, folder)
+    return spark.read.csv(folders, schema, header=True, multiLine=multiline, recursiveFileLookup=True)
 
 
 def read_inferred(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -65,33 +70,35 @@ def read_by_header(spark: SparkSession, bronze_dir: str, table_name: str, column
     with reordered columns. Here header names are lower-cased and get underscores for spaces, and a
     column that a file lacks is null. Large files are still split among tasks.
     """
-    folder = f"{bronze_dir}/{table_name}"
-    if not Folder(spark, folder).exists():
+    if not Folder(spark, f"{bronze_dir}/{table_name}").exists():
         return empty_frame(spark, ", ".join(f"`{name}` string" for name in ["path", *columns]))
-    lookup = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    skip = f"{table_name}/{OLD_CHECKPOINT_FOLDER}"
+    files = data_files(spark, bronze_dir, table_name, "csv")
 
-    first_splits = spark.read.text(folder, **lookup).where(F.col("_metadata.file_block_start") == 0)
-    layouts = materialize(_column_places(with_path(first_splits, bronze_dir, skip), columns), "csv-layouts")
+    layouts = materialize(_column_places(files.read(_first_lines), columns), "csv-layouts")
     width = layouts.agg(F.max(F.array_max("places"))).first()[0] or 1
 
     slots = [f"field_{number}" for number in range(width)]
-    scan = spark.read.csv(folder, ", ".join(f"{slot} string" for slot in slots), header=True, **lookup)
-    lines = with_path(scan, bronze_dir, skip).select("path", F.array(*slots).alias("fields"))
+    schema = ", ".join(f"{slot} string" for slot in slots)
+    scan = files.read(lambda reader, folders: reader.csv(folders, schema, header=True))
+    lines = scan.select("path", F.array(*slots).alias("fields"))
     return skew_join(lines, layouts, ["path"]).select(
         "path", *[F.get("fields", F.col("places")[index] - 1).alias(name) for index, name in enumerate(columns)]
     )
 
 
+def _first_lines(reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    """The lines in each file's first split. A task reads it from top to bottom, so ``order`` rises with them."""
+    lines = reader.text(folders).where((F.col("_metadata.file_block_start") == 0) & has_content(F.col("value")))
+    return lines.withColumn("order", F.monotonically_increasing_id())
+
+
 def _column_places(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file, the place of each column in its header: counted from 1, and 0 if it is absent."""
 
     def column_name(field: Column) -> Column:
         return F.translate(F.lower(field), " ", "_")
 
-    # A task reads its split from top to bottom, so these numbers rise with the line number.
-    numbered = lines.where(has_content(F.col("value"))).withColumn("order", F.monotonically_increasing_id())
-    headers = numbered.groupBy("path").agg(F.min_by("value", "order").alias("header"))
+    headers = lines.groupBy("path").agg(F.min_by("value", "order").alias("header"))
     names = F.transform(csv_fields(without_byte_order_mark(F.col("header"))), column_name)
     places = F.array(*[F.array_position("names", name) for name in columns])
     return headers.withColumn("names", names).select("path", places.alias("places"))

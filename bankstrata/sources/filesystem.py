@@ -5,10 +5,21 @@ They handle a table's bookkeeping only. Rows are always read and written by Spar
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
+
+
+def literal_pattern(path: str) -> str:
+    """The wildcard pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder, existing or not, given by a path or a URI such as ``hdfs://`` or ``s3a://``."""
@@ -24,6 +35,23 @@ class Folder:
         """What ``_metadata.file_path`` starts with for the files below this folder."""
         return self._new_path(self._path.toString()).toUri().toString().rstrip("/") + "/"
 
+    def arrow_uri(self) -> str:
+        """The URI, ending in a slash, by which tasks open this existing folder with Arrow's file systems."""
+        resolved = self._new_path(self._fs.resolvePath(self._path).toString()).toUri().toString()
+        return re.sub(r"^s3[an]:", "s3:", resolved).rstrip("/") + "/"
+
+    def opens_with_arrow(self) -> bool:
+        """Whether Arrow knows this existing folder's store and may read it."""
+        try:
+            store, path = fs.FileSystem.from_uri(self.arrow_uri())
+            return store.get_file_info(path).type == fs.FileType.Directory
+        except (pa.ArrowException, OSError):
+            return False
+
+    def renames_atomically(self) -> bool:
+        """Whether the store renames a folder in one step. Object stores copy it file by file."""
+        return self._path.toUri().getScheme() in _RENAMING_SCHEMES
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
@@ -43,7 +71,12 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names of the entries that match a wildcard pattern, in no order."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
+
+    def paths(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a wildcard pattern, in no order."""
+        found = (status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or [])
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -54,8 +87,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        """Create a small UTF-8 file that appears whole or not at all, on object stores too. It must not exist yet."""
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         self.write_bytes(draft, text.encode())
         self.rename(draft, name)
 

@@ -6,7 +6,6 @@ listing therefore goes through Arrow's file systems: local or mounted folders, H
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -27,7 +26,7 @@ def list_files(
     """
     tree = Folder(spark, root)
     tree.require()
-    uri = re.sub(r"^s3[an]:", "s3:", tree.uri_prefix())
+    uri = tree.arrow_uri()
     entries = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(subfolders))).alias("path"),
         F.lit(True).alias("is_folder"),
@@ -41,6 +40,22 @@ def list_files(
     return entries.mapInArrow(_folder_opener(uri, recursive=True), schema).drop("is_folder")
 
 
+def copy_files(files: DataFrame, root: str, folder: str) -> DataFrame:
+    """The rows of ``files``, each after its ``path`` below ``root`` was copied to its ``copy_name`` in ``folder``."""
+    spark = files.sparkSession
+    Folder(spark, folder).create()
+    uris = [Folder(spark, location).arrow_uri() for location in (root, folder)]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, source_dir), (target, target_dir) = map(fs.FileSystem.from_uri, uris)
+        for batch in batches:
+            for path, name in zip(batch["path"].to_pylist(), batch["copy_name"].to_pylist()):
+                fs.copy_files(f"{source_dir.rstrip('/')}/{path}", f"{target_dir.rstrip('/')}/{name}", source, target)
+            yield batch
+
+    return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(copy, files.schema)
+
+
 def _folder_opener(uri: str, recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that passes files on and replaces each folder with its entries."""
 

@@ -1,8 +1,8 @@
-"""Stored tables that a stopped or repeated job cannot damage.
+"""Stored tables that a stopped or repeated job cannot damage, on file systems and object stores alike.
 
-Spark writes new rows to a hidden staging folder, and one rename then publishes them under the number
-of the run or stream batch. Published files are never changed or deleted, and a number is published
-at most once. Each table has one writer at a time, on a file system that renames folders atomically.
+Spark writes new rows to a folder of their own below ``_writes/``. One small file in ``_commits/`` then publishes
+them under the number of the run or stream batch, so readers see all of a write or none of it. Data files are never
+changed or deleted, and each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -18,36 +19,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from bankstrata.operators.frames import empty_frame
+from bankstrata.operators.frames import empty_frame, union_all
+from bankstrata.operators.prefilter import split_by_keys
 from bankstrata.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-# Stored CSV keeps every value intact: outer spaces, line breaks, microseconds, and empty text as
-# opposed to null. The reader tells the last two apart once it has another word for null.
-_CSV = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# "csv" keeps every value intact: outer spaces, line breaks, microseconds, and empty text as opposed to null. Its
+# reader tells the last two apart once it has another word for null. "plain-csv" is the dialect that other tools
+# expect: text loses its outer white space, empty text reads back as null and times keep whole milliseconds.
+_EXACT_CSV = {"format": "csv", "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": _CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "parquet": {"format": "parquet"},
+    "csv": _EXACT_CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "plain-csv": {"format": "csv", "header": True},
+}
+_READ_OPTIONS = {
+    "parquet": {"format": "parquet"},
+    "csv": _EXACT_CSV | {"multiLine": True, "nullValue": "\uffff"},
+    "plain-csv": {"format": "csv", "header": True, "multiLine": True},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\uffff"}}
 
-_NOTE_FILE = "_note.json"
+_COMMITS, _WRITES = "_commits", "_writes"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """Rows that are written but that readers cannot see yet."""
+    """Rows that are written to a ``folder`` below their table's root, but that readers cannot see yet."""
 
-    folder_name: str
+    number: int
+    folder: str
     schema: StructType
 
 
 class BatchTable:
-    """An append-only table, kept as the partitions ``<root>/<number_column>=<n>``.
+    """A table that grows by numbered batches.
 
-    Any tool that reads partitioned Parquet or CSV can read the root folder.
+    Where the store renames folders atomically, a batch is *exposed* after its commit: it moves to
+    ``<root>/<number_column>=<n>``, so that file streams and any reader of partitioned Parquet or CSV can read the
+    root folder. Nothing here depends on that move, and ``expose=False`` leaves it out.
     """
 
     def __init__(
@@ -57,6 +68,7 @@ class BatchTable:
         number_column: str = "run_no",
         file_format: str = "parquet",
         partition_column: str | None = None,
+        expose: bool = True,
     ):
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(WRITE_OPTIONS)}, not {file_format!r}")
@@ -66,28 +78,27 @@ class BatchTable:
         self.file_format = file_format
         self.partition_column = partition_column
         self._folder = Folder(spark, root)
+        self.is_exposed = expose and self._folder.renames_atomically()
 
     def numbers(self) -> list[int]:
         """The numbers of the published batches, ascending."""
-        return sorted(int(name.partition("=")[2]) for name in self._folder.matching(self.folder_name("*")))
+        return sorted(int(name.partition("-")[0]) for name in self._folder.matching(f"{_COMMITS}/*-1.json"))
 
     def last_number(self) -> int:
         """The highest published number, 0 for a table without batches."""
         return max(self.numbers(), default=0)
 
-    def folder_name(self, number: int | str) -> str:
-        """The name of a batch's folder."""
-        return f"{self.number_column}={number}"
-
     def note(self, number: int) -> dict[str, Any]:
-        """The facts that were published with a batch."""
-        return json.loads(self._folder.read_text(f"{self.folder_name(number)}/{_NOTE_FILE}"))
+        """The facts that were last published with a batch."""
+        return json.loads(self._folder.read_text(f"{_COMMITS}/{number}-{self._commit_count(number)}.json"))
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add a batch under the next free number, or under ``number`` unless that is published already."""
         if number not in self.numbers():
             self.require_fit(rows)
-            self.publish(self.stage(rows), number or self.last_number() + 1)
+            self.publish(self.stage(rows, number or self.last_number() + 1))
+        else:
+            self.expose()
 
     def require_fit(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` would be stored in the format and with the columns of the earlier batches."""
@@ -98,27 +109,57 @@ class BatchTable:
             if offered != stored:
                 raise ValueError(f"{self.root} holds {stored} and cannot take {offered}")
 
-    def stage(self, rows: DataFrame) -> StagedBatch:
+    def stage(self, rows: DataFrame, number: int) -> StagedBatch:
         """The first half of ``append``: write the rows where readers do not look."""
-        staged = StagedBatch(f"_staged-{uuid.uuid4().hex}", rows.schema)
-        rows.write.save(
-            f"{self.root}/{staged.folder_name}",
-            self.file_format,
-            partitionBy=self.partition_column,
-            **WRITE_OPTIONS[self.file_format],
-        )
+        staged = StagedBatch(number, f"{_WRITES}/{self.number_column}={number}/write=w{uuid.uuid4().hex}", rows.schema)
+        options = WRITE_OPTIONS[self.file_format]
+        rows.write.save(f"{self.root}/{staged.folder}", partitionBy=self.partition_column, **options)
         return staged
 
-    def publish(self, staged: StagedBatch, number: int, **facts: Any) -> None:
-        """The second half of ``append``: show the rows, and ``facts`` about them, in one step."""
-        note = {"file_format": self.file_format, "schema": staged.schema.jsonValue(), **facts}
-        self._folder.write_text(f"{staged.folder_name}/{_NOTE_FILE}", json.dumps(note))
-        self._folder.rename(staged.folder_name, self.folder_name(number))
-        log.info("published %s/%s", self.root, self.folder_name(number))
+    def publish(self, staged: StagedBatch, replace: bool = False, **facts: Any) -> None:
+        """The second half of ``append``: show the rows, and ``facts`` about them, in one step.
+
+        A number that is taken raises ``FileExistsError``, unless the rows are to ``replace`` that batch.
+        """
+        layout = {"folder": staged.folder, "number_column": self.number_column, "file_format": self.file_format}
+        note = {**layout, "schema": staged.schema.jsonValue(), **facts}
+        revision = self._commit_count(staged.number) + 1 if replace else 1
+        self._folder.write_text(f"{_COMMITS}/{staged.number}-{revision}.json", json.dumps(note))
+        log.info("published %s of %s", staged.number, self.root)
+        self.expose()
+
+    def expose(self) -> None:
+        """Move the published batches that are still hidden, such as one whose job stopped right after its commit."""
+        if not self.is_exposed:
+            return
+        for folder in self._folder.paths(f"{_WRITES}/*/*"):
+            _, name, _ = folder.split("/")
+            number = int(name.partition("=")[2])
+            if self._commit_count(number) and self.note(number)["folder"] == folder:
+                if self._folder.count(name):
+                    self._folder.rename(name, f"{folder}-replaced")
+                self._folder.rename(folder, name)
+
+    def folders(self) -> dict[int, str]:
+        """The folder below the root that holds each published batch."""
+        numbers, written = self.numbers(), self._written_folders()
+
+        def current(number: int) -> str:
+            if len(written[number]) == 1:
+                return written[number][0]
+            committed = self.note(number)["folder"]
+            return committed if committed in written[number] else f"{self.number_column}={number}"
+
+        return {number: current(number) for number in numbers}
+
+    def leftover_folders(self) -> list[str]:
+        """The folders of stopped, refused and replaced writes, for a retention job to expire between runs."""
+        written = {folder for folders in self._written_folders().values() for folder in folders}
+        return [f"{self.root}/{folder}" for folder in sorted(written - set(self.folders().values()))]
 
     def partitions_of(self, number: int) -> list[str | None]:
         """The values of the partition column that occur in a published batch, as text."""
-        values = [name.partition("=")[2] for name in self._folder.matching(f"{self.folder_name(number)}/*=*")]
+        values = [name.partition("=")[2] for name in self._folder.matching(f"{self.folders()[number]}/*=*")]
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def touched_by(self, rows: DataFrame) -> list[object] | None:
@@ -132,36 +173,50 @@ class BatchTable:
 
         ``schema`` leaves out that number. It is needed only if the table may have no batch yet.
         """
-        numbers = self.numbers()
-        if not numbers and schema is None:
+        folders = self.folders()
+        if not folders and schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self.root}")
-        stored = schema or StructType.fromJson(self.note(numbers[-1])["schema"])
+        stored = schema or StructType.fromJson(self.note(max(folders))["schema"])
         numbered = StructType([*stored, StructField(self.number_column, IntegerType())])
-        if not numbers:
+        if not folders:
             return empty_frame(self.spark, numbered)
-        # Spark takes two scans of the same paths for one, even if a batch was added in between.
-        folders = [f"{self.root}/{self.folder_name(number)}" for number in numbers]
-        options = _READ_OPTIONS[self.file_format] | {"basePath": self.root}
-        rows = self.spark.read.load(folders, self.file_format, numbered, **options)
+        # Each batch is named, as Spark takes two scans of the same paths for one even if a batch was added between.
+        by_base = defaultdict(list)
+        for folder in folders.values():
+            base = f"{self.root}/{_WRITES}" if folder.startswith(_WRITES) else self.root
+            by_base[base].append(f"{self.root}/{folder}")
+        options = _READ_OPTIONS[self.file_format] | {"schema": numbered}
+        scans = (self.spark.read.load(paths, basePath=base, **options) for base, paths in by_base.items())
+        rows = union_all(scan.select(*numbered.names) for scan in scans)
         if partitions is not None:
             name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
             rows = rows.where(name.isin(_partition_names(partitions)))
-        return rows.select(*numbered.names) if self.partition_column else rows
+        return rows
+
+    def _commit_count(self, number: int) -> int:
+        return self._folder.count(f"{_COMMITS}/{number}-*.json")
+
+    def _written_folders(self) -> dict[int, list[str]]:
+        """All folders of rows by their number, whether published or not."""
+        written = defaultdict(list)
+        for folder in self._folder.paths(f"{_WRITES}/*/*") + self._folder.paths(f"{self.number_column}=*"):
+            written[int(folder.partition("=")[2].partition("/")[0])].append(folder)
+        return written
 
 
 class SnapshotTable:
     """A Parquet table whose content is replaced, as a whole or partition by partition.
 
-    Every change adds the folder ``<root>/version=<n>`` with the rewritten rows and a list of the
-    folders that now make up the table. Readers of an earlier version are not disturbed. A partition
-    column must have few values, all dates, numbers or plain words.
+    Every change writes the new rows and commits a list of the ``folders`` that now make up the table. Readers of an
+    earlier version are not disturbed. All versions stay hidden, so a plain read of the root cannot mix them up. A
+    partition column must have some thousands of values at most, all dates, numbers or plain words.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_column: str | None = None):
         self.spark = spark
         self.root = root
         self.partition_column = partition_column
-        self._versions = BatchTable(spark, root, "version", partition_column=partition_column)
+        self._versions = BatchTable(spark, root, "version", partition_column=partition_column, expose=False)
 
     def version(self) -> int:
         """The current version, 0 if nothing has been stored."""
@@ -183,7 +238,7 @@ class SnapshotTable:
             return empty_frame(self.spark, schema)
         note = self._versions.note(version)
         folders = note["folders"] if partitions is None else self._holding(note["folders"], partitions)
-        return self._read_folders(self.root, folders, StructType.fromJson(note["schema"]))
+        return self._read_folders(folders, StructType.fromJson(note["schema"]))
 
     def overwrite(
         self,
@@ -203,27 +258,32 @@ class SnapshotTable:
             folders = self._versions.note(current)["folders"]
             kept = sorted(set(folders) - set(self._holding(folders, partitions)))
 
-        staged = self._versions.stage(rows)
-        staged_at = f"{self.root}/{staged.folder_name}"
-        parts = Folder(self.spark, staged_at).matching("*=*") if self.partition_column else [""]
+        staged = self._versions.stage(rows, version)
+        pattern = f"{staged.folder}/*=*" if self.partition_column else staged.folder
+        written = sorted(Folder(self.spark, self.root).paths(pattern))
         if check is not None:
-            check(self._read_folders(staged_at, parts, staged.schema))
-        written = [f"{self._versions.folder_name(version)}/{part}" for part in sorted(parts)]
-        self._versions.publish(staged, version, folders=kept + written)
+            check(self._read_folders(written, staged.schema))
+        self._versions.publish(staged, folders=kept + written)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], version: int
+    ) -> None:
         """Store ``combine`` of the stored rows and ``changes`` together, once per version number.
 
-        Only the columns of ``changes`` are read, and only the partitions that they touch are rewritten.
+        ``combine`` must treat each value of ``keys`` on its own and leave its own results as they are. It gets the
+        columns of ``changes``. Only touched partitions are rewritten, and their other keys pass without a shuffle.
         """
         if self.has_version(version):
             return
-        touched = self._versions.touched_by(changes)
-        stored = self.read(changes.schema, touched).select(*changes.columns)
-        self.overwrite(combine(stored.union(changes)), version, touched)
+        if not self.version():
+            return self.overwrite(combine(changes), version)
+        partitions = self._versions.touched_by(changes)
+        touched, untouched = split_by_keys(self.read(partitions=partitions), changes, keys)
+        combined = combine(touched.select(*changes.columns).union(changes))
+        self.overwrite(combined.unionByName(untouched), version, partitions)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders of old rows that none of the latest versions refers to, for a retention job to expire."""
+        """The folders that none of the latest versions needs, for a retention job to expire between runs."""
         if keep_versions < 1:
             raise ValueError("the current version has to be kept")
         versions = self._versions.numbers()
@@ -231,18 +291,37 @@ class SnapshotTable:
             {folder for version in part for folder in self._versions.note(version)["folders"]}
             for part in (versions[:-keep_versions], versions[-keep_versions:])
         )
-        paths = (f"{self.root}/{folder}".rstrip("/") for folder in sorted(old - recent))
-        return [path for path in paths if Folder(self.spark, path).exists()]
+        paths = (f"{self.root}/{folder}" for folder in sorted(old - recent))
+        return [path for path in paths if Folder(self.spark, path).exists()] + self._versions.leftover_folders()
 
     def _holding(self, folders: list[str], partitions: Sequence[object]) -> list[str]:
         names = _partition_names(partitions)
         return [folder for folder in folders if folder.rpartition("=")[2] in names]
 
-    def _read_folders(self, base: str, folders: list[str], schema: StructType) -> DataFrame:
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{_WRITES}")
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*schema.names)
+
+
+def open_table(spark: SparkSession, root: str) -> BatchTable | SnapshotTable:
+    """The table that was written at ``root``, as its latest commit describes it."""
+    commits = BatchTable(spark, root)
+    if not commits.last_number():
+        raise FileNotFoundError(f"nothing has been stored in {root}")
+    note = commits.note(commits.last_number())
+    if "folders" in note:
+        return SnapshotTable(spark, root)
+    return BatchTable(spark, root, note["number_column"], note["file_format"])
+
+
+def published_folders(spark: SparkSession, root: str) -> list[str]:
+    """What to hand a plain reader for the rows at ``root``, which may be a ``BatchTable`` or any file or folder."""
+    folder = Folder(spark, root)
+    if not (folder.count(f"{_WRITES}/*/*") and folder.count(f"{_COMMITS}/*.json")):
+        return [root]
+    return [f"{root}/{name}" for name in open_table(spark, root).folders().values()]
 
 
 def _partition_names(values: Sequence[object]) -> set[str]:

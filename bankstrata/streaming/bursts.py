@@ -5,7 +5,8 @@ would either drop such rows or keep every session of an account in one task. Two
 
 * ``slots`` gets each batch's transactions, totalled per account and time slot;
 * ``runs`` holds the runs within one month that are long enough to be a burst, or so close to its start
-  or end that they may go on in another month. A batch recomputes only the months that it touches.
+  or end that they may go on in another month. A batch recomputes only its own accounts in the months
+  that it touches; their other runs are carried over without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_start
 from bankstrata.functions.money import finite
+from bankstrata.operators.prefilter import split_by_keys
 from bankstrata.operators.sessions import slot_spans, unite_spans
 from bankstrata.sources.tables import BatchTable, SnapshotTable
 from bankstrata.streaming.runner import store_batches
@@ -44,8 +46,12 @@ def detect_bursts(transactions: DataFrame, table_dir: str, checkpoint_dir: str)
         slots.append(spans, number)
 
         months = slots.partitions_of(number)
-        united = unite_spans(slots.read(spans.schema, months), ["account_id", "month_start"], LONGEST_PAUSE)
-        runs.overwrite(united.where(_may_become_burst()).hint("rebalance", "month_start"), number, months)
+        stored, keys = slots.read(spans.schema, months), ["account_id", "month_start"]
+        added = stored.where(F.col("batch_no") == number)
+        touched, _ = split_by_keys(stored, added, keys)
+        _, carried = split_by_keys(runs.read(_RUNS, months), added, keys)
+        united = unite_spans(touched, keys, LONGEST_PAUSE).where(_may_become_burst())
+        runs.overwrite(united.hint("rebalance", "month_start").unionByName(carried), number, months)
 
     events = transactions.select("account_id", "transaction_date", "amount")
     store_batches(events.dropna(subset=["account_id", "transaction_date"]), store, checkpoint_dir)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bankstrata.feeds import Feed
 from bankstrata.runtime import PARTITIONS_SETTING, default_setting, shuffle_width
 from bankstrata.sources.archive import archive_path
 from bankstrata.sources.bronze import FILES_OF_ANY_AGE
+from bankstrata.sources.filesystem import Folder
+from bankstrata.sources.tables import published_folders
+
+_LOSS_FILE = "rows-too-late.txt"
 
 
 class RowsTooLate(RuntimeError):
@@ -19,26 +23,36 @@ class RowsTooLate(RuntimeError):
 
 def stream_archive(spark: SparkSession, archive_dir: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """A feed's archive table as a stream of the Parquet files that are added to its folder, oldest first."""
+    folder = archive_path(archive_dir, feed)
+    if not Folder(spark, folder).renames_atomically() and published_folders(spark, folder) != [folder]:
+        raise ValueError(f"a file stream cannot see the batches in {folder}, whose store does not rename folders")
     reader = spark.readStream.schema(feed.archive_schema).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(archive_path(archive_dir, feed), recursiveFileLookup=True)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process everything that has arrived since the stream's checkpoint, then stop.
 
-    Spark drops rows behind a watermark without a word. Here that ends the run with ``RowsTooLate``.
+    Spark drops rows behind a watermark without a word. Here the loss is recorded beside the checkpoint, and this
+    start and every later one end with ``RowsTooLate``, so that a retry cannot pass the table off as whole.
     """
-    # A stream copies the session's settings as it starts, and keeps its number of state partitions for good.
-    with default_setting(spark, PARTITIONS_SETTING, shuffle_width(spark)):
-        query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+    folder = Folder(spark, checkpoint_dir)
+    if not folder.count(_LOSS_FILE):
+        # A stream copies the session's settings as it starts, and keeps its number of state partitions for good.
+        with default_setting(spark, PARTITIONS_SETTING, shuffle_width(spark)):
+            query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        try:
+            # Spark remembers the progress of the latest batches only, so it is read while the stream runs.
+            while not query.awaitTermination(1) and not _dropped_rows(query):
+                pass
+        finally:
+            query.stop()
+            if dropped := _dropped_rows(query):
+                folder.write_text(_LOSS_FILE, str(dropped))
+    if folder.count(_LOSS_FILE):
+        dropped = folder.read_text(_LOSS_FILE)
         raise RowsTooLate(f"the stream at {checkpoint_dir} dropped {dropped} rows; rebuild it allowing more disorder")
 
 
@@ -52,3 +66,7 @@ def store_batches(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
     catch_up(stream.sparkSession, writer, checkpoint_dir)
+
+
+def _dropped_rows(query: StreamingQuery) -> int:
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.feeds import TRANSACTIONS, Feed
 from bankstrata.functions.dates import month_start
+from bankstrata.operators.prefilter import split_by_keys
 from bankstrata.plans.silver.cleaning import clean
 from bankstrata.plans.silver.loads import read_silver_table
 from bankstrata.sources.bronze import stream_feed
@@ -57,14 +58,14 @@ def deduplicate_transactions(transactions: DataFrame, table_dir: str, checkpoint
     """Append each distinct transaction record once, however late it comes again, and return the table.
 
     Without a limit on lateness a state store would grow as large as the table and receive every copy
-    of a record in one task. So the table itself is the state: a batch is compared with the months that
-    it touches, and copies are merged before the shuffle.
+    of a record in one task. So the table itself is the state. The months that a batch touches are scanned, and
+    only the stored rows that may equal one of the batch are shuffled. Copies are merged before that.
     """
     records = transactions.select(*TRANSACTIONS.columns, month_start("transaction_date").alias("month_start"))
     table = BatchTable(transactions.sparkSession, table_dir, "batch_no", partition_column="month_start")
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = table.read(batch.schema, table.touched_by(batch))
+        stored, _ = split_by_keys(table.read(batch.schema, table.touched_by(batch)), batch, TRANSACTIONS.columns)
         sightings = batch.withColumn("batch_no", F.lit(number)).unionByName(stored)
         first_seen = sightings.groupBy(*batch.columns).agg(F.min("batch_no").alias("batch_no"))
         table.append(first_seen.where(F.col("batch_no") == number).drop("batch_no"), number)

@@ -53,7 +53,7 @@ def keep_customer_totals(transactions: DataFrame, owners: DataFrame, table_dir:
         return rows.join(owners.select("account_id", "customer_id"), "account_id", "left").drop("account_id")
 
     def store(batch: DataFrame, number: int) -> None:
-        table.merge(owned(add_up(batch, "account_id")), add_up, number)
+        table.merge(owned(add_up(batch, "account_id")), ["customer_id"], add_up, number)
 
     table = SnapshotTable(transactions.sparkSession, table_dir)
     singles = transactions.selectExpr(

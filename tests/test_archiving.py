@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
 from bankstrata.feeds import BRANCHES, LOANS
 from bankstrata.plans.bronze.archiving import archive_deliveries, archived_uploads, capture_raw_files
 from bankstrata.sources.archive import read_archive
+from bankstrata.sources.filesystem import Folder
 from tests.archives import AUTUMN, SPRING, csv_text, write_file
 from tests.compare import assert_rows
 
@@ -12,7 +15,9 @@ from tests.compare import assert_rows
 FIRST, SECOND = datetime(2024, 11, 3, 8, 30, 0, 1000), datetime(2024, 11, 3, 9, 30, 0, 1000)
 
 
-def test_every_upload_is_archived_once_and_uncleaned_with_its_utc_time(spark, tmp_path):
+@pytest.mark.parametrize("renames", [True, False])
+def test_every_upload_is_archived_once_and_uncleaned_with_its_utc_time(spark, tmp_path, monkeypatch, renames):
+    monkeypatch.setattr(Folder, "renames_atomically", lambda _: renames)
     bronze, archive, path = tmp_path / "bronze", f"{tmp_path}/archive", "branches/week 1/a.csv"
     for time, line in [(FIRST, "B1, old "), (SECOND, ",new")]:
         write_file(bronze / path, csv_text(BRANCHES, line, line), time)
@@ -27,7 +32,7 @@ def test_every_upload_is_archived_once_and_uncleaned_with_its_utc_time(spark, tm
 
 
 def test_a_capture_keeps_each_new_file_exactly_as_it_is(spark, tmp_path):
-    files = {"loans/a b.csv": "\ufeffLoan_id\r\n\r\né\n", "loans/empty.csv": "", "notes.txt": "x"}
+    files = {"loans/a b.csv": "\ufeffLoan_id\r\n\r\né\n", "loans/empty.csv": "", "_notes.txt": "x"}
     for path, content in files.items():
         write_file(tmp_path / "bronze" / path, content, AUTUMN)
         write_file(tmp_path / "bronze/old" / path, content, SPRING)

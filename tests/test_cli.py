@@ -51,6 +51,13 @@ def test_load_then_compact(run):
     assert "2025-01-01" in run("compact --silver @/silver --table @/monthly")
 
 
+def test_publish_then_backfill(run):
+    assert "|silver|3 " in run("publish --bronze @/bronze --silver @/silver --gold @/gold --checkpoints @/state")
+    assert "UNKNOWN" in run("backfill transactions --bronze @/bronze --silver @/silver --runs 1 1 --strict")
+    assert run("show --table @/silver/transactions").count("|T") == 2
+    assert run("superseded --table @/silver/transactions").count("run_no=1") == 1
+
+
 def test_adopted_checkpoints_keep_old_files_from_being_loaded_again(run, tmp_path):
     write_file(tmp_path / "bronze/loans/last_run/a.csv", "last_run\n2025-01-02T00:00:00.000Z\n")
     run("adopt-checkpoints --bronze @/bronze --checkpoints @/state")
@@ -108,4 +115,4 @@ def test_a_second_run_supersedes_the_first_result(run, small_archive, tmp_path):
         run(f"job branches_strict_clean --archive {small_archive} --output @/gold")
     table = f"{tmp_path}/gold/branches_strict_clean"
     assert "|BR0" in run(f"show --table {table}")
-    assert run(f"superseded --table {table} --keep-versions 1") == f"{table}/version=1\n"
+    assert run(f"superseded --table {table} --keep-versions 1") == f"{str(*tmp_path.rglob('version=1/*'))}\n"

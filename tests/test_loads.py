@@ -10,10 +10,12 @@ from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS
 from bankstrata.plans.controls import transaction_totals_per_run
 from bankstrata.plans.incremental import BatchRefused
 from bankstrata.plans.lakehouse import Lakehouse
+from bankstrata.plans.silver.backfill import BronzeFilesMissing, backfill_silver
 from bankstrata.plans.silver.handover import CsvKpiReport
 from bankstrata.plans.silver.loads import SilverLoad
-from bankstrata.plans.silver.reloads import reload_linked_accounts
-from tests.archives import csv_text, write_bronze_folder, write_file
+from bankstrata.plans.silver.reloads import branches_keyed_reload, reload_linked_accounts
+from bankstrata.sources.tables import BatchTable
+from tests.archives import csv_text, write_archive, write_bronze_folder, write_file
 from tests.compare import assert_rows
 
 
@@ -133,6 +135,43 @@ def test_a_stop_at_any_step_neither_loses_nor_repeats_rows(new_load, deliver, pa
     assert_rows(transaction_totals_per_run(restarted.read_silver()), expected)
 
 
+def test_a_backfill_replaces_one_run_and_can_be_undone(spark, new_load, deliver, tmp_path):
+    def backfill(**rules):
+        backfill_silver(spark, TRANSACTIONS, f"{tmp_path}/bronze", f"{tmp_path}/silver", range(2, 3), **rules)
+
+    def silver():
+        return load.read_silver().select("transaction_id", "run_no")
+
+    load, everything = new_load(TRANSACTIONS), [("T1", 1), ("T2", 2), ("T3", 3)]
+    for number in (1, 2, 3):
+        deliver(TRANSACTIONS, f"{number}.csv", day(number), f"T{number},A1,fee,debit,,")
+        load.run(day(number))
+    others = set(silver().inputFiles()) - {file for file in silver().inputFiles() if "run_no=2" in file}
+
+    with patch.object(BatchTable, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        backfill(strict=True)
+    assert_rows(silver(), everything)
+    backfill(strict=True)
+    assert_rows(silver(), everything[::2])
+    assert others < set(silver().inputFiles()) and load.checkpoints.read("transactions").last_run == day(3)
+    backfill()
+    assert load.run(day(4)).row_count == 0
+
+    deliver(TRANSACTIONS, "2.csv", day(5), "T2,A1,fee,debit,,")
+    with pytest.raises(BronzeFilesMissing):
+        backfill()
+    assert_rows(silver(), everything)
+
+
+def test_the_keyed_reload_may_come_first_in_a_shared_csv_folder(spark, new_load, deliver, tmp_path):
+    archive = write_archive(tmp_path, branches=[{"branch_id": "B1", "bank_name": "\t", "bank_city": " a,b"}])
+    branches_keyed_reload(spark, archive, f"{tmp_path}/silver", "plain-csv")
+    deliver(BRANCHES, "a.csv", day(1), 'B1,\t,," a,b"')
+    new_load(BRANCHES, silver_format="plain-csv").run(day(1))
+    expected = [("B1", None, None, "A,b", 1), ("B1", None, None, "A,B", 2)]
+    assert_rows(spark.read.csv(f"{tmp_path}/silver/branches", header=True), expected)
+
+
 def test_a_reload_and_incremental_loads_can_share_a_silver_table(spark, new_load, deliver, tmp_path):
     write_bronze_folder(tmp_path / "bronze", day(1))
     new_load(ACCOUNTS).run(day(1))
@@ -160,6 +199,7 @@ def test_the_whole_flow_reaches_gold_and_an_idle_run_changes_nothing(spark, tmp_
     if silver_format == "csv":
         report = CsvKpiReport(spark, f"{tmp_path}/silver")
         assert_rows(report.summary(), gold)
+        assert all(file.endswith(".parquet") for file in report.summary().inputFiles())
         assert_rows(report.preview("kpi_accounts_per_customer", 1), [(1, "Ann Vale", 1)])
 
 

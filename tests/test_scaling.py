@@ -5,18 +5,21 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, LOANS
 from bankstrata.operators.frames import repeat_rows
+from bankstrata.operators.prefilter import WORDS_SETTING, split_by_keys
 from bankstrata.operators.ranking import top_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.gold.account_reports import dormant_accounts
+from bankstrata.plans.gold.kpis import accounts_per_branch
 from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel, materialize, scratch_folder
 from bankstrata.sources.archive import read_archive, read_current
 from bankstrata.sources.bronze import read_increment
+from bankstrata.sources.tables import SnapshotTable
 from tests.archives import csv_text, write_file
 
 
@@ -91,6 +94,37 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(frame):
     assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 50_000
 
 
+def test_rows_that_need_few_copies_are_not_shuffled(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("id DIV 25 AS origin", "3L AS copies")
+    assert repeat_rows(rows, "copies").where(F.col("origin") == F.spark_partition_id()).count() == 300
+
+
+@pytest.mark.parametrize(("words", "most_extra_rows"), [(None, 0), (16, 5000)])
+def test_a_prefilter_passes_the_keys_of_the_increment_and_few_others(spark, set_conf, words, most_extra_rows):
+    set_conf({WORDS_SETTING: words})
+    stored = spark.range(100_000).selectExpr("nullif(string(id), '0') AS k", "id")
+    touched, untouched = split_by_keys(stored, stored.where("id % 1000 = 0"), ["k"])
+    assert untouched.where("id % 1000 = 0").isEmpty()
+    assert 100_000 - untouched.count() == touched.count() <= 100 + most_extra_rows
+
+
+def test_a_merge_shuffles_only_the_keys_of_its_increment(spark, tmp_path):
+    def add_up(rows):
+        return rows.observe(shuffled, F.count("*").alias("rows")).groupBy("id").agg(F.sum("n").alias("n"))
+
+    table, shuffled = SnapshotTable(spark, str(tmp_path)), Observation()
+    table.overwrite(spark.range(100_000).selectExpr("id", "1L AS n"))
+    table.merge(spark.range(-5, 5).selectExpr("id", "1L AS n"), ["id"], add_up, 2)
+    assert shuffled.get["rows"] == 15
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (100_005, 100_010)
+
+
+def test_accounts_per_branch_takes_three_shuffles(spark, small_archive, set_conf, final_plan):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    plan = final_plan(accounts_per_branch(*(read_archive(spark, small_archive, feed) for feed in (ACCOUNTS, BRANCHES))))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 3)
+
+
 def test_ranking_cuts_each_group_before_the_shuffle(spark, small_archive, final_plan):
     accounts = read_archive(spark, small_archive, ACCOUNTS)
     for ranked in (read_current(spark, small_archive, ACCOUNTS), top_per_key(accounts, ["branch_id"], ["balance"], 10)):

@@ -8,12 +8,14 @@ from unittest.mock import patch
 import pytest
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, TRANSACTIONS
+from bankstrata.plans.bronze.file_audits import malformed_line_quarantine
 from bankstrata.plans.bronze.intake import changed_files, register_arrivals
 from bankstrata.sources.bronze import read_feed, read_increment
 from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore, read_old_checkpoints
 from bankstrata.sources.csv_files import export_csv, read_by_header, read_export, read_inferred
+from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
-from tests.archives import NAN, csv_text, write_file
+from tests.archives import NAN, csv_text, write_archive, write_file
 from tests.compare import assert_rows
 
 LAST_RUN, THIS_RUN = datetime(2025, 1, 5, 6), datetime(2025, 1, 30)
@@ -32,8 +34,9 @@ def new_paths(bronze):
         "branches/new.csv": LAST_RUN + TICK,
         "branches/2025/01/30/on time (1)+%41.csv": THIS_RUN,
         "branches/day=2/last_run/nested.csv": THIS_RUN,
+        **{f"branches/{name}": THIS_RUN for name in ("_x.csv", ".x.csv", "_late/x.csv", "_day=3/x.csv")},
     }
-    not_due = {"branches/edge.csv": LAST_RUN, "branches/next.csv": THIS_RUN + TICK}
+    not_due = {"branches/edge.csv": LAST_RUN, "branches/_edge.csv": LAST_RUN, "branches/next.csv": THIS_RUN + TICK}
     strays = ["branches/a.json", "branches/b.CSV", "branches/c.csv.tmp", "branches/last_run/d.csv"]
     strays.append("branches_old/e.csv")
     for path, time in (due | not_due | dict.fromkeys(strays, THIS_RUN)).items():
@@ -41,12 +44,25 @@ def new_paths(bronze):
     return list(due)
 
 
-def test_an_increment_is_open_at_the_checkpoint_and_closed_at_the_start(spark, bronze, new_paths):
+@pytest.mark.parametrize("listed_by_tasks", [True, False])
+def test_an_increment_is_open_at_the_checkpoint_and_closed_at_the_start(
+    spark, bronze, new_paths, monkeypatch, listed_by_tasks
+):
+    monkeypatch.setattr(Folder, "opens_with_arrow", lambda _: listed_by_tasks)
     increment = read_increment(spark, str(bronze), BRANCHES, LAST_RUN, THIS_RUN)
     assert_rows(increment.rows.select("path"), zip(new_paths))
     assert increment.next_checkpoint == THIS_RUN
 
 
+def test_only_the_folders_with_due_files_are_scanned(spark, bronze):
+    for folder, time in {"2024/12": LAST_RUN, "2025/[01]": THIS_RUN, "2025/[01]/late": THIS_RUN}.items():
+        write_file(bronze / f"branches/{folder}/a.csv", csv_text(BRANCHES, folder), time)
+    increment = read_increment(spark, str(bronze), BRANCHES, LAST_RUN, THIS_RUN).rows
+    assert len(increment.inputFiles()) == 2
+    assert_rows(increment.select("branch_id"), zip(["2025/[01]", "2025/[01]/late"]))
+    assert read_increment(spark, str(bronze), BRANCHES, THIS_RUN).rows.isEmpty()
+
+
 def test_changed_files_are_those_that_a_load_reads_and_the_empty_ones(spark, bronze, new_paths, tmp_path):
     write_file(bronze / "loans/empty.csv", "", LAST_RUN)
     CheckpointStore(spark, f"{tmp_path}/state").advance("branches", LAST_RUN)
@@ -63,7 +79,7 @@ def test_each_arrival_is_registered_by_exactly_one_run(spark, bronze, new_paths,
     assert_rows(
         runs.where("table_name IN ('branches', 'loans')"),
         [
-            (1, "branches", None, 1, LAST_RUN),
+            (1, "branches", None, 2, LAST_RUN),
             (1, "loans", None, 0, LAST_RUN),
             (2, "branches", LAST_RUN, len(new_paths), THIS_RUN),
             (2, "loans", LAST_RUN, 0, THIS_RUN),
@@ -130,11 +146,23 @@ def test_json_keys_bind_by_exact_name_and_broken_lines_give_null_rows(spark, bro
     assert_rows(read_feed(spark, str(bronze), CREDITS.strict())[columns], [*others, (None, None, None)])
 
 
+@pytest.mark.parametrize("feed", [CREDITS, CREDITS.strict()], ids=["standard", "strict"])
+def test_the_reader_blanks_the_json_lines_that_the_quarantine_calls_invalid(spark, bronze, tmp_path, feed):
+    record = '{"Customer_id": "C1"}'
+    invalid = [f"{record} junk", f"{record},", record * 2, f"[{record},{record}]", "[]", f"{record},{record}", "null"]
+    files = [(f"credits/{number}.json", THIS_RUN, line) for number, line in enumerate([*invalid, f" {record}\t"])]
+    for path, _, line in files:
+        write_file(bronze / path, line)
+    blanked = [(path, None) for path, _, _ in files[:-1]]
+    assert_rows(read_feed(spark, str(bronze), feed)["path", "customer_id"], [*blanked, (files[-1][0], "C1")])
+    assert_rows(malformed_line_quarantine(spark, write_archive(tmp_path, files)).selectExpr("path", "NULL"), blanked)
+
+
 def test_each_file_is_read_by_its_own_header_even_when_split(spark, bronze, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": 256})
     write_file(bronze / "loans/a.csv", "\n".join(["", "Monthly Debt,Channel,Loan_id", *[" 5,web,L1"] * 100, "6"]))
-    write_file(bronze / "loans/b.csv", "\ufeffLOAN_ID,loan_id\nL2,second\n")
-    expected = [("loans/a.csv", "L1", " 5")] * 100 + [("loans/a.csv", None, "6"), ("loans/b.csv", "L2", None)]
+    write_file(bronze / "loans/_b.csv", "\ufeffLOAN_ID,loan_id\nL2,second\n")
+    expected = [("loans/a.csv", "L1", " 5")] * 100 + [("loans/a.csv", None, "6"), ("loans/_b.csv", "L2", None)]
     assert_rows(read_by_header(spark, str(bronze), "loans", ["loan_id", "monthly_debt"]), expected)
 
 
@@ -165,7 +193,7 @@ def test_a_checkpoint_never_moves_back(spark, tmp_path):
 
 
 def test_old_checkpoint_files_can_be_adopted(spark, bronze, tmp_path):
-    write_file(bronze / "loans/last_run/a.csv", "last_run\n2025-01-05T06:00:00.000Z\nnever\n")
+    write_file(bronze / "loans/last_run/.a.csv", "last_run\n2025-01-05T06:00:00.000Z\nnever\n")
     write_file(bronze / "loans/last_run/older/b.csv", "last_run\n2024-12-08T06:00:00\n")
     write_file(bronze / "loans/2025/last_run/c.csv", "last_run\n2030-01-01T00:00:00Z\n")
     write_file(bronze / "cards/last_run/empty.csv", "")

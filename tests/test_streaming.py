@@ -185,14 +185,15 @@ def test_the_match_forgets_rows_that_can_find_no_more_partners(spark, arrive, fo
         assert_rows(state.select("value.landed_at"), [(AUTUMN,)])
 
 
-def test_a_row_that_is_too_late_to_match_does_not_go_unnoticed(arrive, folders):
+def test_a_row_that_is_too_late_to_match_fails_this_start_and_the_next(arrive, folders):
     def match(time):
         row = {"loan_id": "L1", "customer_id": "C1", "landed_at": time}
         return match_loans_to_credits(arrive(LOANS, row), arrive(CREDITS, row), *folders)
 
     match(AUTUMN)
-    with pytest.raises(RowsTooLate, match="dropped 2 rows"):
-        match(SPRING)
+    for time in (SPRING, AUTUMN):
+        with pytest.raises(RowsTooLate, match="dropped 2 rows"):
+            match(time)
 
 
 @pytest.mark.parametrize("table", MERGED_TABLES, ids=lambda table: table.name)

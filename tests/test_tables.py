@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from bankstrata.feeds import TRANSACTIONS
 from bankstrata.plans.silver.compaction import RowCountMismatch, compact_by_month, monthly_layout
 from bankstrata.sources.archive import read_archive
-from bankstrata.sources.tables import BatchTable, SnapshotTable
+from bankstrata.sources.filesystem import Folder
+from bankstrata.sources.tables import BatchTable, SnapshotTable, open_table
 from tests.archives import INF, NAN
 from tests.compare import assert_rows, run_sql, table_rows
 
@@ -41,11 +43,44 @@ def test_a_batch_number_is_published_once(spark, frame, tmp_path):
     table.append(frame("n int", [(2,)]), 3)
     table.append(frame("n int", [(3,)]))
     with pytest.raises(FileExistsError):
-        table.publish(table.stage(frame("n int", [(4,)])), 4)
+        table.publish(table.stage(frame("n int", [(4,)]), 4))
     assert_rows(table.read(), [(1, 3), (3, 4)])
     assert_rows(spark.read.parquet(str(tmp_path)), [(1, 3), (3, 4)])
 
 
+@pytest.mark.parametrize("renames", [True, False])
+def test_a_stop_between_data_and_commit_leaves_only_an_unseen_folder(spark, frame, tmp_path, monkeypatch, renames):
+    monkeypatch.setattr(Folder, "renames_atomically", lambda _: renames)
+    table = BatchTable(spark, str(tmp_path), "batch_no")
+    table.append(frame("n int", [(1,)]))
+    stopped = table.stage(frame("n int", [(2,)]), 2)
+    assert_rows(table.read(), [(1, 1)])
+    table.append(frame("n int", [(2,)]))
+    assert_rows(open_table(spark, str(tmp_path)).read(), [(1, 1), (2, 2)])
+    assert table.leftover_folders() == [f"{tmp_path}/{stopped.folder}"]
+    assert (tmp_path / "batch_no=2").exists() == renames
+
+
+def test_a_replaced_batch_counts_from_its_commit_on_and_is_exposed_later(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for number in (1, 2):
+        table.append(frame("n int", [(number,)]))
+    with patch.object(table, "expose", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        table.publish(table.stage(frame("n int", [(10,)]), 1), replace=True)
+    assert_rows(table.read(), [(10, 1), (2, 2)])
+    table.append(frame("n int", [(3,)]))
+    for rows in (table.read(), spark.read.parquet(str(tmp_path))):
+        assert_rows(rows, [(10, 1), (2, 2), (3, 3)])
+    assert_rows(spark.read.parquet(*table.leftover_folders()), [(1,)])
+
+
+def test_a_plain_reader_cannot_mix_up_the_versions_of_a_table(spark, frame, tmp_path):
+    for number in (1, 2):
+        SnapshotTable(spark, str(tmp_path)).overwrite(frame("n int", [(number,)]))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_reads_before_and_after_an_append_stay_apart_in_one_query(spark, frame, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     counts = []
@@ -67,9 +102,9 @@ def test_a_failed_write_leaves_the_earlier_table_readable(spark, frame, tmp_path
     table = SnapshotTable(spark, str(tmp_path))
     table.overwrite(frame("n int", [(1,)]))
     with pytest.raises(PySparkException, match="lost"):
-        table.merge(failing(spark), lambda rows: rows, 2)
+        table.merge(failing(spark), ["n"], lambda rows: rows, 2)
     assert_rows(table.read(), [(1,)])
-    table.merge(frame("n int", [(2,)]), lambda rows: rows, 2)
+    table.merge(frame("n int", [(2,)]), ["n"], lambda rows: rows, 2)
     assert_rows(table.read(), [(1,), (2,)])
 
 
@@ -78,7 +113,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, frame, tmp_
         return rows.groupBy("month").agg(F.sum("n").alias("n"))
 
     def merge(rows, version):
-        table.merge(frame("month date, n long", rows), add_up, version)
+        table.merge(frame("month date, n long", rows), ["month"], add_up, version)
 
     table = SnapshotTable(spark, str(tmp_path), "month")
     merge([(MAY, 1), (JUNE, 2), (None, 3)], 1)
@@ -89,7 +124,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, frame, tmp_
 
     assert_rows(table.read(), [(MAY, 1), (JUNE, 12), (None, 13)])
     assert_rows(first_version, [(MAY, 1), (JUNE, 2), (None, 3)])
-    assert [path.parent.name for path in tmp_path.glob(f"*/month={MAY}")] == ["version=1"]
+    assert [path.parts[-3] for path in tmp_path.rglob(f"month={MAY}")] == ["version=1"]
     with pytest.raises(ValueError, match="missing version 2"):
         merge([(MAY, 1)], 2)
 
@@ -107,7 +142,7 @@ def test_a_folder_is_superseded_once_no_recent_version_needs_it(spark, frame, tm
     for number in (2, 3):
         table.overwrite(frame("month date, n int", [(JUNE, number)]), partitions=[JUNE])
 
-    first, second = (f"{tmp_path}/version={number}/month={JUNE}" for number in (1, 2))
+    first, second = (str(*tmp_path.rglob(f"version={number}/*/month={JUNE}")) for number in (1, 2))
     assert [table.superseded_folders(keep) for keep in (1, 2, 3, 4)] == [[first, second], [first], [], []]
     with pytest.raises(ValueError, match="current version"):
         table.superseded_folders(0)
