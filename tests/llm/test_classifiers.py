@@ -82,7 +82,7 @@ def test_the_automaton_agrees_with_edit_distances_to_every_term(terms, probes):
 
 def test_a_stem_matches_only_words_that_begin_with_it():
     lexicon = FuzzyLexicon({"dolt*": 0.8})
-    assert [lexicon.match(word)[0] for word in ("dolt", "doltishness", "dol", "adolt", "boltish")] == [0.8, 0.8, 0, 0, 0]
+    assert [lexicon.match(word)[0] for word in ("dolt", "doltish", "dol", "adolt", "boltish")] == [0.8, 0.8, 0, 0, 0]
 
 
 def test_misspelled_abuse_scores_high_and_quotation_low(cluttered):

@@ -39,9 +39,9 @@ def gapless_loads(slots: list[tuple[int, int, int]]) -> list[int]:
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_the_plan_fills_sequences_like_best_fit_on_single_pieces(lengths):
     slots = [
-        (run.first_sequence + rank // run.per_sequence, run.first_offset + rank % run.per_sequence * run.length, run.length)
+        (run.first_sequence + sequence, run.first_offset + place * run.length, run.length)
         for run in plan_best_fit(Counter(lengths), 24)
-        for rank in range(run.piece_count)
+        for sequence, place in (divmod(rank, run.per_sequence) for rank in range(run.piece_count))
     ]
     assert gapless_loads(slots) == best_fit_loads(lengths, 24)
 

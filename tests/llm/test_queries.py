@@ -47,7 +47,8 @@ def test_digests_and_written_forms(spark, tmp_path):
     corpus = write_corpus(tmp_path, [(1, text), (2, None)])
     spans = "assign:3:41,hex:9:41"
     assert_rows(queries.secret_scan(spark, corpus), [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")])
-    assert_rows(queries.substring_dedup(spark, corpus), [(1, 2, 0, sha256(" ".join(words(text)))), (2, 0, 0, sha256(""))])
+    kept = " ".join(words(text))
+    assert_rows(queries.substring_dedup(spark, corpus), [(1, 2, 0, sha256(kept)), (2, 0, 0, sha256(""))])
     assert_rows(queries.simhash_near_dedup(spark, corpus).where("doc_id = 2"), [(2, "0" * 16, 2)])
     round_trip = queries.byte_bpe_round_trip(spark, write_corpus(tmp_path, [(1, "!\n"), (2, None)]))
     assert_rows(round_trip, [(1, 2, sha256("0,198"), sha256("!\n")), (2, 0, sha256(""), sha256(""))])

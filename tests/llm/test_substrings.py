@@ -20,7 +20,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
             first_holder.setdefault(window, doc_id)
     results = []
     for doc_id, text in rows:
-        starts = [start for start, seen in enumerate(windows(text)) if doc_id is not None and first_holder[seen] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [start for start, window in enumerate(own) if first_holder[window] < doc_id]
         removed = {start + offset for start in starts for offset in range(size)}
         kept = [word for place, word in enumerate(words(text)) if place not in removed]
         results.append((doc_id, len(words(text)), len(removed), kept))
@@ -34,7 +35,7 @@ def assert_like_brute_force(documents, rows: list[tuple], size: int, anchor_word
 
 
 def test_sample_and_odd_rows_with_a_passage_that_many_share(cluttered, sample_rows):
-    shared = [(100 + n, f"{prose(n % 5, n % 40)} {prose('shared', 45 + n % 9)} {prose(-n % 3, 30)}") for n in range(150)]
+    shared = [(n, f"{prose(n % 5, n % 40)} {prose('all', 45 + n % 9)} {prose(n % 3, 30)}") for n in range(100, 250)]
     rows = [*odd_rows(), *shared, *sample_rows, (500, "ab " * 49), (501, "x " + "ab\n" * 4000 + "y")]
     assert_like_brute_force(cluttered(rows), rows, 50, 12)
 
