@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.columns import bind
 
-# A term that ends in this mark is a stem: it matches every word that begins with it.
+# A term that ends in this mark is a stem: it matches every longer word that begins with it.
 STEM = "*"
 STEM_LENGTHS = (4, 5)
 # A term tolerates one edit from the first of these lengths on, and two from the second.
@@ -80,7 +80,8 @@ class FuzzyLexicon:
             arrivals = [(node, edits + 1) for node, edits in nodes]
             for node, edits in nodes:
                 arrivals += [(child, edits + (own != letter)) for own, child in self._children[node].items()]
-            self._moves[state][letter] = self._state(arrivals, stem_weight)
+            passed_stems = [self._stems.get(node, 0.0) for node, edits in nodes if not edits]
+            self._moves[state][letter] = self._state(arrivals, max([stem_weight, *passed_stems]))
         return self._moves[state][letter]
 
     def _state(self, arrivals: list[tuple[int, int]], stem_weight: float) -> int:
@@ -91,7 +92,6 @@ class FuzzyLexicon:
             if edits < fewest.get(node, self._tolerance[node] + 1):
                 fewest[node] = edits
                 arrivals += [(child, edits + 1) for child in self._children[node].values()]
-        stem_weight = max([stem_weight, *(self._stems.get(node, 0.0) for node, edits in fewest.items() if not edits)])
         reached = tuple(sorted(fewest.items())), stem_weight
         if reached not in self._numbers:
             ends = [(*self._ends[node], edits) for node, edits in fewest.items() if node in self._ends]
@@ -163,5 +163,5 @@ def _plain_words() -> Column:
 
 
 def _terms_of_word() -> Column:
-    stems = [f"if(length(word) >= {length}, left(word, {length}) || '{STEM}', NULL)" for length in STEM_LENGTHS]
+    stems = [f"if(length(word) > {length}, left(word, {length}) || '{STEM}', NULL)" for length in STEM_LENGTHS]
     return F.expr(f"explode(array_compact(array(word, {', '.join(stems)})))").alias("term")

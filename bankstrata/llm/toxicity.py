@@ -117,6 +117,8 @@ class _Reader:
         vocabulary, codes = distinct_values(words.values())
         weights, cues = np.array(self._read_words(vocabulary)).reshape(-1, 2).T
         hits = np.flatnonzero((weights > 0)[codes])
+        # A word that merely echoes the one before it is no new evidence.
+        hits = hits[(codes[hits] != codes[hits - 1]) | np.isin(hits, words.bounds)]
         text = np.searchsorted(words.bounds, hits, "right") - 1
         first, end = words.bounds[text], words.bounds[text + 1]
         strength = weights[codes[hits]] * _context_factors(hits, first, end, cues.astype(np.uint8)[codes])

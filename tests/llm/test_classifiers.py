@@ -80,9 +80,9 @@ def test_the_automaton_agrees_with_edit_distances_to_every_term(terms, probes):
         assert lexicon.match(word) == ((EDIT_FACTOR ** min(allowed), min(allowed)) if allowed else (0.0, 0))
 
 
-def test_a_stem_matches_only_words_that_begin_with_it():
+def test_a_stem_matches_only_longer_words_that_begin_with_it():
     lexicon = FuzzyLexicon({"dolt*": 0.8})
-    assert [lexicon.match(word)[0] for word in ("dolt", "doltish", "dol", "adolt", "boltish")] == [0.8, 0.8, 0, 0, 0]
+    assert [lexicon.match(word)[0] for word in ("dolt", "doltish", "dol", "adolt", "boltish")] == [0, 0.8, 0, 0, 0]
 
 
 def test_misspelled_abuse_scores_high_and_quotation_low(cluttered):
