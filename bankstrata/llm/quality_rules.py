@@ -88,10 +88,10 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        "n_symbols": _count_characters(text, SYMBOLS),
         "n_dup_lines": bind(F.sort_array(lines), _count_equal_to_previous),
         "n_repeat_words": bind(words, _count_repeated_words),
-        "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
+        "n_capitals": _count_characters(text, "A-Z"),
         "n_lines": F.size(lines),
     }
     named = [count.cast("long").alias(name) for name, count in counts.items()]
@@ -138,6 +138,11 @@ def _group_key() -> Column:
     return F.xxhash64("lang", F.isnull("lang"), "source", F.isnull("source"))
 
 
+def _count_characters(text: Column, characters: str) -> Column:
+    """Unlike ``regexp_count`` this builds no list of the matches, which a long text has millions of."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
+
+
 def _count_equal_to_previous(items: Column) -> Column:
     return F.size(F.filter(items, lambda item, place: item == F.get(items, place - 1)))
 

@@ -46,6 +46,8 @@ ALLOW_LIST = (
     "^(?!.*[0-9][A-Za-z])",
 )
 
+_BLOCK_WINDOWS = 1024
+
 
 def scan_secrets(documents: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add ``secrets``, the spans of ``kind``, ``start`` and ``end`` in each whole ``text``.
@@ -81,7 +83,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
     def is_random(candidate: Column) -> Column:
         allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
         threshold = F.coalesce(*[F.when(candidate.rlike(members), bits) for members, bits in ENTROPY_THRESHOLDS])
-        return ~allowed & (peak_entropy(candidate) >= threshold)
+        return ~allowed & bind(threshold, lambda bits: _reaches_entropy(candidate, bits))
 
     found = F.concat(
         _matches(text, "assign", ASSIGNMENT, is_long_value),
@@ -130,6 +132,19 @@ def peak_entropy(candidate: Column) -> Column:
     return math.log2(WINDOW) - F.aggregate(bind(slots, steps), start, slide)["least"] / WINDOW
 
 
+def _reaches_entropy(candidate: Column, bits: Column) -> Column:
+    """Whether any window has so much entropy. A long candidate is read in overlapping blocks, which bounds memory."""
+    starts = F.sequence(F.lit(1), F.length(candidate) - WINDOW + 1, F.lit(_BLOCK_WINDOWS))
+
+    def in_any_block(characters: Column) -> Column:
+        def block(start: Column) -> Column:
+            return F.substring(characters, start, _BLOCK_WINDOWS + WINDOW - 1).cast("string")
+
+        return F.exists(starts, lambda start: peak_entropy(block(start)) >= bits)
+
+    return bind(candidate.cast("binary"), in_any_block)
+
+
 def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None) -> Column:
     """The spans of a pattern's matches that ``accept`` passes. Places add up from the matches and the gaps between."""
 

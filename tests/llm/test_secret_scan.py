@@ -56,7 +56,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(frame):
 
 
 def test_each_class_has_its_threshold_and_the_allow_list_spares_lookalikes(cluttered):
-    secrets = [RANDOM_KEY, "9F86D081884C7D659A2FEAA0", "k3x9q7w2m5z8r4t6v1b0n", "y" * 40 + RANDOM_KEY + "z" * 40]
+    secrets = [RANDOM_KEY, "9F86D081884C7D659A2FEAA0", "k3x9q7w2m5z8r4t6v1b0n", "y" * 2036 + RANDOM_KEY + "z" * 999]
     harmless = [
         "9Z86z081884y7z659x2ZwxxO",
         "1a1a1a1a1a1a1a1a1a1a1a1a",
