@@ -32,7 +32,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. Every row stays, and a null text stays null."""
-    shortened = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("given")), min_words=50)
+    given = F.struct("*").withField("text", F.lit("")).alias("given")
+    shortened = remove_repeated_passages(docs.select("doc_id", "text", given), min_words=50)
     return _recount(shortened.select(F.col("given").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
