@@ -26,7 +26,7 @@ from bankstrata.sources.filesystem import Folder
 SLICE_BYTES = 2 << 20
 # Each row counts as this many bytes more, which bounds the rows of a slice as well.
 _ROW_BYTES = 256
-# A worker remembers its results for this many words, of this length at most, which takes about 100 MB.
+# A worker remembers its results for this many words, of this length at most, which takes about 70 MB.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 64
 
 Result = TypeVar("Result")
@@ -48,8 +48,11 @@ def text_udf(spark: SparkSession, function: Callable[..., pa.Array], return_type
     """A column function that hands ``function`` slices of a column of texts, and of any columns after it."""
     ship_library(spark)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(columns[0]):
+                yield function(*(column[rows] for column in columns))
 
     return F.arrow_udf(apply, return_type)
 
@@ -69,8 +72,21 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], sc
 
 def remembering(function: Callable[[bytes], Result]) -> Callable[[list[bytes]], list[Result]]:
     """``function`` for a list of words, with a memory of bounded size for those that it has met lately."""
-    recall = lru_cache(maxsize=_REMEMBERED_WORDS)(function)
-    return lambda words: [recall(word) if len(word) <= _REMEMBERED_BYTES else function(word) for word in words]
+    memory: dict[bytes, Result] = {}
+
+    def learn(word: bytes) -> Result:
+        result = function(word)
+        if len(word) <= _REMEMBERED_BYTES:
+            memory[word] = result
+        return result
+
+    def recall(words: list[bytes]) -> list[Result]:
+        # Common words are back within one slice, so starting afresh costs less than keeping track of use.
+        if len(memory) > _REMEMBERED_WORDS:
+            memory.clear()
+        return [learn(word) if known is None else known for word, known in zip(words, map(memory.get, words))]
+
+    return recall
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -17,6 +19,7 @@ from bankstrata.llm.arrays import Words, as_binary, distinct_values, spell_out
 from bankstrata.llm.tasks import remembering, text_udf
 
 ID_BYTES = 4
+_END_OF_LATIN = 0x250
 
 # The steps before BPE in a tokenizer that lower-cases, drops white space and treats each word on its own.
 _WORD_NORMALIZERS = [
@@ -42,7 +45,7 @@ def is_word_tokenizer(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not any(
-            token["normalized"] or token["single_word"] or set(token["content"]) & set(".,\t\n\v\f\r ")
+            token["normalized"] or token["single_word"] or re.search(r"[.,\s]|^\w+$", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -61,11 +64,19 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_padding()
 
     def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
 
     if not is_word_tokenizer(json.loads(definition)):
         return lambda texts: pa.array(map(encode, texts.cast(pa.binary()).to_pylist()), pa.binary())
-    encode_words = remembering(encode)
+    spellings, merge = _latin_spellings(tokenizer), tokenizer.model.tokenize
+    is_latin = re.compile(f"[{''.join(map(chr, spellings))}]+").fullmatch
+
+    @remembering
+    def encode_words(word: bytes) -> bytes:
+        # A run of Latin letters needs no normal form and no split, which take most of the library's time.
+        if is_latin(letters := word.decode(errors="replace")):
+            return array("I", [token.id for token in merge(letters.translate(spellings))]).tobytes()
+        return encode(word)
 
     def encode_by_word(texts: pa.Array) -> pa.Array:
         parts, bounds = _words_and_stops(Words.split(texts))
@@ -75,6 +86,13 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     return encode_by_word
 
 
+def _latin_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's steps before BPE make of each Latin letter that stays one letter."""
+    lowered = {code: tokenizer.normalizer.normalize_str(chr(code)) for code in range(_END_OF_LATIN)}
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {code: split(letter)[0][0] for code, letter in lowered.items() if letter.isalpha()}
+
+
 def _words_and_stops(words: Words) -> tuple[pa.Array, np.ndarray]:
     """Two parts per word: a full stop or comma after a last letter is a token of its own, and so the second part."""
     last, before = words.data[words.ends - 1], words.data[np.maximum(words.ends - 2, words.starts)] | 0x20
