@@ -73,21 +73,20 @@ def feed_rows(spark):
     return make
 
 
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
+def _sample_archive(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return os.environ["TEST_DATA_DIR"]
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
-def small_archive(sample_dir) -> str:
-    return os.path.join(sample_dir, "sf0.001")
+def small_archive() -> str:
+    return _sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_archive(sample_dir) -> str:
-    return os.path.join(sample_dir, "sf0.01")
+def medium_archive() -> str:
+    return _sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
