@@ -15,9 +15,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from bankstrata.llm.arrays import as_binary, as_lists, distinct_values, from_binary, from_lists, spell_out
 from bankstrata.llm.tasks import remembering, ship_library, text_or_empty, text_udf
@@ -112,7 +112,8 @@ class Codec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         by_rank = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        # This engine has the same Unicode tables as tiktoken's. Python's know other letters.
+        self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._encode_segments = remembering(self._encode_segment)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -129,8 +130,8 @@ class Codec:
 
     def _encode_segment(self, segment: bytes) -> bytes:
         ids = array("i")
-        for piece in self._pieces(segment.decode(errors="surrogateescape")):
-            ids.extend(merge_pairs(piece.encode(errors="surrogateescape"), self._ranks))
+        for piece, _ in self._split(segment.decode(errors="replace")):
+            ids.extend(merge_pairs(piece.encode(), self._ranks))
         return ids.tobytes()
 
 

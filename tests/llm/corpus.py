@@ -18,11 +18,11 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "  Two  WORDS ",
-    "no break em space \x1c separators\x85 and 　 wide    x",
+    "no\u00a0break em\u2003space \x1c separators\x85 and \u3000 wide \u00a0 \u2028x",
     "I'm sure they'll've 'quoted' it's rock'n'roll, 'r 'l 'v ''s !'s O'REILLY '",
-    "İstanbul ΟΔΥΣΣΕΥΣ Straße ﬁn é ́ 한국어 한 漢字かな 🙂👩‍👩‍👧 ٣²Ⅳ",
+    "İstanbul ΟΔΥΣΣΕΥΣ Straße ﬁn e\u0301 \u0301 한국어 \u1112\u1161\u11ab 漢字かな 🙂👩\u200d👩\u200d👧 ٣²Ⅳ",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <|endoftext|>. </w> a</w>",
-    "﻿marked \x00 nul \x7f 3.14159 1,000 x86_64 a.b, c., ...",
+    "\ufeffmarked \x00 nul \x7f 3.14159 1,000 x86_64 a.b, c., ...",
     "line\r\nline\r\nline\n\n\nline\n   \nline",
     "a" * 5000,
     "ab " * 3000,

@@ -14,7 +14,7 @@ from bankstrata.llm.queries import BYTE_RANKS, tokenizer_file
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_rows
 
-TRICKY = st.text(" \t\n  　\x1c\x85'stremvldAé9.!漢🙂")
+TRICKY = st.text(" \t\n\u00a0\u2003\u3000\x1c\x85'stremvldAé9.!漢🙂")
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_any_text_gets_the_library_ids_and_decodes_to_itself(codec, library, tex
 
 
 def test_sample_and_odd_rows(cluttered, library, sample_rows):
-    rows = [*odd_rows(), *sample_rows, (77, "ha" * 40_000)]
+    rows = [*odd_rows(), *sample_rows, (77, "ha" * 40_000), (78, "newly assigned: \u088f's \u1c89's")]
     encoded = encode_documents(cluttered(rows), tokenizer_file(BYTE_RANKS), with_decoded=True)
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert_rows(encoded.select("doc_id", "token_ids", "decoded"), expected)

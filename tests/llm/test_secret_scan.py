@@ -13,7 +13,7 @@ from tests.llm.corpus import odd_rows
 
 RANDOM_KEY = "q7Zp2LxV9mKd4RtB8wYc1NhG"
 FRAGMENTS = [
-    *("Password", "passwd", "SECRET", "token", "api_key", "ApiKey", "toKen", "=", ":", " = ", '"', "'", " ", "\n"),
+    *("Password", "passwd", "SECRET", "token", "api_key", "ApiKey", "to\u212aen", "=", ":", " = ", '"', "'", " ", "\n"),
     *("short", "long-enough.value", "AKIA", "Z9Y8X7W6V5U4", "Q1W2E3R4T5Y", "9f86d081884c7d65", "9f86d081884c7d6", "🙂é"),
 ]
 
@@ -73,6 +73,6 @@ def test_each_class_has_its_threshold_and_the_allow_list_spares_lookalikes(clutt
 
 
 def test_overlapping_spans_get_one_mask(cluttered):
-    rows = [(1, f"﻿🙂 token={'9f' * 20}, ﻿{RANDOM_KEY}"), (2, f"{RANDOM_KEY}﻿!"), (3, "plain"), (4, None)]
-    expected = [(1, "﻿🙂 #, ﻿#", "clash"), (2, "#﻿!", "clash"), (3, "plain", "clash"), (4, None, "clash")]
+    rows = [(1, f"\ufeff🙂 token={'9f' * 20}, \ufeff{RANDOM_KEY}"), (2, f"{RANDOM_KEY}\ufeff!"), (3, "plain"), (4, None)]
+    expected = [(1, "\ufeff🙂 #, \ufeff#", "clash"), (2, "#\ufeff!", "clash"), (3, "plain", "clash"), (4, None, "clash")]
     assert_rows(redact_secrets(cluttered(rows), "#").select("doc_id", "text", "secrets"), expected)

@@ -17,7 +17,7 @@ from bankstrata.llm.transducer import Transducer
 from tests.compare import assert_rows
 from tests.llm.corpus import odd_rows, prose
 
-TRICKY = st.lists(st.sampled_from([*" \n \x1c'stremvldAİΣé́9.!漢🙂", "<|endoftext|>", "'ll"])).map("".join)
+TRICKY = st.lists(st.sampled_from([*" \n\u00a0\x1c'stremvldAİΣé\u03019.!漢🙂", "<|endoftext|>", "'ll"])).map("".join)
 
 
 @pytest.fixture(scope="module")
