@@ -13,7 +13,7 @@ END_OF_JUNE = MIDYEAR - timedelta(microseconds=1)
 def test_a_column_gets_the_first_type_that_fits_all_its_values(spark, tmp_path):
     lines = [
         "",
-        '﻿small,large,huge,"a,b",time,no time,padded,empty',
+        '\ufeffsmall,large,huge,"a,b",time,no time,padded,empty',
         "-2147483648,2147483648,9223372036854775808,1e3,2025-01-05T10:00:00.5,2025-02-30 10:00:00, 1,",
         "+7,1,1,NaN,2025-01-05 10:00:00",
     ]
