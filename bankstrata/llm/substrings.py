@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from bankstrata.llm.arrays import Words, as_lists, bounds_of, coverage, from_lists, mix, over_windows, owners, ranges
 from bankstrata.llm.tasks import map_texts, text_or_empty, text_udf
 from bankstrata.operators.skew import hot_keys, skew_join
-from bankstrata.runtime import materialize
+from bankstrata.runtime import default_setting, materialize
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PASSAGES = "anchor long, first_id long, version int, lead int, words binary"
 _FINDINGS = "doc_id long, version int, start int, end int, anchor long, window long"
 _OUTCOME = "text string, n_words long, n_removed long, repeats array<struct<start: int, end: int>>"
@@ -39,32 +40,38 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
     Null and short texts stay as they are, and so does a passage that repeats within one document only. Rows with
     the same id do not shorten each other. A row without an id neither loses words nor takes any from others.
     """
-    winnowing = _Winnowing(min_words, min(anchor_words, min_words))
     # The version tells apart the texts of rows that share an id.
     keys = [F.col("doc_id").cast("long"), F.hash(text_or_empty()).alias("version")]
     texts = documents.where("doc_id IS NOT NULL").select(*keys, text_or_empty().alias("text"))
+    # Each step stores its result, so its shuffle files can go at once instead of at some garbage collection.
+    with default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        repeats = _find_repeats(texts, _Winnowing(min_words, min(anchor_words, min_words)))
+    spans = repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    rows = documents.select(*keys, F.struct("*").alias("document")).join(spans, ["doc_id", "version"], "left")
+    cut = text_udf(documents.sparkSession, _cut, _OUTCOME)
+    rows = rows.select("document", cut(F.col("document.text").cast("string"), "spans").alias("outcome"))
+    document = F.col("document")
+    for name in rows.schema["outcome"].dataType.names:
+        document = document.withField(name, F.col("outcome")[name])
+    return rows.select(document.alias("document")).select("document.*")
+
 
-    seeds = materialize(map_texts(texts, winnowing.anchors, "anchor long, doc_id long"), "seeds")
+def _find_repeats(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """``doc_id``, ``version``, ``start`` and ``end`` of runs of words that together cover all repeats."""
+    seeds = materialize(map_texts(texts, winnowing.anchors, "anchor long, doc_id long, only_in int"), "seeds")
     led = _first_holders(seeds, "anchor").groupBy(F.col("first_id").alias("doc_id"))
     leaders = texts.join(led.agg(F.collect_list("anchor").alias("anchors")), "doc_id")
     passages = map_texts(leaders, winnowing.passages, _PASSAGES)
 
     offers = skew_join(seeds, passages, ["anchor"], hot=hot_keys(seeds, "anchor"))
+    offers = offers.where("NOT (doc_id = first_id AND only_in <=> version)")
     offers = offers.groupBy("doc_id").agg(F.collect_list(F.struct(*passages.columns)).alias("passages"))
     findings = materialize(map_texts(texts.join(offers, "doc_id"), winnowing.extend, _FINDINGS), "matches")
 
     undecided, window = findings.where("window IS NOT NULL"), ["anchor", "window"]
     decided = skew_join(undecided, _first_holders(undecided, *window), window, hot=hot_keys(undecided, *window))
-    repeats = findings.where("window IS NULL").unionByName(decided.where("doc_id > first_id").drop("first_id"))
-    spans = repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    rows = documents.select(*keys, F.struct("*").alias("document")).join(spans, ["doc_id", "version"], "left")
-    cut = text_udf(documents.sparkSession, _cut, _OUTCOME)
-    rows = rows.select("document", cut(F.col("document.text").cast("string"), "spans").alias("outcome"))
-    document = F.col("document")
-    for name in rows.schema["outcome"].dataType.names:
-        document = document.withField(name, F.col("outcome")[name])
-    return rows.select(document.alias("document")).select("document.*")
+    return findings.where("window IS NULL").unionByName(decided.where("doc_id > first_id").drop("first_id"))
 
 
 def _first_holders(rows: DataFrame, *keys: str) -> DataFrame:
@@ -94,15 +101,16 @@ class _Winnowing:
         return np.rec.fromarrays(fields, names="anchor,text,place,first,windows")
 
     def anchors(self, rows: pa.RecordBatch) -> dict:
-        """The different anchors of each document."""
+        """The different anchors of each text. One with a single seed is ``only_in`` that version of the document."""
         words = Words.split(rows["text"])
-        seeds = _first_per_text(self.seeds(words, words.hashes()))
-        return {"anchor": seeds.anchor, "doc_id": rows["doc_id"].take(seeds.text)}
+        seeds, counts = _first_per_text(self.seeds(words, words.hashes()))
+        only_in = pa.array(rows["version"].to_numpy()[seeds.text], mask=counts > 1)
+        return {"anchor": seeds.anchor, "doc_id": rows["doc_id"].take(seeds.text), "only_in": only_in}
 
     def passages(self, rows: pa.RecordBatch) -> dict:
         """For each of a document's ``anchors``: the ``words`` of its windows, ``lead`` of them before the anchor."""
         words = Words.split(rows["text"])
-        seeds = _first_per_text(self.seeds(words, words.hashes()))
+        seeds, _ = _first_per_text(self.seeds(words, words.hashes()))
         anchors, bounds = from_lists(rows["anchors"])
         seeds = seeds[np.isin(seeds.anchor + seeds.text, anchors.to_numpy() + owners(bounds))]
         starts = words.starts[seeds.first]
@@ -152,9 +160,10 @@ class _Winnowing:
         }
 
 
-def _first_per_text(seeds: np.recarray) -> np.recarray:
-    """The first seed of each anchor in each text."""
-    return seeds[np.sort(np.unique(seeds.anchor + seeds.text, return_index=True)[1])]
+def _first_per_text(seeds: np.recarray) -> tuple[np.recarray, np.ndarray]:
+    """The first seed of each anchor in each text, and the number of its seeds there."""
+    _, firsts, counts = np.unique(seeds.anchor + seeds.text, return_index=True, return_counts=True)
+    return seeds[np.sort(firsts)], counts[np.argsort(firsts)]
 
 
 def _agreement(
