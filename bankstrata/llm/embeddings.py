@@ -136,8 +136,11 @@ def _angle(first: str, second: str) -> Column:
 
 def _plant(points: DataFrame, threshold: float, subtree_points: int) -> DataFrame:
     """One row per subtree. Points are sorted by their two nearest pivots and cut into runs, so crowds are split."""
-    subtree_count = max(1, math.ceil(points.count() / subtree_points))
-    drawn = points.orderBy("digest").limit(min(math.ceil(subtree_count / 2), _MAX_PIVOTS)).select("vector").collect()
+    point_count = max(1, points.count())
+    task_count = math.ceil(point_count / subtree_points / 2)
+    pivot_count = min(task_count, _MAX_PIVOTS)
+    candidates = points.sample(min(1.0, (2 * pivot_count + 20) / point_count), seed=0)
+    drawn = candidates.orderBy("digest").limit(pivot_count).select("vector").collect()
     pivots = points.sparkSession.sparkContext.broadcast([np.array(row.vector) for row in drawn])
 
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
@@ -153,7 +156,7 @@ def _plant(points: DataFrame, threshold: float, subtree_points: int) -> DataFram
         return pa.array(places + lengths * _MAX_PIVOTS**2)
 
     placed = points.withColumn("place", F.arrow_udf(nearest_pivots, "long")("vector"))
-    dealt = placed.repartitionByRange(math.ceil(subtree_count / 2), "place", "digest")
+    dealt = placed.repartitionByRange(task_count, "place", "digest")
     fields = arrow_schema(_SUBTREES)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,8 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     texts too short or too repetitive for any source.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    parts = documents.select("doc_id", "lang", "source", text_or_empty().alias("text")).withColumns(
+    group = [F.col(name).cast("string") for name in ("lang", "source")]
+    parts = documents.select("doc_id", *group, text_or_empty().alias("text")).withColumns(
         {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
     )
     counts = {

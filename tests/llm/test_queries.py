@@ -90,3 +90,9 @@ def test_a_stage_returns_the_columns_of_odd_rows_with_clashing_names(spark, clut
     kept = table_rows(result.toArrow())
     assert {value for row in kept for value in row[3:]} == {"clash"}
     assert len(kept) == len(rows) - (4 if name == "simhash_near_dedup" else 0)
+
+
+def test_the_last_stage_packs_every_token_of_odd_rows_with_clashing_names(spark, cluttered, library_ids, tmp_path):
+    packed = corpus_pipeline.pack_sequences(spark, cluttered(odd_rows()), str(tmp_path))
+    tokens = sum(len(library_ids(text)) + 1 for _, text in odd_rows())
+    assert packed.selectExpr("count_if(piece = 0)", "sum(length)").first() == (len(odd_rows()), tokens)
