@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS
+from bankstrata.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, LOANS, TRANSACTIONS, Feed
 from bankstrata.plans.outputs import append_table, overwrite_table
 from bankstrata.plans.silver import cleaning
 from bankstrata.runtime import in_parallel, materialize

@@ -46,7 +46,7 @@ class FileSet:
 
         The period is tested on file metadata, so files outside it are never opened.
         """
-        folders, has_hidden = self._survey
+        folders, has_hidden = self._whereabouts
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{self.extension}")
         scan = load(reader, [f"{self.root}/{literal_pattern(folder)}" for folder in folders])
         rows = with_path(scan.where(self._is_due(F.col(_MODIFIED_AT))), self.root, self.skip)
@@ -59,7 +59,7 @@ class FileSet:
         return rows.where(~_is_hidden()).union(restored)
 
     @cached_property
-    def _survey(self) -> tuple[Sequence[str], bool]:
+    def _whereabouts(self) -> tuple[Sequence[str], bool]:
         """The folders that Spark has to scan, and whether a wanted file may have a hidden name.
 
         A nested tree is listed by the executors if they can, so that folders of old files never reach the planner.

@@ -27,7 +27,8 @@ def test_a_setting_is_read_as_the_type_of_its_default(name, assignment, value):
 def test_every_setting_of_every_job_can_be_given_as_text():
     for name in JOBS:
         defaults = job_defaults(name)
-        texts = [f"{key}={value[0] if isinstance(value, tuple) else value}" for key, value in defaults.items()]
+        lists = {key: value if isinstance(value, tuple) else [value] for key, value in defaults.items()}
+        texts = [f"{key}={','.join(map(str, values))}" for key, values in lists.items()]
         assert parse_settings(name, texts) == defaults
 
 
