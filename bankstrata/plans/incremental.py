@@ -67,7 +67,7 @@ class IncrementalLoad(ABC):
         checkpoint = recover_checkpoint(self.checkpoints, self.feed.name, self.table)
         run_no = max(checkpoint.run_count, self.table.last_number()) + 1
         increment = read_increment(self.spark, self.bronze_dir, self.feed, checkpoint.last_run, started_at)
-        counts = (0, None) if increment.rows.isEmpty() else self._store(increment, run_no, checkpoint.last_run)
+        counts = (0, None) if increment.landed_rows.isEmpty() else self._store(increment, run_no, checkpoint.last_run)
         self.checkpoints.advance(self.feed.name, increment.next_checkpoint)
 
         report = LoadReport(self.feed.name, run_no, checkpoint.last_run, increment.next_checkpoint, *counts)

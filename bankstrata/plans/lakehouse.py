@@ -53,11 +53,11 @@ class Lakehouse:
 
     def read_silver(self) -> dict[str, DataFrame]:
         """The stored silver tables by name."""
-        return {name: load.read_silver() for name, load in self.loads.items()}
+        return dict(zip(self.loads, in_parallel(self.spark, SilverLoad.read_silver, self.loads.values())))
 
     def read_gold(self) -> dict[str, DataFrame]:
         """The stored gold tables by name."""
-        return {name: table.read() for name, table in self.gold.items()}
+        return dict(zip(self.gold, in_parallel(self.spark, SnapshotTable.read, self.gold.values())))
 
     def control_totals(self) -> DataFrame:
         """``layer``, ``table_name``, ``row_count`` and ``control_total`` of every stored table."""

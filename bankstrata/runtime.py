@@ -26,6 +26,10 @@ def session_builder(app_name: str = "bankstrata") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One run of all feeds generates more classes than the 100 that Spark keeps, so each run would compile anew.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # No job adds code to a single session, and a class loader per session slows every compilation down.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 

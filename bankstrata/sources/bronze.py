@@ -130,9 +130,9 @@ def _typed(scan: DataFrame, feed: Feed, *others: str) -> DataFrame:
         return scan.select("path", *[_typed_field(feed, field).alias(field.name) for field in feed.fields], *others)
     line, schema = F.col("value"), ", ".join(f"`{field.declared}` {field.type}" for field in feed.fields)
     record = F.from_json(line, schema, {"allowNonNumericNumbers": feed.json_nan})
-    records = scan.where(has_content(line)).withColumn("record", F.when(is_json_object(line, feed.json_nan), record))
-    values = [F.col("record")[field.declared].alias(field.name) for field in feed.fields]
-    return records.select("path", *values, *others)
+    # As a generator this runs once per line. As an expression it would be copied into every filter on its fields.
+    values = F.inline(F.array(F.when(is_json_object(line, feed.json_nan), record))).alias(*feed.columns)
+    return scan.where(has_content(line)).select("path", values, *others)
 
 
 def _typed_field(feed: Feed, field: Field) -> Column:
