@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.money import finite, finite_total
 from bankstrata.functions.text import normal_label
+from bankstrata.operators.prefilter import split_by_keys
 from bankstrata.plans.silver.cleaning import UNKNOWN_LABEL
+from bankstrata.runtime import materialize
 from bankstrata.sources.tables import SnapshotTable
 from bankstrata.streaming.runner import store_batches
 
@@ -38,8 +40,8 @@ def keep_customer_totals(transactions: DataFrame, owners: DataFrame, table_dir:
     """Add every batch to each customer's transaction count, sum and last date, and return the table.
 
     ``owners`` has one row per ``account_id``, with its ``customer_id``. Transactions without an owner
-    count under a null customer. A batch is totalled per account before the lookup, so the lookup needs
-    no broadcast and meets no hot account.
+    count under a null customer. A batch is totalled per account before the lookup, so the lookup meets no hot
+    account, and only the owners of its accounts are shuffled.
     """
 
     def add_up(rows: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -50,14 +52,15 @@ def keep_customer_totals(transactions: DataFrame, owners: DataFrame, table_dir:
         )
 
     def owned(rows: DataFrame) -> DataFrame:
-        return rows.join(owners.select("account_id", "customer_id"), "account_id", "left").drop("account_id")
+        wanted, _ = split_by_keys(owners.select("account_id", "customer_id"), rows, ["account_id"])
+        return add_up(rows, "account_id").join(wanted, "account_id", "left").drop("account_id")
 
     def store(batch: DataFrame, number: int) -> None:
-        table.merge(owned(add_up(batch, "account_id")), ["customer_id"], add_up, number)
+        table.merge(materialize(owned(batch), "owned-totals"), ["customer_id"], add_up, number)
 
     table = SnapshotTable(transactions.sparkSession, table_dir)
     singles = transactions.selectExpr(
         "account_id", "1L AS transaction_count", "amount AS amount_total", "transaction_date AS last_transaction"
     )
     store_batches(singles, store, checkpoint_dir)
-    return table.read(add_up(owned(singles)).schema)
+    return table.read(add_up(singles.withColumnRenamed("account_id", "customer_id")).schema)
