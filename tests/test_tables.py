@@ -5,6 +5,7 @@ from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,8 @@ def test_an_unwritten_table_can_only_be_read_with_a_schema(spark, frame, tmp_pat
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, frame, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.overwrite(frame("n int", [(1,)]))
-    with pytest.raises(PySparkException, match="lost"):
+    # Two stages read the changes. If both fail at once, Spark reports them in one plain Java error.
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         table.merge(failing(spark), ["n"], lambda rows: rows, 2)
     assert_rows(table.read(), [(1,)])
     table.merge(frame("n int", [(2,)]), ["n"], lambda rows: rows, 2)
