@@ -6,7 +6,7 @@ the crowded side takes one lane, and its few partners are repeated in every lane
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,17 @@ def hot_keys(rows: DataFrame, *columns: str, min_rows: int = HOT_ROWS) -> list:
     return sorted(row.key for row in frequent.where(F.col("estimated_count") >= min_rows).collect())
 
 
+def reduce_hot_keys(rows: DataFrame, key: str, hot: Sequence, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows``, in which those with a ``hot`` key are shrunk by ``reduce``, an aggregation that keeps the columns.
+
+    This readies wide rows for a shuffle by a key that is mostly unique, where aggregating all would gain nothing.
+    """
+    if not hot:
+        return rows
+    is_hot = F.col(key).isin(list(hot))
+    return rows.where(F.isnull(key) | ~is_hot).unionByName(reduce(rows.where(is_hot)))
+
+
 def hot_key_lanes(spark: SparkSession) -> int:
     """How many lanes spread a key evenly. Lanes are hashed to tasks, so it takes several per task."""
     return 4 * shuffle_width(spark)
