@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.tasks import text_or_empty
 from bankstrata.llm.token_ids import ID_BYTES, token_ids_udf
+from bankstrata.operators.skew import hot_keys
 from bankstrata.runtime import materialize
 
 # The pieces of one length are ranked in lanes, each of which holds this share of all pieces, within these sizes.
@@ -61,7 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     own slot. Other columns come along, but for two with the names of the results. A length that is null or not
     between 1 and ``capacity`` raises ``ValueError``; ``document_pieces`` makes none.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset").selectExpr("doc_id", "piece", "length", "struct(*) AS row")
+    pieces = materialize(pieces.withColumn("origin", F.spark_partition_id()), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -123,8 +125,10 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int], capacit
     """Each ``row`` with its ``length`` and its ``rank`` from 0. A common length is ranked by many tasks."""
     lane_rows = min(max(sum(histogram.values()) * _LANE_SHARE, _MIN_LANE_ROWS), _MAX_LANE_ROWS)
     lane_counts = ",".join(str(math.ceil(histogram.get(length, 1) / lane_rows)) for length in range(capacity + 1))
-    lane = f"pmod(xxhash64(doc_id, piece), array({lane_counts})[int(length)]) AS lane"
-    dealt = pieces.selectExpr("length", lane, "struct(*) AS row")
+    # Where the id does not tell many pieces apart, the stored number of the partition that they came from does.
+    is_crowded = F.isnull("doc_id") | F.col("doc_id").isin(hot_keys(pieces, "doc_id"))
+    draw = F.xxhash64("doc_id", "piece", F.when(is_crowded, F.col("origin")))
+    dealt = pieces.select("length", F.pmod(draw, F.expr(f"array({lane_counts})[int(length)]")).alias("lane"), "row")
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = dealt.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bankstrata.llm.arrays import Words, as_lists, bounds_of, hash_all, owners, ranges
 from bankstrata.llm.tasks import text_or_empty, text_udf
 from bankstrata.operators.components import connected_components
-from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.operators.skew import hot_keys, reduce_hot_keys, skew_join
 from bankstrata.runtime import materialize, shuffle_width
 
 COVERING_RADIUS = 1
@@ -58,11 +58,16 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     Of several rows with that id one stays. Rows without an id cannot be ranked, so all of them stay.
     """
+
+    def one_per_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id").agg(F.min_by("document", F.xxhash64("document.text")).alias("document"))
+
     groups = simhash_groups(documents, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id")
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    rows = documents.select("doc_id", F.struct("*").alias("document"))
+    rows = reduce_hot_keys(rows, "doc_id", hot_keys(documents, "doc_id"), one_per_id)
     # Only the ids of kept documents meet here, so the rows are already where the removal of repeats needs them.
-    rows = documents.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id", "semi")
-    once = rows.groupBy("doc_id").agg(F.min_by("document", F.xxhash64("document.text")).alias("document"))
+    once = one_per_id(rows.join(kept, "doc_id", "semi"))
     return once.select("document.*").union(documents.where("doc_id IS NULL"))
 
 

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.arrays import Words, as_lists, bounds_of, coverage, from_lists, mix, over_windows, owners, ranges
 from bankstrata.llm.tasks import map_texts, text_or_empty, text_udf
-from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.operators.skew import hot_keys, reduce_hot_keys, skew_join
 from bankstrata.runtime import default_setting, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PASSAGES = "anchor long, first_id long, version int, lead int, words binary"
-_FINDINGS = "doc_id long, version int, start int, end int, anchor long, window long"
+# The version tells apart the texts of rows that share an id.
+_TEXT_KEY = ["doc_id", "version"]
+_SEEDS = "anchor long, doc_id long, version long, is_single boolean"
+_PASSAGES = "anchor long, first_id long, first_version long, lead int, words binary"
+_FINDINGS = "doc_id long, version long, start int, end int, anchor long, window long"
 _OUTCOME = "text string, n_words long, n_removed long, repeats array<struct<start: int, end: int>>"
 
 
@@ -38,17 +41,20 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
     input. White space outside the repeats stays as it is. ``anchor_words`` changes the cost, never the result.
 
     Null and short texts stay as they are, and so does a passage that repeats within one document only. Rows with
-    the same id do not shorten each other. A row without an id neither loses words nor takes any from others.
+    the same id do not shorten each other, and a repeated row is searched once however often it came. A row without
+    an id neither loses words nor takes any from others.
     """
-    # The version tells apart the texts of rows that share an id.
-    keys = [F.col("doc_id").cast("long"), F.hash(text_or_empty()).alias("version")]
+    keys = [F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("version")]
     texts = documents.where("doc_id IS NOT NULL").select(*keys, text_or_empty().alias("text"))
+    hot_ids = hot_keys(texts, "doc_id")
+    hot_texts = hot_keys(texts.where(F.col("doc_id").isin(hot_ids)), *_TEXT_KEY) if hot_ids else []
+    texts = reduce_hot_keys(texts, "doc_id", hot_ids, lambda rows: rows.distinct())
     # Each step stores its result, so its shuffle files can go at once instead of at some garbage collection.
     with default_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
         repeats = _find_repeats(texts, _Winnowing(min_words, min(anchor_words, min_words)))
-    spans = repeats.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeats.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    rows = documents.select(*keys, F.struct("*").alias("document")).join(spans, ["doc_id", "version"], "left")
+    rows = skew_join(documents.select(*keys, F.struct("*").alias("document")), spans, _TEXT_KEY, "left", hot_texts)
     cut = text_udf(documents.sparkSession, _cut, _OUTCOME)
     rows = rows.select("document", cut(F.col("document.text").cast("string"), "spans").alias("outcome"))
     document = F.col("document")
@@ -59,15 +65,19 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, anchor_w
 
 def _find_repeats(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """``doc_id``, ``version``, ``start`` and ``end`` of runs of words that together cover all repeats."""
-    seeds = materialize(map_texts(texts, winnowing.anchors, "anchor long, doc_id long, only_in int"), "seeds")
-    led = _first_holders(seeds, "anchor").groupBy(F.col("first_id").alias("doc_id"))
-    leaders = texts.join(led.agg(F.collect_list("anchor").alias("anchors")), "doc_id")
+    seeds = materialize(map_texts(texts, winnowing.anchors, _SEEDS), "seeds")
+    # Repeated rows go after the shuffle that the joins need anyway.
+    texts = texts.repartition(*_TEXT_KEY).dropDuplicates(_TEXT_KEY)
+
+    holders = seeds.groupBy("anchor").agg(F.min(F.struct(*_TEXT_KEY)).alias("leader"), F.max("doc_id").alias("last_id"))
+    led = holders.where("leader.doc_id < last_id").select("leader.*", "anchor").groupBy(*_TEXT_KEY)
+    leaders = texts.join(led.agg(F.collect_list("anchor").alias("anchors")), _TEXT_KEY)
     passages = map_texts(leaders, winnowing.passages, _PASSAGES)
 
     offers = skew_join(seeds, passages, ["anchor"], hot=hot_keys(seeds, "anchor"))
-    offers = offers.where("NOT (doc_id = first_id AND only_in <=> version)")
-    offers = offers.groupBy("doc_id").agg(F.collect_list(F.struct(*passages.columns)).alias("passages"))
-    findings = materialize(map_texts(texts.join(offers, "doc_id"), winnowing.extend, _FINDINGS), "matches")
+    offers = offers.where("NOT (doc_id = first_id AND version = first_version AND is_single)").groupBy(*_TEXT_KEY)
+    offers = offers.agg(F.collect_set(F.struct("anchor", "first_id", "lead", "words")).alias("passages"))
+    findings = materialize(map_texts(texts.join(offers, _TEXT_KEY), winnowing.extend, _FINDINGS), "matches")
 
     undecided, window = findings.where("window IS NOT NULL"), ["anchor", "window"]
     decided = skew_join(undecided, _first_holders(undecided, *window), window, hot=hot_keys(undecided, *window))
@@ -101,11 +111,11 @@ class _Winnowing:
         return np.rec.fromarrays(fields, names="anchor,text,place,first,windows")
 
     def anchors(self, rows: pa.RecordBatch) -> dict:
-        """The different anchors of each text. One with a single seed is ``only_in`` that version of the document."""
+        """The different anchors of each text. One ``is_single`` if it has a single seed there."""
         words = Words.split(rows["text"])
         seeds, counts = _first_per_text(self.seeds(words, words.hashes()))
-        only_in = pa.array(rows["version"].to_numpy()[seeds.text], mask=counts > 1)
-        return {"anchor": seeds.anchor, "doc_id": rows["doc_id"].take(seeds.text), "only_in": only_in}
+        holders = {name: rows[name].take(seeds.text) for name in _TEXT_KEY}
+        return {"anchor": seeds.anchor, **holders, "is_single": counts == 1}
 
     def passages(self, rows: pa.RecordBatch) -> dict:
         """For each of a document's ``anchors``: the ``words`` of its windows, ``lead`` of them before the anchor."""
@@ -118,7 +128,7 @@ class _Winnowing:
         return {
             "anchor": seeds.anchor,
             "first_id": rows["doc_id"].take(seeds.text),
-            "version": rows["version"].take(seeds.text),
+            "first_version": rows["version"].take(seeds.text),
             "lead": seeds.place - seeds.first,
             "words": [words.data[start : start + length].tobytes() for start, length in zip(starts, lengths)],
         }
@@ -129,7 +139,7 @@ class _Winnowing:
         hashes = words.hashes()
         seeds = self.seeds(words, hashes)
 
-        offered = rows["passages"].flatten().sort(by="version")
+        offered = rows["passages"].flatten()
         anchors, firsts = np.unique(offered.field("anchor").to_numpy(), return_index=True)
         offered = offered.take(firsts)
         seeds = seeds[np.isin(seeds.anchor, anchors)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.embeddings import near_duplicate_vectors
 from bankstrata.llm.packing import pack_pieces
-from bankstrata.llm.simhash import simhash_groups
+from bankstrata.llm.simhash import drop_near_duplicates, simhash_groups
 from bankstrata.llm.substrings import remove_repeated_passages
 from tests.compare import assert_rows
 
@@ -51,3 +51,37 @@ def test_pieces_of_one_length_are_ranked_in_many_tasks(crowded):
     packed = pack_pieces(crowded.selectExpr("doc_id", "0 AS piece", "kind + 1 AS length"))
     assert packed.select("sequence_id", "offset").distinct().count() == ROWS
     assert largest_share(packed) < 0.25
+
+
+def with_one_id(rows: DataFrame, doc_id: int | None) -> DataFrame:
+    """All rows of kind 0 get the same id."""
+    return rows.withColumn("doc_id", F.when(F.col("kind") == 0, doc_id).otherwise(F.col("doc_id")))
+
+
+@pytest.mark.parametrize("own_word", ["'same'", "doc_id"], ids=["repeated_row", "different_texts"])
+@pytest.mark.parametrize(("doc_id", "spared"), [(-2, COPIES), (ROWS, 1)], ids=["first", "last"])
+def test_passages_when_a_third_of_the_rows_share_an_id(crowded, own_word, doc_id, spared):
+    documents = with_text(crowded).withColumn("text", F.expr(f"text || if(kind = 0, ' ' || {own_word}, '')"))
+    rival = with_text(crowded.where("doc_id = 0")).withColumn("doc_id", F.lit(-1))
+    shortened = remove_repeated_passages(with_one_id(documents, doc_id).union(rival), min_words=10, anchor_words=3)
+    assert_rows(shortened.groupBy("n_removed").count(), [(0, 400 + spared), (12, ROWS + 1 - 400 - spared)])
+    assert largest_share(shortened.where("n_removed >= 0")) < 0.3
+
+
+def test_passages_of_rows_that_are_repeated_too_seldom_to_be_salted(crowded):
+    documents = with_text(crowded.where("doc_id < 6000").selectExpr("doc_id % 2 AS doc_id", "0 AS kind"))
+    shortened = remove_repeated_passages(documents, min_words=10, anchor_words=3)
+    assert_rows(shortened.groupBy("doc_id", "n_removed").count(), [(0, 0, 3000), (1, 12, 3000)])
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_kept_once(crowded):
+    kept = drop_near_duplicates(with_one_id(with_text(crowded), 0))
+    assert_rows(kept.select("doc_id"), [(kind,) for kind in range(600) if kind % 3 or not kind])
+
+
+@pytest.mark.parametrize("doc_id", [0, None])
+def test_pieces_of_one_length_and_id_are_ranked_in_many_tasks(crowded, doc_id):
+    pieces = with_one_id(crowded.repartition(48), doc_id).selectExpr("doc_id", "0 AS piece", "kind + 1 AS length")
+    packed = pack_pieces(pieces)
+    assert packed.select("sequence_id", "offset").distinct().count() == ROWS
+    assert largest_share(packed) < 0.25
