@@ -28,6 +28,7 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 256
 # A worker remembers its results for this many words, of this length at most, which takes about 70 MB.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Result = TypeVar("Result")
 
@@ -47,6 +48,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def text_udf(spark: SparkSession, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that hands ``function`` slices of a column of texts, and of any columns after it."""
     ship_library(spark)
+    limit_batches(spark)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -60,6 +62,7 @@ def text_udf(spark: SparkSession, function: Callable[..., pa.Array], return_type
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
     """Turn each slice of ``rows``, which have a ``text``, into the columns that ``function`` returns by name."""
     ship_library(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +73,16 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], sc
     return rows.mapInArrow(apply, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of the size of a slice, unless the session sets a size of its own.
+
+    The JVM and each Python worker hold several copies of a batch, all outside the heap. The setting stays in place,
+    because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def remembering(function: Callable[[bytes], Result]) -> Callable[[list[bytes]], list[Result]]:
     """``function`` for a list of words, with a memory of bounded size for those that it has met lately."""
     memory: dict[bytes, Result] = {}
