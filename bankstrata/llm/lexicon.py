@@ -26,6 +26,9 @@ class FuzzyLexicon:
 
     A state holds every trie node that the letters so far can reach, with the fewest edits that it takes. Moves are
     remembered, so that a word soon costs one lookup per letter however many terms there are.
+
+    Swapping two neighbouring letters is one edit. For that a state also holds the *swaps* that its last letter has
+    begun, each with the letter that completes it.
     """
 
     def __init__(self, terms: Mapping[str, float], max_states: int = 20_000):
@@ -76,15 +79,26 @@ class FuzzyLexicon:
         # All letters that no term has behave alike.
         letter = letter if letter in self._alphabet else ""
         if letter not in self._moves[state]:
-            nodes, stem_weight = self._reached[state]
+            nodes, swaps, stem_weight = self._reached[state]
             arrivals = [(node, edits + 1) for node, edits in nodes]
+            arrivals += [(node, edits) for awaited, node, edits in swaps if awaited == letter]
             for node, edits in nodes:
                 arrivals += [(child, edits + (own != letter)) for own, child in self._children[node].items()]
             passed_stems = [self._stems.get(node, 0.0) for node, edits in nodes if not edits]
-            self._moves[state][letter] = self._state(arrivals, max([stem_weight, *passed_stems]))
+            begun = self._begun_swaps(nodes, letter)
+            self._moves[state][letter] = self._state(arrivals, max([stem_weight, *passed_stems]), begun)
         return self._moves[state][letter]
 
-    def _state(self, arrivals: list[tuple[int, int]], stem_weight: float) -> int:
+    def _begun_swaps(self, nodes: tuple[tuple[int, int], ...], letter: str) -> tuple[tuple[str, int, int], ...]:
+        """Where ``letter`` comes one place early: the letter that it passed, the node after both, and the edits."""
+        return tuple(
+            (passed, after, edits + 1)
+            for node, edits in nodes
+            for passed, child in self._children[node].items()
+            if passed != letter and (after := self._children[child].get(letter)) and edits < self._tolerance[after]
+        )
+
+    def _state(self, arrivals: list[tuple[int, int]], stem_weight: float, swaps: tuple = ()) -> int:
         """The number of the state with these nodes and edits, and with those that leaving out letters reaches."""
         fewest: dict[int, int] = {}
         while arrivals:
@@ -92,7 +106,7 @@ class FuzzyLexicon:
             if edits < fewest.get(node, self._tolerance[node] + 1):
                 fewest[node] = edits
                 arrivals += [(child, edits + 1) for child in self._children[node].values()]
-        reached = tuple(sorted(fewest.items())), stem_weight
+        reached = tuple(sorted(fewest.items())), swaps, stem_weight
         if reached not in self._numbers:
             ends = [(*self._ends[node], edits) for node, edits in fewest.items() if node in self._ends]
             matches = [(weight * EDIT_FACTOR**edits, edits) for weight, tolerance, edits in ends if edits <= tolerance]

@@ -30,6 +30,8 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself du dich dein tu toi vous tú eres usted".split())
 QUOTATION_MARKS = "\"'“”„‘’«»"
+# Digits and signs that are written in place of the letters that they resemble.
+LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"})
 # How many words each cue reaches to either side, and the factor that it puts on a hit.
 QUOTED, REPORTED, ADDRESSED = (30, 0.15), (6, 0.5), (3, 1.5)
 # Hits within this many words of each other add up.
@@ -142,12 +144,21 @@ class _Reader:
             if part not in self._harmless:
                 weight = max(weight, self.lexicon.match(part)[0])
         core = word.strip("()[].,;:!?") or word
+        weight = max(weight, self._disguised_weight(core.strip(QUOTATION_MARKS + ".,;:!?")))
         cues = _OPENS * (core[0] in QUOTATION_MARKS) + _CLOSES * (core[-1] in QUOTATION_MARKS)
         cues += _REPORTS * (not REPORTING_WORDS.isdisjoint(parts))
         cues += _ADDRESSES * (not ADDRESSING_WORDS.isdisjoint(parts))
         cues += _ENDS_SENTENCE * word.rstrip(QUOTATION_MARKS).endswith((".", "!", "?"))
         return (weight, cues) if weight or cues else (0.0, 0)
 
+    def _disguised_weight(self, word: str) -> float:
+        """The weight of a word such as "1d10t". It needs a real letter and gets no edits, as numbers are no insults."""
+        plain = word.translate(LOOKALIKES)
+        if plain == word or plain in self._harmless or not (plain.isalpha() and any(map(str.isalpha, word))):
+            return 0.0
+        weight, edits = self.lexicon.match(plain)
+        return 0.0 if edits else weight
+
 
 @lru_cache(maxsize=1)
 def _reader(model: ToxicityModel) -> _Reader:

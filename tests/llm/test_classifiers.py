@@ -24,11 +24,14 @@ def scores_by_text(scored) -> dict:
 
 
 def edit_distance(one: str, two: str) -> int:
-    row = list(range(len(two) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
+    """Insertions, deletions, replacements, and swaps of neighbours that are not edited otherwise."""
+    above, row = [], list(range(len(two) + 1))
+    for done, letter in enumerate(one):
+        two_above, above, row = above, row, [row[0] + 1]
         for place, other in enumerate(two):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+            if done and place and (one[done - 1], letter) == (other, two[place - 1]):
+                row[-1] = min(row[-1], two_above[place - 1] + 1)
     return row[-1]
 
 
@@ -74,7 +77,8 @@ def test_without_examples_nothing_is_rejected(frame, cluttered):
 @given(st.lists(st.text("ab", min_size=1, max_size=11), max_size=6), st.lists(st.text("abc", max_size=12), max_size=30))
 def test_the_automaton_agrees_with_edit_distances_to_every_term(terms, probes):
     lexicon = FuzzyLexicon(dict.fromkeys(terms, 1.0), max_states=50)
-    for word in probes + [term[1:] + "c" for term in terms]:
+    swapped = [term[:at] + term[at : at + 2][::-1] + term[at + 2 :] for term in terms for at in range(len(term))]
+    for word in probes + swapped + [term[1:] + "c" for term in terms + swapped]:
         distances = {term: edit_distance(term, word) for term in terms}
         allowed = [edits for term, edits in distances.items() if edits <= sum(len(term) >= n for n in TOLERANT_LENGTHS)]
         assert lexicon.match(word) == ((EDIT_FACTOR ** min(allowed), min(allowed)) if allowed else (0.0, 0))
@@ -99,6 +103,14 @@ def test_misspelled_abuse_scores_high_and_quotation_low(cluttered):
     assert scores[None] == scores[""] == scores[harmless[1]] < scores[harmless[0]]
 
 
+def test_swapped_letters_and_lookalike_signs_are_hits_but_numbers_are_not(cluttered):
+    abuse = ["you idoit, you lsoer", "you 1d10t!", "what a l0$3r, such an 1d107."]
+    harmless = ["you 1d10m", "you owe 1057 or 1057", 'He wrote "1d10t" there.']
+    model = ToxicityModel((("idiot", 1.0), ("loser", 1.0), ("iost", 1.0)))
+    scores = scores_by_text(model.score(cluttered(enumerate(abuse + harmless))))
+    assert {text for text, score in scores.items() if score >= queries.MIN_TOXICITY} == set(abuse)
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_terms(frame):
     rows = [(prose(seed, 50), 0) for seed in range(300)]
     rows += [(f"{prose(seed, 20)} Numbskull! {prose(-seed, 20)}", 1) for seed in range(300, 320)]
