@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from bankstrata.llm import queries
-from tests.compare import assert_rows, table_rows
+from bankstrata.llm import queries, queries_sql
+from tests.compare import assert_matches_sql, assert_rows, table_rows
 from tests.llm.corpus import odd_rows, prose, words, write_corpus
 
 VERDICTS = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -42,6 +42,22 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, tmp_path, query):
     assert result.collect() == []
 
 
+def test_near_duplicate_vectors_match_their_statement(spark, tmp_path):
+    unusable = [None, [0.0] * 4, [1.0, None, 0, 0], [float("nan"), 1, 1, 1], [float("inf"), 1, 1, 1]]
+    vectors = np.random.default_rng(0).normal(size=(300, 4)).tolist()
+    corpus = write_corpus(tmp_path, vectors=list(enumerate([*unusable, *vectors, *vectors[:9]])))
+    found = queries.embedding_near_dedup(spark, corpus).toArrow()
+    assert any(found["n_links"].to_pylist())
+    assert_matches_sql(found, corpus, queries_sql.EMBEDDING_NEAR_DEDUP)
+
+
+def test_removed_passages_match_their_statement(spark, tmp_path, sample_rows):
+    corpus = write_corpus(tmp_path, [*sample_rows, *odd_rows()])
+    found = queries.substring_dedup(spark, corpus).toArrow()
+    assert any(found["n_removed"].to_pylist())
+    assert_matches_sql(found, corpus, queries_sql.SUBSTRING_DEDUP)
+
+
 def test_digests_and_written_forms(spark, tmp_path):
     text = f"é  token={'9f' * 16}\n"
     corpus = write_corpus(tmp_path, [(1, text), (2, None)])
