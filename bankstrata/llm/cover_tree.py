@@ -78,12 +78,11 @@ def linked_ranges(left: CoverTree, right: CoverTree, threshold: float) -> Iterat
         starts, ends, radii = left.nodes(level, *own)
         other_starts, other_ends, other_radii = right.nodes(level, *partners)
         other_centres = right.unit[other_starts].T
-        widest = np.minimum(reach + MARGIN + radii + other_radii.max(), math.pi)
-        for first in range(0, len(starts), _BLOCK_ROWS):
-            block = slice(first, first + _BLOCK_ROWS)
+        floors = np.cos(np.minimum(reach + MARGIN + radii + other_radii.max(), math.pi)) - MARGIN
+        for block in _within_reach(left.unit[starts], other_centres, floors):
             cosines = left.unit[starts[block]] @ other_centres
-            near = np.flatnonzero(cosines >= np.cos(widest[block, None]) - MARGIN)
-            node, other = np.divmod(near + first * len(other_starts), len(other_starts))
+            near = np.flatnonzero(cosines >= floors[block, None])
+            node, other = block[near // len(other_starts)], near % len(other_starts)
             apart, slack = _angles(cosines.ravel()[near]), radii[node] + other_radii[other] + MARGIN
             pairs = np.array([starts[node], ends[node], other_starts[other], other_ends[other]])
 
@@ -105,6 +104,20 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _within_reach(centres: np.ndarray, others: np.ndarray, floors: np.ndarray) -> Iterator[np.ndarray]:
+    """In blocks, the numbers of the centres whose cosine with some column of ``others`` may reach their floor.
+
+    Single precision rules most out at less than half the cost. It is allowed twice its worst rounding error.
+    """
+    rough, rough_others = centres.astype(np.float32), others.astype(np.float32)
+    rounding = (len(others) + 2) * float(np.finfo(np.float32).eps)
+    for first in range(0, len(centres), _BLOCK_ROWS):
+        block = slice(first, first + _BLOCK_ROWS)
+        may_reach = (rough[block] @ rough_others).max(axis=1) >= floors[block] - rounding
+        if may_reach.any():
+            yield first + np.flatnonzero(may_reach)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """The rows times a power of two each, which rounds nothing and keeps their squares in range."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -33,7 +33,7 @@ _MAX_PIVOTS = 1024
 
 _SUBTREES = (
     "root int, region long, centre array<double>, radius double,"
-    " points struct<vectors binary, depths binary, members binary>"
+    " points struct<vectors binary, dtype string, depths binary, members binary>"
 )
 _MEMBER = np.dtype([("key", "<i8"), ("node", "<i8"), ("copies", "<i8")])
 
@@ -172,7 +172,7 @@ def _subtree(run: pa.Table, threshold: float) -> dict:
     order, depths = nest(vectors, threshold)
     tree = CoverTree(vectors[order], depths)
     members = np.rec.fromarrays([run[name].to_numpy()[order] for name in _MEMBER.names], _MEMBER)
-    points = {"vectors": tree.vectors.tobytes(), "depths": depths.tobytes(), "members": members.tobytes()}
+    points = _pack(tree.vectors, depths, members)
     return {"root": vectors.shape[1], "centre": tree.unit[0], "radius": tree.radii[0][0], "points": points}
 
 
@@ -194,9 +194,17 @@ def _runs(batches: Iterator[pa.RecordBatch], subtree_points: int) -> Iterator[tu
         yield current, pa.Table.from_batches(held)
 
 
-def _unpack(vectors: bytes, depths: bytes, members: bytes) -> tuple[CoverTree, np.ndarray]:
-    tree = CoverTree(np.frombuffer(vectors).reshape(len(depths), -1), np.frombuffer(depths, np.int8))
-    return tree, np.frombuffer(members, _MEMBER)
+def _pack(vectors: np.ndarray, depths: np.ndarray, members: np.ndarray) -> dict:
+    """A subtree as it is shuffled. Its vectors travel in single precision if that changes none of them."""
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    arrays = {"vectors": narrow if (narrow == vectors).all() else vectors, "depths": depths, "members": members}
+    return {"dtype": arrays["vectors"].dtype.str} | {name: values.tobytes() for name, values in arrays.items()}
+
+
+def _unpack(vectors: bytes, dtype: str, depths: bytes, members: bytes) -> tuple[CoverTree, np.ndarray]:
+    points = np.frombuffer(vectors, dtype).astype(np.float64).reshape(len(depths), -1)
+    return CoverTree(points, np.frombuffer(depths, np.int8)), np.frombuffer(members, _MEMBER)
 
 
 def _summarise(found: Iterator[tuple], ours: np.ndarray, theirs: np.ndarray, is_same: bool) -> Iterator[dict]:

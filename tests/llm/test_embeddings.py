@@ -50,6 +50,15 @@ def test_the_traversal_finds_each_close_pair_once(dimensions, threshold):
     assert range_pairs < found.sum() / 2
 
 
+@pytest.mark.parametrize("dimensions", [64, 3072])
+def test_cosines_nearer_to_the_threshold_than_single_precision_can_tell(dimensions):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, 60)))[0].T
+    wanted = 0.95 + np.tile([1e-12, -1e-12], 15)[:, None]
+    partners = wanted * axes[:30] + np.sqrt(1 - wanted**2) * axes[30:]
+    found = linked_ranges(tree_of(axes[:30], 0.95), tree_of(partners, 0.95), 0.95)
+    assert sum(len(starts) for starts, *_ in found) == 15
+
+
 def test_links_and_components_across_subtrees_with_a_crowd_of_copies(cluttered):
     vectors = clustered(3, 300, 6)
     vectors = np.vstack([vectors, np.repeat(vectors[7:8], 150, axis=0)])
