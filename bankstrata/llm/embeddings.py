@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.llm.arrays import bounds_of, coverage, from_lists, owners, ranges
 from bankstrata.llm.cover_tree import MARGIN, CoverTree, linked_ranges, nest, unit_vectors
-from bankstrata.llm.tasks import arrow_schema, ship_library
+from bankstrata.llm.tasks import arrow_schema, limit_batches, ship_library
 from bankstrata.operators.components import connected_components
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.runtime import materialize
@@ -93,6 +93,7 @@ def _traverse(points: DataFrame, threshold: float, subtree_points: int, report:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ship_library(points.sparkSession)
+    limit_batches(points.sparkSession)
     subtrees = _plant(points, threshold, subtree_points).withColumn("id", F.monotonically_increasing_id())
     subtrees = materialize(subtrees, "subtrees")
     lower = subtrees.selectExpr("id", "region AS parent", "centre", "radius")
