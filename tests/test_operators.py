@@ -18,7 +18,7 @@ from bankstrata.operators.frames import repeat_rows, tally
 from bankstrata.operators.missing import fill_from, typical_values
 from bankstrata.operators.sessions import slot_spans, unite_spans
 from bankstrata.operators.similarity import similar_pairs
-from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.operators.skew import hot_keys, reduce_hot_keys, skew_join
 from tests.archives import INF, NAN
 from tests.brute_force import edit_distance, lowest_connected
 from tests.compare import assert_rows
@@ -218,3 +218,9 @@ def test_spans_united_in_stages_equal_runs_found_at_once(frame, minutes):
 
     united = unite_spans(staged(times[::2]).union(staged(times[1::2])), ["k"], gap)
     assert_rows(united, [(1, run[0], run[-1], len(run), 2.0 * len(run)) for run in runs.values()])
+
+
+def test_only_rows_of_hot_keys_are_reduced(frame):
+    others = [("cold", 1), ("cold", 1), (None, 1), (None, 1)]
+    rows = frame("key string, value int", [("hot", 1), ("hot", 1), ("hot", 2), *others])
+    assert_rows(reduce_hot_keys(rows, "key", ["hot"], lambda hot: hot.distinct()), [("hot", 1), ("hot", 2), *others])
