@@ -38,6 +38,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"\A\uFEFF", "")
 
 
+def content_lines(content: Column) -> Column:
+    """The lines with content in the bytes of a UTF-8 file, as an array. They end where Spark's readers end them."""
+    return F.filter(F.split(without_byte_order_mark(content.cast("string")), r"[\r\n]"), has_content)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line as an array, however many there are. An empty field is empty text.
 

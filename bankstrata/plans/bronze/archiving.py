@@ -71,7 +71,8 @@ def capture_raw_files(
     if after is not None:
         empty = empty.where(F.col("modified_at") > clock_literal(after))
     scan = FileSet(spark, bronze_dir, after=after).read(
-        lambda reader, folders: reader.load(folders, "binaryFile").where("length > 0").drop("path")
+        lambda reader, folders: reader.load(folders, "binaryFile").where("length > 0").select("content"),
+        lambda files: files.where(F.length("content") > 0),
     )
 
     files = empty.select("path", "modified_at", F.lit("").alias("content")).union(

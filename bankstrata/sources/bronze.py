@@ -22,10 +22,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bankstrata.feeds import FEEDS, Feed, Field
 from bankstrata.functions.dates import utc_clock
-from bankstrata.functions.parsing import has_content, is_json_object, parse_as
+from bankstrata.functions.parsing import content_lines, has_content, is_json_object, parse_as
 from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.filesystem import Folder
-from bankstrata.sources.scans import FileSet, has_hidden_names, with_path
+from bankstrata.sources.scans import FileSet, csv_records, has_hidden_names, with_path
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,9 @@ def _read_files(
     if not Folder(spark, f"{bronze_dir}/{feed.name}").exists():
         return empty_frame(spark, f"path string, {feed.schema}, landed_at timestamp_ntz")
     files = replace(data_files(spark, bronze_dir, feed.name, feed.file_format), after=after, until=until)
-    return _typed(files.read(partial(_load, feed=feed)), feed, "landed_at")
+    # Only Spark's file reader finds the end of a record that spans lines.
+    parse = None if feed.multiline and feed.file_format == "csv" else partial(_parse, feed=feed)
+    return _typed(files.read(partial(_load, feed=feed), parse), feed, "landed_at")
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folders: str | list[str], feed: Feed) -> DataFrame:
@@ -124,6 +126,13 @@ def _load(reader: DataFrameReader | DataStreamReader, folders: str | list[str],
     return reader.csv(folders, schema, header=True, multiLine=feed.multiline, mode="PERMISSIVE")
 
 
+def _parse(files: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of ``_load`` from the ``content`` of packed files."""
+    if feed.file_format == "json":
+        return files.withColumn("value", F.explode(content_lines(F.col("content"))))
+    return csv_records(files, [field.declared for field in feed.fields])
+
+
 def _typed(scan: DataFrame, feed: Feed, *others: str) -> DataFrame:
     """``path``, the business columns and ``others`` from the rows of ``_load``."""
     if feed.file_format == "csv":

@@ -17,7 +17,7 @@ from bankstrata.operators.frames import empty_frame
 from bankstrata.sources.bronze import OLD_CHECKPOINT_FOLDER
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
-from bankstrata.sources.scans import FileSet
+from bankstrata.sources.scans import FileSet, csv_records
 
 _RUN_FILE = "run-{}.json"
 
@@ -94,7 +94,7 @@ def read_old_checkpoints(spark: SparkSession, bronze_dir: str) -> DataFrame:
     table_name = F.substring_index("path", "/", 1).alias("table_name")
     files = list_files(spark, bronze_dir, folders, spread_levels=1).where(F.col("path").endswith(".csv"))
     lines = FileSet(spark, bronze_dir, folders, ".csv").read(
-        lambda reader, paths: reader.csv(paths, "time string", header=True)
+        lambda reader, paths: reader.csv(paths, "time string", header=True), lambda files: csv_records(files, ["time"])
     )
     times = lines.select(table_name, parse_as(F.regexp_replace("time", r"Z\z", ""), "timestamp_ntz").alias("last_run"))
     return (

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bankstrata.feeds import Feed
-from bankstrata.functions.parsing import csv_fields, has_content, without_byte_order_mark
+from bankstrata.functions.parsing import content_lines, csv_fields, has_content, without_byte_order_mark
 from bankstrata.operators.frames import empty_frame
 from bankstrata.operators.skew import skew_join
 from bankstrata.runtime import materialize
 from bankstrata.sources.bronze import data_files
 from bankstrata.sources.filesystem import Folder
+from bankstrata.sources.scans import csv_records
 from bankstrata.sources.tables import published_folders
 
 
@@ -74,12 +75,14 @@ def read_by_header(spark: SparkSession, bronze_dir: str, table_name: str, column
         return empty_frame(spark, ", ".join(f"`{name}` string" for name in ["path", *columns]))
     files = data_files(spark, bronze_dir, table_name, "csv")
 
-    layouts = materialize(_column_places(files.read(_first_lines), columns), "csv-layouts")
+    layouts = materialize(_column_places(files.read(_first_lines, _packed_first_lines), columns), "csv-layouts")
     width = layouts.agg(F.max(F.array_max("places"))).first()[0] or 1
 
     slots = [f"field_{number}" for number in range(width)]
     schema = ", ".join(f"{slot} string" for slot in slots)
-    scan = files.read(lambda reader, folders: reader.csv(folders, schema, header=True))
+    scan = files.read(
+        lambda reader, folders: reader.csv(folders, schema, header=True), lambda packed: csv_records(packed, slots)
+    )
     lines = scan.select("path", F.array(*slots).alias("fields"))
     return skew_join(lines, layouts, ["path"]).select(
         "path", *[F.get("fields", F.col("places")[index] - 1).alias(name) for index, name in enumerate(columns)]
@@ -92,6 +95,12 @@ def _first_lines(reader: DataFrameReader, folders: list[str]) -> DataFrame:
     return lines.withColumn("order", F.monotonically_increasing_id())
 
 
+def _packed_first_lines(files: DataFrame) -> DataFrame:
+    """The first line of each packed file that has one."""
+    first = F.get(content_lines(F.col("content")), 0)
+    return files.withColumns({"value": first, "order": F.lit(0)}).where(F.col("value").isNotNull())
+
+
 def _column_places(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file, the place of each column in its header: counted from 1, and 0 if it is absent."""
 

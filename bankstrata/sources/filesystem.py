@@ -8,6 +8,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyarrow import fs
@@ -69,6 +70,17 @@ class Folder:
         """The number of entries that match a wildcard pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or [])
 
+    def holds_more_than(self, most: int, subfolders: Sequence[str]) -> bool:
+        """Whether existing subfolders have over ``most`` entries at any depth. The walk ends as soon as they do."""
+        waiting, seen = [self._child(name or ".") for name in subfolders], 0
+        while waiting and seen <= most:
+            entries = self._fs.listStatusIterator(waiting.pop())
+            while seen <= most and entries.hasNext():
+                entry, seen = entries.next(), seen + 1
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+        return seen > most
+
     def matching(self, pattern: str) -> list[str]:
         """The names of the entries that match a wildcard pattern, in no order."""
         return [path.rpartition("/")[2] for path in self.paths(pattern)]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from bankstrata.sources.filesystem import Folder
 
+# A task reads about this many bytes of whole files, and opening a file counts as reading some more.
+_TASK_BYTES, _OPEN_BYTES = 32 << 20, 4 << 10
+
 
 def list_files(
     spark: SparkSession, root: str, subfolders: Sequence[str] = ("",), spread_levels: int = 2
@@ -56,6 +59,28 @@ def copy_files(files: DataFrame, root: str, folder: str) -> DataFrame:
     return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(copy, files.schema)
 
 
+def with_contents(files: DataFrame, root: str) -> DataFrame:
+    """A stored listing of small files below ``root``, with the bytes of each as ``content``."""
+    spark = files.sparkSession
+    uri = Folder(spark, root).arrow_uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            contents = []
+            for path in batch["path"].to_pylist():
+                with store.open_input_stream(f"{base.rstrip('/')}/{path}", compression=None) as file:
+                    contents.append(file.read())
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+    work = files.agg(F.sum(F.col("size_bytes") + _OPEN_BYTES)).first()[0]
+    columns = files.withColumn("content", F.lit(None).cast("binary"))
+    if work is None:
+        return columns
+    task_count = max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES + 1)
+    return files.repartition(task_count, "path").mapInArrow(read, columns.schema)
+
+
 def _folder_opener(uri: str, recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that passes files on and replaces each folder with its entries."""
 

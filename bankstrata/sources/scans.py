@@ -3,6 +3,10 @@
 Spark's readers pass over files and folders whose names begin with ``_`` or ``.``. A delivery under such a name is
 still a delivery, so the executors copy those files to shared scratch space under plain names, where the same reader
 parses them. If that fails the read fails; no file is left out unnoticed.
+
+Spark also plans a scan in one process, from the status of every file in the scanned folders, and gives a task some
+thirty small files at most. In a tree of many files the executors therefore pack the small wanted ones into a few
+Parquet files, and the planner hears of the large ones only.
 """
 
 from __future__ import annotations
@@ -16,15 +20,22 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import as_clock, as_instant, clock_literal, epoch_micros
+from bankstrata.functions.parsing import content_lines
 from bankstrata.operators.skew import skew_join
 from bankstrata.runtime import materialize, scratch_folder
 from bankstrata.sources.filesystem import Folder, literal_pattern
-from bankstrata.sources.listing import copy_files, list_files
+from bankstrata.sources.listing import copy_files, list_files, with_contents
 
 # If more folders than this hold wanted files, their whole tree is handed to Spark instead of a list of them.
 _MAX_NAMED_FOLDERS = 1000
+# In a tree with more entries than this, the files up to this size are packed.
+_MAX_PLANNED_FILES, _MAX_PACKED_BYTES = 1000, 4 << 20
 _MODIFIED_AT = "_metadata.file_modification_time"
 
+_Load = Callable[[DataFrameReader, list[str]], DataFrame]
+# A folder with copies of hidden files, and the ``path``, ``landed_at`` and ``copy_name`` of each.
+_Copies = tuple[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -41,23 +52,50 @@ class FileSet:
     after: datetime | None = None
     until: datetime | None = None
 
-    def read(self, load: Callable[[DataFrameReader, list[str]], DataFrame]) -> DataFrame:
+    def read(self, load: _Load, parse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows that ``load`` gets from a reader and folders, with their file's ``path`` and ``landed_at``.
 
         The period is tested on file metadata, so files outside it are never opened.
+
+        ``parse`` makes the same rows from packed files: their ``path``, ``landed_at`` and binary ``content``.
+        Without it nothing is packed.
         """
-        folders, has_hidden = self._whereabouts
+        if parse is None or not self._is_crowded:
+            folders, has_hidden = self._whereabouts
+            return self._scan(load, folders, self._copies if has_hidden else None)
+        small_files, large_paths, copies = self._packed
+        rows = self._scan(load, large_paths, copies)
+        return rows.union(parse(small_files).select(*rows.columns))
+
+    def _scan(self, load: _Load, paths: Sequence[str], copies: _Copies | None) -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{self.extension}")
-        scan = load(reader, [f"{self.root}/{literal_pattern(folder)}" for folder in folders])
+        scan = load(reader, [f"{self.root}/{literal_pattern(path)}" for path in paths])
         rows = with_path(scan.where(self._is_due(F.col(_MODIFIED_AT))), self.root, self.skip)
         rows = rows.withColumn("landed_at", as_clock(_MODIFIED_AT))
-        if not has_hidden:
+        if copies is None:
             return rows
-        folder, originals = self._copies
+        folder, originals = copies
         copied = load(self.spark.read, [folder]).withColumn("copy_name", F.col("_metadata.file_name"))
         restored = skew_join(copied, originals, ["copy_name"]).select(*rows.columns)
         return rows.where(~_is_hidden()).union(restored)
 
+    @cached_property
+    def _is_crowded(self) -> bool:
+        """Whether the tree has too many files for the planner, and the executors can open them."""
+        tree = Folder(self.spark, self.root)
+        return tree.holds_more_than(_MAX_PLANNED_FILES, self.subfolders) and tree.opens_with_arrow()
+
+    @cached_property
+    def _packed(self) -> tuple[DataFrame, list[str], _Copies | None]:
+        """The small files with their ``content``, the paths of the large ones, and copies of the large hidden ones."""
+        # Like Spark's readers, pass over the uploads that Hadoop has not finished.
+        files = materialize(self._listing().where(~F.col("path").rlike(r"\._COPYING_(/|\z)")), "file-listing")
+        is_small = F.col("size_bytes") <= _MAX_PACKED_BYTES
+        small, large = materialize(with_contents(files.where(is_small), self.root), "files"), files.where(~is_small)
+        hidden = dict(large.select("path", _is_hidden()).collect())
+        copies = self._copy_hidden(large) if any(hidden.values()) else None
+        return small, [path for path in hidden if not hidden[path]], copies
+
     @cached_property
     def _whereabouts(self) -> tuple[Sequence[str], bool]:
         """The folders that Spark has to scan, and whether a wanted file may have a hidden name.
@@ -79,17 +117,19 @@ class FileSet:
         return outermost, None in parents
 
     @cached_property
-    def _copies(self) -> tuple[str, DataFrame]:
-        """A folder with copies of the hidden files, and the ``path``, ``landed_at`` and ``copy_name`` of each."""
+    def _copies(self) -> _Copies:
+        return self._copy_hidden(self._listing())
+
+    def _copy_hidden(self, files: DataFrame) -> _Copies:
         folder = scratch_folder(self.spark, "hidden-files")
-        hidden = self._listing().where(_is_hidden()).withColumn("copy_name", F.sha2("path", 256))
+        hidden = files.where(_is_hidden()).withColumn("copy_name", F.sha2("path", 256))
         return folder, materialize(copy_files(hidden, self.root, folder), "hidden-file-names")
 
     def _listing(self) -> DataFrame:
         # Spark sees whole milliseconds of a file's time, and both must agree on which run a file belongs to.
         excess = F.lit(timedelta(microseconds=1)) * F.pmod(epoch_micros("modified_at"), F.lit(1000))
         files = list_files(self.spark, self.root, self.subfolders)
-        files = files.select("path", (F.col("modified_at") - excess).alias("landed_at"))
+        files = files.select("path", (F.col("modified_at") - excess).alias("landed_at"), "size_bytes")
         if self.skip is not None:
             files = files.where(~F.col("path").startswith(f"{self.skip}/"))
         return files.where(F.col("path").endswith(self.extension) & self._is_due(as_instant("landed_at")))
@@ -99,6 +139,23 @@ class FileSet:
         return is_due if self.after is None else is_due & (modified > as_instant(clock_literal(self.after)))
 
 
+def csv_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines after the header of each packed file as text fields, just as Spark's CSV reader gives them."""
+
+    def swap(text: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    lines = files.select("path", "landed_at", F.posexplode(content_lines(F.col("content"))).alias("number", "line"))
+    # from_csv takes U+FFFF for the end of a line, so that character passes through it in disguise.
+    line = swap(F.col("line"), ("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+    record = F.from_csv(line, ", ".join(f"`{name}` string" for name in names))
+    records = lines.where("number > 0").select("path", "landed_at", F.inline(F.array(record)))
+    fields = {name: swap(F.col(name), ("\ufffe1", "\uffff"), ("\ufffe0", "\ufffe")) for name in names}
+    return records.withColumns(fields)
+
+
 def with_path(scan: DataFrame, root: str, skip: str | None = None) -> DataFrame:
     """Add ``path``, the place of each row's file below ``root``, and leave out the subfolder ``skip``."""
     prefix = Folder(scan.sparkSession, root).uri_prefix()

@@ -1,5 +1,6 @@
 """Reading bronze folders and checkpoints. The files' content, broken lines included, is made up for the tests."""
 
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -8,15 +9,17 @@ from unittest.mock import patch
 import pytest
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, CREDITS, CUSTOMERS, TRANSACTIONS
+from bankstrata.plans.bronze.archiving import capture_raw_files
 from bankstrata.plans.bronze.file_audits import malformed_line_quarantine
 from bankstrata.plans.bronze.intake import changed_files, register_arrivals
+from bankstrata.sources import scans
 from bankstrata.sources.bronze import read_feed, read_increment
 from bankstrata.sources.checkpoints import Checkpoint, CheckpointStore, read_old_checkpoints
 from bankstrata.sources.csv_files import export_csv, read_by_header, read_export, read_inferred
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.listing import list_files
 from tests.archives import NAN, csv_text, write_archive, write_file
-from tests.compare import assert_rows
+from tests.compare import assert_rows, table_rows
 
 LAST_RUN, THIS_RUN = datetime(2025, 1, 5, 6), datetime(2025, 1, 30)
 TICK = timedelta(milliseconds=1)
@@ -63,6 +66,45 @@ def test_only_the_folders_with_due_files_are_scanned(spark, bronze):
     assert read_increment(spark, str(bronze), BRANCHES, THIS_RUN).rows.isEmpty()
 
 
+def test_many_small_files_do_not_reach_the_planner(spark, bronze):
+    for number in range(1200):
+        write_file(bronze / f"branches/{number % 3}/{number}.csv", csv_text(BRANCHES, f"B{number}"))
+    rows = read_feed(spark, str(bronze), BRANCHES)
+    assert len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert_rows(rows.select("branch_id"), [(f"B{number}",) for number in range(1200)])
+
+
+@pytest.mark.parametrize("packed_bytes", [0, 1000])
+def test_packing_keeps_the_bounds_of_an_increment(spark, bronze, new_paths, monkeypatch, packed_bytes):
+    monkeypatch.setattr(scans, "_MAX_PLANNED_FILES", 0)
+    monkeypatch.setattr(scans, "_MAX_PACKED_BYTES", packed_bytes)
+    assert_rows(read_increment(spark, str(bronze), BRANCHES, LAST_RUN, THIS_RUN).rows.select("path"), zip(new_paths))
+
+
+def test_packed_files_give_the_rows_of_scanned_ones(spark, bronze, tmp_path, monkeypatch):
+    draw = random.Random(1)
+    pieces = [*',,,""\\ \t\n\n\r#\0a1é\ufeff\ufffe\uffff\u2028', "\r\n", '\n{"Customer_id": "C1"}\n']
+    pieces = [b"\xff", b"\xe2\x82", *(piece.encode() for piece in pieces)]
+    for number in range(120):
+        head = draw.choice(["", "\ufeff", "\ufeff\n", "a,b\n", " \nb,a\n2025-01-05T06:00:00Z\n"]).encode()
+        content = head + b"".join(draw.choices(pieces, k=number))
+        for path in (f"branches/{number}.csv", f"credits/{number}.json", f"loans/last_run/{number}.csv"):
+            (bronze / path).parent.mkdir(parents=True, exist_ok=True)
+            (bronze / path).write_bytes(content)
+
+    def reads(archive: str) -> list:
+        feeds = [read_increment(spark, str(bronze), feed, None).landed_rows for feed in (BRANCHES, CREDITS)]
+        by_header = read_by_header(spark, str(bronze), "branches", ["a", "b"])
+        captured = capture_raw_files(spark, str(bronze), f"{tmp_path}/{archive}")
+        captured = captured.selectExpr("path", "unix_millis(timestamp(modified_at))", "hex(content)")
+        return [*feeds, by_header, read_old_checkpoints(spark, str(bronze)), captured]
+
+    scanned = [table_rows(rows.toArrow()) for rows in reads("scanned")]
+    monkeypatch.setattr(scans, "_MAX_PLANNED_FILES", 0)
+    for packed, expected in zip(reads("packed"), scanned):
+        assert_rows(packed, expected)
+
+
 def test_changed_files_are_those_that_a_load_reads_and_the_empty_ones(spark, bronze, new_paths, tmp_path):
     write_file(bronze / "loans/empty.csv", "", LAST_RUN)
     CheckpointStore(spark, f"{tmp_path}/state").advance("branches", LAST_RUN)
