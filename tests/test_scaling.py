@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankstrata.feeds import ACCOUNTS, BRANCHES, LOANS
+from bankstrata.operators import frames
 from bankstrata.operators.frames import repeat_rows
 from bankstrata.operators.prefilter import WORDS_SETTING, split_by_keys
 from bankstrata.operators.ranking import top_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
+from bankstrata.plans.gold import transaction_reports
 from bankstrata.plans.gold.account_reports import dormant_accounts
 from bankstrata.plans.gold.kpis import accounts_per_branch
 from bankstrata.plans.silver.cleaning import clean
@@ -20,7 +23,8 @@ from bankstrata.runtime import in_parallel, materialize, scratch_folder
 from bankstrata.sources.archive import read_archive, read_current
 from bankstrata.sources.bronze import read_increment
 from bankstrata.sources.tables import SnapshotTable
-from tests.archives import csv_text, write_file
+from tests.archives import csv_text, write_archive, write_file
+from tests.compare import assert_rows, table_rows
 
 
 @pytest.fixture
@@ -132,6 +136,26 @@ def test_ranking_cuts_each_group_before_the_shuffle(spark, small_archive, final_
         assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
 
 
+def test_the_search_for_double_charges_gets_more_tasks_for_more_rows(spark, tmp_path, final_plan, monkeypatch):
+    monkeypatch.setattr(frames, "_ROWS_PER_TASK", 10)
+    debit = {"account_id": "A1", "transaction_type": "Debit", "transaction_date": datetime(2024, 1, 1), "amount": 5.0}
+    task_count = 3 * spark.sparkContext.defaultParallelism
+    debits = [{"transaction_id": f"T{number}", **debit} for number in range(10 * task_count - 1)]
+    plan = final_plan(transaction_reports.double_charge_suspects(spark, write_archive(tmp_path, transactions=debits)))
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+,", plan.partition("Initial Plan")[0])
+    assert widths == [str(task_count)] * 3
+
+
+@pytest.mark.parametrize("name", ["double_charge_suspects", "account_peak_outflows", "transaction_facts"])
+def test_spreading_transactions_and_shrinking_hot_ids_changes_no_row(spark, any_archive, monkeypatch, name):
+    report = getattr(transaction_reports, name)
+    expected = table_rows(report(spark, any_archive).toArrow())
+    monkeypatch.setattr(transaction_reports, "hot_keys", partial(hot_keys, min_rows=2))
+    for module in (frames, transaction_reports):
+        monkeypatch.setattr(module, "fits_one_task", lambda _: False)
+    assert_rows(report(spark, any_archive), expected)
+
+
 def test_fill_statistics_share_one_pass_over_the_shuffle_that_removes_repeats(spark, small_archive, final_plan):
     plan = final_plan(clean(read_archive(spark, small_archive, LOANS), LOANS))
     assert len(set(re.findall(r"subquery#\d+", plan))) == 1
