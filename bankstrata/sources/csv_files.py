@@ -16,7 +16,7 @@ from bankstrata.runtime import materialize
 from bankstrata.sources.bronze import data_files
 from bankstrata.sources.filesystem import Folder
 from bankstrata.sources.scans import csv_records
-from bankstrata.sources.tables import published_folders
+from bankstrata.sources.tables import csv_writer, published_folders
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
@@ -25,7 +25,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     This is the plain dialect that other tools expect, and it is lossy: text loses its outer white
     space, empty text reads back as null and times keep whole milliseconds only.
     """
-    rows.write.csv(folder, mode="append", header=True)
+    csv_writer(rows).csv(folder, mode="append", header=True)
 
 
 def read_export(spark: SparkSession, folder: str, schema: str | None = None, multiline: bool = True) -> DataFrame:

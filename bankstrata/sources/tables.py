@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -40,6 +40,9 @@ _READ_OPTIONS = {
     "plain-csv": {"format": "csv", "header": True, "multiLine": True},
 }
 
+# Some tens of megabytes for rows as wide as those of the feeds.
+_ROWS_PER_CSV_FILE = 250_000
+
 _COMMITS, _WRITES = "_commits", "_writes"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -113,7 +116,8 @@ class BatchTable:
         """The first half of ``append``: write the rows where readers do not look."""
         staged = StagedBatch(number, f"{_WRITES}/{self.number_column}={number}/write=w{uuid.uuid4().hex}", rows.schema)
         options = WRITE_OPTIONS[self.file_format]
-        rows.write.save(f"{self.root}/{staged.folder}", partitionBy=self.partition_column, **options)
+        writer = rows.write if self.file_format == "parquet" else csv_writer(rows)
+        writer.save(f"{self.root}/{staged.folder}", partitionBy=self.partition_column, **options)
         return staged
 
     def publish(self, staged: StagedBatch, replace: bool = False, **facts: Any) -> None:
@@ -305,6 +309,13 @@ class SnapshotTable:
         return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*schema.names)
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that keeps files short, since one task has to read all of a CSV file that may hold line breaks."""
+    session_limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    limit = session_limit if 0 < session_limit < _ROWS_PER_CSV_FILE else _ROWS_PER_CSV_FILE
+    return rows.write.option("maxRecordsPerFile", limit)
+
+
 def open_table(spark: SparkSession, root: str) -> BatchTable | SnapshotTable:
     """The table that was written at ``root``, as its latest commit describes it."""
     commits = BatchTable(spark, root)
