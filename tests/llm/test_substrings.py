@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from bankstrata.llm.substrings import remove_repeated_passages
+from bankstrata.llm.substrings import _find_repeats, _Winnowing, remove_repeated_passages
 from tests.compare import assert_rows, table_rows
 from tests.llm.corpus import odd_rows, prose, words
 
@@ -47,6 +47,16 @@ def test_texts_of_three_words_whose_matches_are_rarely_with_the_first_holder(clu
     assert_like_brute_force(cluttered(rows), rows, size, anchor_words)
 
 
+def test_copies_that_differ_from_the_first_holder_are_not_compared_window_by_window(cluttered):
+    common = words(prose("common", 200))
+    edited = [f"edit{place}" if place % 40 == 20 else word for place, word in enumerate(common)]
+    rows = [(0, " ".join(edited)), *[(number, " ".join(common)) for number in range(1, 101)]]
+    texts = cluttered(rows).selectExpr("doc_id", "0L AS version", "text")
+    window_count = 100 * (len(common) - 49)
+    assert _find_repeats(texts, _Winnowing(50, 12)).count() < window_count / 8
+    assert_like_brute_force(cluttered(rows), rows, 50, 12)
+
+
 def test_repeats_are_maximal_and_other_white_space_stays(cluttered):
     rows = [(1, "a b c d e"), (2, " x\n\na b\tc d  y b c d e "), (3, "a b  c"), (4, None), (5, "p q r p q r")]
     result = remove_repeated_passages(cluttered(rows), min_words=3)
