@@ -213,6 +213,25 @@ def test_the_strict_flow_keeps_cents_and_drops_incomplete_rows(spark, tmp_path):
     assert totals["transactions"] == totals["kpi_customer_average_transaction"] == (2, 30.0)
 
 
+def test_the_strict_flow_needs_few_tasks_for_many_small_files(spark, tmp_path):
+    write_bronze_folder(tmp_path / "bronze", day(1))
+    for number in range(3000):
+        record = f"M{number},A0,Fee,Debit,2025-01-01 00:00:00,1"
+        write_file(tmp_path / f"bronze/transactions/small-{number}.csv", csv_text(TRANSACTIONS, record), day(1))
+    lakehouse, context = Lakehouse(spark, str(tmp_path), strict=True), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "many-files")
+    try:
+        lakehouse.run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many-files"))
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= max(32, 2 * context.defaultParallelism)
+    assert lakehouse.read_silver()["transactions"].selectExpr("count(*)", "sum(amount)").first() == (3002, 3030.0)
+
+
 def test_gold_stays_as_it_was_when_a_load_fails(spark, tmp_path):
     write_bronze_folder(tmp_path / "bronze", day(1))
     lakehouse = Lakehouse(spark, str(tmp_path))
