@@ -76,7 +76,7 @@ def accounts_per_branch(accounts: DataFrame, branches: DataFrame) -> DataFrame:
 def accounts_per_customer(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number of accounts of each customer who has any. Namesakes keep separate rows."""
     held = tally(accounts, "customer_id", name="accounts")
-    return skew_join(_customer_names(customers), held, ["customer_id"]).select(
+    return _join_large(_customer_names(customers), held, "customer_id").select(
         "full_name", _times("accounts", "customer_rows").alias("total_no_of_accounts")
     )
 
@@ -88,11 +88,11 @@ def customer_average_transaction(customers: DataFrame, accounts: DataFrame, tran
     )
     holdings = tally(accounts, "account_id", "customer_id", name="account_rows")
     per_customer = (
-        skew_join(holdings, per_account, ["account_id"])
+        _join_large(holdings, per_account, "account_id")
         .groupBy("customer_id")
         .agg(*[F.sum(_times(figure, "account_rows")).alias(figure) for figure in ("amount", "amounts")])
     )
-    return skew_join(_customer_names(customers), per_customer, ["customer_id"]).select(
+    return _join_large(_customer_names(customers), per_customer, "customer_id").select(
         "customer_id",
         "full_name",
         _times("amount", "customer_rows").alias("total_transactions"),
@@ -109,8 +109,8 @@ def customer_transactions(customers: DataFrame, accounts: DataFrame, transaction
 def debt_to_income(customers: DataFrame, loans: DataFrame, credits: DataFrame) -> DataFrame:
     """Each borrower's monthly loan debt over monthly income, once for each of their credit records."""
     owed = loans.groupBy("customer_id").agg(F.sum("monthly_debt").alias("debt"))
-    borrowers = skew_join(_customer_names(customers), owed, ["customer_id"])
-    return skew_join(credits, borrowers, ["customer_id"]).select(
+    borrowers = _join_large(_customer_names(customers), owed, "customer_id")
+    return _join_large(credits, borrowers, "customer_id").select(
         "full_name",
         debt_income_ratio(_times("debt", "customer_rows"), F.col("annual_income")).alias("debt_income_ratio"),
         "credit_score",
@@ -118,6 +118,14 @@ def debt_to_income(customers: DataFrame, loans: DataFrame, credits: DataFrame) -
     )
 
 
+def _join_large(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two tables that grow with the customers, neither of which is ever broadcast.
+
+    Spark judges a side by its compressed size, so it would gather whole tables in one process, again for each KPI.
+    """
+    return skew_join(left, right.hint("merge"), [key])
+
+
 def _branch_labels(branches: DataFrame, name: str) -> DataFrame:
     """Branches as name and city in one label, which is null if either is."""
     labelled = branches.select("branch_id", F.concat("bank_name", F.lit(" "), "bank_city").alias(name))

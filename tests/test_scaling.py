@@ -17,7 +17,7 @@ from bankstrata.operators.ranking import top_per_key
 from bankstrata.operators.skew import hot_keys, skew_join
 from bankstrata.plans.gold import transaction_reports
 from bankstrata.plans.gold.account_reports import dormant_accounts
-from bankstrata.plans.gold.kpis import accounts_per_branch
+from bankstrata.plans.gold.kpis import accounts_per_branch, compute_kpi
 from bankstrata.plans.silver.cleaning import clean
 from bankstrata.runtime import in_parallel, materialize, scratch_folder
 from bankstrata.sources.archive import read_archive, read_current
@@ -201,3 +201,14 @@ def test_parallel_actions_keep_the_properties_of_the_calling_job(spark):
         assert in_parallel(spark, context.getLocalProperty, ["spark.scheduler.pool"] * 2) == ["nightly"] * 2
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
+
+
+@pytest.mark.parametrize("kpi", ["kpi_accounts_per_customer", "kpi_customer_average_transaction", "kpi_debt_to_income"])
+def test_kpis_broadcast_no_table_that_grows_with_the_customers(feed_rows, final_plan, kpi):
+    def silver(feed):
+        ids = [name for name in feed.columns if name.endswith("_id")]
+        return materialize(feed_rows(feed, *[dict.fromkeys(ids, f"id{number}") for number in range(20)]), feed.name)
+
+    rows = compute_kpi(kpi, silver)
+    assert "Broadcast" not in final_plan(rows)
+    assert rows.count() == 20
