@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from bankstrata.sources.archive import read_archive
 
 # The account types that the standard mix shows, with their columns.
 MAIN_ACCOUNT_TYPES = {"Business": "business_accounts", "Current": "current_accounts", "Savings": "savings_accounts"}
+# Up to this many accounts, Spark may choose broadcasts to total their transactions.
+_BROADCAST_ACCOUNTS = 100_000
 
 
 def account_mix(
@@ -76,23 +78,24 @@ def accounts_per_branch(accounts: DataFrame, branches: DataFrame) -> DataFrame:
 def accounts_per_customer(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number of accounts of each customer who has any. Namesakes keep separate rows."""
     held = tally(accounts, "customer_id", name="accounts")
-    return _join_large(_customer_names(customers), held, "customer_id").select(
+    return _join_large(_customer_names(customers), held, ["customer_id"]).select(
         "full_name", _times("accounts", "customer_rows").alias("total_no_of_accounts")
     )
 
 
 def customer_average_transaction(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The sum and the mean of each customer's transaction amounts, over all their accounts."""
+    join = skew_join if accounts.count() <= _BROADCAST_ACCOUNTS else _join_large
     per_account = transactions.groupBy("account_id").agg(
         F.sum("amount").alias("amount"), F.count("amount").alias("amounts")
     )
     holdings = tally(accounts, "account_id", "customer_id", name="account_rows")
     per_customer = (
-        _join_large(holdings, per_account, "account_id")
+        join(holdings, per_account, ["account_id"])
         .groupBy("customer_id")
         .agg(*[F.sum(_times(figure, "account_rows")).alias(figure) for figure in ("amount", "amounts")])
     )
-    return _join_large(_customer_names(customers), per_customer, "customer_id").select(
+    return join(_customer_names(customers), per_customer, ["customer_id"]).select(
         "customer_id",
         "full_name",
         _times("amount", "customer_rows").alias("total_transactions"),
@@ -109,8 +112,8 @@ def customer_transactions(customers: DataFrame, accounts: DataFrame, transaction
 def debt_to_income(customers: DataFrame, loans: DataFrame, credits: DataFrame) -> DataFrame:
     """Each borrower's monthly loan debt over monthly income, once for each of their credit records."""
     owed = loans.groupBy("customer_id").agg(F.sum("monthly_debt").alias("debt"))
-    borrowers = _join_large(_customer_names(customers), owed, "customer_id")
-    return _join_large(credits, borrowers, "customer_id").select(
+    borrowers = _join_large(_customer_names(customers), owed, ["customer_id"])
+    return _join_large(credits, borrowers, ["customer_id"]).select(
         "full_name",
         debt_income_ratio(_times("debt", "customer_rows"), F.col("annual_income")).alias("debt_income_ratio"),
         "credit_score",
@@ -118,12 +121,12 @@ def debt_to_income(customers: DataFrame, loans: DataFrame, credits: DataFrame) -
     )
 
 
-def _join_large(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def _join_large(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables that grow with the customers, neither of which is ever broadcast.
 
     Spark judges a side by its compressed size, so it would gather whole tables in one process, again for each KPI.
     """
-    return skew_join(left, right.hint("merge"), [key])
+    return skew_join(left, right.hint("merge"), keys)
 
 
 def _branch_labels(branches: DataFrame, name: str) -> DataFrame:

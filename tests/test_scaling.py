@@ -204,11 +204,11 @@ def test_parallel_actions_keep_the_properties_of_the_calling_job(spark):
 
 
 @pytest.mark.parametrize("kpi", ["kpi_accounts_per_customer", "kpi_customer_average_transaction", "kpi_debt_to_income"])
-def test_kpis_broadcast_no_table_that_grows_with_the_customers(feed_rows, final_plan, kpi):
+def test_kpis_broadcast_no_table_that_grows_with_the_customers(spark, feed_rows, final_plan, kpi):
     def silver(feed):
-        ids = [name for name in feed.columns if name.endswith("_id")]
-        return materialize(feed_rows(feed, *[dict.fromkeys(ids, f"id{number}") for number in range(20)]), feed.name)
+        ids = {name: F.col("id").cast("string") for name in feed.columns if name.endswith("_id")}
+        return materialize(spark.range(110_000).crossJoin(feed_rows(feed, {})).withColumns(ids), feed.name)
 
     rows = compute_kpi(kpi, silver)
     assert "Broadcast" not in final_plan(rows)
-    assert rows.count() == 20
+    assert rows.count() == 110_000
